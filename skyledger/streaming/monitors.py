@@ -1,0 +1,221 @@
+"""Live checks on the topic: its health, lost deliveries and the error of the naive forecast."""
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyledger.functions.times import MICROS_PER_MINUTE, epoch_micros, hour_start, hours
+from skyledger.jobs.ingest import Screened
+from skyledger.operators.cleaning import TOPIC_ORDER, has_key
+from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
+from skyledger.operators.series import Series
+from skyledger.schemas import DATE, DOUBLE, LONG, READING_KEY, TEXT, TIME, schema_of
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import ParquetTable
+from skyledger.sources.topics import Topic
+from skyledger.streaming.runner import start_batches
+from skyledger.streaming.views import HISTORY, BatchView, View, keyed_arrivals, recall
+
+LATE_AFTER_HOURS = 1
+DELIVERY_MICROS = 10 * MICROS_PER_MINUTE
+
+HEALTH_COUNTS = ("messages", "rejected", "keyless", "repeated", "late", "on_time")
+HEALTH = schema_of(hour_start=TIME, **dict.fromkeys(HEALTH_COUNTS, LONG))
+DAY_ERRORS = schema_of(
+    city=TEXT,
+    observed_date=DATE,
+    readings=LONG,
+    pairs=LONG,
+    absolute_error=DOUBLE,
+    squared_error=DOUBLE,
+    first_temp_c=DOUBLE,
+    last_temp_c=DOUBLE,
+)
+CITY_ERRORS = schema_of(city=TEXT, readings=LONG, pairs=LONG, mae=DOUBLE, rmse=DOUBLE)
+UNDELIVERED = schema_of(response_id=LONG, city=TEXT, observed_at=TIME, received_at=TIME)
+DELIVERIES = schema_of(city=TEXT, observed_at=TIME, slot=LONG, earliest=LONG, latest=LONG)
+
+
+class IngestHealth(BatchView):
+    """Per hour of publishing: messages that were rejected, keyless, repeated, late or on time.
+
+    Each batch adds its differences to the stored counts. A stored row remembers the last batch it
+    includes, so a batch that is handed over again is not added twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.history = self.day_table("history", schema_of(HISTORY, batch_id=LONG))
+        self.table = self.day_table("health", schema_of(HEALTH, batch_id=LONG), "hour_start")
+
+    def update(self, batch: Screened, batch_id: int) -> None:
+        arrivals = keyed_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
+        self.history.append(arrivals)
+
+        # Every keyed message counts as repeated until it is found to be the first of its reading.
+        tallies = batch.rows.select(
+            hour_start("published_at").alias("hour_start"),
+            F.lit(1).alias("messages"),
+            (~is_ok()).cast("int").alias("rejected"),
+            (is_ok() & ~has_key()).cast("int").alias("keyless"),
+            (is_ok() & has_key()).cast("int").alias("repeated"),
+        )
+        differences = tallies.unionByName(
+            self._moves_of_first_copies(arrivals, batch_id), allowMissingColumns=True
+        )
+        differences = materialize(_summed_per_hour(differences))
+        stored = self.table.read(self.table.partitions_of(differences))
+        counted_already = stored.where(F.col("batch_id") >= batch_id)
+        due = differences.join(counted_already, "hour_start", "left_anti")
+        before = stored.join(due, "hour_start", "left_semi").drop("batch_id")
+        after = _summed_per_hour(before.unionByName(due))
+        self.table.upsert(after.withColumn("batch_id", F.lit(batch_id)), ["hour_start"])
+
+    def read(self) -> DataFrame:
+        return self.table.read().select(*HEALTH.names)
+
+    def _moves_of_first_copies(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """For each reading of the batch: +1 for its first message now, -1 for the one before."""
+        keys = materialize(arrivals.select(*READING_KEY).distinct())
+        earlier_batch = F.col("batch_id") < batch_id
+        firsts = (
+            recall(self.history, keys, READING_KEY)
+            .groupBy(*READING_KEY)
+            .agg(
+                F.min("published_at").alias("now"),
+                F.min(F.when(earlier_batch, F.col("published_at"))).alias("before"),
+            )
+            .selectExpr("observed_at", "stack(2, 1, now, -1, before) AS (sign, published_at)")
+            .where(F.col("published_at").isNotNull())
+        )
+        sign = F.col("sign")
+        late = F.col("published_at") > F.col("observed_at") + hours(LATE_AFTER_HOURS)
+        return firsts.select(
+            hour_start("published_at").alias("hour_start"),
+            (-sign).alias("repeated"),
+            F.when(late, sign).alias("late"),
+            F.when(~late, sign).alias("on_time"),
+        )
+
+
+def _summed_per_hour(counts: DataFrame) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in HEALTH_COUNTS)
+    return counts.groupBy("hour_start").agg(*sums)
+
+
+class BaselineError(BatchView):
+    """Each city's error in predicting that the next temperature equals the current one.
+
+    Errors are summed per city and day, so a late reading costs a recount of its own day only. The
+    pairs that span days are added when the days are put together.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.history = self.day_table("history", HISTORY)
+        self.days = self.day_table("days", DAY_ERRORS, "observed_date")
+        self.table = ParquetTable(spark, f"{folder}/errors", CITY_ERRORS)
+
+    def update(self, batch: Screened, batch_id: int) -> None:
+        arrivals = keyed_arrivals(batch)
+        self.history.append(arrivals)
+
+        city_day = ["city", "observed_date"]
+        touched = materialize(arrivals.select(*city_day).distinct())
+        self.days.upsert(_errors_per_day(recall(self.history, touched, city_day)), city_day)
+        self.table.overwrite(_errors_per_city(self.days.read()))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def _errors_per_day(messages: DataFrame) -> DataFrame:
+    def add_error(rows: DataFrame, day: WindowSpec) -> DataFrame:
+        following = F.lead("temperature_c").over(day.orderBy("observed_at"))
+        return rows.withColumn("error", F.col("temperature_c") - following)
+
+    readings = Series.of(messages).first_copies("observed_at", TOPIC_ORDER)
+    paired = readings.with_neighbours(add_error, reach=1, within=["observed_date"]).rows
+    return paired.groupBy("city", "observed_date").agg(
+        F.count("*").alias("readings"),
+        F.count("error").alias("pairs"),
+        F.zeroifnull(F.sum(F.abs("error"))).alias("absolute_error"),
+        F.zeroifnull(F.sum(F.col("error") ** 2)).alias("squared_error"),
+        F.min_by("temperature_c", "observed_at").alias("first_temp_c"),
+        F.max_by("temperature_c", "observed_at").alias("last_temp_c"),
+    )
+
+
+def _errors_per_city(days: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("city").orderBy("observed_date")
+    linked = days.withColumn("link", F.col("last_temp_c") - F.lead("first_temp_c").over(in_order))
+    link, pairs = F.zeroifnull("link"), F.sum("pairs") + F.count("link")
+    return linked.groupBy("city").agg(
+        F.sum("readings").alias("readings"),
+        pairs.alias("pairs"),
+        F.try_divide(F.sum(F.col("absolute_error") + F.abs(link)), pairs).alias("mae"),
+        F.sqrt(F.try_divide(F.sum(F.col("squared_error") + link**2), pairs)).alias("rmse"),
+    )
+
+
+class LostDeliveries(View):
+    """The fetched readings that did not reach the topic within ten minutes.
+
+    Either stream may run ahead of the other by any amount, which rules out a watermarked join. An
+    answer is listed from the moment it is seen until a message that delivers it is seen too.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, responses: ParquetTable) -> None:
+        super().__init__(spark, folder)
+        self.responses = responses
+        self.deliveries = self.day_table("deliveries", DELIVERIES)
+        self.table = self.day_table("undelivered", UNDELIVERED)
+
+    def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
+        fetched = decode_responses(self.responses.stream()).where(is_ok() & has_key())
+        published = decode_messages(topic.stream()).where(is_ok() & has_key())
+        events = fetched.select(*UNDELIVERED.names).unionByName(
+            published.select(*READING_KEY, "published_at"), allowMissingColumns=True
+        )
+        return start_batches(events, self.checkpoint, self._take_in, interval)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _take_in(self, events: DataFrame, batch_id: int) -> None:
+        events = materialize(events)
+        is_answer = F.col("response_id").isNotNull()
+        self.deliveries.append(_delivery_slots(events.where(~is_answer)))
+
+        days = self.table.partitions_of(events)
+        answers = events.where(is_answer).select(*UNDELIVERED.names).union(self.table.read(days))
+        days = self.table.partitions_of(answers)
+        missing = _undelivered(answers, self.deliveries.read(days))
+        self.table.replace(days, missing.distinct())
+
+
+def _delivery_slots(messages: DataFrame) -> DataFrame:
+    """A reading's earliest and latest publishing time in each ten-minute slot.
+
+    A ten-minute period that holds any message of a slot holds one of these two, so a reading that
+    is repeated very often still leaves one row per slot.
+    """
+    published = epoch_micros("published_at")
+    slot = (published - F.pmod(published, F.lit(DELIVERY_MICROS))).alias("slot")
+    return messages.groupBy(*READING_KEY, slot).agg(
+        F.min(published).alias("earliest"), F.max(published).alias("latest")
+    )
+
+
+def _undelivered(answers: DataFrame, slots: DataFrame) -> DataFrame:
+    # A slot's messages can serve the answers received in it and in the slot before.
+    serves = F.explode(F.array(F.col("slot"), F.col("slot") - DELIVERY_MICROS))
+    received = epoch_micros("received_at")
+    delivers = [
+        *(F.col(f"answer.{name}") == F.col(f"message.{name}") for name in READING_KEY),
+        received - F.pmod(received, F.lit(DELIVERY_MICROS)) == F.col("serves"),
+        F.col("latest") >= received,
+        F.col("earliest") <= received + DELIVERY_MICROS,
+    ]
+    offers = slots.withColumn("serves", serves).alias("message")
+    return answers.alias("answer").join(offers, delivers, "left_anti")

@@ -1,0 +1,67 @@
+"""Strict loading: a partition stops at its first bad message until someone deals with it."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.jobs.ingest import TOPIC_ROUTE, as_raw_rows
+from skyledger.operators.decoding import decode_messages, is_ok
+from skyledger.sources.commits import LOADER_GROUP, commit_offsets, committed_offsets
+from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
+from skyledger.sources.tables import Table
+from skyledger.sources.topics import Topic, starting_at, with_partition_offset
+from skyledger.streaming.runner import drain
+
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class Blockage:
+    """The bad message that holds up a partition, and the messages waiting from it on."""
+
+    offset: int
+    verdict: str
+    waiting: int = 0
+
+
+@scratch_scope()
+def consume_strictly(
+    topic: Topic, raw: Table, commits: Table, group: str = LOADER_GROUP
+) -> dict[int, Blockage]:
+    """Load each partition up to its first bad message, and return the blocked partitions.
+
+    A stream's checkpoint would move past everything it has handed over, so the position that
+    counts is kept in the ``commits`` log and every run starts a new stream from there. A retry
+    meets the same message; committing the offset after it lets the partition go on.
+    """
+    start = committed_offsets(commits.read(), group)
+    blocked: dict[int, Blockage] = {}
+
+    def load(batch: DataFrame) -> None:
+        decoded = materialize(decode_messages(starting_at(batch, start)).drop("payload"))
+        first_bad = F.min(F.struct("msg_offset", "verdict"))
+        bad_partitions = decoded.where(~is_ok()).groupBy("partition_id").agg(first_bad)
+        for partition, message in bad_partitions.collect():
+            blocked.setdefault(partition, Blockage(*message))
+
+        stops = {partition: blockage.offset for partition, blockage in blocked.items()}
+        marked = with_partition_offset(decoded, stops, "stop")
+        free = F.col("stop").isNull() | (F.col("msg_offset") < F.col("stop"))
+        raw.append(as_raw_rows(marked.where(free), TOPIC_ROUTE))
+
+        progress = F.max(F.when(free, F.col("msg_offset"))), F.count_if(~free)
+        reached = {}
+        for partition, last, waiting in marked.groupBy("partition_id").agg(*progress).collect():
+            if last is not None:
+                reached[partition] = last + 1
+            if waiting:
+                blocked[partition].waiting += waiting
+        commit_offsets(commits, group, reached)
+
+    stream = topic.stream()
+    drain(stream, scratch_folder(stream.sparkSession), load)
+    for partition, blockage in blocked.items():
+        log.info("partition %d is held up by %s", partition, blockage)
+    return blocked

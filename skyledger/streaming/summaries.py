@@ -1,0 +1,179 @@
+"""Live weather summaries: sliding periods, wet spells and map cells."""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from skyledger.functions.codes import is_wet
+from skyledger.functions.times import hour_start, hours, hours_between
+from skyledger.jobs.ingest import Screened
+from skyledger.operators.cleaning import first_published
+from skyledger.operators.series import Series
+from skyledger.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
+from skyledger.sources.scratch import materialize
+from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, recall
+
+WINDOW_HOURS = 3
+LONGEST_PAUSE = "INTERVAL 90 MINUTES"
+# Readings that are at most the longest pause apart lie at most this many clock hours apart.
+PAUSE_HOURS = 2
+CELL_DEGREES = 5
+
+CITY_HOUR = ["city", "hour_start"]
+CELL_HOUR = ["cell_lat", "cell_lon", "hour_start"]
+
+WINDOW = schema_of(
+    city=TEXT,
+    window_start=TIME,
+    readings=LONG,
+    mean_temp_c=DOUBLE,
+    min_temp_c=DOUBLE,
+    max_temp_c=DOUBLE,
+    max_wind_kmh=DOUBLE,
+)
+SPELL = schema_of(
+    city=TEXT, spell_start=TIME, spell_end=TIME, readings=LONG, worst_code=INT, max_wind_kmh=DOUBLE
+)
+CELL = schema_of(
+    cell_lat=INT,
+    cell_lon=INT,
+    hour_start=TIME,
+    readings=LONG,
+    cities=LONG,
+    wet_readings=LONG,
+    mean_temp_c=DOUBLE,
+)
+
+
+class SlidingSummary(BatchView):
+    """Each city's temperature and wind over three hours, starting at every full hour."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.history = self.day_table("history", HISTORY)
+        self.table = self.day_table("windows", WINDOW, "window_start")
+
+    def update(self, batch: Screened, batch_id: int) -> None:
+        arrivals = keyed_arrivals(batch)
+        self.history.append(arrivals)
+
+        # The periods that hold an arrival start up to two hours before it and end two hours after.
+        arrival, overlap = F.col("arrival"), hours(WINDOW_HOURS - 1)
+        nearby_hours = materialize(
+            arrivals.select("city", F.col("hour_start").alias("arrival"))
+            .withColumn("hour_start", F.explode(hours_between(arrival - overlap, arrival + overlap)))
+            .groupBy(*CITY_HOUR)
+            .agg(F.max(F.col("hour_start") <= arrival).alias("starts_period"))
+        )
+        starts = hours_between(F.col("hour_start") - overlap, F.col("hour_start"))
+        summaries = (
+            first_published(recall(self.history, nearby_hours, CITY_HOUR))
+            .withColumn("hour_start", F.explode(starts))
+            .groupBy(*CITY_HOUR)
+            .agg(
+                F.count("*").alias("readings"),
+                F.avg("temperature_c").alias("mean_temp_c"),
+                F.min("temperature_c").alias("min_temp_c"),
+                F.max("temperature_c").alias("max_temp_c"),
+                F.max("wind_speed_kmh").alias("max_wind_kmh"),
+            )
+            .join(nearby_hours.where("starts_period"), CITY_HOUR, "left_semi")
+            .withColumnRenamed("hour_start", "window_start")
+        )
+        self.table.upsert(summaries, ["city", "window_start"])
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class WetSpells(BatchView):
+    """Each city's spells of wet readings that are at most 90 minutes apart.
+
+    An arrival can extend a spell, bridge two, or, as an earlier copy with a dry code, break one.
+    So the spells near each arrival are taken out and formed again from their readings.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.history = self.day_table("history", HISTORY)
+        self.table = self.day_table("spells", SPELL, "spell_start")
+
+    def update(self, batch: Screened, batch_id: int) -> None:
+        arrivals = keyed_arrivals(batch)
+        self.history.append(arrivals)
+
+        arrival_hours = arrivals.select(*CITY_HOUR).distinct()
+        outdated = materialize(
+            _with_hours(self.table.read(), margin=PAUSE_HOURS)
+            .join(arrival_hours, CITY_HOUR, "left_semi")
+            .select("city", "spell_start", "spell_end")
+            .distinct()
+        )
+        # No clock hour is shared by two spells, so these hours hold whole spells only.
+        outdated_hours = _with_hours(outdated, margin=0).select(*CITY_HOUR)
+        redone_hours = materialize(arrival_hours.union(outdated_hours).distinct())
+        readings = first_published(recall(self.history, redone_hours, CITY_HOUR))
+        self.table.upsert(_wet_spells(readings), ["city", "spell_start"], deletions=outdated)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def _with_hours(spells: DataFrame, margin: int) -> DataFrame:
+    first, last = hour_start("spell_start") - hours(margin), hour_start("spell_end") + hours(margin)
+    return spells.withColumn("hour_start", F.explode(hours_between(first, last)))
+
+
+def _wet_spells(readings: DataFrame) -> DataFrame:
+    """Spells are chained from hourly pieces, so the window sees one row per city and hour."""
+    totals = (
+        F.min("spell_start").alias("spell_start"),
+        F.max("spell_end").alias("spell_end"),
+        F.sum("readings").alias("readings"),
+        F.max("worst_code").alias("worst_code"),
+        F.max("max_wind_kmh").alias("max_wind_kmh"),
+    )
+    as_spell = {
+        "spell_start": F.col("observed_at"),
+        "spell_end": F.col("observed_at"),
+        "readings": F.lit(1),
+        "worst_code": F.col("weather_code"),
+        "max_wind_kmh": F.col("wind_speed_kmh"),
+    }
+    pieces = readings.where(is_wet()).withColumns(as_spell).groupBy(*CITY_HOUR).agg(*totals)
+    in_order = Window.partitionBy("city").orderBy("hour_start")
+    pause = F.col("spell_start") - F.lag("spell_end").over(in_order)
+    spell = F.count_if(pause > F.expr(LONGEST_PAUSE)).over(in_order)
+    return pieces.withColumn("spell", spell).groupBy("city", "spell").agg(*totals)
+
+
+class MapCells(BatchView):
+    """Hourly weather per five-degree cell. Unlisted cities share a cell without coordinates."""
+
+    def __init__(self, spark: SparkSession, folder: str, locations: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.cells = locations.select(
+            "city", _cell_edge("latitude").alias("cell_lat"), _cell_edge("longitude").alias("cell_lon")
+        )
+        self.history = self.day_table("history", schema_of(HISTORY, cell_lat=INT, cell_lon=INT))
+        self.table = self.day_table("cells", CELL, "hour_start")
+
+    def update(self, batch: Screened, batch_id: int) -> None:
+        placed = Series.of(keyed_arrivals(batch)).joined(self.cells, "left")
+        self.history.append(placed)
+
+        touched = materialize(placed.select(*CELL_HOUR).distinct())
+        readings = first_published(recall(self.history, touched, CELL_HOUR))
+        summaries = readings.groupBy(*CELL_HOUR).agg(
+            F.count("*").alias("readings"),
+            F.count_distinct("city").alias("cities"),
+            F.count_if(is_wet()).alias("wet_readings"),
+            F.avg("temperature_c").alias("mean_temp_c"),
+        )
+        self.table.upsert(summaries, CELL_HOUR)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def _cell_edge(degrees: str) -> Column:
+    return (F.floor(F.floor(degrees) / CELL_DEGREES) * CELL_DEGREES).cast("int")
