@@ -26,7 +26,7 @@ def persistence_scores(labelled: DataFrame) -> DataFrame:
     """The errors of persistence on the test rows of each split rule."""
     labelled, error = materialize(labelled), error_of(persistence())
     scores = (
-        Split.of(labelled, rule).test.agg(
+        Split(labelled, rule).test.agg(
             F.lit(rule.name.lower()).alias("split_rule"),
             F.count("*").alias("test_rows"),
             mean_absolute(error).alias("mae"),

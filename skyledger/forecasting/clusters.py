@@ -14,6 +14,7 @@ from skyledger.sources.scratch import materialize
 PROFILE = ("mean_temp_c", "sd_temp_c", "mean_humidity_pct", "mean_wind_kmh")
 # A profile column that varies less than this over the cities differs by rounding alone.
 _NOISE = 1e-12
+_STARTS = 8
 
 
 def climate_clusters(raw: DataFrame, clusters: int = 5, min_readings: int = 24) -> DataFrame:
@@ -39,12 +40,10 @@ def climate_clusters(raw: DataFrame, clusters: int = 5, min_readings: int = 24)
     tasks = task_count(raw.sparkSession, profiles.count(), FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     points = _standardised(profiles).repartition(tasks, "city").sortWithinPartitions("city")
     wanted = min(clusters, distinct)
+    means = KMeans(k=wanted, predictionCol="cluster", maxIter=100)
     # K-means can leave a cluster empty. Another start, with more candidates, fills it.
-    for attempt in range(8):
-        means = KMeans(
-            k=wanted, predictionCol="cluster", maxIter=100, initSteps=2 + attempt, seed=SEED + attempt
-        )
-        model = means.fit(points)
+    for attempt in range(_STARTS):
+        model = means.setSeed(SEED + attempt).setInitSteps(2 + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
             break
     return model.transform(points).select("city", *PROFILE, "cluster")

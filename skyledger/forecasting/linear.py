@@ -1,7 +1,8 @@
 """Linear models of the next temperature: one for all cities, or one for each.
 
-A linear fit needs only the means and covariances of its columns. Spark aggregates those, with the
-usual partial aggregation for a busy city, and what is left is a six-by-six system of equations.
+A linear fit needs only the means of its columns and the scatter around them. Spark sums those in
+two passes, with the usual partial aggregation for a busy city, and what is left is a six-by-six
+system of equations.
 """
 
 from collections.abc import Sequence
@@ -30,14 +31,16 @@ _COLUMNS = (*FEATURES, LABEL)
 _RANK_TOLERANCE = 1e-13
 
 
-def _moments() -> list[Column]:
-    """Aggregates: ``train_rows``, the ``means``, and the upper triangle of the ``covariances``."""
-    pairs = combinations_with_replacement(_COLUMNS, 2)
-    return [
-        F.count("*").alias("train_rows"),
-        F.array(*map(F.avg, _COLUMNS)).alias("means"),
-        F.array(*(F.covar_pop(*pair) for pair in pairs)).alias("covariances"),
-    ]
+def _means() -> list[Column]:
+    """Aggregates: ``train_rows`` and the ``means`` of the features and the label."""
+    return [F.count("*").alias("train_rows"), F.array(*map(F.avg, _COLUMNS)).alias("means")]
+
+
+def _scatter(means: Sequence[float] | Column) -> Column:
+    """Aggregate: the upper triangle of the summed products of the centred columns."""
+    centred = [F.col(name) - means[index] for index, name in enumerate(_COLUMNS)]
+    pairs = combinations_with_replacement(centred, 2)
+    return F.array(*(F.sum(left * right) for left, right in pairs)).alias("scatter")
 
 
 def _full_matrices(triangles: np.ndarray) -> np.ndarray:
@@ -58,10 +61,10 @@ class LinearModel:
     @classmethod
     def fit(cls, train: DataFrame) -> "LinearModel":
         """Least squares. If features are redundant, the solution with the smallest weights."""
-        count, means, triangle = train.agg(*_moments()).first()
+        count, means = train.agg(*_means()).first()
         if not count:
             raise NotEnoughRows("the train set is empty: it has no row with all features")
-        matrix = _full_matrices(np.array(triangle))
+        matrix = _full_matrices(np.array(train.agg(_scatter(means)).first().scatter))
         weights = np.linalg.lstsq(matrix[:-1, :-1], matrix[:-1, -1], rcond=_RANK_TOLERANCE)[0]
         return cls(float(means[-1] - weights @ means[:-1]), weights.tolist())
 
@@ -75,19 +78,23 @@ def per_city_models(split: Split, min_train_rows: int = 48, penalty: float = 1.0
     """Fit a ridge regression for each city and compare it with persistence on its test rows."""
 
     @F.pandas_udf("intercept double, weights array<double>")
-    def solve(counts: pd.Series, means: pd.Series, triangles: pd.Series) -> pd.DataFrame:
+    def solve(means: pd.Series, triangles: pd.Series) -> pd.DataFrame:
         centres = np.stack(means)
-        scatter = _full_matrices(np.stack(triangles)) * counts.to_numpy()[:, None, None]
+        scatter = _full_matrices(np.stack(triangles))
         ridge = scatter[:, :-1, :-1] + penalty * np.eye(len(FEATURES))
         weights = np.linalg.solve(ridge, scatter[:, :-1, -1:])[..., 0]
         intercepts = centres[:, -1] - (weights * centres[:, :-1]).sum(axis=1)
         return pd.DataFrame({"intercept": intercepts, "weights": list(weights)})
 
+    cities = split.train.groupBy("city").agg(*_means())
+    cities = materialize(cities.where(F.col("train_rows") >= min_train_rows))
     models = materialize(
-        split.train.groupBy("city")
-        .agg(*_moments())
-        .where(F.col("train_rows") >= min_train_rows)
-        .select("city", "train_rows", solve("train_rows", "means", "covariances").alias("model"))
+        Series.of(split.train)
+        .joined(cities, "inner")
+        .groupBy("city")
+        .agg(_scatter(F.col("means")))
+        .join(cities, "city")
+        .select("city", "train_rows", solve("means", "scatter").alias("model"))
     )
     own_model = LinearModel(F.col("model.intercept"), F.col("model.weights"))
     return (

@@ -14,11 +14,11 @@ SEED = 42
 FOREST_TREES = 100
 # The next temperature is close to the current one, so trees must resolve the temperature finely.
 # MLlib's defaults, depth 5 and 32 bins, are too coarse for that and lose to persistence.
-FOREST_DEPTH = 8
+FOREST_DEPTH = 7
 BINS = 128
 
-BOOSTING_STEPS = 12
-BOOSTING_DEPTH = 6
+BOOSTING_STEPS = 8
+BOOSTING_DEPTH = 7
 BOOSTING_RATE = 0.3
 
 # MLlib caches about a kilobyte per row for a forest of this size.
@@ -38,7 +38,9 @@ def count_required(rows: DataFrame, purpose: str) -> int:
     return count
 
 
-def fit(estimator: Estimator, train: DataFrame, features: Sequence[str] = FEATURES) -> PipelineModel:
+def fit(
+    estimator: Estimator, train: DataFrame, features: Sequence[str] = FEATURES
+) -> PipelineModel:
     """Fit an estimator behind an assembler, which stores the feature order with the model.
 
     MLlib draws its samples per partition and in row order, so both are fixed first to make the

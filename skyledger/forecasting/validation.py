@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.forecasting.baseline import error_of
 from skyledger.forecasting.models import count_required, fit_forest, predict, save_model
 from skyledger.forecasting.training import checked_sizes, scores
-from skyledger.operators.ranking import number_rows
+from skyledger.operators.ranking import Ranking
 from skyledger.operators.splits import Split
 from skyledger.schemas import BOOLEAN, DOUBLE, INT, LABEL, LONG, READING_KEY, schema_of
 from skyledger.sources.scratch import materialize
@@ -28,7 +28,7 @@ TUNING = schema_of(
 
 def walk_forward_backtest(split: Split, folds: int = 4) -> DataFrame:
     """Cut the rows into equal periods, and test on each a forest fitted on all before it."""
-    cuts = [split.numbered.count * part // (folds + 1) for part in range(1, folds + 2)]
+    cuts = [split.count * part // (folds + 1) for part in range(1, folds + 2)]
     results = []
     for fold, (start, end) in enumerate(pairwise(cuts), start=1):
         train, test = split.complete_between(0, start), split.complete_between(start, end)
@@ -54,7 +54,7 @@ def tune_forest(split: Split, model_path: str, depths: tuple[int, ...] = (4, 6,
     The test rows are looked at once, after the choice is made.
     """
     checked_sizes(split)
-    inner = Split.of(split.train)
+    inner = Split(split.train)
     sizes = checked_sizes(inner)
     trials = {
         depth: scores(predict(fit_forest(inner.train, depth), inner.test)).first()
@@ -79,14 +79,16 @@ def forecast_intervals(split: Split, coverage_pct: int = 90) -> DataFrame:
     the last fifth of the train rows, which it did not learn from.
     """
     checked_sizes(split)
-    inner = Split.of(split.train)
+    inner = Split(split.train)
     model = fit_forest(inner.train)
 
     prediction = F.col("prediction")
     errors = predict(model, inner.test).withColumn("error", F.abs(error_of(prediction)))
-    ranked = number_rows(materialize(errors.select("error", *READING_KEY)), ["error", *READING_KEY])
-    rank = -(-ranked.count * coverage_pct // 100)
-    margin = ranked.between(rank - 1, rank).first().error
+    order = ["error", *READING_KEY]
+    magnitude = F.floor(F.log1p("error") * 100)
+    ranking = Ranking(materialize(errors.select(*order)), order, magnitude)
+    rank = (ranking.count * coverage_pct + 99) // 100
+    margin = ranking.values_at(rank - 1)["error"]
 
     lower, upper = prediction - margin, prediction + margin
     return predict(model, split.test).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.cleaning import CleaningCounts, rebuild_cleaned
 from skyledger.jobs.ingest import LoadCounts
-from skyledger.schemas import REJECTED_MESSAGE, REJECTED_RESPONSE
+from skyledger.sources.state import LoaderState
 from skyledger.sources.tables import ParquetTable, Table
 from skyledger.sources.topics import Topic
 from skyledger.streaming.loaders import consume, publish_new
@@ -29,31 +29,19 @@ def run_cycle(
     topic: Topic,
     raw: Table,
     cleaned: Table,
-    state_folder: str,
+    state: LoaderState,
     replay_clock: bool = False,
 ) -> CycleCounts:
     """Publish new answers, drain the topic into the raw table, and rebuild the cleaned table.
 
-    A stage that fails raises before the later ones start. The first two keep their positions and
-    quarantines under ``state_folder``, so a rerun goes on where they stopped. With
-    ``replay_clock``, rows are stamped with their recorded times instead of the time of the run,
-    which makes a backfill repeatable.
+    A stage that fails raises before the later ones start. The first two save their positions, so a
+    rerun goes on where they stopped. With ``replay_clock``, rows are stamped with their recorded
+    times instead of the time of the run, which makes a backfill repeatable.
     """
-    spark = responses.spark
-    published = publish_new(
-        responses,
-        topic,
-        ParquetTable(spark, f"{state_folder}/rejected_responses", REJECTED_RESPONSE),
-        f"{state_folder}/publisher",
-        clock=F.col("received_at") if replay_clock else None,
-    )
-    consumed = consume(
-        topic,
-        raw,
-        ParquetTable(spark, f"{state_folder}/rejected_messages", REJECTED_MESSAGE),
-        f"{state_folder}/loader",
-        clock=F.col("published_at") if replay_clock else None,
-    )
+    received_at = F.col("received_at") if replay_clock else None
+    published_at = F.col("published_at") if replay_clock else None
+    published = publish_new(responses, topic, state, clock=received_at)
+    consumed = consume(topic, raw, state, clock=published_at)
     counts = CycleCounts(published, consumed, rebuild_cleaned(raw, cleaned))
     log.info("finished %s", counts)
     return counts

@@ -11,7 +11,7 @@ from skyledger.operators.decoding import decode_responses, is_ok
 from skyledger.operators.ranking import number_rows
 from skyledger.schemas import LOCATION
 from skyledger.sources.scratch import materialize, scratch_scope
-from skyledger.sources.tables import Table
+from skyledger.sources.tables import ParquetTable
 from skyledger.sources.weather_service import WeatherService
 
 log = logging.getLogger(__name__)
@@ -19,7 +19,10 @@ log = logging.getLogger(__name__)
 
 @scratch_scope()
 def fetch_current(
-    locations: DataFrame, service: WeatherService, responses: Table, since: Column | None = None
+    locations: DataFrame,
+    service: WeatherService,
+    responses: ParquetTable,
+    since: Column | None = None,
 ) -> int:
     """Ask for each location's weather, store every answer, and return how many locations failed.
 
@@ -30,15 +33,15 @@ def fetch_current(
     asks only where they were unusable. No executor sleeps, and no answer is fetched twice because
     a later stage had to be recomputed.
     """
-    stored = responses.read()
+    stored = responses.create().read()
     recent = F.col("received_at") >= (hour_start(utc_now()) if since is None else since)
     answered = decode_responses(stored.where(recent)).where(is_ok()).select("city").distinct()
-    due = number_rows(locations.join(answered, "city", "left_anti"), ["city"])
+    due, total = number_rows(locations.join(answered, "city", "left_anti"), ["city"])
 
     last_ids = stored.agg(F.max("fetch_id"), F.max("response_id")).first()
     first_fetch, first_response = (0 if last is None else last + 1 for last in last_ids)
 
-    pending, remaining = due.rows.select(*LOCATION.names, "position"), due.count
+    pending, remaining = due.select(*LOCATION.names, "position"), total
     for attempt in range(1, service.retries + 2):
         if not remaining:
             break
@@ -47,11 +50,11 @@ def fetch_current(
         answers = materialize(service.ask(pending))
         ids = {
             "fetch_id": F.col("position") + first_fetch,
-            "response_id": F.col("position") + first_response + (attempt - 1) * due.count,
+            "response_id": F.col("position") + first_response + (attempt - 1) * total,
             "attempt": F.lit(attempt),
         }
         responses.append(answers.withColumns(ids))
         pending = decode_responses(answers).where(~is_ok()).select(*pending.columns)
         remaining = pending.count()
-        log.info("attempt %d left %d of %d locations unanswered", attempt, remaining, due.count)
+        log.info("attempt %d left %d of %d locations unanswered", attempt, remaining, total)
     return remaining

@@ -80,7 +80,8 @@ def _with_known_predecessors(
         return table
 
     item = rows.schema["item"].dataType
-    return rows.groupBy(*group).applyInArrow(search, schema_of(rows.schema, first=item, second=item))
+    schema = schema_of(rows.schema, first=item, second=item)
+    return rows.groupBy(*group).applyInArrow(search, schema)
 
 
 def _search_earlier_slices(rows: DataFrame, unsettled: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components, found by shrinking the graph in passes.
 
 In each pass, every task joins up the edges it holds and names each piece after one member. A node
 whose edges went to several tasks gets several names, and the links between those names form a
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = MOST_EDGES_PER_
             .mapInArrow(partial(_name_pieces, seed=len(passes)), "node long, name long")
         )
         chosen = F.min("name").over(Window.partitionBy("node"))
-        names = materialize(pieces.withColumn("component", chosen))
+        names = materialize(pieces.withColumn("component", chosen).distinct())
         agreed = F.col("name") == F.col("component")
         passes.append(names.where(agreed).drop("name"))
         edges = names.where(~agreed).select("name", "component").toDF("source", "target").distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import strict_json
 from skyledger.functions.columns import any_of, evaluated_once
 from skyledger.functions.times import parse_time
+from skyledger.operators.layout import over_all_cores
 from skyledger.schemas import MEASURES, READING, VALUES
 from skyledger.sources.weather_service import SERVICE_VARIABLES
 
@@ -81,7 +82,8 @@ def encode_payload() -> Column:
 
 def _parsed(rows: DataFrame, text: Column) -> DataFrame:
     strict_json.let_last_key_win(rows.sparkSession)
-    parsed = rows.withColumn("_json", evaluated_once(strict_json.parse_sealed(text)))
+    sealed = evaluated_once(strict_json.parse_sealed(text))
+    parsed = over_all_cores(rows).withColumn("_json", sealed)
     return parsed.withColumn("_is_object", strict_json.is_single_object(text, F.col("_json")))
 
 

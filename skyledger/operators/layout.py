@@ -1,11 +1,30 @@
-"""Choosing how many tasks should share rows whose number is known."""
+"""How rows are shared among tasks."""
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+SLICE_ROWS_SETTING = "spark.skyledger.sliceRows"
+DEFAULT_SLICE_ROWS = 100_000
+
+
+def slice_rows(spark: SparkSession) -> int:
+    """How many rows of one group a single task may be left with."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
     """One task per core, as far as that leaves each between ``fewest`` and ``most`` rows."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))
     return max(1, busy, math.ceil(rows / most))
+
+
+def over_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread rows that would leave most cores idle. A large input has enough splits as it is.
+
+    Spark sizes splits by compressed bytes, which understates the work in repetitive JSON.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.isStreaming or not 0 < 2 * scanned.rdd.getNumPartitions() < cores:
+        return scanned
+    return scanned.repartition(cores)

@@ -1,38 +1,28 @@
-"""Exact positions in a global order, without a single-partition window."""
+"""Exact positions in a global order, without a single-partition window.
+
+Orders here are ascending with nulls last, and positions count from 0.
+"""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName
+from skyledger.operators.layout import slice_rows
 from skyledger.schemas import INT, LONG, schema_of
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import small_frame
 
 
-@dataclass(frozen=True)
-class Numbered:
-    """Rows whose column ``position`` runs from 0 to ``count - 1``."""
-
-    rows: DataFrame
-    count: int
-
-    def between(self, start: int, end: int) -> DataFrame:
-        """The rows from position ``start`` to just before ``end``."""
-        return self.rows.where((F.col("position") >= start) & (F.col("position") < end))
-
-
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> Numbered:
-    """Number all rows in ``order``, which should have no ties.
+def number_rows(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` in ``order``, and how many they are.
 
     A range sort spreads the rows evenly however skewed the leading column is, and each task
     numbers its own block. The blocks are stored, because a second sort would cut them elsewhere.
     Only their sizes, one row per task, are collected to work out where each block starts.
     """
     local_ids = {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    stored = materialize(rows.orderBy(*order).withColumns(local_ids))
+    stored = materialize(rows.orderBy(*map(F.asc_nulls_last, order)).withColumns(local_ids))
     blocks = stored.groupBy("_block").agg(F.min("_id"), F.count("*")).collect()
 
     shifts, count = [], 0
@@ -41,5 +31,58 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName]) -> Numbered:
         count += size
     one_per_task = small_frame(rows.sparkSession, shifts, schema_of(_block=INT, _shift=LONG))
     shifted = stored.join(F.broadcast(one_per_task), "_block")
-    numbered = shifted.withColumn("position", F.col("_id") + F.col("_shift"))
-    return Numbered(numbered.drop("_block", "_id", "_shift"), count)
+    position = (F.col("_id") + F.col("_shift")).alias("position")
+    return shifted.select(position, *rows.columns), count
+
+
+class Ranking:
+    """Finds the row at a position, for callers that need a cut and not every position.
+
+    ``bucket`` must not decrease along the order and may take only a limited number of values,
+    such as hours of the calendar. The bucket sizes say where a position lies, and only that one
+    bucket is sorted. ``rows`` are read several times and should be stored.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], bucket: Column) -> None:
+        self.rows = rows
+        self._order = order
+        self._bucket = bucket
+        sizes = rows.groupBy(bucket).count().collect()
+        self._sizes = sorted(sizes, key=lambda entry: (entry[0] is None, entry[0]))
+        self._found: dict[int, dict[str, Column]] = {}
+        self.count = sum(size for _, size in sizes)
+
+    def values_at(self, position: int) -> dict[str, Column]:
+        """The ordering columns of the row at ``position``, as literals."""
+        if position not in self._found:
+            self._found[position] = self._look_up(position)
+        return self._found[position]
+
+    def is_before(self, position: int) -> Column:
+        """Whether a row comes before the one at ``position``; never null."""
+        if not 0 < position < self.count:
+            return F.lit(position > 0)
+        before = F.lit(False)
+        for name, value in reversed(self.values_at(position).items()):
+            less = F.col(name).isNotNull() & (value.isNull() | (F.col(name) < value))
+            before = less | (F.col(name).eqNullSafe(value) & before)
+        return before
+
+    def _look_up(self, position: int) -> dict[str, Column]:
+        for bucket, size in self._sizes:
+            if position < size:
+                rows = self.rows.where(self._bucket.eqNullSafe(bucket)).select(*self._order)
+                return _values_at(rows, size, position)
+            position -= size
+        raise IndexError("position is past the last row")
+
+
+@scratch_scope()
+def _values_at(rows: DataFrame, size: int, position: int) -> dict[str, Column]:
+    if size <= slice_rows(rows.sparkSession):
+        wanted = rows.orderBy(*map(F.asc_nulls_last, rows.columns)).offset(position).limit(1)
+    else:
+        wanted = number_rows(rows, rows.columns)[0].where(F.col("position") == position)
+    # Text carries a zoneless time through Python without a time zone touching it.
+    texts = wanted.select(*(F.col(name).cast("string") for name in rows.columns)).first()
+    return {field.name: F.lit(texts[field.name]).cast(field.dataType) for field in rows.schema}

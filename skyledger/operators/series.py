@@ -8,21 +8,22 @@ rows per slice. The cuts only spread the work: results are the same wherever the
 
 import dataclasses
 import math
+import sys
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.functions.times import epoch_micros
 from skyledger.operators.keyed import first_per_key, join_on_key
+from skyledger.operators.layout import slice_rows
 
 SLICE = "_slice"
 
-SLICE_ROWS_SETTING = "spark.skyledger.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
 # A key beyond the heaviest 10,000 holds under a 10,000th of the rows and takes the plain window.
 MAX_HEAVY_KEYS = 10_000
 # Past this many slices they grow in size instead.
@@ -33,11 +34,6 @@ SAMPLES_PER_SLICE = 40
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """The number of rows above which a key is heavy, and the size its slices aim at."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-
-
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
@@ -52,15 +48,15 @@ class Running:
     backwards: bool = False
 
     @classmethod
-    def sum(cls, value: ColumnOrName, backwards: bool = False) -> "Running":
+    def sum(cls, value: ColumnOrName, backwards: bool = False) -> Self:
         return cls(F.sum, _add, value, backwards)
 
     @classmethod
-    def min(cls, value: ColumnOrName, backwards: bool = False) -> "Running":
+    def min(cls, value: ColumnOrName, backwards: bool = False) -> Self:
         return cls(F.min, F.least, value, backwards)
 
     @classmethod
-    def max(cls, value: ColumnOrName, backwards: bool = False) -> "Running":
+    def max(cls, value: ColumnOrName, backwards: bool = False) -> Self:
         return cls(F.max, F.greatest, value, backwards)
 
     def ordered(self, window: WindowSpec, order: Column) -> WindowSpec:
@@ -73,16 +69,18 @@ class Series:
     """Rows that form one sequence per ``key``, ordered by the number ``along``.
 
     ``heavy_keys`` gives the row count of each heavy key. If there are any, the rows carry their
-    slice in the column ``SLICE``.
+    slice in the column ``SLICE``. No cut separates rows that tie in the order, and ``crowded``
+    says that some tie is too large for a slice.
     """
 
     rows: DataFrame
     key: str
     along: Column
     heavy_keys: Mapping[Hashable, int]
+    crowded: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "city", along: ColumnOrName | None = None) -> "Series":
+    def of(cls, rows: DataFrame, key: str = "city", along: ColumnOrName | None = None) -> Self:
         """Find the heavy keys of ``rows`` and slice them, by default along ``observed_at``.
 
         This scans the key column at once, so pass rows that are stored or cheap to compute.
@@ -92,25 +90,27 @@ class Series:
         heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
         return cls(rows, key, along, heavy).sliced_along(along)
 
-    def sliced_along(self, along: Column) -> "Series":
+    def sliced_along(self, along: Column) -> Self:
         """These rows ordered by another number, with the heavy keys cut afresh."""
         if not self.heavy_keys:
             return dataclasses.replace(self, along=along)
-        heavy_rows = sum(self.heavy_keys.values())
-        slices = min(math.ceil(heavy_rows / slice_rows(self.rows.sparkSession)), MAX_SLICES)
-        heavy_value = F.when(self.is_heavy, along.cast("double"))
-        placed = self.rows.drop(SLICE).withColumn("_along", heavy_value)
-        share = min(1.0, slices * SAMPLES_PER_SLICE / heavy_rows)
-        sample = placed.where(self.is_heavy).sample(fraction=share, seed=0)
-        shares = [index / slices for index in range(1, slices)]
-        cuts = sorted(set(sample.approxQuantile("_along", shares, 0.1 / slices))) or [0.0]
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol="_along", outputCol=SLICE
-        )
-        # Slice -1 holds all of a light key, and a heavy key's rows without an ordering value.
-        number = F.coalesce(F.col(SLICE).cast("int"), F.lit(-1))
-        sliced = bucketizer.transform(placed).withColumn(SLICE, number).drop("_along")
-        return dataclasses.replace(self, rows=sliced, along=along)
+        # The lowest slice is kept for rows without an ordering value, and for all light keys.
+        value = F.coalesce(F.when(self.is_heavy, along.cast("double")), F.lit(-math.inf))
+        placed = self.rows.drop(SLICE).withColumn("_along", value)
+        quantiles = self._slice_quantiles(placed.where(self.is_heavy))
+        cuts = sorted({-math.inf, -sys.float_info.max, *quantiles[1:-1], math.inf})
+        sliced = Bucketizer(splits=cuts, inputCol="_along", outputCol=SLICE).transform(placed)
+        rows = sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_along")
+        crowded = len(set(quantiles)) < len(quantiles)
+        return dataclasses.replace(self, rows=rows, along=along, crowded=crowded)
+
+    def _slice_quantiles(self, heavy: DataFrame) -> list[float]:
+        """Where slices of equal size begin and end, estimated from a sample."""
+        size = sum(self.heavy_keys.values())
+        slices = min(math.ceil(size / slice_rows(heavy.sparkSession)), MAX_SLICES)
+        sample = heavy.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+        shares = [index / slices for index in range(slices + 1)]
+        return sample.approxQuantile("_along", shares, 0.1 / slices)
 
     @property
     def is_heavy(self) -> Column:
@@ -124,29 +124,25 @@ class Series:
         """The columns that identify a group small enough for one task."""
         return [self.key, SLICE] if self.heavy_keys else [self.key]
 
-    def having(self, rows: DataFrame) -> "Series":
+    def having(self, rows: DataFrame) -> Self:
         """The same slicing on rows derived from these, which must keep the ``slice_key``."""
         return dataclasses.replace(self, rows=rows)
 
-    def where(self, condition: Column) -> "Series":
+    def where(self, condition: Column) -> Self:
         """The sequences of the rows that meet ``condition``."""
         return self.having(self.rows.where(condition))
 
-    def first_copies(self, identity: str, order: Sequence[ColumnOrName]) -> "Series":
+    def first_copies(self, identity: str, order: Sequence[ColumnOrName]) -> Self:
         """Keep the first row in ``order`` for each key and value of the ordering column.
 
-        The result is partitioned and sorted the way later windows need it, so light keys are
-        shuffled once in all. Only a heavy key can hide a great many copies of one row, and its
-        rows are thinned out before that shuffle.
+        The result is partitioned and sorted the way later windows need it, so one shuffle serves
+        them all. If a crowd of copies would swamp its slice, the rows are thinned out first.
         """
         copy_key = [*self.slice_key, identity]
-        rows = self.rows
-        if self.heavy_keys:
-            thinned = first_per_key(rows.where(self.is_heavy), copy_key, order)
-            rows = rows.where(~self.is_heavy).unionByName(thinned)
+        rows = first_per_key(self.rows, copy_key, order) if self.crowded else self.rows
         return self.having(first_per_key(rows.repartition(*self.slice_key), copy_key, order))
 
-    def with_neighbours(self, step: WindowStep, reach: int, within: Sequence[str] = ()) -> "Series":
+    def with_neighbours(self, step: WindowStep, reach: int, within: Sequence[str] = ()) -> Self:
         """Apply a step whose windows look at most ``reach`` rows back or ahead.
 
         Each sequence is further divided by the columns ``within``. Rows near a cut are computed
@@ -168,7 +164,7 @@ class Series:
         repaired = step(ends, whole_key).where("_exposed")
         return self.having(inner.where(~F.col("_exposed")).unionByName(repaired).drop("_exposed"))
 
-    def with_running(self, totals: Mapping[str, Running], within: Sequence[str] = ()) -> "Series":
+    def with_running(self, totals: Mapping[str, Running], within: Sequence[str] = ()) -> Self:
         """Add running aggregates. Each slice starts from the totals of the slices before it."""
         group = [*self.slice_key, *within]
         one_slice, whole_key = Window.partitionBy(*group), Window.partitionBy(self.key, *within)
@@ -189,7 +185,7 @@ class Series:
         joined = join_on_key(rows, slices.withColumns(carried).drop(*totals), group, "left")
         return self.having(joined.withColumns(combined).drop(*carried))
 
-    def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> "Series":
+    def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> Self:
         """Add aggregates over each row's whole key, divided by the columns ``within``.
 
         The heavy keys' totals are broadcast, so ``within`` may only take a handful of values.

@@ -1,17 +1,20 @@
 """Exact 80/20 splits of the labelled rows."""
 
-from dataclasses import dataclass
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import epoch_hour
 from skyledger.operators.features import is_complete
-from skyledger.operators.ranking import Numbered, number_rows
+from skyledger.operators.ranking import Ranking, number_rows
+from skyledger.schemas import READING_KEY
+from skyledger.sources.scratch import materialize
 
 
 class SplitRule(Enum):
-    """The order in which rows are cut. A null time comes last in both."""
+    """The columns by which rows are ordered before they are cut. A null time comes last."""
 
     # Holds out the future.
     CHRONOLOGICAL = ("observed_at", "city")
@@ -19,41 +22,63 @@ class SplitRule(Enum):
     POSITIONAL = ("city", "observed_at")
 
     @property
-    def order(self) -> list[Column]:
-        return [F.asc_nulls_last(name) for name in self.value]
+    def bucket(self) -> Column:
+        """A coarse version of the order: the clock hour, or the first letter of the city."""
+        if self is SplitRule.CHRONOLOGICAL:
+            return epoch_hour("observed_at")
+        return F.substring("city", 1, 1)
+
+
+def train_size(rows: int) -> int:
+    """Four fifths, rounded down."""
+    return rows * 4 // 5
+
+
+def positions(labelled: DataFrame, rule: SplitRule) -> DataFrame:
+    """Every row's key, ``position``, side as ``split``, and whether it is ``complete``."""
+    keys = labelled.select(*READING_KEY, is_complete().alias("complete"))
+    numbered, count = number_rows(keys, rule.value)
+    side = _side(F.col("position") < train_size(count))
+    return numbered.select(*READING_KEY, "position", side.alias("split"), "complete")
 
 
-@dataclass(frozen=True)
 class Split:
-    """Numbered rows of which the first four fifths, rounded down, are for training."""
+    """The same sides as ``positions`` gives, found without sorting the rows.
+
+    Incomplete rows count towards the cut but are left out of ``train`` and ``test``.
+    """
 
-    numbered: Numbered
+    def __init__(self, stored: DataFrame, rule: SplitRule = SplitRule.CHRONOLOGICAL) -> None:
+        self._ranking = Ranking(stored, rule.value, rule.bucket)
+        self.count = self._ranking.count
+        self.cut = train_size(self.count)
 
     @classmethod
     def of(cls, labelled: DataFrame, rule: SplitRule = SplitRule.CHRONOLOGICAL) -> "Split":
-        return cls(number_rows(labelled, rule.order))
-
-    @property
-    def cut(self) -> int:
-        """The position of the first test row."""
-        return self.numbered.count * 4 // 5
+        """The split of rows that are not stored yet. They are computed once."""
+        return cls(materialize(labelled), rule)
 
-    @property
+    @cached_property
     def rows(self) -> DataFrame:
-        """All rows with their ``position``, their side as ``split``, and ``complete``."""
-        side = F.when(F.col("position") < self.cut, "train").otherwise("test")
-        return self.numbered.rows.withColumns({"split": side, "complete": is_complete()})
+        """All rows with their side as ``split``, and whether they are ``complete``."""
+        side = _side(self._ranking.is_before(self.cut))
+        return self._ranking.rows.withColumns({"split": side, "complete": is_complete()})
 
-    @property
+    @cached_property
     def train(self) -> DataFrame:
         """The complete rows before the cut."""
         return self.complete_between(0, self.cut)
 
-    @property
+    @cached_property
     def test(self) -> DataFrame:
         """The complete rows from the cut on."""
-        return self.complete_between(self.cut, self.numbered.count)
+        return self.complete_between(self.cut, self.count)
 
     def complete_between(self, start: int, end: int) -> DataFrame:
-        """The rows with all features from position ``start`` to just before ``end``."""
-        return self.numbered.between(start, end).where(is_complete())
+        """The complete rows from position ``start`` to just before ``end``."""
+        inside = ~self._ranking.is_before(start) & self._ranking.is_before(end)
+        return self._ranking.rows.where(inside & is_complete())
+
+
+def _side(is_train: Column) -> Column:
+    return F.when(is_train, "train").otherwise("test")

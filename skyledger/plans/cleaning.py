@@ -47,10 +47,10 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the cleaned history day by day, and say what happened to each row."""
     work, recording = Workspace(spark), Recording(spark, data_dir)
     first = materialize(clean(recording.raw()))
-    cleaned = work.day_table("cleaned", CLEANED)
-    cleaned.overwrite(first)
+    cleaned = work.reading_table("cleaned", CLEANED, first)
 
-    load_messages(recording.messages(), work.raw, work.rejected_messages, F.col("published_at"))
+    quarantine = work.state.rejected_messages
+    load_messages(recording.messages(), work.raw, quarantine, clock=F.col("published_at"))
     for batch in daily_batches(work.raw.read()):
         merge_readings(cleaned, batch)
     kinds = {"replaced": [*VALUES, "ingested_at"], "revised": ["temp_rolling_avg_c"]}
@@ -61,15 +61,17 @@ def rebuild_changed_days(
     spark: SparkSession, data_dir: str, cutoff: str = "2024-03-31 00:00"
 ) -> DataFrame:
     """Take the rows loaded from ``cutoff`` on into a cleaned table, and report on each day."""
-    raw, cleaned = Recording(spark, data_dir).raw(), Workspace(spark).day_table("cleaned", CLEANED)
-    cleaned.overwrite(clean(raw.where(loaded_before(cutoff))))
+    work, raw = Workspace(spark), Recording(spark, data_dir).raw()
+    cleaned = work.reading_table("cleaned", CLEANED, clean(raw.where(loaded_before(cutoff))))
     revision = revise(cleaned, raw.where(~loaded_before(cutoff)))
-    rewritten = cleaned.partition_name().isin(revision.commit())
+    revision.commit()
+    rewritten = cleaned.base.partition_name().isin(cleaned.fold())
 
     day, arrived = day_of("observed_at").alias("observed_date"), F.col("arrived")
     stored = cleaned.read().groupBy(day, rewritten.alias("rewritten")).count()
     changes = revision.rows.groupBy(day).agg(
-        F.count_if(arrived).alias("inserted"), F.count_if(F.col("changed") & ~arrived).alias("revised")
+        F.count_if(arrived).alias("inserted"),
+        F.count_if(F.col("changed") & ~arrived).alias("revised"),
     )
     return join_on_key(stored, changes, ["observed_date"], "left").select(
         "observed_date",
@@ -85,10 +87,9 @@ def refresh_features(
 ) -> DataFrame:
     """Keep a training table current through the daily loads from ``cutoff`` on, and return it."""
     work, raw = Workspace(spark), Recording(spark, data_dir).raw()
-    cleaned, training = work.day_table("cleaned", CLEANED), work.day_table("training", LABELLED)
-    cleaned.overwrite(clean(raw.where(loaded_before(cutoff))))
+    cleaned = work.reading_table("cleaned", CLEANED, clean(raw.where(loaded_before(cutoff))))
     first = materialize(label_cleaned(cleaned.read()))
-    training.overwrite(first)
+    training = work.reading_table("training", LABELLED, first)
 
     for batch in daily_batches(raw.where(~loaded_before(cutoff))):
         refresh_training_rows(cleaned, training, batch)
@@ -110,7 +111,7 @@ def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_change(final: DataFrame, first: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
-    """Add ``change``: inserted, else the first of ``kinds`` whose columns differ, else unchanged."""
+    """Add ``change``: inserted, the first of ``kinds`` whose columns differ, or unchanged."""
     old_values = F.struct(*(F.struct(*columns).alias(kind) for kind, columns in kinds.items()))
     change = F.when(F.col("old").isNull(), "inserted")
     for kind, columns in kinds.items():

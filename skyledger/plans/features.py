@@ -7,7 +7,7 @@ from skyledger.operators import as_known, timelines
 from skyledger.operators.cleaning import clean
 from skyledger.operators.features import TRAINING_COLUMNS, label_raw
 from skyledger.operators.ranking import number_rows
-from skyledger.operators.splits import Split, SplitRule
+from skyledger.operators.splits import Split, SplitRule, positions
 from skyledger.schemas import READING_KEY
 from skyledger.sources.datasets import Recording
 
@@ -20,17 +20,18 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table's training columns, with all rows numbered by city and time."""
     columns = clean(Recording(spark, data_dir).raw()).select(*TRAINING_COLUMNS)
-    return number_rows(columns, SplitRule.POSITIONAL.order).rows.select("position", *TRAINING_COLUMNS)
+    numbered, _ = number_rows(columns, READING_KEY)
+    return numbered
 
 
 def split_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's position and side when the last fifth in time is held out."""
-    return _sides(Split.of(build_features(spark, data_dir), SplitRule.CHRONOLOGICAL))
+    return positions(build_features(spark, data_dir), SplitRule.CHRONOLOGICAL)
 
 
 def split_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row's position and side when the last fifth by city is held out."""
-    return _sides(Split.of(build_features(spark, data_dir), SplitRule.POSITIONAL))
+    return positions(build_features(spark, data_dir), SplitRule.POSITIONAL)
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,3 @@ def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the temperatures measured 1, 6 and 24 hours later."""
     return timelines.horizon_labels(Recording(spark, data_dir).raw())
-
-
-def _sides(split: Split) -> DataFrame:
-    return split.rows.select(*READING_KEY, "position", "split", "complete")

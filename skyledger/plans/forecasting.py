@@ -91,7 +91,7 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's next temperature from the forest once saved and reloaded, which must not differ."""
+    """Each city's next temperature from the saved forest, checked against the trained one."""
     path = Workspace(spark).path("model")
     trained = fit_forest(_split(spark, data_dir).train)
     save_model(trained, path)
@@ -130,9 +130,9 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest of the older half of the train rows, then challenge it with one of them all."""
     split = _usable_split(spark, data_dir)
     models = registry.ModelRegistry(spark, Workspace(spark).path("models"))
-    train = Split.of(split.train).numbered
-    older_half = train.count // 2
-    models.put_in_use(models.add(fit_forest(train.between(0, older_half)), older_half, split.test))
+    train = Split(split.train)
+    half = train.count // 2
+    models.put_in_use(models.add(fit_forest(train.complete_between(0, half)), half, split.test))
     return registry.retrain_and_promote(split, models)
 
 

@@ -14,11 +14,10 @@ from skyledger.jobs.layers import column_profile, set_up_layers
 from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
 from skyledger.plans.workspace import Workspace
 from skyledger.reports.delivery import route_overlap
-from skyledger.schemas import COMMIT, LONG, POSITION, RAW, READING, TEXT, VALUES, schema_of
+from skyledger.schemas import LONG, POSITION, RAW, READING, TEXT, VALUES, schema_of
 from skyledger.sources.commits import committed_offsets
 from skyledger.sources.datasets import Recording
 from skyledger.sources.tables import ParquetTable, small_frame
-from skyledger.sources.topics import Topic
 from skyledger.streaming.loaders import TAILED, consume, tail
 from skyledger.streaming.strict import consume_strictly
 
@@ -56,14 +55,14 @@ def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the answers into an empty raw table, bypassing the topic, and return its rows."""
     work = Workspace(spark)
-    load_responses(Recording(spark, data_dir).responses(), work.raw, work.rejected_responses)
+    load_responses(Recording(spark, data_dir).responses(), work.raw, work.state.rejected_responses)
     return work.raw.read().select(*RAW.names)
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the answers to an empty topic, and return each message as text, keys and values."""
-    work = Workspace(spark)
-    publish_responses(Recording(spark, data_dir).responses(), work.topic, work.rejected_responses)
+    work, responses = Workspace(spark), Recording(spark, data_dir).responses()
+    publish_responses(responses, work.topic, work.state.rejected_responses)
     values = {name: READING[name].dataType for name in VALUES}
     as_sent = schema_of(city=TEXT, observed_at=TEXT, **values)
     text = F.col("payload").cast("string")
@@ -78,17 +77,18 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into an empty raw table, run again to no effect, and return its rows."""
     work, topic = Workspace(spark), Recording(spark, data_dir).topic()
-    _run_loader(topic, work)
-    _run_loader(topic, work)
+    consume(topic, work.raw, work.state)
+    consume(topic, work.raw, work.state)
     return work.raw.read().select(*POSITION.names, *RAW.names)
 
 
 def stream_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic and return what the loader set aside, with its size and the reason."""
     work = Workspace(spark)
-    _run_loader(Recording(spark, data_dir).topic(), work)
+    consume(Recording(spark, data_dir).topic(), work.raw, work.state)
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
-    return work.rejected_messages.read().select(*POSITION.names, "published_at", "verdict", size)
+    rejected = work.state.rejected_messages.read()
+    return rejected.select(*POSITION.names, "published_at", "verdict", size)
 
 
 def consume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +100,12 @@ def consume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     topic, start = recording.topic(), committed_offsets(recording.commits())
     drill = _StopsAfterWrite(spark, work.raw.path, work.raw.schema)
     try:
-        consume(topic, drill, work.rejected_messages, work.path("loader"), start)
+        consume(topic, drill, work.state, start)
     except StreamingQueryException as stop:
         if _PLANNED_STOP not in str(stop):
             raise
         log.info("stopped between write and saved position; restarting")
-    consume(topic, work.raw, work.rejected_messages, work.path("loader"), start)
+    consume(topic, work.raw, work.state, start)
     stored = work.raw.read().groupBy(*POSITION.names, *READING.names)
     return stored.agg(F.count("*").alias("copies"))
 
@@ -113,9 +113,8 @@ def consume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_until_bad_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly, retry, and report per partition what was loaded and what is held up."""
     work, topic = Workspace(spark), Recording(spark, data_dir).topic()
-    commits = work.table("commits", COMMIT)
-    consume_strictly(topic, work.raw, commits)
-    blocked = consume_strictly(topic, work.raw, commits)
+    consume_strictly(topic, work.raw, work.state.commits)
+    blocked = consume_strictly(topic, work.raw, work.state.commits)
 
     blockages = small_frame(
         spark,
@@ -129,9 +128,9 @@ def consume_until_bad_message(spark: SparkSession, data_dir: str) -> DataFrame:
 def tail_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a second reader sees of the topic after the loader has drained it."""
     work, topic = Workspace(spark), Recording(spark, data_dir).topic()
-    _run_loader(topic, work)
+    consume(topic, work.raw, work.state)
     shown = work.table("tail", TAILED)
-    tail(topic, work.path("tail_position"), shown.path).awaitTermination()
+    tail(topic, work.state.position("tail"), shown.path).awaitTermination()
     return shown.read()
 
 
@@ -140,10 +139,10 @@ def ingest_both_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     work, recording = Workspace(spark), Recording(spark, data_dir)
     halves = work.topic.play_back(recording.messages(), parts=2)
     next(halves)
-    _run_loader(work.topic, work)
-    load_responses(recording.responses(), work.raw, work.rejected_responses)
+    consume(work.topic, work.raw, work.state)
+    load_responses(recording.responses(), work.raw, work.state.rejected_responses)
     next(halves)
-    _run_loader(work.topic, work)
+    consume(work.topic, work.raw, work.state)
     return route_overlap(work.raw.read())
 
 
@@ -151,8 +150,8 @@ def replay_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic twice over the loaded history, and return the rows that were appended."""
     work, recording = Workspace(spark), Recording(spark, data_dir)
     work.table("raw", RAW).append(recording.raw())
-    replay_missing(recording.topic(), work.raw, work.rejected_messages)
-    replay_missing(recording.topic(), work.raw, work.rejected_messages)
+    replay_missing(recording.topic(), work.raw, work.state.rejected_messages)
+    replay_missing(recording.topic(), work.raw, work.state.rejected_messages)
     return work.raw.read().where(F.col("route") == TOPIC_ROUTE).drop("route")
 
 
@@ -163,14 +162,10 @@ def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     raw.append(recording.raw())
     work.topic.restore(recording.messages())
     responses = recording.response_table()
-    run_cycle(responses, work.topic, raw, work.cleaned, work.folder, replay_clock=True)
+    run_cycle(responses, work.topic, raw, work.cleaned, work.state, replay_clock=True)
     return work.cleaned.read()
 
 
-def _run_loader(topic: Topic, work: Workspace) -> None:
-    consume(topic, work.raw, work.rejected_messages, work.path("loader"))
-
-
 class _StopsAfterWrite(ParquetTable):
     """A table that ends the run right after an append."""
 

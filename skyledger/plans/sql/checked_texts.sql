@@ -14,7 +14,8 @@ WITH texts AS (
         if(kind = 'message', doc -> '$.city', 'null'::JSON) AS city,
         if(kind = 'message', doc -> '$.observed_at', doc -> '$.current.time') AS moment,
         if(kind = 'message', doc -> '$.temperature_c', doc -> '$.current.temperature_2m') AS temp,
-        if(kind = 'message', doc -> '$.humidity_pct', doc -> '$.current.relative_humidity_2m') AS hum,
+        if(kind = 'message', doc -> '$.humidity_pct', doc -> '$.current.relative_humidity_2m')
+            AS hum,
         if(kind = 'message', doc -> '$.wind_speed_kmh', doc -> '$.current.wind_speed_10m') AS wind,
         if(kind = 'message', doc -> '$.weather_code', doc -> '$.current.weather_code') AS code
     FROM objects

@@ -13,7 +13,8 @@ WITH days AS (
     FROM (
         SELECT
             *,
-            count(weather_code) OVER (PARTITION BY city, observed_at::DATE, weather_code) AS frequency
+            count(weather_code) OVER (PARTITION BY city, observed_at::DATE, weather_code)
+                AS frequency
         FROM readings
     )
     GROUP BY ALL

@@ -9,6 +9,8 @@ WITH hourly AS (
     FROM city_distances
     WHERE city <> other AND metres <= 50000
     QUALIFY row_number() OVER (PARTITION BY city ORDER BY metres, other) <= 5
+), theirs AS MATERIALIZED (
+    SELECT nearest.city, hour_start, value FROM nearest JOIN hourly ON hourly.city = other
 )
 SELECT
     own.city,
@@ -17,8 +19,6 @@ SELECT
     count(*)::INTEGER AS neighbours,
     median(theirs.value) AS neighbour_median_c,
     round(abs(own.value - median(theirs.value)), 4) > 8 AS suspect
-FROM hourly AS own
-JOIN nearest ON nearest.city = own.city
-JOIN hourly AS theirs ON theirs.city = nearest.other AND theirs.hour_start = own.hour_start
+FROM hourly AS own JOIN theirs USING (city, hour_start)
 GROUP BY own.city, own.hour_start, own.value
 HAVING count(*) >= 2

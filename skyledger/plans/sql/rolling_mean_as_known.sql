@@ -1,8 +1,11 @@
 -- uses: readings
 WITH arrivals AS (
-    SELECT *, coalesce(ingested_at, TIMESTAMP '-infinity') AS arrival, round(avg(temperature_c) OVER (
-        PARTITION BY city ORDER BY observed_at ROWS 2 PRECEDING
-    ), 2) AS final_avg_c
+    SELECT
+        *,
+        coalesce(ingested_at, TIMESTAMP '-infinity') AS arrival,
+        round(avg(temperature_c) OVER (
+            PARTITION BY city ORDER BY observed_at ROWS 2 PRECEDING
+        ), 2) AS final_avg_c
     FROM readings
 )
 SELECT

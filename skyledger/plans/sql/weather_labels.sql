@@ -10,5 +10,6 @@ SELECT * FROM (VALUES
     (77, 'Snow grains'),
     (80, 'Slight rain showers'), (81, 'Moderate rain showers'), (82, 'Violent rain showers'),
     (85, 'Slight snow showers'), (86, 'Heavy snow showers'),
-    (95, 'Thunderstorm'), (96, 'Thunderstorm with slight hail'), (99, 'Thunderstorm with heavy hail')
+    (95, 'Thunderstorm'),
+    (96, 'Thunderstorm with slight hail'), (99, 'Thunderstorm with heavy hail')
 ) AS labels (weather_code, label)

@@ -1,26 +1,27 @@
 """Empty tables and topics for a plan to write to."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.scratch import scratch_folder
+from skyledger.sources.state import LoaderState
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.topics import FolderTopic
+from skyledger.sources.updatable import UpdatableTable
 
 
 class Workspace:
-    """The parts of an installation in a new scratch folder. Each appears when first written."""
+    """The parts of an installation, in a new scratch folder."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.folder = scratch_folder(spark)
-        self.topic = FolderTopic(spark, self.path("topic"))
-        self.raw = self.table("raw", schemas.TRACED_RAW)
+        self.topic = FolderTopic(spark, self.path("topic")).create()
+        self.raw = self.table("raw", schemas.TRACED_RAW).create()
         self.cleaned = self.table("cleaned", schemas.CLEANED)
-        self.rejected_responses = self.table("rejected_responses", schemas.REJECTED_RESPONSE)
-        self.rejected_messages = self.table("rejected_messages", schemas.REJECTED_MESSAGE)
+        self.state = LoaderState(spark, self.path("state"))
 
     def path(self, name: str) -> str:
         """A place inside the workspace."""
@@ -35,3 +36,9 @@ class Workspace:
     ) -> PartitionedTable:
         """A table inside the workspace that is stored by day."""
         return PartitionedTable.by_day(self.spark, self.path(f"{name}_by_day"), schema, time)
+
+    def reading_table(self, name: str, schema: StructType, rows: DataFrame) -> UpdatableTable:
+        """A table of one row per reading that starts out holding ``rows``."""
+        base = self.day_table(name, schema)
+        base.overwrite(rows)
+        return UpdatableTable(base, schemas.READING_KEY)

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once
 from skyledger.functions.measures import round_measure
-from skyledger.functions.times import hour_start, hours
+from skyledger.functions.times import day_of, hours
 from skyledger.operators.cleaning import readings, temperatures
 from skyledger.operators.nearby import SITE, nearest_cities
 from skyledger.schemas import READING_KEY
@@ -27,12 +28,13 @@ def temperature_spikes(raw: DataFrame, jump_c: float = 8, within_hours: int = 3)
             }
         )
 
+    limit = hours(within_hours)
     rise = round_measure(F.col("temperature_c") - F.col("previous_c"))
     fall = round_measure(F.col("temperature_c") - F.col("next_c"))
     return (
         temperatures(raw)
         .with_neighbours(add_neighbours, reach=1)
-        .rows.where((F.col("since") <= hours(within_hours)) & (F.col("until") <= hours(within_hours)))
+        .rows.where((F.col("since") <= limit) & (F.col("until") <= limit))
         .where((F.least(rise, fall) > jump_c) | (F.greatest(rise, fall) < -jump_c))
         .select(*READING_KEY, "temperature_c", "previous_c", "next_c")
     )
@@ -85,36 +87,41 @@ def neighbour_check(
 ) -> DataFrame:
     """Each city's hourly temperature beside the median of its nearest cities, if two report.
 
-    Values are gathered per site rather than per city, so that many cities with the same
-    coordinates do not all ask the same few for theirs. A site gathers one more than ``neighbours``
-    and each of its cities leaves out itself, or else the farthest.
+    A city's 24 hourly values travel together as one row per day. They are gathered per site rather
+    than per city, so that many cities with the same coordinates do not all ask the same few for
+    theirs. A site gathers one more than ``neighbours``, and each of its cities leaves out itself
+    or else the farthest.
     """
-    hourly = materialize(
+    hourly = (F.avg(F.when(F.col("hour") == each, F.col("temperature_c"))) for each in range(24))
+    days = materialize(
         temperatures(raw)
-        .rows.groupBy("city", hour_start("observed_at").alias("hour_start"))
-        .agg(F.avg("temperature_c").alias("city_temp_c"))
+        .rows.withColumn("hour", F.hour("observed_at"))
+        .groupBy("city", day_of("observed_at").alias("day"))
+        .agg(F.array(*hourly).alias("hourly"))
     )
     nearest = materialize(nearest_cities(locations, neighbours + 1, radius_m))
     around = (
-        nearest.join(hourly, "city")
-        .groupBy(*SITE, "hour_start")
-        .pivot("rank", list(range(1, neighbours + 2)))
-        .max("city_temp_c")
+        nearest.join(days, "city")
+        .groupBy(*SITE, "day")
+        .agg(F.collect_list(F.struct("rank", "hourly")).alias("around"))
     )
     listed = locations.join(nearest, [*SITE, "city"], "left").fillna({"rank": neighbours + 1})
 
-    others = [F.when(F.col("rank") != rank, F.col(str(rank))) for rank in range(1, neighbours + 2)]
+    entries = (F.get("around", place) for place in range(neighbours + 1))
+    others = [F.when(e["rank"] != F.col("rank"), F.get(e["hourly"], "hour")) for e in entries]
     count = F.size("others")
-    middle = (F.get("others", F.floor(place / 2).cast("int")) for place in (count - 1, count))
+    middle = (F.get("others", F.shiftright(place, 1)) for place in (count - 1, count))
     deviation = F.round(F.abs(F.col("city_temp_c") - F.col("neighbour_median_c")), 4)
     return (
-        hourly.join(listed, "city")
-        .join(around, [*SITE, "hour_start"])
-        .withColumn("others", F.sort_array(F.array_compact(F.array(*others))))
+        days.join(listed, "city")
+        .join(around, [*SITE, "day"])
+        .select("*", F.posexplode("hourly").alias("hour", "city_temp_c"))
+        .where(F.col("city_temp_c").isNotNull())
+        .withColumn("others", evaluated_once(F.sort_array(F.array_compact(F.array(*others)))))
         .where(count >= 2)
         .select(
             "city",
-            "hour_start",
+            (F.col("day").cast("timestamp_ntz") + hours(F.col("hour"))).alias("hour_start"),
             "city_temp_c",
             count.alias("neighbours"),
             (sum(middle) / 2).alias("neighbour_median_c"),

@@ -69,8 +69,10 @@ def _places(locations: DataFrame) -> DataFrame:
 
     reach = range(-CUBES_IN_REACH, CUBES_IN_REACH + 1)
     steps = [_cube_number(*step) for step in itertools.product(reach, repeat=3)]
-    corners = [F.min(point[axis]).alias(f"low_{axis}") for axis in AXES]
-    corners += [F.max(point[axis]).alias(f"high_{axis}") for axis in AXES]
+    corners = [
+        F.struct(*(extreme(point[axis]).alias(axis) for axis in AXES)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
     boxes_nearby = (
         places.groupBy("cube")
         .agg(F.struct("cube", *corners).alias("box"))
@@ -80,10 +82,8 @@ def _places(locations: DataFrame) -> DataFrame:
     )
 
     def within_reach(box: Column) -> Column:
-        gaps = [
-            F.greatest(box[f"low_{axis}"] - point[axis], point[axis] - box[f"high_{axis}"], F.lit(0))
-            for axis in AXES
-        ]
+        low, high = box["low"], box["high"]
+        gaps = [F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in AXES]
         return sum(gap * gap for gap in gaps) <= (TOUCHING_M + 1) ** 2
 
     cubes = F.filter("boxes", within_reach)["cube"].alias("cubes")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.sources import files
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.topics import FolderTopic
 
@@ -51,7 +50,4 @@ class Recording:
         return self._table("locations", schemas.LOCATION).read()
 
     def _table(self, name: str, schema: StructType) -> ParquetTable:
-        path = f"{self.folder}/{name}.parquet"
-        if not files.exists(self.spark, path):
-            raise FileNotFoundError(path)
-        return ParquetTable(self.spark, path, schema)
+        return ParquetTable(self.spark, f"{self.folder}/{name}.parquet", schema)

@@ -1,18 +1,17 @@
-"""Partitioned Parquet tables that are updated by rewriting only the partitions that change."""
+"""Partitioned Parquet tables in which single partitions can be replaced safely."""
 
 import dataclasses
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import day_of
-from skyledger.operators.keyed import without_keys
 from skyledger.sources import files
-from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import Table, conform, small_frame
 
 # How Spark names the folder of rows whose partition value is null.
@@ -48,17 +47,22 @@ class PartitionedTable(Table):
     @classmethod
     def by_day(
         cls, spark: SparkSession, path: str, schema: StructType, time: str = "observed_at"
-    ) -> "PartitionedTable":
+    ) -> Self:
         """A table with one partition per date of the column ``time``."""
         return cls(spark, path, schema, "day", day_of(time))
 
     @classmethod
     def by_hash(
         cls, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
-    ) -> "PartitionedTable":
+    ) -> Self:
         """A table whose rows are spread over a fixed number of partitions by ``key``."""
         return cls(spark, path, schema, "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
+    def create(self) -> Self:
+        """This table, made empty if it is absent."""
+        files.make_folder(self.spark, self.path)
+        return self
+
     def partition_name(self) -> Column:
         """The partition that a row belongs to."""
         return F.coalesce(self.value.cast("string"), F.lit(NULL_PARTITION))
@@ -76,6 +80,8 @@ class PartitionedTable(Table):
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(self.path)
         chosen = [name for name in self.partitions() if partitions is None or name in partitions]
         if not chosen:
             return small_frame(self.spark, [], self.schema)
@@ -83,32 +89,12 @@ class PartitionedTable(Table):
         return reader.parquet(*map(self._folder, chosen))
 
     def append(self, rows: DataFrame) -> None:
+        self._finish_interrupted_swaps()
         self._write(self._arranged(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
-    def upsert(
-        self, rows: DataFrame, key: Sequence[str], deletions: DataFrame | None = None
-    ) -> list[str]:
-        """Store ``rows`` in place of those with their keys, and return the partitions rewritten.
-
-        Stored rows with a key in ``deletions`` are removed too. Null keys match each other. The
-        key must determine the partition.
-        """
-        if not self.partitions():
-            self.append(rows)
-            return self.partitions()
-        with scratch_scope():
-            changes = conform(rows, self.schema).withColumn("_keep", F.lit(True))
-            if deletions is not None:
-                changes = changes.unionByName(deletions.select(*key), allowMissingColumns=True)
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-            others = without_keys(self.read(touched), changes, key)
-            self.replace(touched, others.unionByName(changes.where("_keep").drop("_keep")))
-        return touched
-
     def replace(
         self, partitions: Collection[str], rows: DataFrame, expected_rows: int | None = None
     ) -> None:

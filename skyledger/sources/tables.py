@@ -3,10 +3,10 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,8 +37,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     """A few rows held by the application as a DataFrame that needs no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     if not records:
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema]
-        return spark.range(0).selectExpr(*nulls).limit(0)
+        return small_frame(spark, [[None] * len(schema)], schema).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
@@ -50,15 +49,24 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A folder of Parquet files, or a single file. A folder that is absent reads as empty."""
+    """A folder of Parquet files, or a single file."""
 
     spark: SparkSession
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return files.exists(self.spark, self.path)
+
+    def create(self) -> Self:
+        """This table, made empty if it is absent."""
+        files.make_folder(self.spark, self.path)
+        return self
+
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return small_frame(self.spark, [], self.schema)
+        if not self.exists():
+            raise FileNotFoundError(self.path)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -68,8 +76,6 @@ class ParquetTable(Table):
             # The file source takes a folder or a pattern, so a file becomes a pattern of one.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        else:
-            files.make_folder(self.spark, path)
         return self.spark.readStream.schema(self.schema).options(**(options or {})).parquet(path)
 
     def append(self, rows: DataFrame) -> None:

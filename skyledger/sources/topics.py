@@ -6,7 +6,7 @@ Either kind is read as rows of ``schemas.MESSAGE`` and takes rows with ``payload
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +60,11 @@ class FolderTopic:
     def _table(self) -> ParquetTable:
         return ParquetTable(self.spark, self.path, schemas.MESSAGE)
 
+    def create(self) -> Self:
+        """This topic, made empty if it is absent."""
+        self._table.create()
+        return self
+
     def read(self) -> DataFrame:
         return self._table.read()
 
@@ -68,7 +73,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task feeds one partition, at offsets beyond all that are in use."""
-        first_free = self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        retained = self.create().read()
+        first_free = retained.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
         task = F.spark_partition_id().cast("long")
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
         positions = {"partition_id": task, "msg_offset": place_in_task + first_free}

@@ -12,6 +12,7 @@ from skyledger.schemas import LONG, READING, TEXT, TIME, VALUES, schema_of
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.topics import Topic
+from skyledger.sources.updatable import UpdatableTable
 from skyledger.streaming.runner import checkpointed, start_batches
 from skyledger.streaming.views import View
 
@@ -33,8 +34,8 @@ class LiveConditions(View):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(spark, folder)
-        path = f"{folder}/conditions"
-        self.table = PartitionedTable.by_hash(spark, path, CONDITIONS, "city", buckets)
+        base = PartitionedTable.by_hash(spark, f"{folder}/conditions", CONDITIONS, "city", buckets)
+        self.table = UpdatableTable(base.create(), ["city"])
 
     def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         age = (-epoch_micros("observed_at")).alias("age")
@@ -52,7 +53,7 @@ class LiveConditions(View):
         return self.table.read()
 
     def _store(self, updated: DataFrame, batch_id: int) -> None:
-        self.table.upsert(updated, ["city"])
+        self.table.upsert(updated)
 
 
 class TopicAudit(View):

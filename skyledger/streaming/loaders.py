@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.jobs.ingest import LoadCounts, load_messages, publish_responses
 from skyledger.operators.decoding import with_payload_text
 from skyledger.schemas import BOOLEAN, POSITION, TEXT, schema_of
+from skyledger.sources.state import LoaderState
 from skyledger.sources.tables import ParquetTable, Table
 from skyledger.sources.topics import Offsets, Topic, starting_at
 from skyledger.streaming.runner import checkpointed, drain
@@ -23,25 +24,20 @@ TAILED = schema_of(POSITION, decoded=BOOLEAN, payload_text=TEXT)
 
 
 def publish_new(
-    responses: ParquetTable,
-    topic: Topic,
-    quarantine: Table,
-    checkpoint: str,
-    clock: Column | None = None,
+    responses: ParquetTable, topic: Topic, state: LoaderState, clock: Column | None = None
 ) -> LoadCounts:
     """Publish the answers that were stored since the last run."""
 
     def publish(batch: DataFrame) -> LoadCounts:
-        return publish_responses(batch, topic, quarantine, clock)
+        return publish_responses(batch, topic, state.rejected_responses, clock)
 
-    return sum(drain(responses.stream(), checkpoint, publish), LoadCounts())
+    return sum(drain(responses.stream(), state.position("publisher"), publish), LoadCounts())
 
 
 def consume(
     topic: Topic,
     raw: Table,
-    quarantine: Table,
-    checkpoint: str,
+    state: LoaderState,
     start: Offsets | None = None,
     clock: Column | None = None,
 ) -> LoadCounts:
@@ -51,9 +47,9 @@ def consume(
     """
 
     def load(batch: DataFrame) -> LoadCounts:
-        return load_messages(starting_at(batch, start or {}), raw, quarantine, clock)
+        return load_messages(starting_at(batch, start or {}), raw, state.rejected_messages, clock)
 
-    counts = sum(drain(topic.stream(), checkpoint, load), LoadCounts())
+    counts = sum(drain(topic.stream(), state.position("loader"), load), LoadCounts())
     log.info("processed %d messages", counts.delivered + counts.quarantined)
     return counts
 

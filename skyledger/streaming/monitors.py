@@ -8,6 +8,7 @@ from skyledger.functions.times import MICROS_PER_MINUTE, epoch_micros, hour_star
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import TOPIC_ORDER, has_key
 from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
+from skyledger.operators.keyed import with_keys
 from skyledger.operators.series import Series
 from skyledger.schemas import DATE, DOUBLE, LONG, READING_KEY, TEXT, TIME, schema_of
 from skyledger.sources.scratch import materialize
@@ -19,6 +20,8 @@ from skyledger.streaming.views import HISTORY, BatchView, View, keyed_arrivals,
 LATE_AFTER_HOURS = 1
 DELIVERY_MICROS = 10 * MICROS_PER_MINUTE
 
+CITY_DAY = ["city", "observed_date"]
+
 HEALTH_COUNTS = ("messages", "rejected", "keyless", "repeated", "late", "on_time")
 HEALTH = schema_of(hour_start=TIME, **dict.fromkeys(HEALTH_COUNTS, LONG))
 DAY_ERRORS = schema_of(
@@ -46,7 +49,7 @@ class IngestHealth(BatchView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = self.day_table("history", schema_of(HISTORY, batch_id=LONG))
-        self.table = self.day_table("health", schema_of(HEALTH, batch_id=LONG), "hour_start")
+        self.table = self.keyed_table("health", schema_of(HEALTH, batch_id=LONG), ["hour_start"])
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
@@ -64,12 +67,12 @@ class IngestHealth(BatchView):
             self._moves_of_first_copies(arrivals, batch_id), allowMissingColumns=True
         )
         differences = materialize(_summed_per_hour(differences))
-        stored = self.table.read(self.table.partitions_of(differences))
+        stored = self.table.read()
         counted_already = stored.where(F.col("batch_id") >= batch_id)
         due = differences.join(counted_already, "hour_start", "left_anti")
         before = stored.join(due, "hour_start", "left_semi").drop("batch_id")
         after = _summed_per_hour(before.unionByName(due))
-        self.table.upsert(after.withColumn("batch_id", F.lit(batch_id)), ["hour_start"])
+        self.table.upsert(after.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*HEALTH.names)
@@ -113,16 +116,15 @@ class BaselineError(BatchView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = self.day_table("history", HISTORY)
-        self.days = self.day_table("days", DAY_ERRORS, "observed_date")
+        self.days = self.keyed_table("days", DAY_ERRORS, CITY_DAY)
         self.table = ParquetTable(spark, f"{folder}/errors", CITY_ERRORS)
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch)
         self.history.append(arrivals)
 
-        city_day = ["city", "observed_date"]
-        touched = materialize(arrivals.select(*city_day).distinct())
-        self.days.upsert(_errors_per_day(recall(self.history, touched, city_day)), city_day)
+        touched = materialize(arrivals.select(*CITY_DAY).distinct())
+        self.days.upsert(_errors_per_day(recall(self.history, touched, CITY_DAY)))
         self.table.overwrite(_errors_per_city(self.days.read()))
 
     def read(self) -> DataFrame:
@@ -136,7 +138,7 @@ def _errors_per_day(messages: DataFrame) -> DataFrame:
 
     readings = Series.of(messages).first_copies("observed_at", TOPIC_ORDER)
     paired = readings.with_neighbours(add_error, reach=1, within=["observed_date"]).rows
-    return paired.groupBy("city", "observed_date").agg(
+    return paired.groupBy(*CITY_DAY).agg(
         F.count("*").alias("readings"),
         F.count("error").alias("pairs"),
         F.zeroifnull(F.sum(F.abs("error"))).alias("absolute_error"),
@@ -169,7 +171,7 @@ class LostDeliveries(View):
         super().__init__(spark, folder)
         self.responses = responses
         self.deliveries = self.day_table("deliveries", DELIVERIES)
-        self.table = self.day_table("undelivered", UNDELIVERED)
+        self.table = self.keyed_table("undelivered", UNDELIVERED, ["response_id", *READING_KEY])
 
     def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         fetched = decode_responses(self.responses.stream()).where(is_ok() & has_key())
@@ -187,11 +189,12 @@ class LostDeliveries(View):
         is_answer = F.col("response_id").isNotNull()
         self.deliveries.append(_delivery_slots(events.where(~is_answer)))
 
-        days = self.table.partitions_of(events)
-        answers = events.where(is_answer).select(*UNDELIVERED.names).union(self.table.read(days))
-        days = self.table.partitions_of(answers)
-        missing = _undelivered(answers, self.deliveries.read(days))
-        self.table.replace(days, missing.distinct())
+        readings = materialize(events.select(*READING_KEY).distinct())
+        days = self.deliveries.partitions_of(readings)
+        listed = self.table.read(days, lambda rows: with_keys(rows, readings, READING_KEY))
+        answers = events.where(is_answer).select(*UNDELIVERED.names).union(listed)
+        slots = with_keys(self.deliveries.read(days), readings, READING_KEY)
+        self.table.upsert(_undelivered(answers, slots), deletions=listed)
 
 
 def _delivery_slots(messages: DataFrame) -> DataFrame:

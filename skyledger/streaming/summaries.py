@@ -50,7 +50,7 @@ class SlidingSummary(BatchView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = self.day_table("history", HISTORY)
-        self.table = self.day_table("windows", WINDOW, "window_start")
+        self.table = self.keyed_table("windows", WINDOW, ["city", "window_start"])
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch)
@@ -58,9 +58,10 @@ class SlidingSummary(BatchView):
 
         # The periods that hold an arrival start up to two hours before it and end two hours after.
         arrival, overlap = F.col("arrival"), hours(WINDOW_HOURS - 1)
+        around = hours_between(arrival - overlap, arrival + overlap)
         nearby_hours = materialize(
             arrivals.select("city", F.col("hour_start").alias("arrival"))
-            .withColumn("hour_start", F.explode(hours_between(arrival - overlap, arrival + overlap)))
+            .withColumn("hour_start", F.explode(around))
             .groupBy(*CITY_HOUR)
             .agg(F.max(F.col("hour_start") <= arrival).alias("starts_period"))
         )
@@ -79,7 +80,7 @@ class SlidingSummary(BatchView):
             .join(nearby_hours.where("starts_period"), CITY_HOUR, "left_semi")
             .withColumnRenamed("hour_start", "window_start")
         )
-        self.table.upsert(summaries, ["city", "window_start"])
+        self.table.upsert(summaries)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -95,7 +96,7 @@ class WetSpells(BatchView):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = self.day_table("history", HISTORY)
-        self.table = self.day_table("spells", SPELL, "spell_start")
+        self.table = self.keyed_table("spells", SPELL, ["city", "spell_start"])
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch)
@@ -112,7 +113,7 @@ class WetSpells(BatchView):
         outdated_hours = _with_hours(outdated, margin=0).select(*CITY_HOUR)
         redone_hours = materialize(arrival_hours.union(outdated_hours).distinct())
         readings = first_published(recall(self.history, redone_hours, CITY_HOUR))
-        self.table.upsert(_wet_spells(readings), ["city", "spell_start"], deletions=outdated)
+        self.table.upsert(_wet_spells(readings), deletions=outdated)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -152,10 +153,12 @@ class MapCells(BatchView):
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame) -> None:
         super().__init__(spark, folder)
         self.cells = locations.select(
-            "city", _cell_edge("latitude").alias("cell_lat"), _cell_edge("longitude").alias("cell_lon")
+            "city",
+            _cell_edge("latitude").alias("cell_lat"),
+            _cell_edge("longitude").alias("cell_lon"),
         )
         self.history = self.day_table("history", schema_of(HISTORY, cell_lat=INT, cell_lon=INT))
-        self.table = self.day_table("cells", CELL, "hour_start")
+        self.table = self.keyed_table("cells", CELL, CELL_HOUR)
 
     def update(self, batch: Screened, batch_id: int) -> None:
         placed = Series.of(keyed_arrivals(batch)).joined(self.cells, "left")
@@ -169,7 +172,7 @@ class MapCells(BatchView):
             F.count_if(is_wet()).alias("wet_readings"),
             F.avg("temperature_c").alias("mean_temp_c"),
         )
-        self.table.upsert(summaries, CELL_HOUR)
+        self.table.upsert(summaries)
 
     def read(self) -> DataFrame:
         return self.table.read()
