@@ -5,18 +5,22 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.plans import sql
+
 TABLES = ("raw_observations", "topic_messages", "offset_commits", "api_responses", "locations")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that sees the recorded tables under their names."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB"})
     for name in TABLES:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        pattern = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(pattern)).create_view(name)
     return connection
 
 
@@ -33,11 +37,31 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
+def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
+    """The result is what the SQL statement ``name`` gives on the tables in ``folder``."""
+    assert_same_table(result.toArrow(), _stated(folder, name).to_arrow_table())
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same column names, types and rows."""
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n\n{expected.schema}"
-    assert_same_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)))
+    assert actual.schema.types == expected.schema.types
+    got, wanted = (zip(*table.to_pydict().values(), strict=True) for table in (actual, expected))
+    assert_same_rows(got, wanted)
+
+
+def stated_rows(folder: str, name: str, query: str = "FROM it") -> list[tuple]:
+    """The rows of ``query``, in which ``it`` is the result of the SQL statement ``name``."""
+    return _stated(folder, name, query).fetchall()
+
+
+def stated_frame(folder: str, name: str) -> pd.DataFrame:
+    """The result of the SQL statement ``name``."""
+    return _stated(folder, name).to_arrow_table().to_pandas()
+
+
+def _stated(folder: str, name: str, query: str = "FROM it") -> duckdb.DuckDBPyRelation:
+    return duckdb_over(folder).sql(f"WITH it AS ({sql.statement(name)}) {query}")
 
 
 def _close(got: object, wanted: object, tolerance: float) -> bool:
