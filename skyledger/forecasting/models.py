@@ -16,12 +16,14 @@ FOREST_TREES = 100
 # MLlib's defaults, depth 5 and 32 bins, are too coarse for that and lose to persistence.
 FOREST_DEPTH = 7
 BINS = 128
+# What a task may spend on split statistics. The default of 256 is no faster and fills small heaps.
+HISTOGRAM_MB = 32
 
 BOOSTING_STEPS = 8
 BOOSTING_DEPTH = 7
 BOOSTING_RATE = 0.3
 
-# MLlib caches about a kilobyte per row for a forest of this size.
+# MLlib caches about 500 bytes per row for a forest of this size.
 FEWEST_ROWS_PER_TASK = 2_000
 MOST_ROWS_PER_TASK = 500_000
 
@@ -66,7 +68,7 @@ def fit_forest(train: DataFrame, max_depth: int = FOREST_DEPTH) -> PipelineModel
         featureSubsetStrategy="all",
         maxDepth=max_depth,
         maxBins=BINS,
-        cacheNodeIds=True,
+        maxMemoryInMB=HISTOGRAM_MB,
         seed=SEED,
     )
     return fit(forest, train)

@@ -69,8 +69,7 @@ class ModelRegistry:
         return f"{self.folder}/versions/{version}/card.json"
 
     def _numbers(self, part: str) -> list[int]:
-        names = files.list_names(self.spark, f"{self.folder}/{part}")
-        return sorted(int(name) for name in names if name.isdigit())
+        return files.list_numbers(self.spark, f"{self.folder}/{part}")
 
 
 def retrain_and_promote(split: Split, registry: ModelRegistry) -> DataFrame:

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of
+from skyledger.schemas import DATE, LONG, TEXT, schema_of
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.sources.tables import conform
+from skyledger.sources.tables import conform, small_frame
 
 log = logging.getLogger(__name__)
 
 # Days whose files average at least this size are not worth rewriting.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
+INVENTORY = schema_of(partition=TEXT, ingest_date=DATE, files=LONG, bytes=LONG, rows=LONG)
+
 
 def append_by_hour(table: PartitionedTable, rows: DataFrame) -> None:
     """Backfill raw rows the way hourly loads store them: no file mixes hours of ``ingested_at``."""
@@ -24,6 +27,8 @@ def append_by_hour(table: PartitionedTable, rows: DataFrame) -> None:
 
 def file_inventory(table: PartitionedTable) -> DataFrame:
     """The data ``files``, their ``bytes`` and their ``rows`` for each load day."""
+    if not table.partitions():
+        return small_frame(table.spark, [], INVENTORY)
     per_file = table.read().groupBy(
         table.partition_name().alias("partition"),
         day_of("ingested_at").alias("ingest_date"),

@@ -4,13 +4,13 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-SLICE_ROWS_SETTING = "spark.skyledger.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+HEAVY_ROWS_SETTING = "spark.skyledger.heavyRows"
+DEFAULT_HEAVY_ROWS = 100_000
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """How many rows of one group a single task may be left with."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+def heavy_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is not left to a single task."""
+    return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:

@@ -40,8 +40,9 @@ def nearest_cities(locations: DataFrame, count: int, radius_m: int) -> DataFrame
     filed = cities.select("city", "point", F.explode(F.lit(levels)).alias("level"))
     filed = filed.withColumns({axis: _cube(F.col("point")[axis]) for axis in AXES})
 
+    # The planner does not see how much both sides have grown, and must not broadcast either.
     candidates = (
-        seekers.join(filed, ["level", *AXES])
+        seekers.join(filed.hint("merge"), ["level", *AXES])
         .withColumn("distance", distance_m("centre", "point"))
         .where(F.col("distance") <= F.col("bound"))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.layout import slice_rows
+from skyledger.operators.layout import heavy_rows
 from skyledger.schemas import INT, LONG, schema_of
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import small_frame
@@ -79,7 +79,7 @@ class Ranking:
 
 @scratch_scope()
 def _values_at(rows: DataFrame, size: int, position: int) -> dict[str, Column]:
-    if size <= slice_rows(rows.sparkSession):
+    if size <= heavy_rows(rows.sparkSession):
         wanted = rows.orderBy(*map(F.asc_nulls_last, rows.columns)).offset(position).limit(1)
     else:
         wanted = number_rows(rows, rows.columns)[0].where(F.col("position") == position)

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.functions.times import epoch_micros
 from skyledger.operators.keyed import first_per_key, join_on_key
-from skyledger.operators.layout import slice_rows
+from skyledger.operators.layout import heavy_rows
+from skyledger.sources.scratch import materialize
 
 SLICE = "_slice"
 
 # A key beyond the heaviest 10,000 holds under a 10,000th of the rows and takes the plain window.
 MAX_HEAVY_KEYS = 10_000
+# Slices are this many times smaller than a heavy key, so that they hash evenly over the tasks.
+SLICE_FINENESS = 4
 # Past this many slices they grow in size instead.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 40
@@ -86,7 +89,7 @@ class Series:
         This scans the key column at once, so pass rows that are stored or cheap to compute.
         """
         along = epoch_micros("observed_at") if along is None else as_column(along)
-        sizes = rows.groupBy(key).count().where(F.col("count") > slice_rows(rows.sparkSession))
+        sizes = rows.groupBy(key).count().where(F.col("count") > heavy_rows(rows.sparkSession))
         heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
         return cls(rows, key, along, heavy).sliced_along(along)
 
@@ -107,7 +110,7 @@ class Series:
     def _slice_quantiles(self, heavy: DataFrame) -> list[float]:
         """Where slices of equal size begin and end, estimated from a sample."""
         size = sum(self.heavy_keys.values())
-        slices = min(math.ceil(size / slice_rows(heavy.sparkSession)), MAX_SLICES)
+        slices = min(math.ceil(SLICE_FINENESS * size / heavy_rows(heavy.sparkSession)), MAX_SLICES)
         sample = heavy.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
         shares = [index / slices for index in range(slices + 1)]
         return sample.approxQuantile("_along", shares, 0.1 / slices)
@@ -182,7 +185,8 @@ class Series:
         if not self.heavy_keys:
             return self.having(rows)
         slices = self.rows.where(self.is_heavy).groupBy(*group).agg(*per_slice)
-        joined = join_on_key(rows, slices.withColumns(carried).drop(*totals), group, "left")
+        starts = materialize(slices.withColumns(carried).drop(*totals))
+        joined = join_on_key(rows, starts, group, "left")
         return self.having(joined.withColumns(combined).drop(*carried))
 
     def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> Self:

@@ -100,7 +100,7 @@ def neighbour_check(
         .agg(F.array(*hourly).alias("hourly"))
     )
     nearest = materialize(nearest_cities(locations, neighbours + 1, radius_m))
-    around = (
+    around = materialize(
         nearest.join(days, "city")
         .groupBy(*SITE, "day")
         .agg(F.collect_list(F.struct("rank", "hourly")).alias("around"))

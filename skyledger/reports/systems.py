@@ -73,7 +73,7 @@ def _places(locations: DataFrame) -> DataFrame:
         F.struct(*(extreme(point[axis]).alias(axis) for axis in AXES)).alias(name)
         for name, extreme in (("low", F.min), ("high", F.max))
     ]
-    boxes_nearby = (
+    boxes_nearby = materialize(
         places.groupBy("cube")
         .agg(F.struct("cube", *corners).alias("box"))
         .withColumn("step", F.explode(F.lit([step for step in steps if step > 0])))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,6 +41,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_numbers(spark: SparkSession, path: str) -> list[int]:
+    """The names inside a folder that are numbers, in ascending order."""
+    return sorted(int(name) for name in list_names(spark, path) if name.isdigit())
+
+
 def write_record(spark: SparkSession, path: str, record: Any) -> None:
     """Create a small JSON file that appears whole or not at all."""
     system, location = locate(spark, path)

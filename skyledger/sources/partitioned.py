@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.times import day_of
 from skyledger.sources import files
-from skyledger.sources.tables import Table, conform, small_frame
+from skyledger.sources.tables import RowCountMismatch, Table, conform, small_frame
 
 # How Spark names the folder of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,10 +22,6 @@ _READY = "ready.json"
 _DONE = "done.json"
 
 
-class RowCountMismatch(RuntimeError):
-    """A rewrite did not produce the expected number of rows, so the old files were kept."""
-
-
 @dataclass(frozen=True, eq=False)
 class PartitionedTable(Table):
     """The single writer's handle on a folder of ``<column>=<value>`` partitions.

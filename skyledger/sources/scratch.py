@@ -55,7 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors, fixes values that a second
-    evaluation could change, and tells the planner the true size of the rows.
+    evaluation could change, and tells the planner the true size of the rows. It also lets Spark
+    split the hot keys of a join, which it does not do if one side is still being aggregated.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)

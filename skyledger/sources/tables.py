@@ -13,6 +13,10 @@ from pyspark.sql.types import StructType
 from skyledger.sources import files
 
 
+class RowCountMismatch(RuntimeError):
+    """A write did not leave the expected number of rows."""
+
+
 class Table(ABC):
     """What the jobs need from a stored table."""
 

@@ -114,7 +114,9 @@ class KafkaTopic:
 
     @property
     def _subscription(self) -> dict[str, str]:
-        return {"subscribe": self.name, "startingOffsets": "earliest", **self.options}
+        # The record limit shares a busy partition among several tasks.
+        defaults = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+        return {"subscribe": self.name, **defaults, **self.options}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

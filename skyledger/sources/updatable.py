@@ -12,6 +12,8 @@ from skyledger.sources import files
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import conform, small_frame
 
+_UPDATES = "_updates"
+_FOLDS = "_folds"
 _COMMITTED = "_committed.json"
 
 
@@ -40,19 +42,22 @@ class UpdatableTable:
 
         ``narrow`` picks rows by their key. It runs first, so only what it keeps is shuffled.
         """
-        stored = narrow(self.base.read(partitions))
-        if not self._pending():
+        stored, pending = narrow(self.base.read(partitions)), self._pending()
+        if not pending:
             return stored
-        updates = self._updates()
+        updates = self._updates(pending)
         if partitions is not None:
             updates = updates.where(self.base.partition_name().isin(list(partitions)))
-        latest = first_per_key(narrow(updates), self.key, [F.desc("_update"), F.desc("_keep")])
+        latest = narrow(updates)
+        if len(pending) > 1:
+            latest = first_per_key(latest, self.key, [F.desc("_update"), F.desc("_keep")])
         current = latest.where("_keep").select(*stored.columns)
         return without_keys(stored, updates, self.key).union(current)
 
     def keys_seen(self) -> DataFrame:
         """Every key in the table's files, repeated or deleted ones too. It takes no shuffle."""
-        return self.base.read().select(*self.key).union(self._updates().select(*self.key))
+        updates = self._updates(self._pending())
+        return self.base.read().select(*self.key).union(updates.select(*self.key))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -64,32 +69,40 @@ class UpdatableTable:
         if deletions is not None:
             removed = deletions.select(*self.key).withColumn("_keep", F.lit(False))
             changes = changes.unionByName(removed, allowMissingColumns=True)
-        number = max(self._pending(), default=0) + 1
-        changes.withColumn("_update", F.lit(number)).write.parquet(self._slot(number), "overwrite")
-        files.write_record(self.base.spark, f"{self._slot(number)}/{_COMMITTED}", True)
-        if number >= self.fold_every:
+        pending = self._pending()
+        folder = self._folder(pending.stop)
+        changes.withColumn("_update", F.lit(pending.stop)).write.parquet(folder, "overwrite")
+        files.write_record(self.base.spark, f"{folder}/{_COMMITTED}", True)
+        if len(pending) + 1 >= self.fold_every:
             self.fold()
 
     def fold(self) -> list[str]:
-        """Rewrite the partitions that have pending updates, and return them."""
-        pending, touched = self._pending(), self.base.partitions_of(self._updates())
+        """Rewrite the partitions that have pending updates, and return them.
+
+        Applying an update a second time changes nothing, so a stop before the fold is recorded
+        does no harm.
+        """
+        pending = self._pending()
+        if not pending:
+            return []
+        touched = self.base.partitions_of(self._updates(pending))
         self.base.replace(touched, self.read(touched))
-        # Oldest first: whichever updates a stop leaves behind, they agree with the partitions.
-        for number in pending:
-            self.base.read([]).write.parquet(self._slot(number), "overwrite")
+        files.write_record(self.base.spark, f"{self.base.path}/{_FOLDS}/{pending[-1]}", touched)
         return touched
 
-    def _slot(self, number: int) -> str:
-        return f"{self.base.path}/_updates/{number}"
+    def _folder(self, number: int) -> str:
+        return f"{self.base.path}/{_UPDATES}/{number}"
 
-    def _pending(self) -> list[int]:
+    def _pending(self) -> range:
+        """The numbers of the updates committed since the last fold."""
         spark = self.base.spark
-        numbers = sorted(map(int, files.list_names(spark, f"{self.base.path}/_updates")))
-        return [each for each in numbers if files.exists(spark, f"{self._slot(each)}/{_COMMITTED}")]
+        start = end = max(files.list_numbers(spark, f"{self.base.path}/{_FOLDS}"), default=0) + 1
+        while files.exists(spark, f"{self._folder(end)}/{_COMMITTED}"):
+            end += 1
+        return range(start, end)
 
-    def _updates(self) -> DataFrame:
+    def _updates(self, numbers: range) -> DataFrame:
         schema = schema_of(self.base.schema, _keep=BOOLEAN, _update=INT)
-        slots = [self._slot(number) for number in self._pending()]
-        if not slots:
+        if not numbers:
             return small_frame(self.base.spark, [], schema)
-        return self.base.spark.read.schema(schema).parquet(*slots)
+        return self.base.spark.read.schema(schema).parquet(*map(self._folder, numbers))

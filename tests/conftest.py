@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators.layout import SLICE_ROWS_SETTING
+from skyledger.operators.layout import HEAVY_ROWS_SETTING
 from skyledger.plans.workspace import Workspace
 from skyledger.session import build_session
 from skyledger.sources.datasets import Recording
@@ -52,9 +52,9 @@ def work(spark: SparkSession) -> Workspace:
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[int]:
     """Make a few dozen rows count as a heavy key."""
-    spark.conf.set(SLICE_ROWS_SETTING, "25")
+    spark.conf.set(HEAVY_ROWS_SETTING, "25")
     yield 25
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    spark.conf.unset(HEAVY_ROWS_SETTING)
 
 
 @pytest.fixture(params=["whole", "sliced"])

@@ -25,10 +25,10 @@ def largest_group(series: Series) -> int:
     return series.rows.groupBy(*series.slice_key).count().agg(F.max("count")).first()[0]
 
 
-def test_no_slice_is_much_larger_than_asked_for(rows, tiny_slices):
+def test_no_slice_is_itself_heavy(rows, tiny_slices):
     series = Series.of(rows, "key", "place")
     assert set(series.heavy_keys) == {"heavy", "sparse", None}
-    assert largest_group(series) <= 2 * tiny_slices
+    assert largest_group(series) <= tiny_slices
     assert not series.crowded
 
 

@@ -15,8 +15,9 @@ from skyledger.plans.cleaning import compact_raw
 from skyledger.schemas import CLEANED, RAW, READING_KEY
 from skyledger.sources import files
 from skyledger.sources.external import ExternalTable
-from skyledger.sources.partitioned import NULL_PARTITION, PartitionedTable, RowCountMismatch
+from skyledger.sources.partitioned import NULL_PARTITION, PartitionedTable
 from skyledger.sources.scratch import scratch_folder, scratch_scope, shared_folder
+from skyledger.sources.tables import RowCountMismatch
 from skyledger.sources.updatable import UpdatableTable
 from tests.builders import raw_frame, raw_row
 from tests.comparison import assert_same_rows, duckdb_over
