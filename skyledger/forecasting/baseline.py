@@ -2,11 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.codes import weather_label
 from skyledger.functions.measures import mean_absolute, root_mean_square
+from skyledger.functions.times import MICROS_PER_HOUR, epoch_micros
+from skyledger.operators.cleaning import readings
+from skyledger.operators.features import add_label, next_value
 from skyledger.operators.splits import Split, SplitRule
 from skyledger.schemas import LABEL
 from skyledger.sources.scratch import materialize
@@ -37,6 +40,31 @@ def persistence_scores(labelled: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, scores)
 
 
+def persistence_by_lead_time(raw: DataFrame) -> DataFrame:
+    """The errors of persistence by ``lead_hours``, the time to the next reading rounded up.
+
+    The label is the next reading however much later it comes, so one overall error mixes
+    forecasts for minutes ahead with forecasts for days ahead.
+    """
+
+    def add_next(rows: DataFrame, city: WindowSpec) -> DataFrame:
+        now = epoch_micros("observed_at")
+        return add_label(rows, city).withColumn("lead", next_value(now, city) - now)
+
+    error = error_of(persistence())
+    return (
+        readings(raw)
+        .with_neighbours(add_next, reach=1)
+        .rows.where(error.isNotNull())
+        .groupBy(F.ceil(F.col("lead") / MICROS_PER_HOUR).alias("lead_hours"))
+        .agg(
+            F.count("*").alias("pairs"),
+            mean_absolute(error).alias("mae"),
+            root_mean_square(error).alias("rmse"),
+        )
+    )
+
+
 def persistence_error_breakdown(test: DataFrame) -> DataFrame:
     """The errors of persistence overall, and by city, hour of day and weather.
 

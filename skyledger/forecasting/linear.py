@@ -21,10 +21,9 @@ from skyledger.functions.times import hour_on_circle, hours
 from skyledger.operators.cleaning import ROLLING_REACH, add_rolling_mean, earliest_copies
 from skyledger.operators.features import scorable_rows
 from skyledger.operators.keyed import newest_per_city
-from skyledger.operators.series import Series
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.splits import Split
 from skyledger.schemas import FEATURES, LABEL
-from skyledger.sources.scratch import materialize
 
 _COLUMNS = (*FEATURES, LABEL)
 # Directions with less than this share of the greatest variance are taken to be rounding noise.
@@ -87,19 +86,18 @@ def per_city_models(split: Split, min_train_rows: int = 48, penalty: float = 1.0
         return pd.DataFrame({"intercept": intercepts, "weights": list(weights)})
 
     cities = split.train.groupBy("city").agg(*_means())
-    cities = materialize(cities.where(F.col("train_rows") >= min_train_rows))
-    models = materialize(
-        Series.of(split.train)
-        .joined(cities, "inner")
+    cities = Lookup.of(cities.where(F.col("train_rows") >= min_train_rows), ["city"])
+    models = (
+        cities.join(split.train)
         .groupBy("city")
         .agg(_scatter(F.col("means")))
-        .join(cities, "city")
+        .join(cities.rows, "city")
         .select("city", "train_rows", solve("means", "scatter").alias("model"))
     )
     own_model = LinearModel(F.col("model.intercept"), F.col("model.weights"))
     return (
-        Series.of(split.test)
-        .joined(models, "inner")
+        Lookup.of(models, ["city"])
+        .join(split.test)
         .groupBy("city", "train_rows")
         .agg(
             F.count("*").alias("test_rows"),

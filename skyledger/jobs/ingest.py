@@ -12,15 +12,13 @@ from skyledger.functions.times import utc_now
 from skyledger.operators.cleaning import first_published
 from skyledger.operators.decoding import decode_messages, decode_responses, encode_payload, is_ok
 from skyledger.operators.keyed import without_keys
-from skyledger.schemas import POSITION, READING_KEY
+from skyledger.schemas import DIRECT_ROUTE, POSITION, READING_KEY, TOPIC_ROUTE
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import Table
 from skyledger.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
-DIRECT_ROUTE, TOPIC_ROUTE = "direct", "topic"
-
 
 @dataclass(frozen=True)
 class LoadCounts:

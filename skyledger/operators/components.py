@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.layout import task_count
+from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize
 
 FEWEST_EDGES_PER_TASK = 5_000
@@ -46,7 +47,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = MOST_EDGES_PER_
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for earlier in reversed(passes):
-        merged = earlier.join(components.toDF("component", "merged"), "component", "left")
+        merged = Lookup(components.toDF("component", "merged"), ["component"]).join(earlier, "left")
         components = merged.select("node", F.coalesce("merged", "component").alias("component"))
         components = materialize(components)
     return components

@@ -1,11 +1,18 @@
 """How rows are shared among tasks."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 HEAVY_ROWS_SETTING = "spark.skyledger.heavyRows"
 DEFAULT_HEAVY_ROWS = 100_000
+BROADCAST_BYTES_SETTING = "spark.skyledger.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# A group beyond the heaviest 10,000 holds under a 10,000th of the rows and needs no splitting.
+MAX_HEAVY_GROUPS = 10_000
 
 
 def heavy_rows(spark: SparkSession) -> int:
@@ -13,6 +20,22 @@ def heavy_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The size of the pieces of a heavy group: small, so that they hash evenly over the tasks."""
+    return math.ceil(heavy_rows(spark) / 4)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size in memory up to which a table is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def heavy_groups(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key and ``count`` of the groups to be split. They are ``MAX_HEAVY_GROUPS`` at most."""
+    sizes = rows.groupBy(*key).count().where(F.col("count") > heavy_rows(rows.sparkSession))
+    return sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_GROUPS)
+
+
 def task_count(spark: SparkSession, rows: int, fewest: int, most: int) -> int:
     """One task per core, as far as that leaves each between ``fewest`` and ``most`` rows."""
     busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / fewest))

@@ -20,15 +20,11 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.functions.times import epoch_micros
 from skyledger.operators.keyed import first_per_key, join_on_key
-from skyledger.operators.layout import heavy_rows
+from skyledger.operators.layout import heavy_groups, slice_rows
 from skyledger.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# A key beyond the heaviest 10,000 holds under a 10,000th of the rows and takes the plain window.
-MAX_HEAVY_KEYS = 10_000
-# Slices are this many times smaller than a heavy key, so that they hash evenly over the tasks.
-SLICE_FINENESS = 4
 # Past this many slices they grow in size instead.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 40
@@ -89,8 +85,7 @@ class Series:
         This scans the key column at once, so pass rows that are stored or cheap to compute.
         """
         along = epoch_micros("observed_at") if along is None else as_column(along)
-        sizes = rows.groupBy(key).count().where(F.col("count") > heavy_rows(rows.sparkSession))
-        heavy = dict(sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+        heavy = dict(heavy_groups(rows, [key]).collect())
         return cls(rows, key, along, heavy).sliced_along(along)
 
     def sliced_along(self, along: Column) -> Self:
@@ -110,7 +105,7 @@ class Series:
     def _slice_quantiles(self, heavy: DataFrame) -> list[float]:
         """Where slices of equal size begin and end, estimated from a sample."""
         size = sum(self.heavy_keys.values())
-        slices = min(math.ceil(SLICE_FINENESS * size / heavy_rows(heavy.sparkSession)), MAX_SLICES)
+        slices = min(math.ceil(size / slice_rows(heavy.sparkSession)), MAX_SLICES)
         sample = heavy.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
         shares = [index / slices for index in range(slices + 1)]
         return sample.approxQuantile("_along", shares, 0.1 / slices)
@@ -203,14 +198,3 @@ class Series:
         joined = join_on_key(heavy, F.broadcast(summary), group, "inner")
         light = self.rows.where(~self.is_heavy).withColumns(windowed)
         return self.having(light.unionByName(joined))
-
-    def joined(self, table: DataFrame, how: str) -> DataFrame:
-        """Inner or left join with a table of one row per key, of any size.
-
-        Only the table's rows for the heavy keys, ``MAX_HEAVY_KEYS`` at most, are broadcast.
-        """
-        if not self.heavy_keys:
-            return self.rows.join(table, self.key, how)
-        rows, heavy = self.rows.drop(SLICE), self.is_heavy
-        in_place = rows.where(heavy).join(F.broadcast(table.where(heavy)), self.key, how)
-        return rows.where(~heavy).join(table, self.key, how).unionByName(in_place)

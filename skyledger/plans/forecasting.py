@@ -41,6 +41,11 @@ def baseline_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline.persistence_error_breakdown(_split(spark, data_dir, with_codes=True).test)
 
 
+def baseline_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the naive forecast's error grows with the time until the next reading."""
+    return baseline.persistence_by_lead_time(Recording(spark, data_dir).raw())
+
+
 def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's running level and damped trend, with the forecast they give."""
     return smoothing.smoothing_forecast(Recording(spark, data_dir).raw())

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.jobs.cycle import run_cycle
-from skyledger.jobs.ingest import TOPIC_ROUTE, load_responses, publish_responses, replay_missing
+from skyledger.jobs.ingest import load_responses, publish_responses, replay_missing
 from skyledger.jobs.layers import column_profile, set_up_layers
 from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
 from skyledger.plans.workspace import Workspace
 from skyledger.reports.delivery import route_overlap
-from skyledger.schemas import LONG, POSITION, RAW, READING, TEXT, VALUES, schema_of
+from skyledger.schemas import LONG, POSITION, RAW, READING, TEXT, TOPIC_ROUTE, VALUES, schema_of
 from skyledger.sources.commits import committed_offsets
 from skyledger.sources.datasets import Recording
 from skyledger.sources.tables import ParquetTable, small_frame

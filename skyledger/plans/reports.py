@@ -50,6 +50,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.consumer_lag(recording.messages(), recording.commits())
 
 
+def offset_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits that sent a consumer group back to messages it had already read."""
+    return delivery.offset_rewinds(Recording(spark, data_dir).commits())
+
+
+def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that each day's messages lack or carry in excess."""
+    return delivery.payload_key_drift(Recording(spark, data_dir).messages())
+
+
 def reconcile_topic_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic compared with the raw table, day by day."""
     recording = Recording(spark, data_dir)

@@ -1,15 +1,20 @@
 """How readings fare on their way from the weather service through the topic to the raw table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import MICROS_PER_SECOND, day_of, epoch_micros
-from skyledger.jobs.ingest import DIRECT_ROUTE, TOPIC_ROUTE
 from skyledger.operators.cleaning import LOAD_ORDER, first_published, has_key
-from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
+from skyledger.operators.decoding import (
+    decode_messages,
+    decode_responses,
+    is_ok,
+    with_payload_text,
+)
 from skyledger.operators.keyed import first_per_key
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import Running, Series
-from skyledger.schemas import READING_KEY, VALUES
+from skyledger.schemas import COMMIT, DIRECT_ROUTE, READING, READING_KEY, TOPIC_ROUTE, VALUES
 from skyledger.sources.commits import offsets_in_force
 from skyledger.sources.scratch import materialize
 
@@ -49,7 +54,8 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     marks = positions.groupBy("partition_id").agg(F.collect_set("next_offset").alias("marks"))
     passed = F.filter("marks", lambda mark: mark <= F.col("msg_offset"))
     stretches = materialize(
-        messages.join(materialize(marks), "partition_id", "left")
+        Lookup.of(marks, ["partition_id"])
+        .join(messages.drop("payload"), "left")
         .groupBy("partition_id", F.array_max(passed).alias("next_offset"))
         .agg(F.count("*").alias("messages"), F.min("published_at").alias("oldest"))
     )
@@ -74,6 +80,42 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def offset_rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group backwards, after which it reads messages a second time."""
+
+    def add_previous(rows: DataFrame, reader: WindowSpec) -> DataFrame:
+        previous = F.lag("next_offset").over(reader.orderBy("commit_id"))
+        return rows.withColumn("from_offset", previous)
+
+    log = Series.of(commits, "partition_id", along="commit_id")
+    return (
+        log.with_neighbours(add_previous, reach=1, within=["consumer_group"])
+        .rows.where(F.col("next_offset") < F.col("from_offset"))
+        .select(*COMMIT.names, "from_offset")
+    )
+
+
+def payload_key_drift(messages: DataFrame) -> DataFrame:
+    """Per day, how many JSON messages lack a required key or carry an unexpected one.
+
+    A new line here is the first sign that a producer has changed its format.
+    """
+    found, required = F.json_object_keys("payload_text"), F.lit(READING.names)
+    faults = {
+        "missing": F.array_except(required, found),
+        "unexpected": F.array_except(found, required),
+    }
+    return (
+        with_payload_text(messages)
+        .where("decoded")
+        .withColumns({"published_date": day_of("published_at"), **faults})
+        .unpivot("published_date", list(faults), "drift", "key_names")
+        .withColumn("key_name", F.explode("key_names"))
+        .groupBy("published_date", "drift", "key_name")
+        .agg(F.count("*").alias("messages"))
+    )
+
+
 def reconcile_topic_with_raw(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """Per day, the readings on which topic and raw table agree, differ, or that only one has."""
     values = F.struct(*VALUES)

@@ -9,6 +9,7 @@ from skyledger.functions.columns import evaluated_once
 from skyledger.functions.measures import round_measure
 from skyledger.functions.times import day_of, hours
 from skyledger.operators.cleaning import readings, temperatures
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.nearby import SITE, nearest_cities
 from skyledger.schemas import READING_KEY
 from skyledger.sources.scratch import materialize
@@ -100,7 +101,7 @@ def neighbour_check(
         .agg(F.array(*hourly).alias("hourly"))
     )
     nearest = materialize(nearest_cities(locations, neighbours + 1, radius_m))
-    around = materialize(
+    around = (
         nearest.join(days, "city")
         .groupBy(*SITE, "day")
         .agg(F.collect_list(F.struct("rank", "hourly")).alias("around"))
@@ -113,8 +114,8 @@ def neighbour_check(
     middle = (F.get("others", F.shiftright(place, 1)) for place in (count - 1, count))
     deviation = F.round(F.abs(F.col("city_temp_c") - F.col("neighbour_median_c")), 4)
     return (
-        days.join(listed, "city")
-        .join(around, [*SITE, "day"])
+        Lookup.of(around, [*SITE, "day"])
+        .join(days.join(listed, "city"))
         .select("*", F.posexplode("hourly").alias("hour", "city_temp_c"))
         .where(F.col("city_temp_c").isNotNull())
         .withColumn("others", evaluated_once(F.sort_array(F.array_compact(F.array(*others)))))

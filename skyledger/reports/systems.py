@@ -16,6 +16,7 @@ from skyledger.functions.geo import AXES, distance_m, point_in_space
 from skyledger.functions.times import epoch_hour, from_epoch_hour
 from skyledger.operators.cleaning import readings
 from skyledger.operators.components import connected_components
+from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize
 
 TOUCHING_M = 25_000
@@ -33,10 +34,11 @@ def rain_systems(raw: DataFrame, locations: DataFrame) -> DataFrame:
     Two wet hours touch if they are equal or adjacent and their cities are at most 25 km apart.
     """
     wet = readings(raw).rows.where(is_wet()).select("city", epoch_hour("observed_at").alias("hour"))
-    members = wet.distinct().join(materialize(_places(locations)), "city")
+    members = wet.distinct().join(_places(locations), "city")
     members = materialize(members.withColumn("node", _node(F.col("cube"), F.col("hour"))))
 
-    systems = members.join(connected_components(_touching_nodes(members)), "node", "left")
+    components = Lookup(connected_components(_touching_nodes(members)), ["node"])
+    systems = components.join(members, "left")
     per_city = systems.groupBy(F.coalesce("component", "node").alias("system"), "city").agg(
         F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("hours")
     )
@@ -73,7 +75,7 @@ def _places(locations: DataFrame) -> DataFrame:
         F.struct(*(extreme(point[axis]).alias(axis) for axis in AXES)).alias(name)
         for name, extreme in (("low", F.min), ("high", F.max))
     ]
-    boxes_nearby = materialize(
+    boxes_nearby = (
         places.groupBy("cube")
         .agg(F.struct("cube", *corners).alias("box"))
         .withColumn("step", F.explode(F.lit([step for step in steps if step > 0])))
@@ -87,7 +89,8 @@ def _places(locations: DataFrame) -> DataFrame:
         return sum(gap * gap for gap in gaps) <= (TOUCHING_M + 1) ** 2
 
     cubes = F.filter("boxes", within_reach)["cube"].alias("cubes")
-    return places.join(boxes_nearby, "cube", "left").select("city", "point", "cube", cubes)
+    surrounded = Lookup.of(boxes_nearby, ["cube"]).join(places, "left")
+    return surrounded.select("city", "point", "cube", cubes)
 
 
 def _touching_nodes(members: DataFrame) -> DataFrame:

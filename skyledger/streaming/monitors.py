@@ -1,6 +1,6 @@
 """Live checks on the topic: its health, lost deliveries and the error of the naive forecast."""
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,7 @@ from skyledger.functions.times import MICROS_PER_MINUTE, epoch_micros, hour_star
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import TOPIC_ORDER, has_key
 from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
-from skyledger.operators.keyed import with_keys
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import Series
 from skyledger.schemas import DATE, DOUBLE, LONG, READING_KEY, TEXT, TIME, schema_of
 from skyledger.sources.scratch import materialize
@@ -79,10 +79,9 @@ class IngestHealth(BatchView):
 
     def _moves_of_first_copies(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """For each reading of the batch: +1 for its first message now, -1 for the one before."""
-        keys = materialize(arrivals.select(*READING_KEY).distinct())
         earlier_batch = F.col("batch_id") < batch_id
         firsts = (
-            recall(self.history, keys, READING_KEY)
+            recall(self.history, Lookup.of_keys(arrivals, READING_KEY))
             .groupBy(*READING_KEY)
             .agg(
                 F.min("published_at").alias("now"),
@@ -123,8 +122,8 @@ class BaselineError(BatchView):
         arrivals = keyed_arrivals(batch)
         self.history.append(arrivals)
 
-        touched = materialize(arrivals.select(*CITY_DAY).distinct())
-        self.days.upsert(_errors_per_day(recall(self.history, touched, CITY_DAY)))
+        touched = Lookup.of_keys(arrivals, CITY_DAY)
+        self.days.upsert(_errors_per_day(recall(self.history, touched)))
         self.table.overwrite(_errors_per_city(self.days.read()))
 
     def read(self) -> DataFrame:
@@ -189,11 +188,11 @@ class LostDeliveries(View):
         is_answer = F.col("response_id").isNotNull()
         self.deliveries.append(_delivery_slots(events.where(~is_answer)))
 
-        readings = materialize(events.select(*READING_KEY).distinct())
-        days = self.deliveries.partitions_of(readings)
-        listed = self.table.read(days, lambda rows: with_keys(rows, readings, READING_KEY))
+        readings = Lookup.of_keys(events, READING_KEY)
+        days = self.deliveries.partitions_of(readings.rows)
+        listed = self.table.read(days, readings.matching)
         answers = events.where(is_answer).select(*UNDELIVERED.names).union(listed)
-        slots = with_keys(self.deliveries.read(days), readings, READING_KEY)
+        slots = readings.matching(self.deliveries.read(days))
         self.table.upsert(_undelivered(answers, slots), deletions=listed)
 
 
@@ -204,21 +203,26 @@ def _delivery_slots(messages: DataFrame) -> DataFrame:
     is repeated very often still leaves one row per slot.
     """
     published = epoch_micros("published_at")
-    slot = (published - F.pmod(published, F.lit(DELIVERY_MICROS))).alias("slot")
-    return messages.groupBy(*READING_KEY, slot).agg(
+    return messages.groupBy(*READING_KEY, _slot_start(published).alias("slot")).agg(
         F.min(published).alias("earliest"), F.max(published).alias("latest")
     )
 
 
 def _undelivered(answers: DataFrame, slots: DataFrame) -> DataFrame:
-    # A slot's messages can serve the answers received in it and in the slot before.
-    serves = F.explode(F.array(F.col("slot"), F.col("slot") - DELIVERY_MICROS))
+    """The answers that neither the end of their own slot nor the start of the next one serves."""
+    in_own_slot = slots.drop("earliest")
+    in_next_slot = slots.drop("latest").withColumn("slot", F.col("slot") - DELIVERY_MICROS)
+    key = [*READING_KEY, "slot"]
+    offers = (
+        in_own_slot.unionByName(in_next_slot, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.max("latest").alias("latest"), F.min("earliest").alias("earliest"))
+    )
     received = epoch_micros("received_at")
-    delivers = [
-        *(F.col(f"answer.{name}") == F.col(f"message.{name}") for name in READING_KEY),
-        received - F.pmod(received, F.lit(DELIVERY_MICROS)) == F.col("serves"),
-        F.col("latest") >= received,
-        F.col("earliest") <= received + DELIVERY_MICROS,
-    ]
-    offers = slots.withColumn("serves", serves).alias("message")
-    return answers.alias("answer").join(offers, delivers, "left_anti")
+    matched = Lookup.of(offers, key).join(answers.withColumn("slot", _slot_start(received)), "left")
+    delivered = (F.col("latest") >= received) | (F.col("earliest") <= received + DELIVERY_MICROS)
+    return matched.where(~delivered.eqNullSafe(True))
+
+
+def _slot_start(micros: Column) -> Column:
+    return micros - F.pmod(micros, F.lit(DELIVERY_MICROS))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.jobs.ingest import TOPIC_ROUTE, as_raw_rows
+from skyledger.jobs.ingest import as_raw_rows
 from skyledger.operators.decoding import decode_messages, is_ok
+from skyledger.schemas import TOPIC_ROUTE
 from skyledger.sources.commits import LOADER_GROUP, commit_offsets, committed_offsets
 from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from skyledger.sources.tables import Table

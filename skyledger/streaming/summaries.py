@@ -7,7 +7,7 @@ from skyledger.functions.codes import is_wet
 from skyledger.functions.times import hour_start, hours, hours_between
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import first_published
-from skyledger.operators.series import Series
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from skyledger.sources.scratch import materialize
 from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, recall
@@ -67,7 +67,7 @@ class SlidingSummary(BatchView):
         )
         starts = hours_between(F.col("hour_start") - overlap, F.col("hour_start"))
         summaries = (
-            first_published(recall(self.history, nearby_hours, CITY_HOUR))
+            first_published(recall(self.history, Lookup(nearby_hours, CITY_HOUR)))
             .withColumn("hour_start", F.explode(starts))
             .groupBy(*CITY_HOUR)
             .agg(
@@ -111,8 +111,8 @@ class WetSpells(BatchView):
         )
         # No clock hour is shared by two spells, so these hours hold whole spells only.
         outdated_hours = _with_hours(outdated, margin=0).select(*CITY_HOUR)
-        redone_hours = materialize(arrival_hours.union(outdated_hours).distinct())
-        readings = first_published(recall(self.history, redone_hours, CITY_HOUR))
+        redone_hours = Lookup.of_keys(arrival_hours.union(outdated_hours), CITY_HOUR)
+        readings = first_published(recall(self.history, redone_hours))
         self.table.upsert(_wet_spells(readings), deletions=outdated)
 
     def read(self) -> DataFrame:
@@ -152,20 +152,21 @@ class MapCells(BatchView):
 
     def __init__(self, spark: SparkSession, folder: str, locations: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.cells = locations.select(
+        cells = locations.select(
             "city",
             _cell_edge("latitude").alias("cell_lat"),
             _cell_edge("longitude").alias("cell_lon"),
         )
+        self.cells = Lookup(cells, ["city"])
         self.history = self.day_table("history", schema_of(HISTORY, cell_lat=INT, cell_lon=INT))
         self.table = self.keyed_table("cells", CELL, CELL_HOUR)
 
     def update(self, batch: Screened, batch_id: int) -> None:
-        placed = Series.of(keyed_arrivals(batch)).joined(self.cells, "left")
+        placed = self.cells.join(keyed_arrivals(batch), "left")
         self.history.append(placed)
 
-        touched = materialize(placed.select(*CELL_HOUR).distinct())
-        readings = first_published(recall(self.history, touched, CELL_HOUR))
+        touched = Lookup.of_keys(placed, CELL_HOUR)
+        readings = first_published(recall(self.history, touched))
         summaries = readings.groupBy(*CELL_HOUR).agg(
             F.count("*").alias("readings"),
             F.count_distinct("city").alias("cities"),

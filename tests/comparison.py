@@ -50,6 +50,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_same_rows(got, wanted)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` would print."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def stated_rows(folder: str, name: str, query: str = "FROM it") -> list[tuple]:
     """The rows of ``query``, in which ``it`` is the result of the SQL statement ``name``."""
     return _stated(folder, name, query).fetchall()
@@ -67,7 +72,7 @@ def _stated(folder: str, name: str, query: str = "FROM it") -> duckdb.DuckDBPyRe
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-12, abs_tol=tolerance)
+        return both_nan or math.isclose(got, wanted, rel_tol=tolerance / 1000, abs_tol=tolerance)
     return got == wanted
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators.layout import HEAVY_ROWS_SETTING
+from skyledger.operators.layout import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from skyledger.plans.workspace import Workspace
 from skyledger.session import build_session
 from skyledger.sources.datasets import Recording
@@ -50,15 +50,17 @@ def work(spark: SparkSession) -> Workspace:
 
 
 @pytest.fixture
-def tiny_slices(spark: SparkSession) -> Iterator[int]:
-    """Make a few dozen rows count as a heavy key."""
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Take the paths meant for huge inputs: a few dozen rows are heavy, and no lookup is small."""
+    spark.conf.set(BROADCAST_BYTES_SETTING, "0")
     spark.conf.set(HEAVY_ROWS_SETTING, "25")
-    yield 25
+    yield
     spark.conf.unset(HEAVY_ROWS_SETTING)
+    spark.conf.unset(BROADCAST_BYTES_SETTING)
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def either_slicing(request: pytest.FixtureRequest) -> None:
-    """Run a test once with plain windows and once with heavy keys cut into slices."""
-    if request.param == "sliced":
-        request.getfixturevalue("tiny_slices")
+@pytest.fixture(params=["small", "huge"])
+def at_either_size(request: pytest.FixtureRequest) -> None:
+    """Run a test once as it is and once ``as_if_huge``."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

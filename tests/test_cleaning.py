@@ -11,7 +11,7 @@ from skyledger.operators.features import label_cleaned, label_raw
 from skyledger.operators.splits import Split, SplitRule, positions
 from skyledger.schemas import LABEL, RAW, READING_KEY
 from tests.builders import at, raw_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -91,13 +91,13 @@ def test_cleaning_ignores_order_and_repeats_and_is_idempotent(odd):
     assert_same_rows(clean(cleaned.select(*RAW.names)), cleaned)
 
 
-def test_labelling_a_stored_table_equals_labelling_raw_rows(odd, work, either_slicing):
+def test_labelling_a_stored_table_equals_labelling_raw_rows(odd, work, at_either_size):
     rebuild_cleaned(odd.raw_table(), work.cleaned)
     assert_same_rows(label_cleaned(work.cleaned.read()), label_raw(odd.raw()))
 
 
 @pytest.mark.parametrize("rule", SplitRule)
-def test_the_cut_without_a_sort_agrees_with_the_positions(odd, rule, either_slicing):
+def test_the_cut_without_a_sort_agrees_with_the_positions(odd, rule, at_either_size):
     split = Split.of(label_raw(odd.raw()), rule)
     columns = *READING_KEY, "split", "complete"
     assert_same_rows(split.rows.select(*columns), positions(split.rows, rule).select(*columns))
@@ -114,6 +114,6 @@ def test_a_rebuild_replaces_the_table_and_reports_its_counts(history, work):
 
 def test_cleaning_and_labelling_take_one_shuffle_and_no_python(small):
     for result in (clean(small.raw()), label_raw(small.raw())):
-        plan = result._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(result)
         assert plan.count("Exchange") == 1
         assert "Python" not in plan

@@ -16,7 +16,7 @@ from skyledger.operators.decoding import (
 )
 from skyledger.schemas import MEASURES, READING
 from tests.builders import at, body, message_frame, payload, response_frame
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 SOUND = payload()
 
@@ -177,8 +177,8 @@ def test_payload_text_is_shown_for_any_object(spark):
 
 
 def test_a_filter_on_the_verdict_does_not_repeat_the_parse(small):
-    plan = decode_messages(small.messages()).where(is_ok())._jdf.queryExecution().optimizedPlan()
-    assert plan.toString().count("parseJson") == 1
+    plan = physical_plan(decode_messages(small.messages()).where(is_ok()))
+    assert plan.count("parseJson") == 1
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))

@@ -188,7 +188,7 @@ def test_redundant_features_get_the_smallest_weights(odd_split):
     assert np.allclose(result.prediction, ridge(redundant.toPandas(), penalty=0)(result))
 
 
-def test_each_city_gets_its_own_ridge_regression(small, train, held_out, either_slicing):
+def test_each_city_gets_its_own_ridge_regression(small, train, held_out, at_either_size):
     expected = []
     for city, test in held_out.groupby("city"):
         own = train[train.city == city]
@@ -199,7 +199,7 @@ def test_each_city_gets_its_own_ridge_regression(small, train, held_out, either_
     assert_same_rows(run(plans.per_city_models, small), expected, tolerance=1e-8)
 
 
-def test_recursive_forecasts_feed_on_themselves(odd, either_slicing):
+def test_recursive_forecasts_feed_on_themselves(odd, at_either_size):
     model = LinearModel(0.5, [0.7, 0.01, -0.02, 0.2, 1.0, -1.0])
     cleaned = stated_frame(odd.folder, "clean_observations")
     expected = []
@@ -220,7 +220,7 @@ def test_recursive_forecasts_feed_on_themselves(odd, either_slicing):
     assert_same_rows(recursive_forecast(model, odd.raw()), expected)
 
 
-def test_smoothing_equals_one_pass_through_each_city(odd, either_slicing):
+def test_smoothing_equals_one_pass_through_each_city(odd, at_either_size):
     query = """
         SELECT city, observed_at, temperature_c FROM it
         WHERE temperature_c IS NOT NULL ORDER BY observed_at

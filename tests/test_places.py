@@ -64,7 +64,7 @@ def locations():
     return [(f"city {number}", *place) for number, place in enumerate(places)]
 
 
-def test_nearest_cities(spark, locations, either_slicing):
+def test_nearest_cities(spark, locations, at_either_size):
     expected = []
     for site in {(latitude, longitude) for _, latitude, longitude in locations}:
         ranked = sorted((metres(site, place), city) for city, *place in locations)[:6]
@@ -104,7 +104,7 @@ def test_rain_systems_among_crowded_cities(spark, locations):
     assert_same_rows(rain_systems(raw, small_frame(spark, locations, LOCATION)), expected)
 
 
-def test_rain_systems_on_odd_rows(odd, tiny_slices):
+def test_rain_systems_on_odd_rows(odd, as_if_huge):
     query = """
         SELECT DISTINCT date_trunc('hour', observed_at), city FROM it
         WHERE weather_code BETWEEN 51 AND 99

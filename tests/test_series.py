@@ -1,12 +1,17 @@
-"""Sliced windows and global ranks, against plain windows."""
+"""Sliced windows, salted joins and global ranks, against their plain versions."""
+
+import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.keyed import join_on_key
+from skyledger.operators.layout import heavy_rows
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.ranking import Ranking, number_rows
 from skyledger.operators.series import SLICE, Running, Series
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -25,15 +30,15 @@ def largest_group(series: Series) -> int:
     return series.rows.groupBy(*series.slice_key).count().agg(F.max("count")).first()[0]
 
 
-def test_no_slice_is_itself_heavy(rows, tiny_slices):
+def test_no_slice_is_itself_heavy(rows, as_if_huge):
     series = Series.of(rows, "key", "place")
     assert set(series.heavy_keys) == {"heavy", "sparse", None}
-    assert largest_group(series) <= tiny_slices
+    assert largest_group(series) <= heavy_rows(rows.sparkSession)
     assert not series.crowded
 
 
 @pytest.mark.parametrize("place", [400, None])
-def test_a_crowd_of_copies_is_noticed_and_thinned(spark, rows, tiny_slices, place):
+def test_a_crowd_of_copies_is_noticed_and_thinned(spark, rows, as_if_huge, place):
     crowd = spark.range(600).select(F.lit("heavy"), F.lit(place), F.col("id") - 1000, F.lit(0))
     series = Series.of(rows.union(crowd), "key", "place")
     kept = series.first_copies("place", [F.asc_nulls_last("value")])
@@ -43,7 +48,7 @@ def test_a_crowd_of_copies_is_noticed_and_thinned(spark, rows, tiny_slices, plac
 
 
 @pytest.mark.parametrize(("reach", "within"), [(1, []), (3, []), (2, ["lane"])])
-def test_neighbours_reach_across_cuts(rows, tiny_slices, reach, within):
+def test_neighbours_reach_across_cuts(rows, as_if_huge, reach, within):
     def step(rows, window):
         ordered = window.orderBy("place")
         around = F.collect_list("value").over(ordered.rowsBetween(-reach, reach))
@@ -53,7 +58,7 @@ def test_neighbours_reach_across_cuts(rows, tiny_slices, reach, within):
     assert_same_rows(sliced.rows.drop(SLICE), step(rows, Window.partitionBy("key", *within)))
 
 
-def test_running_aggregates_carry_over_cuts_and_include_ties(rows, tiny_slices):
+def test_running_aggregates_carry_over_cuts_and_include_ties(rows, as_if_huge):
     tied = rows.withColumn("place", F.floor(F.sqrt("place") / 10))
     totals = {
         "sum": Running.sum("value"),
@@ -74,20 +79,25 @@ def test_running_aggregates_carry_over_cuts_and_include_ties(rows, tiny_slices):
     assert_same_rows(sliced.rows.drop(SLICE), expected)
 
 
-def test_totals_cover_the_whole_key(rows, tiny_slices):
+def test_totals_cover_the_whole_key(rows, as_if_huge):
     sliced = Series.of(rows, "key", "place").with_totals({"spread": F.stddev("value")})
     expected = rows.select("*", F.stddev("value").over(Window.partitionBy("key")))
     assert_same_rows(sliced.rows.drop(SLICE), expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_joining_treats_heavy_and_light_keys_alike(rows, tiny_slices, how):
-    table = rows.where("key NOT IN ('sparse', '5')").groupBy("key").count()
-    joined = Series.of(rows, "key", "place").joined(table, how)
-    assert_same_rows(joined, rows.join(table, "key", how))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_lookup_joins_like_a_plain_join(rows, at_either_size, how):
+    table = rows.where("key IS NULL OR key NOT IN ('sparse', '5')").groupBy("key").count()
+    joined = Lookup.of(table, ["key"]).join(rows, how)
+    assert_same_rows(joined, join_on_key(rows, table, ["key"], how))
+
+
+def test_a_lookup_that_is_too_large_is_salted_instead_of_broadcast(rows, as_if_huge):
+    joined = Lookup.of_keys(rows, ["key"]).join(rows)
+    assert re.search(r"SortMergeJoin .*_salt", physical_plan(joined))
 
 
-def test_positions_and_cuts_agree_with_a_single_window(rows, either_slicing):
+def test_positions_and_cuts_agree_with_a_single_window(rows, at_either_size):
     order = ["key", "place"]
     position = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, order))) - 1
     expected = rows.select(position.alias("position"), "*")

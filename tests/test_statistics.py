@@ -29,7 +29,7 @@ def holds_rank(ordered, value, share, slack):
     return any(abs(rank - share * len(ordered)) <= slack * len(ordered) + 1 for rank in ranks)
 
 
-def test_limits_equal_clipping_each_city_in_a_loop(odd, either_slicing):
+def test_limits_equal_clipping_each_city_in_a_loop(odd, at_either_size):
     expected = []
     for city, values in stated_rows(odd.folder, "readings", TEMPERATURES):
         kept, passes = values, 0
@@ -50,7 +50,7 @@ def test_clipping_ends_when_all_values_are_equal(spark):
     assert_same_rows(robust_city_limits(raw), [("Aster", 30, 1, 1, 0.1, 0.1)])
 
 
-def test_quantile_estimates_are_close_in_rank(odd, tiny_slices):
+def test_quantile_estimates_are_close_in_rank(odd, as_if_huge):
     exact = dict(stated_rows(odd.folder, "readings", TEMPERATURES))
     estimates = approx_city_quantiles(odd.raw()).collect()
     assert {row.city: row.temperatures for row in estimates} == {

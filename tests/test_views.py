@@ -50,7 +50,7 @@ def follow_and_lose_the_position(view, topic):
 
 
 @pytest.mark.parametrize("name", VIEWS)
-def test_out_of_order_and_repeated_batches(name, spark, odd, work, tiny_slices):
+def test_out_of_order_and_repeated_batches(name, spark, odd, work, as_if_huge):
     extra = [odd.locations()] if VIEWS[name] is MapCells else []
     view = VIEWS[name](spark, work.path("view"), *extra)
     most, rest = scattered(odd.messages(), "msg_offset")
