@@ -18,14 +18,18 @@ from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.forecasting.models import load_model
+from skyledger.forecasting.registry import ModelRegistry, retrain_and_promote
 from skyledger.forecasting.training import forecast_next, train_and_evaluate
 from skyledger.jobs.cleaning import rebuild_cleaned
 from skyledger.jobs.compaction import compact
 from skyledger.jobs.cycle import run_cycle
 from skyledger.jobs.fetch import fetch_current
+from skyledger.jobs.incremental import merge_readings
 from skyledger.jobs.ingest import load_responses, replay_missing
 from skyledger.jobs.layers import set_up_layers
-from skyledger.operators.splits import SplitRule
+from skyledger.operators.cleaning import loaded_before
+from skyledger.operators.features import label_cleaned
+from skyledger.operators.splits import Split, SplitRule
 from skyledger.plans.catalogue import all_plans
 from skyledger.session import build_session
 from skyledger.sources.external import ExternalTable
@@ -33,13 +37,18 @@ from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.state import LoaderState
 from skyledger.sources.tables import CatalogTable, ParquetTable, Table
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
+from skyledger.sources.updatable import UpdatableTable
 from skyledger.sources.weather_service import WeatherService
 from skyledger.streaming import loaders
 from skyledger.streaming.aggregates import LiveConditions, TopicAudit
+from skyledger.streaming.baseline_error import BaselineError
 from skyledger.streaming.cleaned import LiveCleaned
-from skyledger.streaming.monitors import BaselineError, IngestHealth
+from skyledger.streaming.health import IngestHealth
+from skyledger.streaming.sliding import SlidingSummary
 from skyledger.streaming.strict import consume_strictly
-from skyledger.streaming.summaries import SlidingSummary, WetSpells
+from skyledger.streaming.wet_spells import WetSpells
+
+log = logging.getLogger(__name__)
 
 VIEWS = {
     "audit": TopicAudit,
@@ -61,7 +70,9 @@ OPTIONS = {
     "output": {"metavar": "FOLDER", "help": "write Parquet here instead of showing rows"},
     "plan": {"metavar": "NAME", "choices": all_plans(), "help": "one of: %(choices)s"},
     "raw": {"metavar": "TABLE", "help": "the raw table"},
+    "registry": {"metavar": "FOLDER", "help": "the saved model versions"},
     "responses": {"metavar": "FOLDER", "help": "the stored answers of the weather service"},
+    "since": {"metavar": "TIME", "help": "a UTC load time, such as '2024-03-31 00:00'"},
     "split": {"choices": [rule.name.lower() for rule in SplitRule], "help": "what to hold out"},
     "state": {"metavar": "FOLDER", "help": "saved positions and quarantines"},
     "strict": {"action": "store_true", "help": "stop each partition at its first bad message"},
@@ -123,6 +134,12 @@ class Commands:
         """Rebuild the cleaned table from the raw one."""
         rebuild_cleaned(self._raw(raw), self._cleaned(cleaned))
 
+    def merge(self, raw: str, cleaned: str, since: str) -> None:
+        """Take recently loaded rows into a cleaned table stored by day, without a rebuild."""
+        table = UpdatableTable(_by_day(self._cleaned(cleaned)), schemas.READING_KEY)
+        merge_readings(table, self._raw(raw).read().where(~loaded_before(since)))
+        log.info("rewrote the days %s", table.fold())
+
     def cycle(self, responses: str, topic: str, raw: str, cleaned: str, state: str) -> None:
         """Publish, consume and clean, in that order."""
         run_cycle(
@@ -135,15 +152,17 @@ class Commands:
 
     def compact(self, raw: str) -> None:
         """Merge the small files of a raw table that is stored by day."""
-        table = self._raw(raw)
-        if not isinstance(table, PartitionedTable):
-            raise SystemExit("only a daily: table can be compacted")
-        compact(table)
+        compact(_by_day(self._raw(raw)))
 
     def train(self, cleaned: str, model: str, split: str = "chronological") -> None:
         """Train and save the forest, and compare it with persistence."""
         _deliver(train_and_evaluate(self._cleaned(cleaned), model, SplitRule[split.upper()]))
 
+    def retrain(self, cleaned: str, registry: str) -> None:
+        """Retrain the forest and put it in use if it beats the saved one and persistence."""
+        split = Split.of(label_cleaned(self._cleaned(cleaned).read()))
+        _deliver(retrain_and_promote(split, ModelRegistry(self.spark, registry)))
+
     def forecast(self, cleaned: str, model: str, output: str | None = None) -> None:
         """Predict each city's next temperature with a saved model."""
         _deliver(forecast_next(load_model(model), self._cleaned(cleaned).read()), output)
@@ -185,6 +204,12 @@ class Commands:
         return FolderTopic(self.spark, address)
 
 
+def _by_day(table: Table) -> PartitionedTable:
+    if not isinstance(table, PartitionedTable):
+        raise SystemExit("this command needs a table given as daily:FOLDER")
+    return table
+
+
 def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

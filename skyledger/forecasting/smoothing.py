@@ -30,7 +30,7 @@ def smoothing_forecast(raw: DataFrame) -> DataFrame:
     # From this state, a series' first reading leaves the level at its temperature and no trend.
     at_rest = {"start_level": F.col("temperature_c"), "start_trend": F.lit(0.0)}
     started = rows.withColumns(at_rest)
-    if series.heavy_keys:
+    if series.is_sliced:
         starts = _starting_states(_smooth(started.where(series.is_heavy), series.slice_key))
         carried = {name: F.coalesce(name, rest) for name, rest in at_rest.items()}
         started = rows.join(starts, series.slice_key, "left").withColumns(carried)

@@ -35,7 +35,7 @@ def rolling_mean_as_known(raw: DataFrame) -> DataFrame:
         F.struct("observed_at", "temperature_c").alias("item"),
     )
     found = _with_known_predecessors(rows, series.slice_key, "observed_at")
-    if series.heavy_keys:
+    if series.is_sliced:
         found = materialize(found)
         unsettled = series.is_heavy & F.col("second").isNull()
         settled = _search_earlier_slices(found.where(series.is_heavy), found.where(unsettled))

@@ -32,7 +32,7 @@ def loaded_before(cutoff: str) -> Column:
 
 def earliest_copies(raw: DataFrame) -> Series:
     """The first copy loaded of every reading. Null cities and times are keys like any other."""
-    return Series.of(raw).first_copies("observed_at", LOAD_ORDER)
+    return Series.of(raw).first_copies(LOAD_ORDER)
 
 
 def first_published(messages: DataFrame) -> DataFrame:

@@ -25,8 +25,7 @@ from skyledger.functions import strict_json
 from skyledger.functions.columns import any_of, evaluated_once
 from skyledger.functions.times import parse_time
 from skyledger.operators.layout import over_all_cores
-from skyledger.schemas import MEASURES, READING, VALUES
-from skyledger.sources.weather_service import SERVICE_VARIABLES
+from skyledger.schemas import MEASURES, READING, SERVICE_VARIABLES, VALUES
 
 OK = "ok"
 MALFORMED = "malformed"

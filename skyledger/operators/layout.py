@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 HEAVY_ROWS_SETTING = "spark.skyledger.heavyRows"
 DEFAULT_HEAVY_ROWS = 100_000
 BROADCAST_BYTES_SETTING = "spark.skyledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A group beyond the heaviest 10,000 holds under a 10,000th of the rows and needs no splitting.
 MAX_HEAVY_GROUPS = 10_000

@@ -9,19 +9,21 @@ rows per slice. The cuts only spread the work: results are the same wherever the
 import dataclasses
 import math
 import sys
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.columns import ColumnOrName
 from skyledger.functions.times import epoch_micros
 from skyledger.operators.keyed import first_per_key, join_on_key
 from skyledger.operators.layout import heavy_groups, slice_rows
-from skyledger.sources.scratch import materialize
+from skyledger.operators.lookup import Lookup
+from skyledger.schemas import TIME
 
 SLICE = "_slice"
 
@@ -58,69 +60,75 @@ class Running:
     def max(cls, value: ColumnOrName, backwards: bool = False) -> Self:
         return cls(F.max, F.greatest, value, backwards)
 
-    def ordered(self, window: WindowSpec, order: Column) -> WindowSpec:
+    def ordered(self, window: WindowSpec, column: str) -> WindowSpec:
         """``window`` ordered in this aggregate's direction."""
-        return window.orderBy(order.desc() if self.backwards else order.asc())
+        return window.orderBy(F.desc(column) if self.backwards else F.asc(column))
 
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows that form one sequence per ``key``, ordered by the number ``along``.
+    """Rows that form one sequence per ``key``, ordered by the time or number column ``along``.
 
-    ``heavy_keys`` gives the row count of each heavy key. If there are any, the rows carry their
-    slice in the column ``SLICE``. No cut separates rows that tie in the order, and ``crowded``
-    says that some tie is too large for a slice.
+    ``is_heavy`` picks the rows of heavy keys, which were ``heavy_rows`` when counted. If there are
+    any, all rows carry their slice in the column ``SLICE``. No cut separates rows that tie in the
+    order, and ``in_crowd`` picks those whose tie is too large for a slice, if there are such.
     """
 
     rows: DataFrame
     key: str
-    along: Column
-    heavy_keys: Mapping[Hashable, int]
-    crowded: bool = False
+    along: str
+    is_heavy: Column
+    heavy_rows: int
+    in_crowd: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = "city", along: ColumnOrName | None = None) -> Self:
-        """Find the heavy keys of ``rows`` and slice them, by default along ``observed_at``.
+    def of(cls, rows: DataFrame, key: str = "city", along: str = "observed_at") -> Self:
+        """Find the heavy keys of ``rows`` and slice them.
 
         This scans the key column at once, so pass rows that are stored or cheap to compute.
         """
-        along = epoch_micros("observed_at") if along is None else as_column(along)
-        heavy = dict(heavy_groups(rows, [key]).collect())
-        return cls(rows, key, along, heavy).sliced_along(along)
-
-    def sliced_along(self, along: Column) -> Self:
-        """These rows ordered by another number, with the heavy keys cut afresh."""
-        if not self.heavy_keys:
+        sizes = dict(heavy_groups(rows, [key]).collect())
+        named = [name for name in sizes if name is not None]
+        is_heavy = F.col(key).isNotNull() & F.col(key).isin(named)
+        if None in sizes:
+            is_heavy |= F.col(key).isNull()
+        return cls(rows, key, along, is_heavy, sum(sizes.values())).sliced_along(along)
+
+    def sliced_along(self, along: str) -> Self:
+        """These rows ordered by another column, with the heavy keys cut afresh."""
+        if not self.is_sliced:
             return dataclasses.replace(self, along=along)
+        is_time = self.rows.schema[along].dataType == TIME
+        number = epoch_micros(along) if is_time else F.col(along)
         # The lowest slice is kept for rows without an ordering value, and for all light keys.
-        value = F.coalesce(F.when(self.is_heavy, along.cast("double")), F.lit(-math.inf))
+        value = F.coalesce(F.when(self.is_heavy, number.cast("double")), F.lit(-math.inf))
         placed = self.rows.drop(SLICE).withColumn("_along", value)
         quantiles = self._slice_quantiles(placed.where(self.is_heavy))
         cuts = sorted({-math.inf, -sys.float_info.max, *quantiles[1:-1], math.inf})
         sliced = Bucketizer(splits=cuts, inputCol="_along", outputCol=SLICE).transform(placed)
         rows = sliced.withColumn(SLICE, F.col(SLICE).cast("int")).drop("_along")
-        crowded = len(set(quantiles)) < len(quantiles)
-        return dataclasses.replace(self, rows=rows, along=along, crowded=crowded)
+
+        crowds = sorted({start for start, end in pairwise(quantiles) if start == end})
+        in_crowd = self.is_heavy & value.isin(crowds) if crowds else None
+        return dataclasses.replace(self, rows=rows, along=along, in_crowd=in_crowd)
 
     def _slice_quantiles(self, heavy: DataFrame) -> list[float]:
         """Where slices of equal size begin and end, estimated from a sample."""
-        size = sum(self.heavy_keys.values())
-        slices = min(math.ceil(size / slice_rows(heavy.sparkSession)), MAX_SLICES)
-        sample = heavy.sample(fraction=min(1.0, slices * SAMPLES_PER_SLICE / size), seed=0)
+        slices = min(math.ceil(self.heavy_rows / slice_rows(heavy.sparkSession)), MAX_SLICES)
+        fraction = min(1.0, slices * SAMPLES_PER_SLICE / self.heavy_rows)
+        sample = heavy.sample(fraction=fraction, seed=0)
         shares = [index / slices for index in range(slices + 1)]
         return sample.approxQuantile("_along", shares, 0.1 / slices)
 
     @property
-    def is_heavy(self) -> Column:
-        """Whether a row belongs to a heavy key; never null."""
-        key = F.col(self.key)
-        named = key.isNotNull() & key.isin([name for name in self.heavy_keys if name is not None])
-        return named | key.isNull() if None in self.heavy_keys else named
+    def is_sliced(self) -> bool:
+        """Whether any key is heavy."""
+        return self.heavy_rows > 0
 
     @property
     def slice_key(self) -> list[str]:
         """The columns that identify a group small enough for one task."""
-        return [self.key, SLICE] if self.heavy_keys else [self.key]
+        return [self.key, SLICE] if self.is_sliced else [self.key]
 
     def having(self, rows: DataFrame) -> Self:
         """The same slicing on rows derived from these, which must keep the ``slice_key``."""
@@ -130,14 +138,17 @@ class Series:
         """The sequences of the rows that meet ``condition``."""
         return self.having(self.rows.where(condition))
 
-    def first_copies(self, identity: str, order: Sequence[ColumnOrName]) -> Self:
-        """Keep the first row in ``order`` for each key and value of the ordering column.
+    def first_copies(self, order: Sequence[ColumnOrName]) -> Self:
+        """Keep the first row in ``order`` for each key and value of ``along``.
 
         The result is partitioned and sorted the way later windows need it, so one shuffle serves
-        them all. If a crowd of copies would swamp its slice, the rows are thinned out first.
+        them all. A crowd of copies would swamp its slice, so it is thinned out before that.
         """
-        copy_key = [*self.slice_key, identity]
-        rows = first_per_key(self.rows, copy_key, order) if self.crowded else self.rows
+        copy_key = [*self.slice_key, self.along]
+        rows = self.rows
+        if self.in_crowd is not None:
+            thinned = first_per_key(rows.where(self.in_crowd), copy_key, order)
+            rows = rows.where(~self.in_crowd).union(thinned)
         return self.having(first_per_key(rows.repartition(*self.slice_key), copy_key, order))
 
     def with_neighbours(self, step: WindowStep, reach: int, within: Sequence[str] = ()) -> Self:
@@ -147,7 +158,7 @@ class Series:
         again in a window over their whole key, which holds only the ends of each slice.
         """
         whole_key = Window.partitionBy(self.key, *within)
-        if not self.heavy_keys:
+        if not self.is_sliced:
             return self.having(step(self.rows, whole_key))
         one_slice = Window.partitionBy(*self.slice_key, *within)
         ordered = one_slice.orderBy(self.along)
@@ -168,20 +179,18 @@ class Series:
         one_slice, whole_key = Window.partitionBy(*group), Window.partitionBy(self.key, *within)
         local, per_slice, carried, combined = {}, [], {}, {}
         for name, total in totals.items():
-            so_far = total.ordered(one_slice, F.col("_along"))
-            earlier = total.ordered(whole_key, F.col(SLICE))
-            earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+            so_far = total.ordered(one_slice, self.along)
+            earlier = total.ordered(whole_key, SLICE).rowsBetween(Window.unboundedPreceding, -1)
             local[name] = total.aggregate(total.value).over(so_far)
             per_slice.append(total.aggregate(total.value).alias(name))
             carried[f"_carried_{name}"] = total.aggregate(name).over(earlier)
             combined[name] = total.combine(F.col(name), F.col(f"_carried_{name}"))
 
-        rows = self.rows.withColumn("_along", self.along).withColumns(local).drop("_along")
-        if not self.heavy_keys:
+        rows = self.rows.withColumns(local)
+        if not self.is_sliced:
             return self.having(rows)
         slices = self.rows.where(self.is_heavy).groupBy(*group).agg(*per_slice)
-        starts = materialize(slices.withColumns(carried).drop(*totals))
-        joined = join_on_key(rows, starts, group, "left")
+        joined = Lookup.of(slices.withColumns(carried).drop(*totals), group).join(rows, "left")
         return self.having(joined.withColumns(combined).drop(*carried))
 
     def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> Self:
@@ -191,7 +200,7 @@ class Series:
         """
         one_slice = Window.partitionBy(*self.slice_key, *within)
         windowed = {name: total.over(one_slice) for name, total in totals.items()}
-        if not self.heavy_keys:
+        if not self.is_sliced:
             return self.having(self.rows.withColumns(windowed))
         heavy, group = self.rows.where(self.is_heavy), [self.key, *within]
         summary = heavy.groupBy(*group).agg(*(total.alias(name) for name, total in totals.items()))

@@ -38,7 +38,7 @@ def trailing_day_stats(raw: DataFrame) -> DataFrame:
         totals[f"{part}_sum"] = Running.sum(F.zeroifnull(value), backwards)
         totals[f"{part}_min"] = Running.min(value, backwards)
         totals[f"{part}_max"] = Running.max(value, backwards)
-    halves = series.having(filed).sliced_along(F.col("at")).with_running(totals, within=["day"])
+    halves = series.having(filed).sliced_along("at").with_running(totals, within=["day"])
 
     count = F.col("today_count") + F.col("yesterday_count")
     return halves.rows.where(copy == 0).select(
@@ -107,7 +107,7 @@ def horizon_labels(
     is_measured = (horizon == 0) & F.col("temperature_c").isNotNull()
     measured = F.when(is_measured, F.struct("at", "temperature_c"))
     closest = {"before": Running.max(measured), "after": Running.min(measured, backwards=True)}
-    bracketed = series.having(probes).sliced_along(at).with_running(closest).rows
+    bracketed = series.having(probes).sliced_along("at").with_running(closest).rows
 
     def candidate(side: str) -> Column:
         distance = F.abs(F.col(f"{side}.at") - at)

@@ -57,9 +57,9 @@ def robust_city_limits(raw: DataFrame) -> DataFrame:
     )
     small = histograms.rows.where(~histograms.is_heavy)
     limits = small.groupBy("city").applyInArrow(_clip_histogram, LIMITS)
-    if histograms.heavy_keys:
+    if histograms.is_sliced:
         large = materialize(values.where(histograms.is_heavy))
-        limits = limits.union(_clip_by_aggregation(large, list(histograms.heavy_keys)))
+        limits = limits.union(_clip_by_aggregation(large))
     return limits.where(F.col("kept") + F.col("discarded") >= MIN_TEMPERATURES)
 
 
@@ -77,10 +77,10 @@ def _clip_histogram(histogram: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([result], _ARROW_LIMITS)
 
 
-def _clip_by_aggregation(values: DataFrame, cities: list[str]) -> DataFrame:
+def _clip_by_aggregation(values: DataFrame) -> DataFrame:
     """Clip the heavy cities together. What is broadcast and collected is one row for each."""
     spark, value = values.sparkSession, F.col("temperature_c")
-    clippings = {city: _Clipping(city) for city in cities}
+    clippings = {city: _Clipping(city) for (city,) in values.select("city").distinct().collect()}
     statistics = F.count("*"), F.avg(value), F.stddev_samp(value), F.min(value), F.max(value)
     while unsettled := [each for each in clippings.values() if not each.settled]:
         ranges = small_frame(

@@ -55,7 +55,7 @@ def stuck_sensor_runs(raw: DataFrame, min_readings: int = 4, min_hours: int = 6)
         F.lead("observed_at").over(in_slice).isNull().alias("closes_slice"),
     )
     runs = _chain_equal_pieces(pieces, series.slice_key, may_continue=F.lit(True))
-    if series.heavy_keys:
+    if series.is_sliced:
         at_cut = series.is_heavy & (F.col("opens_slice") | F.col("closes_slice"))
         stitched = _chain_equal_pieces(runs.where(at_cut), ["city"], F.col("opens_slice"))
         runs = runs.where(~at_cut).select(*stitched.columns).union(stitched)

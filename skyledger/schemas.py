@@ -65,6 +65,14 @@ RESPONSE = schema_of(
     http_status=INT,
     body=TEXT,
 )
+# The weather service's name for each value of a reading, inside ``current`` in its answer's body.
+SERVICE_VARIABLES = {
+    "temperature_c": "temperature_2m",
+    "humidity_pct": "relative_humidity_2m",
+    "wind_speed_kmh": "wind_speed_10m",
+    "weather_code": "weather_code",
+}
+
 MESSAGE = schema_of(POSITION, published_at=TIME, payload=BINARY)
 COMMIT = schema_of(
     commit_id=LONG, consumer_group=TEXT, partition_id=LONG, next_offset=LONG, committed_at=TIME

@@ -64,7 +64,7 @@ class UpdatableTable:
         return not self._pending() and not self.base.partitions()
 
     def upsert(self, rows: DataFrame, deletions: DataFrame | None = None) -> None:
-        """Remove the keys in ``deletions`` and store ``rows`` under theirs, all or nothing."""
+        """Remove the keys in ``deletions`` and store ``rows``, one per key, all or nothing."""
         changes = conform(rows, self.base.schema).withColumn("_keep", F.lit(True))
         if deletions is not None:
             removed = deletions.select(*self.key).withColumn("_keep", F.lit(False))

@@ -12,15 +12,7 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyledger.schemas import INT, TEXT, TIME, schema_of
-
-# The service's name for each value of a reading, inside the ``current`` object of its answer.
-SERVICE_VARIABLES = {
-    "temperature_c": "temperature_2m",
-    "humidity_pct": "relative_humidity_2m",
-    "wind_speed_kmh": "wind_speed_10m",
-    "weather_code": "weather_code",
-}
+from skyledger.schemas import INT, SERVICE_VARIABLES, TEXT, TIME, schema_of
 
 # Takes a URL and a timeout in seconds, returns status and body, raises OSError without an answer.
 Transport = Callable[[str, float], tuple[int, str]]

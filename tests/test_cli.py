@@ -34,6 +34,24 @@ def test_from_answers_to_forecasts(skyledger, spark, small, tmp_path, capsys):
     assert 0 < forecasts.dropna().count() == forecasts.select("city").distinct().count()
 
 
+def test_a_replay_and_a_merge_give_what_a_rebuild_gives(skyledger, spark, small, tmp_path):
+    small.raw().write.parquet(str(tmp_path / "raw"))
+    by_day = f"daily:{tmp_path}/by_day"
+    skyledger("clean", "raw", cleaned=by_day)
+    skyledger("replay", "raw", "state", topic=small.topic().path)
+    skyledger("merge", "raw", cleaned=by_day, since="2024-03-31 12:00")
+    skyledger("clean", "raw", "cleaned")
+    merged, rebuilt = (spark.read.parquet(str(tmp_path / name)) for name in ("by_day", "cleaned"))
+    assert rebuilt.count() == len(stated_rows(small.folder, "merge_new_readings"))
+    assert_same_rows(merged.drop("day"), rebuilt)
+
+
+def test_a_blocked_strict_load_fails_the_command(spark, small, tmp_path):
+    folders = [f"--topic={small.topic().path}", f"--raw={tmp_path}/raw", f"--state={tmp_path}"]
+    with pytest.raises(SystemExit, match="held up by a bad message"):
+        main(["consume", "--strict", *folders], spark)
+
+
 def test_a_plan_by_name(skyledger, spark, small, tmp_path):
     skyledger("run", "output", plan="reading_gaps", data=small.folder)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "output")), "reading_gaps", small.folder)

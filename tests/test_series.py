@@ -32,17 +32,18 @@ def largest_group(series: Series) -> int:
 
 def test_no_slice_is_itself_heavy(rows, as_if_huge):
     series = Series.of(rows, "key", "place")
-    assert set(series.heavy_keys) == {"heavy", "sparse", None}
+    heavy_keys = series.rows.where(series.is_heavy).select("key").distinct()
+    assert_same_rows(heavy_keys, [("heavy",), ("sparse",), (None,)])
     assert largest_group(series) <= heavy_rows(rows.sparkSession)
-    assert not series.crowded
+    assert series.in_crowd is None
 
 
 @pytest.mark.parametrize("place", [400, None])
 def test_a_crowd_of_copies_is_noticed_and_thinned(spark, rows, as_if_huge, place):
     crowd = spark.range(600).select(F.lit("heavy"), F.lit(place), F.col("id") - 1000, F.lit(0))
     series = Series.of(rows.union(crowd), "key", "place")
-    kept = series.first_copies("place", [F.asc_nulls_last("value")])
-    assert series.crowded
+    kept = series.first_copies([F.asc_nulls_last("value")])
+    assert series.rows.where(series.in_crowd).count() >= 600
     assert kept.rows.count() == rows.count()
     assert kept.rows.agg(F.min("value")).first()[0] == -1000
 
@@ -122,4 +123,4 @@ def test_no_rows(rows):
     nothing = rows.limit(0)
     assert number_rows(nothing, ["key"])[1] == 0
     assert Ranking(nothing, ["key"], F.col("key")).count == 0
-    assert not Series.of(nothing, "key", "place").heavy_keys
+    assert not Series.of(nothing, "key", "place").is_sliced

@@ -9,9 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.schemas import RESPONSE
 from skyledger.streaming.aggregates import LiveConditions, TopicAudit
+from skyledger.streaming.baseline_error import BaselineError
 from skyledger.streaming.cleaned import LiveCleaned
-from skyledger.streaming.monitors import BaselineError, IngestHealth, LostDeliveries
-from skyledger.streaming.summaries import MapCells, SlidingSummary, WetSpells
+from skyledger.streaming.health import IngestHealth
+from skyledger.streaming.lost_deliveries import LostDeliveries
+from skyledger.streaming.map_cells import MapCells
+from skyledger.streaming.sliding import SlidingSummary
+from skyledger.streaming.wet_spells import WetSpells
 from tests.builders import at, message_frame, payload
 from tests.comparison import assert_matches_sql, assert_same_rows
 
