@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.forecasting.baseline import error_of, persistence
-from skyledger.forecasting.models import NotEnoughRows
+from skyledger.forecasting.models import required
 from skyledger.functions.measures import finite, mean_absolute, mean_of_present
 from skyledger.functions.times import hour_on_circle, hours
 from skyledger.operators.cleaning import ROLLING_REACH, add_rolling_mean, earliest_copies
@@ -61,8 +61,7 @@ class LinearModel:
     def fit(cls, train: DataFrame) -> "LinearModel":
         """Least squares. If features are redundant, the solution with the smallest weights."""
         count, means = train.agg(*_means()).first()
-        if not count:
-            raise NotEnoughRows("the train set is empty: it has no row with all features")
+        required(count, "train")
         matrix = _full_matrices(np.array(train.agg(_scatter(means)).first().scatter))
         weights = np.linalg.lstsq(matrix[:-1, :-1], matrix[:-1, -1], rcond=_RANK_TOLERANCE)[0]
         return cls(float(means[-1] - weights @ means[:-1]), weights.tolist())

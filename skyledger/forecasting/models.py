@@ -32,9 +32,8 @@ class NotEnoughRows(ValueError):
     """A train or test set is empty."""
 
 
-def count_required(rows: DataFrame, purpose: str) -> int:
-    """The number of rows, which must not be zero."""
-    count = rows.count()
+def required(count: int, purpose: str) -> int:
+    """The size of a train or test set, which must not be zero."""
     if not count:
         raise NotEnoughRows(f"the {purpose} set is empty: it has no row with all features")
     return count
@@ -49,7 +48,7 @@ def fit(
     seed mean something. Sorting by temperature also sends consecutive rows down the same branches
     of the trees, which halves the time of a fit.
     """
-    count = count_required(train, "train")
+    count = required(train.count(), "train")
     tasks = task_count(train.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
     arranged = train.repartition(tasks, *READING_KEY)
     arranged = arranged.sortWithinPartitions("temperature_c", *READING_KEY).persist()

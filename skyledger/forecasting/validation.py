@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.forecasting.baseline import error_of
-from skyledger.forecasting.models import count_required, fit_forest, predict, save_model
+from skyledger.forecasting.models import fit_forest, predict, required, save_model
 from skyledger.forecasting.training import checked_sizes, scores
 from skyledger.operators.ranking import Ranking
 from skyledger.operators.splits import Split
@@ -32,8 +32,8 @@ def walk_forward_backtest(split: Split, folds: int = 4) -> DataFrame:
     results = []
     for fold, (start, end) in enumerate(pairwise(cuts), start=1):
         train, test = split.complete_between(0, start), split.complete_between(start, end)
-        train_rows = count_required(train, "train")
-        count_required(test, "test")
+        train_rows = required(train.count(), "train")
+        required(test.count(), "test")
         results.append(
             scores(predict(fit_forest(train), test)).select(
                 F.lit(fold).alias("fold"),

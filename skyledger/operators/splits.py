@@ -74,6 +74,12 @@ class Split:
         """The complete rows from the cut on."""
         return self.complete_between(self.cut, self.count)
 
+    @cached_property
+    def sizes(self) -> tuple[int, int]:
+        """The numbers of rows in ``train`` and in ``test``."""
+        sides = dict(self.rows.where("complete").groupBy("split").count().collect())
+        return sides.get("train", 0), sides.get("test", 0)
+
     def complete_between(self, start: int, end: int) -> DataFrame:
         """The complete rows from position ``start`` to just before ``end``."""
         inside = ~self._ranking.is_before(start) & self._ranking.is_before(end)

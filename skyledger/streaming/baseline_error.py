@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import TOPIC_ORDER
-from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import Series
 from skyledger.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
 from skyledger.sources.tables import ParquetTable
-from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, recall
+from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, remember
 
 CITY_DAY = ["city", "observed_date"]
 
@@ -40,11 +39,8 @@ class BaselineError(BatchView):
         self.table = ParquetTable(spark, f"{folder}/errors", CITY_ERRORS)
 
     def update(self, batch: Screened, batch_id: int) -> None:
-        arrivals = keyed_arrivals(batch)
-        self.history.append(arrivals)
-
-        touched = Lookup.of_keys(arrivals, CITY_DAY)
-        self.days.upsert(_errors_per_day(recall(self.history, touched)))
+        messages = remember(self.history, keyed_arrivals(batch), CITY_DAY)
+        self.days.upsert(_errors_per_day(messages))
         self.table.overwrite(_errors_per_city(self.days.read()))
 
     def read(self) -> DataFrame:

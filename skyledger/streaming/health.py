@@ -7,10 +7,9 @@ from skyledger.functions.times import hour_start, hours
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import has_key
 from skyledger.operators.decoding import is_ok
-from skyledger.operators.lookup import Lookup
 from skyledger.schemas import LONG, READING_KEY, TIME, schema_of
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, recall
+from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, remember
 
 LATE_AFTER_HOURS = 1
 
@@ -32,7 +31,7 @@ class IngestHealth(BatchView):
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch).withColumn("batch_id", F.lit(batch_id))
-        self.history.append(arrivals)
+        copies = remember(self.history, arrivals, READING_KEY)
 
         # Every keyed message counts as repeated until it is found to be the first of its reading.
         tallies = batch.rows.select(
@@ -42,43 +41,41 @@ class IngestHealth(BatchView):
             (is_ok() & ~has_key()).cast("int").alias("keyless"),
             (is_ok() & has_key()).cast("int").alias("repeated"),
         )
-        differences = tallies.unionByName(
-            self._moves_of_first_copies(arrivals, batch_id), allowMissingColumns=True
-        )
-        differences = materialize(_summed_per_hour(differences))
+        moves = _moves_of_first_copies(copies, batch_id)
+        differences = materialize(_summed_per_hour(tallies, moves))
         stored = self.table.read()
         counted_already = stored.where(F.col("batch_id") >= batch_id)
         due = differences.join(counted_already, "hour_start", "left_anti")
-        before = stored.join(due, "hour_start", "left_semi").drop("batch_id")
-        after = _summed_per_hour(before.unionByName(due))
+        before = stored.join(due, "hour_start", "left_semi")
+        after = _summed_per_hour(before, due)
         self.table.upsert(after.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*HEALTH.names)
 
-    def _moves_of_first_copies(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        """For each reading of the batch: +1 for its first message now, -1 for the one before."""
-        earlier_batch = F.col("batch_id") < batch_id
-        firsts = (
-            recall(self.history, Lookup.of_keys(arrivals, READING_KEY))
-            .groupBy(*READING_KEY)
-            .agg(
-                F.min("published_at").alias("now"),
-                F.min(F.when(earlier_batch, F.col("published_at"))).alias("before"),
-            )
-            .selectExpr("observed_at", "stack(2, 1, now, -1, before) AS (sign, published_at)")
-            .where(F.col("published_at").isNotNull())
-        )
-        sign = F.col("sign")
-        late = F.col("published_at") > F.col("observed_at") + hours(LATE_AFTER_HOURS)
-        return firsts.select(
-            hour_start("published_at").alias("hour_start"),
-            (-sign).alias("repeated"),
-            F.when(late, sign).alias("late"),
-            F.when(~late, sign).alias("on_time"),
+
+def _moves_of_first_copies(copies: DataFrame, batch_id: int) -> DataFrame:
+    """For each reading: +1 for its first message now, -1 for the first before this batch."""
+    earlier_batch = F.col("batch_id") < batch_id
+    firsts = (
+        copies.groupBy(*READING_KEY)
+        .agg(
+            F.min("published_at").alias("now"),
+            F.min(F.when(earlier_batch, F.col("published_at"))).alias("before"),
         )
+        .selectExpr("observed_at", "stack(2, 1, now, -1, before) AS (sign, published_at)")
+        .where(F.col("published_at").isNotNull())
+    )
+    sign = F.col("sign")
+    late = F.col("published_at") > F.col("observed_at") + hours(LATE_AFTER_HOURS)
+    return firsts.select(
+        hour_start("published_at").alias("hour_start"),
+        (-sign).alias("repeated"),
+        F.when(late, sign).alias("late"),
+        F.when(~late, sign).alias("on_time"),
+    )
 
 
-def _summed_per_hour(counts: DataFrame) -> DataFrame:
+def _summed_per_hour(counts: DataFrame, more: DataFrame) -> DataFrame:
     sums = (F.zeroifnull(F.sum(name)).alias(name) for name in HEALTH_COUNTS)
-    return counts.groupBy("hour_start").agg(*sums)
+    return counts.unionByName(more, allowMissingColumns=True).groupBy("hour_start").agg(*sums)

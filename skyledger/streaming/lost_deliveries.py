@@ -13,7 +13,7 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.topics import Topic
 from skyledger.streaming.runner import start_batches
-from skyledger.streaming.views import View
+from skyledger.streaming.views import View, remember
 
 DELIVERY_MICROS = 10 * MICROS_PER_MINUTE
 
@@ -48,13 +48,13 @@ class LostDeliveries(View):
     def _take_in(self, events: DataFrame, batch_id: int) -> None:
         events = materialize(events)
         is_answer = F.col("response_id").isNotNull()
-        self.deliveries.append(_delivery_slots(events.where(~is_answer)))
+        new_slots = _delivery_slots(events.where(~is_answer))
+        slots = remember(self.deliveries, new_slots, READING_KEY, groups=events)
 
-        readings = Lookup.of_keys(events, READING_KEY)
-        days = self.deliveries.partitions_of(readings.rows)
-        listed = self.table.read(days, readings.matching)
+        listed = self.table.read()
+        if not self.table.is_new():
+            listed = materialize(Lookup.of_keys(events, READING_KEY).matching(listed))
         answers = events.where(is_answer).select(*UNDELIVERED.names).union(listed)
-        slots = readings.matching(self.deliveries.read(days))
         self.table.upsert(_undelivered(answers, slots), deletions=listed)
 
 

@@ -8,7 +8,7 @@ from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import first_published
 from skyledger.operators.lookup import Lookup
 from skyledger.schemas import DOUBLE, INT, LONG, TIME, schema_of
-from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, recall
+from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, remember
 
 CELL_DEGREES = 5
 CELL_HOUR = ["cell_lat", "cell_lon", "hour_start"]
@@ -40,10 +40,7 @@ class MapCells(BatchView):
 
     def update(self, batch: Screened, batch_id: int) -> None:
         placed = self.cells.join(keyed_arrivals(batch), "left")
-        self.history.append(placed)
-
-        touched = Lookup.of_keys(placed, CELL_HOUR)
-        readings = first_published(recall(self.history, touched))
+        readings = first_published(remember(self.history, placed, CELL_HOUR))
         summaries = readings.groupBy(*CELL_HOUR).agg(
             F.count("*").alias("readings"),
             F.count_distinct("city").alias("cities"),

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import hours, hours_between
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import first_published
-from skyledger.operators.lookup import Lookup
 from skyledger.schemas import DOUBLE, LONG, TEXT, TIME, schema_of
-from skyledger.sources.scratch import materialize
-from skyledger.streaming.views import CITY_HOUR, HISTORY, BatchView, keyed_arrivals, recall
+from skyledger.streaming.views import CITY_HOUR, HISTORY, BatchView, keyed_arrivals, remember
 
 WINDOW_HOURS = 3
 
@@ -34,12 +32,10 @@ class SlidingSummary(BatchView):
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch)
-        self.history.append(arrivals)
-
         # The periods that hold an arrival start up to two hours before it and end two hours after.
         arrival, overlap = F.col("arrival"), hours(WINDOW_HOURS - 1)
         around = hours_between(arrival - overlap, arrival + overlap)
-        nearby_hours = materialize(
+        nearby_hours = (
             arrivals.select("city", F.col("hour_start").alias("arrival"))
             .withColumn("hour_start", F.explode(around))
             .groupBy(*CITY_HOUR)
@@ -47,7 +43,7 @@ class SlidingSummary(BatchView):
         )
         starts = hours_between(F.col("hour_start") - overlap, F.col("hour_start"))
         summaries = (
-            first_published(recall(self.history, Lookup(nearby_hours, CITY_HOUR)))
+            first_published(remember(self.history, arrivals, CITY_HOUR, nearby_hours))
             .withColumn("hour_start", F.explode(starts))
             .groupBy(*CITY_HOUR)
             .agg(
@@ -57,7 +53,7 @@ class SlidingSummary(BatchView):
                 F.max("temperature_c").alias("max_temp_c"),
                 F.max("wind_speed_kmh").alias("max_wind_kmh"),
             )
-            .join(nearby_hours.where("starts_period"), CITY_HOUR, "left_semi")
+            .join(nearby_hours.where("starts_period").hint("merge"), CITY_HOUR, "left_semi")
             .withColumnRenamed("hour_start", "window_start")
         )
         self.table.upsert(summaries)

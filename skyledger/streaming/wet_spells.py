@@ -7,10 +7,9 @@ from skyledger.functions.codes import is_wet
 from skyledger.functions.times import hour_start, hours, hours_between
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import first_published
-from skyledger.operators.lookup import Lookup
 from skyledger.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from skyledger.sources.scratch import materialize
-from skyledger.streaming.views import CITY_HOUR, HISTORY, BatchView, keyed_arrivals, recall
+from skyledger.streaming.views import CITY_HOUR, HISTORY, BatchView, keyed_arrivals, remember
 
 LONGEST_PAUSE = "INTERVAL 90 MINUTES"
 # Readings that are at most the longest pause apart lie at most this many clock hours apart.
@@ -35,8 +34,6 @@ class WetSpells(BatchView):
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch)
-        self.history.append(arrivals)
-
         arrival_hours = arrivals.select(*CITY_HOUR).distinct()
         outdated = materialize(
             _with_hours(self.table.read(), margin=PAUSE_HOURS)
@@ -46,8 +43,8 @@ class WetSpells(BatchView):
         )
         # No clock hour is shared by two spells, so these hours hold whole spells only.
         outdated_hours = _with_hours(outdated, margin=0).select(*CITY_HOUR)
-        redone_hours = Lookup.of_keys(arrival_hours.union(outdated_hours), CITY_HOUR)
-        readings = first_published(recall(self.history, redone_hours))
+        redone_hours = arrival_hours.union(outdated_hours)
+        readings = first_published(remember(self.history, arrivals, CITY_HOUR, redone_hours))
         self.table.upsert(_wet_spells(readings), deletions=outdated)
 
     def read(self) -> DataFrame:

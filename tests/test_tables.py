@@ -11,8 +11,9 @@ from skyledger.jobs.cleaning import CleaningCounts, rebuild_cleaned
 from skyledger.jobs.compaction import append_by_hour, compact, file_inventory
 from skyledger.jobs.layers import set_up_layers
 from skyledger.operators.cleaning import clean
+from skyledger.operators.features import MEASURED_FEATURES
 from skyledger.plans.cleaning import compact_raw
-from skyledger.schemas import CLEANED, RAW, READING_KEY
+from skyledger.schemas import CLEANED, MEASURES, RAW, READING_KEY
 from skyledger.sources import files
 from skyledger.sources.external import ExternalTable
 from skyledger.sources.partitioned import NULL_PARTITION, PartitionedTable
@@ -124,16 +125,16 @@ def test_cleaning_between_catalog_tables(spark, odd):
     assert_same_rows(layers.cleaned.read(), clean(odd.raw()))
 
 
-def test_cleaning_in_an_external_store(spark, small, tmp_path):
+def test_cleaning_in_an_external_store(spark, odd, tmp_path):
     # Derby runs inside this process and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     options = {"url": f"jdbc:derby:memory:store{uuid.uuid4().hex};create=true"}
-    raw = ExternalTable(spark, "raw_rows", RAW, options, connections=3)
-    cleaned = ExternalTable(spark, "cleaned_rows", CLEANED, options, connections=3)
-    raw.append(small.raw())
-    expected = clean(small.raw()).collect()
+    raw = ExternalTable(spark, "raw_rows", RAW, options, text_columns=MEASURES)
+    cleaned = ExternalTable(spark, "cleaned_rows", CLEANED, options, text_columns=MEASURED_FEATURES)
+    raw.append(odd.raw())
+    expected = clean(odd.raw()).collect()
     for _ in range(2):
-        assert rebuild_cleaned(raw, cleaned) == CleaningCounts(small.raw().count(), len(expected))
+        assert rebuild_cleaned(raw, cleaned) == CleaningCounts(odd.raw().count(), len(expected))
     assert_same_rows(cleaned.read(), expected)
     assert "jdbc:derby" not in repr(raw)
 
