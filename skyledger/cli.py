@@ -164,8 +164,12 @@ class Commands:
         _deliver(retrain_and_promote(split, ModelRegistry(self.spark, registry)))
 
     def forecast(self, cleaned: str, model: str, output: str | None = None) -> None:
-        """Predict each city's next temperature with a saved model."""
-        _deliver(forecast_next(load_model(model), self._cleaned(cleaned).read()), output)
+        """Predict each city's next temperature with a saved model, or a registry's one in use."""
+        rows, registry = self._cleaned(cleaned).read(), ModelRegistry(self.spark, model)
+        if registry.versions():
+            _deliver(registry.forecast(rows), output)
+        else:
+            _deliver(forecast_next(load_model(model), rows), output)
 
     def follow(self, view: str, topic: str, state: str, interval: str | None = None) -> None:
         """Bring a live view up to date from the topic."""

@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.forecasting.models import feature_order, fit_forest, load_model, predict, save_model
-from skyledger.forecasting.training import checked_sizes, scores
+from skyledger.forecasting.training import checked_sizes, forecast_next, scores
 from skyledger.operators.splits import Split
 from skyledger.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema_of
 from skyledger.sources import files
@@ -65,6 +65,11 @@ class ModelRegistry:
             return None
         return files.read_record(self.spark, f"{self.folder}/decisions/{numbers[-1]}")["version"]
 
+    def forecast(self, cleaned: DataFrame) -> DataFrame:
+        """Each city's next temperature according to the forecaster in use."""
+        version = self.in_use()
+        return forecast_next(None if version is None else self.load(version), cleaned)
+
     def _card_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version}/card.json"
 

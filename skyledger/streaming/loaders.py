@@ -57,9 +57,10 @@ def consume(
 def tail(
     topic: Topic, checkpoint: str, output: str | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Show every payload with its position, on the console or in the Parquet folder ``output``.
+    """Show the payloads with their positions, on the console or in the Parquet folder ``output``.
 
-    The reader has a position of its own, so it neither disturbs nor depends on the loader.
+    The reader has a position of its own, so it neither disturbs nor depends on the loader. The
+    console has room for the first thousand messages of each batch; the folder gets them all.
     """
     shown = with_payload_text(topic.stream()).select(*TAILED.names)
     writer = checkpointed(shown, checkpoint, interval)

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.cli import main
+from skyledger.forecasting.registry import ModelRegistry
 from tests.comparison import assert_matches_sql, assert_same_rows, stated_rows
 
 
@@ -34,6 +35,20 @@ def test_from_answers_to_forecasts(skyledger, spark, small, tmp_path, capsys):
     assert 0 < forecasts.dropna().count() == forecasts.select("city").distinct().count()
 
 
+def test_forecasts_follow_what_the_registry_has_in_use(skyledger, spark, small, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    skyledger("clean", "cleaned", raw=small.raw_table().path)
+    skyledger("retrain", "cleaned", "registry")
+    skyledger("forecast", "cleaned", model=registry.folder, output=tmp_path / "forest")
+    registry.put_in_use(None)
+    skyledger("forecast", "cleaned", model=registry.folder, output=tmp_path / "naive")
+
+    forest, naive = (spark.read.parquet(str(tmp_path / name)) for name in ("forest", "naive"))
+    assert_same_rows(forest.drop("prediction"), naive.drop("prediction"))
+    assert forest.where("prediction = temperature_c").isEmpty()
+    assert naive.where("prediction <> temperature_c").isEmpty()
+
+
 def test_a_replay_and_a_merge_give_what_a_rebuild_gives(skyledger, spark, small, tmp_path):
     small.raw().write.parquet(str(tmp_path / "raw"))
     by_day = f"daily:{tmp_path}/by_day"
