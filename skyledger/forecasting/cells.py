@@ -1,0 +1,39 @@
+"""Training rows summed into weighted cells before trees are grown on them.
+
+MLlib keeps about 500 bytes per row for a forest and passes over them once for every level, which
+is out of reach for a long history. But it bins the features anyway, and a regression tree needs
+only the count and the mean label on each side of a split. So rows with nearly equal features are
+merged first. Every row still counts, and the fit grows with the variety of the weather rather than
+with the number of readings.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.schemas import FEATURES, LABEL
+
+WEIGHT = "rows"
+
+# The middle 90 percent of each feature is divided into at least this many steps. The next
+# temperature follows the current one closely and the wind hardly at all. Hours are never merged.
+STEPS = {"temperature_c": 64, "temp_rolling_avg_c": 16, "humidity_pct": 4, "wind_speed_kmh": 2}
+
+
+def weighted_cells(train: DataFrame) -> DataFrame:
+    """The mean features and label of each occupied cell, with its number of rows as ``WEIGHT``."""
+    spans = train.approxQuantile(list(STEPS), [0.05, 0.95], 0.001)
+    grid = [_step_number(name, span) for name, span in zip(STEPS, spans, strict=True)]
+    # Rounding hides the order in which the rows were summed.
+    means = [F.round(F.avg(name), 10).alias(name) for name in (*STEPS, LABEL)]
+    cells = train.groupBy(*grid, *(name for name in FEATURES if name not in STEPS))
+    return cells.agg(*means, F.count("*").alias(WEIGHT)).select(*FEATURES, LABEL, WEIGHT)
+
+
+def _step_number(name: str, span: list[float]) -> Column:
+    """Steps are a power of two wide, so that they do not move with the error in ``span``."""
+    if len(set(span)) < 2:
+        return F.col(name).alias(f"{name}_step")
+    width = 2.0 ** math.floor(math.log2((span[1] - span[0]) / STEPS[name]))
+    return F.rint(F.col(name) / width).alias(f"{name}_step")

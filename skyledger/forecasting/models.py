@@ -7,8 +7,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from skyledger.forecasting.cells import WEIGHT, weighted_cells
 from skyledger.operators.layout import task_count
-from skyledger.schemas import FEATURES, LABEL, READING_KEY
+from skyledger.schemas import FEATURES, LABEL
+from skyledger.sources.scratch import materialize, scratch_scope
 
 SEED = 42
 FOREST_TREES = 100
@@ -23,7 +25,6 @@ BOOSTING_STEPS = 8
 BOOSTING_DEPTH = 7
 BOOSTING_RATE = 0.3
 
-# MLlib caches about 500 bytes per row for a forest of this size.
 FEWEST_ROWS_PER_TASK = 2_000
 MOST_ROWS_PER_TASK = 500_000
 
@@ -42,27 +43,30 @@ def required(count: int, purpose: str) -> int:
 def fit(
     estimator: Estimator, train: DataFrame, features: Sequence[str] = FEATURES
 ) -> PipelineModel:
-    """Fit an estimator behind an assembler, which stores the feature order with the model.
+    """Fit an estimator behind an assembler, which stores the feature order with the model."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return Pipeline(stages=[assembler, estimator]).fit(train)
+
+
+@scratch_scope()
+def _fit_trees(estimator: Estimator, train: DataFrame) -> PipelineModel:
+    """Grow trees on the weighted cells of the train rows.
 
     MLlib draws its samples per partition and in row order, so both are fixed first to make the
-    seed mean something. Sorting by temperature also sends consecutive rows down the same branches
-    of the trees, which halves the time of a fit.
+    seed mean something. Sorting by temperature also sends consecutive cells down the same branches,
+    which halves the time of a fit.
     """
-    count = required(train.count(), "train")
+    cells = materialize(weighted_cells(train))
+    count = required(cells.count(), "train")
     tasks = task_count(train.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    arranged = train.repartition(tasks, *READING_KEY)
-    arranged = arranged.sortWithinPartitions("temperature_c", *READING_KEY).persist()
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    try:
-        return Pipeline(stages=[assembler, estimator]).fit(arranged)
-    finally:
-        arranged.unpersist()
+    return fit(estimator, cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES))
 
 
 def fit_forest(train: DataFrame, max_depth: int = FOREST_DEPTH) -> PipelineModel:
     """One random forest for all cities, with every feature eligible at every split."""
     forest = RandomForestRegressor(
         labelCol=LABEL,
+        weightCol=WEIGHT,
         numTrees=FOREST_TREES,
         featureSubsetStrategy="all",
         maxDepth=max_depth,
@@ -70,20 +74,21 @@ def fit_forest(train: DataFrame, max_depth: int = FOREST_DEPTH) -> PipelineModel
         maxMemoryInMB=HISTOGRAM_MB,
         seed=SEED,
     )
-    return fit(forest, train)
+    return _fit_trees(forest, train)
 
 
 def fit_boosted_trees(train: DataFrame) -> PipelineModel:
     """Gradient-boosted trees for all cities."""
     trees = GBTRegressor(
         labelCol=LABEL,
+        weightCol=WEIGHT,
         maxIter=BOOSTING_STEPS,
         maxDepth=BOOSTING_DEPTH,
         stepSize=BOOSTING_RATE,
         maxBins=BINS,
         seed=SEED,
     )
-    return fit(trees, train)
+    return _fit_trees(trees, train)
 
 
 def feature_order(model: PipelineModel) -> list[str]:

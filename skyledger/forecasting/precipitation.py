@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from skyledger.forecasting.models import fit
+from skyledger.forecasting.models import fit, required
 from skyledger.functions.codes import is_wet
 from skyledger.operators.splits import Split
 from skyledger.schemas import FEATURES, READING_KEY
@@ -24,8 +24,9 @@ def precipitation_forecast(split: Split) -> DataFrame:
         known = rows.withColumns(wetness).dropna(subset=list(wetness))
         return known.withColumn("label", known["wet_next"].cast("double"))
 
-    classifier = LogisticRegression(regParam=PENALTY, tol=1e-4)
-    model = fit(classifier, with_wetness(split.train), [*FEATURES, "wet_now"])
+    train = with_wetness(split.train)
+    required(train.count(), "train")
+    model = fit(LogisticRegression(regParam=PENALTY, tol=1e-4), train, [*FEATURES, "wet_now"])
     # A model that has only ever seen dry weather has no second class to ask for.
     wet = 1 - vector_to_array("probability")[0]
     return model.transform(with_wetness(split.test)).select(

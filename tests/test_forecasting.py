@@ -1,17 +1,20 @@
 """The models: accuracy on held-out rows, and exact agreement where NumPy can solve the same fit."""
 
 import math
+import os
 from datetime import timedelta
 from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from skyledger.forecasting import registry
+from skyledger.forecasting.cells import WEIGHT, weighted_cells
 from skyledger.forecasting.linear import LinearModel, recursive_forecast
-from skyledger.forecasting.models import NotEnoughRows, feature_order, fit_forest, predict
-from skyledger.forecasting.training import train_and_evaluate
+from skyledger.forecasting.models import NotEnoughRows, feature_order, fit, fit_forest, predict
+from skyledger.forecasting.training import scores, train_and_evaluate
 from skyledger.operators.cleaning import clean
 from skyledger.operators.features import label_raw, scorable_rows
 from skyledger.operators.splits import Split
@@ -19,11 +22,14 @@ from skyledger.plans import forecasting as plans
 from skyledger.plans.streaming import stream_forecasts
 from skyledger.schemas import CLEANED, FEATURES, LABEL, READING_KEY
 from skyledger.sources import files
+from skyledger.sources.datasets import Recording
 from skyledger.sources.tables import small_frame
 from skyledger.streaming.cleaned import FORECAST, LiveForecasts
 from tests.builders import raw_frame
 from tests.comparison import assert_same_rows, stated_frame, stated_rows
 
+FOREST_SETTINGS = ("labelCol", "numTrees", "featureSubsetStrategy", "maxDepth", "maxBins", "seed")
+
 
 @pytest.fixture(scope="module")
 def complete(small):
@@ -80,6 +86,27 @@ def test_tree_models_predict_every_test_row_better_than_persistence(plan, small,
     assert (result.prediction - result[LABEL]).abs().mean() < held_out.error.abs().mean()
 
 
+def test_cells_keep_every_row_and_do_not_multiply_with_the_rows(odd_split):
+    train = odd_split.train
+    cells = weighted_cells(train.withColumn("copy", F.explode(F.lit(list(range(50))))))
+    columns = [*FEATURES, LABEL]
+    means = cells.agg(*(F.sum(F.col(name) * F.col(WEIGHT)) / F.sum(WEIGHT) for name in columns))
+    assert_same_rows(means, train.agg(*map(F.avg, columns)))
+    assert cells.agg(F.sum(WEIGHT)).first()[0] == 50 * train.count()
+    assert cells.count() <= train.count()
+
+
+def test_a_forest_on_cells_is_as_accurate_as_one_on_the_rows(spark):
+    medium = Recording(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    split = Split.of(label_raw(medium.raw()))
+    on_cells = fit_forest(split.train)
+    settings = {name: on_cells.stages[-1].getOrDefault(name) for name in FOREST_SETTINGS}
+    on_rows = fit(RandomForestRegressor(**settings), split.train)
+    merged, plain = (scores(predict(model, split.test)).first() for model in (on_cells, on_rows))
+    assert weighted_cells(split.train).count() < 0.9 * split.train.count()
+    assert merged.model_mae == pytest.approx(plain.model_mae, rel=0.03)
+
+
 def test_the_seed_fixes_the_forest_whatever_the_row_order(odd_split, odd_forest):
     again = fit_forest(odd_split.train.repartition(3).sortWithinPartitions(LABEL), max_depth=3)
     assert_same_rows(predict(again, odd_split.test), predict(odd_forest, odd_split.test))
