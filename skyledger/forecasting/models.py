@@ -1,7 +1,9 @@
 """Fitting, applying and storing the tree models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
@@ -25,8 +27,10 @@ BOOSTING_STEPS = 8
 BOOSTING_DEPTH = 7
 BOOSTING_RATE = 0.3
 
-FEWEST_ROWS_PER_TASK = 2_000
+# Every task sends statistics for all tree nodes, so many small tasks cost more than they save.
+FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
+FITS_AT_ONCE = 4
 
 
 class NotEnoughRows(ValueError):
@@ -77,6 +81,19 @@ def fit_forest(train: DataFrame, max_depth: int = FOREST_DEPTH) -> PipelineModel
     return _fit_trees(forest, train)
 
 
+def fit_forests(trials: Iterable[tuple[DataFrame, int]]) -> list[PipelineModel]:
+    """A forest for each pair of train rows and depth.
+
+    They are fitted side by side, since one alone leaves the cores idle between its many jobs.
+    """
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        fits = [
+            pool.submit(inheritable_thread_target(train.sparkSession)(fit_forest), train, depth)
+            for train, depth in trials
+        ]
+        return [each.result() for each in fits]
+
+
 def fit_boosted_trees(train: DataFrame) -> PipelineModel:
     """Gradient-boosted trees for all cities."""
     trees = GBTRegressor(

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.forecasting.baseline import error_of
-from skyledger.forecasting.models import fit_forest, predict, required, save_model
+from skyledger.forecasting.models import (
+    FOREST_DEPTH,
+    fit_forest,
+    fit_forests,
+    predict,
+    required,
+    save_model,
+)
 from skyledger.forecasting.training import checked_sizes, scores
 from skyledger.operators.ranking import Ranking
 from skyledger.operators.splits import Split
@@ -29,22 +36,25 @@ TUNING = schema_of(
 def walk_forward_backtest(split: Split, folds: int = 4) -> DataFrame:
     """Cut the rows into equal periods, and test on each a forest fitted on all before it."""
     cuts = [split.count * part // (folds + 1) for part in range(1, folds + 2)]
-    results = []
-    for fold, (start, end) in enumerate(pairwise(cuts), start=1):
-        train, test = split.complete_between(0, start), split.complete_between(start, end)
-        train_rows = required(train.count(), "train")
+    trains = [split.complete_between(0, end) for end in cuts[:-1]]
+    tests = [split.complete_between(start, end) for start, end in pairwise(cuts)]
+    sizes = [required(train.count(), "train") for train in trains]
+    for test in tests:
         required(test.count(), "test")
-        results.append(
-            scores(predict(fit_forest(train), test)).select(
-                F.lit(fold).alias("fold"),
-                F.lit(train_rows).cast("long").alias("train_rows"),
-                "test_rows",
-                test.agg(F.min("observed_at")).scalar().alias("test_start"),
-                "baseline_mae",
-                "model_mae",
-                "beats_baseline",
-            )
+
+    models = fit_forests((train, FOREST_DEPTH) for train in trains)
+    results = (
+        scores(predict(model, test)).select(
+            F.lit(fold).alias("fold"),
+            F.lit(train_rows).cast("long").alias("train_rows"),
+            "test_rows",
+            test.agg(F.min("observed_at")).scalar().alias("test_start"),
+            "baseline_mae",
+            "model_mae",
+            "beats_baseline",
         )
+        for fold, (model, train_rows, test) in enumerate(zip(models, sizes, tests, strict=True), 1)
+    )
     return reduce(DataFrame.union, results)
 
 
@@ -56,9 +66,10 @@ def tune_forest(split: Split, model_path: str, depths: tuple[int, ...] = (4, 6,
     checked_sizes(split)
     inner = Split(split.train)
     sizes = checked_sizes(inner)
+    candidates = fit_forests((inner.train, depth) for depth in depths)
     trials = {
-        depth: scores(predict(fit_forest(inner.train, depth), inner.test)).first()
-        for depth in depths
+        depth: scores(predict(candidate, inner.test)).first()
+        for depth, candidate in zip(depths, candidates, strict=True)
     }
     best = min(depths, key=lambda depth: (trials[depth].model_mae, depth))
 

@@ -76,7 +76,10 @@ def encode_payload() -> Column:
     Nulls are written out, since a consumer rejects a message that lacks a key.
     """
     reading = F.struct("city", F.col("time_text").alias("observed_at"), *VALUES)
-    return F.to_json(reading, {"ignoreNullFields": "false"}).cast("binary")
+    text = F.to_json(reading, {"ignoreNullFields": "false"})
+    # A number too large for a double was read as infinity, which Spark writes as a string.
+    infinite = rf'(?<key>"(?:{"|".join(MEASURES)})":)"(?<sign>-?)Infinity"'
+    return F.regexp_replace(text, infinite, "${key}${sign}1e999").cast("binary")
 
 
 def _parsed(rows: DataFrame, text: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Verdicts on messages and answers. The corrupted texts are made up for the tests."""
 
 import json
+import math
 import re
 from datetime import datetime
 
@@ -181,6 +182,13 @@ def test_a_filter_on_the_verdict_does_not_repeat_the_parse(small):
     assert plan.count("parseJson") == 1
 
 
+def test_a_number_beyond_the_doubles_is_published_as_a_number(spark):
+    answer = body(temperature_2m=1.5, wind_speed_10m=-1.5).replace("1.5", "1e400")
+    flat = decode_responses(response_frame(spark, (200, answer), city="Infinity"))
+    received = decode_messages(flat.select(encode_payload().alias("payload")))
+    assert_same_rows(received.select("city", *MEASURES), [("Infinity", math.inf, 50.0, -math.inf)])
+
+
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(
     city=st.text(),
