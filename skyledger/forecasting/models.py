@@ -7,11 +7,12 @@ from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.forecasting.cells import WEIGHT, weighted_cells
 from skyledger.operators.layout import task_count
 from skyledger.schemas import FEATURES, LABEL
+from skyledger.sources import files
 from skyledger.sources.scratch import materialize, scratch_scope
 
 SEED = 42
@@ -32,6 +33,8 @@ FEWEST_ROWS_PER_TASK = 10_000
 MOST_ROWS_PER_TASK = 500_000
 FITS_AT_ONCE = 4
 
+_MODEL_PARTS = {"metadata", "stages"}
+
 
 class NotEnoughRows(ValueError):
     """A train or test set is empty."""
@@ -52,20 +55,6 @@ def fit(
     return Pipeline(stages=[assembler, estimator]).fit(train)
 
 
-@scratch_scope()
-def _fit_trees(estimator: Estimator, train: DataFrame) -> PipelineModel:
-    """Grow trees on the weighted cells of the train rows.
-
-    MLlib draws its samples per partition and in row order, so both are fixed first to make the
-    seed mean something. Sorting by temperature also sends consecutive cells down the same branches,
-    which halves the time of a fit.
-    """
-    cells = materialize(weighted_cells(train))
-    count = required(cells.count(), "train")
-    tasks = task_count(train.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    return fit(estimator, cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES))
-
-
 def fit_forest(train: DataFrame, max_depth: int = FOREST_DEPTH) -> PipelineModel:
     """One random forest for all cities, with every feature eligible at every split."""
     forest = RandomForestRegressor(
@@ -113,16 +102,32 @@ def feature_order(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
-def predict(model: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
-    """Add the model's estimate as column ``name``. The rows must have all its features."""
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", name)
+def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's ``prediction``. The rows must have all its features."""
+    return model.transform(rows).drop("features")
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Store a model with its feature order, replacing an older one."""
+    """Store a model with its feature order. It may replace an older model, but nothing else."""
+    if not set(files.list_names(SparkSession.active(), path)) <= _MODEL_PARTS:
+        raise FileExistsError(f"{path} holds something other than a model")
     model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
     """The model that ``save_model`` stored."""
     return PipelineModel.load(path)
+
+
+@scratch_scope()
+def _fit_trees(estimator: Estimator, train: DataFrame) -> PipelineModel:
+    """Grow trees on the weighted cells of the train rows.
+
+    MLlib draws its samples per partition and in row order, so both are fixed first to make the
+    seed mean something. Sorting by temperature also sends consecutive cells down the same branches,
+    which speeds up the fit.
+    """
+    cells = materialize(weighted_cells(train))
+    count = required(cells.count(), "train")
+    tasks = task_count(train.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    return fit(estimator, cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES))

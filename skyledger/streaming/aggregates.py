@@ -61,7 +61,7 @@ class TopicAudit(View):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = ParquetTable(spark, f"{folder}/audit", AUDIT)
+        self.table = ParquetTable(spark, f"{folder}/audit", AUDIT).create()
 
     def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         offsets_spanned = F.max("msg_offset") - F.min("msg_offset") + 1

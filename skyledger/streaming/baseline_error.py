@@ -36,7 +36,7 @@ class BaselineError(BatchView):
         super().__init__(spark, folder)
         self.history = self.day_table("history", HISTORY)
         self.days = self.keyed_table("days", DAY_ERRORS, CITY_DAY)
-        self.table = ParquetTable(spark, f"{folder}/errors", CITY_ERRORS)
+        self.table = ParquetTable(spark, f"{folder}/errors", CITY_ERRORS).create()
 
     def update(self, batch: Screened, batch_id: int) -> None:
         messages = remember(self.history, keyed_arrivals(batch), CITY_DAY)

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from skyledger.operators.layout import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from skyledger.plans.workspace import Workspace
 from skyledger.session import build_session
 from skyledger.sources.datasets import Recording
 from tests.odd_recording import write_odd_recording
+from tests.settings import treated_as_huge
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -51,12 +51,8 @@ def work(spark: SparkSession) -> Workspace:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Take the paths meant for huge inputs: a few dozen rows are heavy, and no lookup is small."""
-    spark.conf.set(BROADCAST_BYTES_SETTING, "0")
-    spark.conf.set(HEAVY_ROWS_SETTING, "25")
-    yield
-    spark.conf.unset(HEAVY_ROWS_SETTING)
-    spark.conf.unset(BROADCAST_BYTES_SETTING)
+    with treated_as_huge(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "huge"])

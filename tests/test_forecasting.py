@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from skyledger.forecasting import registry
 from skyledger.forecasting.cells import WEIGHT, weighted_cells
 from skyledger.forecasting.linear import LinearModel, recursive_forecast
-from skyledger.forecasting.models import NotEnoughRows, feature_order, fit, fit_forest, predict
+from skyledger.forecasting.models import (
+    NotEnoughRows,
+    feature_order,
+    fit,
+    fit_forest,
+    load_model,
+    predict,
+    save_model,
+)
 from skyledger.forecasting.training import scores, train_and_evaluate
 from skyledger.operators.cleaning import clean
 from skyledger.operators.features import label_raw, scorable_rows
@@ -143,6 +151,14 @@ def test_a_reloaded_forest_forecasts_from_each_newest_usable_reading(odd):
     assert_same_rows(result.select(*READING_KEY, "same_as_trained"), expected)
 
 
+def test_a_model_replaces_an_older_one_but_no_other_files(tmp_path, odd_forest):
+    for _ in range(2):
+        save_model(odd_forest, str(tmp_path / "model"))
+    with pytest.raises(FileExistsError):
+        save_model(odd_forest, str(tmp_path))
+    assert feature_order(load_model(str(tmp_path / "model"))) == list(FEATURES)
+
+
 def test_the_forest_relies_on_the_current_temperature(small, train):
     result = run(plans.feature_importance, small).toPandas().sort_values("position")
     assert list(result.feature) == list(FEATURES)

@@ -57,6 +57,7 @@ def follow_and_lose_the_position(view, topic):
 def test_out_of_order_and_repeated_batches(name, spark, odd, work, as_if_huge):
     extra = [odd.locations()] if VIEWS[name] is MapCells else []
     view = VIEWS[name](spark, work.path("view"), *extra)
+    assert view.read().isEmpty()
     most, rest = scattered(odd.messages(), "msg_offset")
     work.topic.restore(most)
     view.follow(work.topic).awaitTermination()
