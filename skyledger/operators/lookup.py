@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from skyledger.operators.keyed import join_on_key
 from skyledger.operators.layout import broadcast_bytes, heavy_groups, slice_rows
@@ -44,17 +44,22 @@ class Lookup:
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the lookup's other columns. ``how`` is inner or left-sided."""
-        if self._bytes <= broadcast_bytes(rows.sparkSession):
+        if self.is_small:
             return join_on_key(rows, F.broadcast(self.rows), self.key, how)
         return self._salted_join(rows, how)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size allows a broadcast."""
+        return self._bytes <= broadcast_bytes(self.rows.sparkSession)
+
     @cached_property
     def _bytes(self) -> int:
         """The size in memory, which can be many times that of the compressed files."""
         variable = [
             F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
             for field in self.rows.schema
-            if isinstance(field.dataType, StringType | ArrayType | MapType | StructType)
+            if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
         ]
         row_bytes = sum(variable, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(self.rows.columns)))
         return self.rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
