@@ -19,7 +19,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of any size with one row per ``key``. Null keys match each other.
+    """A stored table of any size with one or a few rows per ``key``. Null keys match each other.
 
     It is broadcast if it has been measured to be small. Otherwise both sides are shuffled, with
     the rows of each heavy key spread over several tasks.

@@ -7,9 +7,10 @@ the enclosing ``scratch_scope`` ends, or else when the application does.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     evaluation could change, and tells the planner the true size of the rows. It also lets Spark
     split the hot keys of a join, which it does not do if one side is still being aggregated.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and release all else that it stored on the way."""
+
+    @wraps(operator)
+    def storing(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return _store(operator(rows, *args, **kwargs), folder)
+
+    return storing
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
