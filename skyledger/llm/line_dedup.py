@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
-from skyledger.llm.rows import attach, one_per_id
+from skyledger.llm.rows import attach, one_per_id, unused_name
 from skyledger.llm.words import has_word, lines, words
 from skyledger.operators.lookup import Lookup
-from skyledger.sources.scratch import materialize
+from skyledger.sources.scratch import materialize, stores_result
 
 # A token is a word's level of frequency, 2 * log2(count), above 56 bits of its hash.
 _HASH_BITS = 56
@@ -53,7 +53,9 @@ class LineSimilarity:
             raise ValueError("percent must be from 1 to 100, and rarity_bits from 0 to 24")
 
 
-def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), report: str | None = "removed"
+) -> DataFrame:
     """``one_per_id(docs)`` without the lines of ``text`` that match an earlier line.
 
     Lines are ordered by ``doc_id`` and then by their number from 0, so there are no ties. The
@@ -61,27 +63,26 @@ def remove_similar_lines(docs: DataFrame, similarity: LineSimilarity = LineSimil
     are written, and lines of any length are compared whole. Lines without a word always stay, and
     so null and empty texts are unchanged. No rows give no rows.
 
-    The array ``removed`` gives each removed ``line`` with the ``match_doc_id`` and ``match_line``
-    of one earlier match. It replaces a column of that name; all others pass through.
+    An array named ``report`` gives each removed ``line`` with the ``match_doc_id`` and
+    ``match_line`` of one earlier match. It replaces a column of that name; all others pass through.
     """
     docs = one_per_id(docs)
     matches = later_matches(docs.select("doc_id", "text"), similarity)
-    entries = F.sort_array(F.collect_list(F.struct("line", *_MATCH))).alias("removed")
+    removed = unused_name(docs, "removed")
+    entries = F.sort_array(F.collect_list(F.struct("line", *_MATCH))).alias(removed)
     marked = attach(docs, materialize(matches.groupBy("doc_id").agg(entries)), "left")
 
     def without_removed(parts: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed")["line"])
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col(removed)["line"])
         return F.array_join(F.transform(kept, lambda number: parts[number]), "\n")
 
     shortened = F.transform(F.array(lines("text")), without_removed)[0]
-    return marked.withColumns(
-        {
-            "text": F.when(F.col("removed").isNull(), F.col("text")).otherwise(shortened),
-            "removed": F.coalesce("removed", F.array()),
-        }
-    )
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(shortened)
+    reported = {report: F.coalesce(removed, F.array())} if report else {}
+    return marked.withColumns({"text": text, **reported}).drop(removed)
 
 
+@stores_result
 def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Each ``doc_id`` and ``line`` that has an earlier match, with one such match.
 

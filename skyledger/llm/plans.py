@@ -9,11 +9,27 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import line_dedup, mixing, packing, quality, sharding, tokens, url_filter
+from skyledger.llm import (
+    licenses,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    quality,
+    sharding,
+    tokens,
+    url_filter,
+)
+from skyledger.llm.minhash import Resemblance
+from skyledger.llm.neighbours import VectorIndex
 from skyledger.llm.url_filter import ALLOW, BLOCK, Rule
+from skyledger.llm.warc import WebArchive
 from skyledger.operators.layout import over_all_cores
 from skyledger.operators.ranking import number_rows
+from skyledger.sources.scratch import scratch_folder
 
+QUERY_EVERY = 50
+NEIGHBOURS = 5
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
     Rule(ALLOW, "example.net", "/en/"),
@@ -39,12 +55,24 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "text", F.size("removed").alias("n_removed"), "removed")
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all other embeddings, for each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorIndex.build(vectors).search(queries, NEIGHBOURS)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of ``URL_RULES`` on every page. An address that no rule fits is allowed."""
     judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and where."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards, with its stored size and a checksum of its text.
 
@@ -102,3 +130,21 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokens.token_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, linked by two-word shingles at a similarity of 0.8."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_dedup.duplicate_groups(docs, Resemblance(shingle_words=2))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is read back after archiving all pages. A revisit states the payload it stands for."""
+    archive = WebArchive.write(read_table(spark, data_dir, "pages"), scratch_folder(spark))
+    return archive.read().select(
+        "page_id",
+        F.coalesce(F.octet_length("payload"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )

@@ -1,6 +1,5 @@
 """Identity, joins and ranks that the corpus operators share."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,13 +22,21 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return whole.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as it takes not to clash with a column of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while (name := f"_{name}") in taken:
+        pass
+    return name
+
+
 def attach(rows: DataFrame, stored: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
-    """Join a stored table with one row per id to ``rows``, in which no id is frequent.
+    """Join a stored table to ``rows`` by an id that is frequent in neither.
 
     Its columns replace those of the same name. It is broadcast if it is measured to be small, so
     that the texts in ``rows`` stay where they are; otherwise both sides are shuffled by id.
     """
-    other_key = f"_{uuid.uuid4().hex}"
+    other_key = unused_name(rows, "other_id")
     side = F.broadcast(stored) if Lookup(stored, [key]).is_small else stored
     kept = rows.drop(*(name for name in stored.columns if name != key))
     joined = kept.join(side.withColumnRenamed(key, other_key), F.col(key) == F.col(other_key), how)
