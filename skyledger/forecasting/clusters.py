@@ -5,9 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.forecasting.models import FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK, SEED
+from skyledger.forecasting.models import SEED, fitting_tasks
 from skyledger.operators.cleaning import readings
-from skyledger.operators.layout import task_count
 from skyledger.schemas import MEASURES
 from skyledger.sources.scratch import materialize
 
@@ -37,7 +36,7 @@ def climate_clusters(raw: DataFrame, clusters: int = 5, min_readings: int = 24)
     if distinct < 2:
         return profiles.withColumn("cluster", F.lit(0))
 
-    tasks = task_count(raw.sparkSession, profiles.count(), FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+    tasks = fitting_tasks(profiles.count())
     points = _standardised(profiles).repartition(tasks, "city").sortWithinPartitions("city")
     wanted = min(clusters, distinct)
     means = KMeans(k=wanted, predictionCol="cluster", maxIter=100)

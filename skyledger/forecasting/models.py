@@ -1,5 +1,6 @@
 """Fitting, applying and storing the tree models."""
 
+import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,11 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.forecasting.cells import WEIGHT, weighted_cells
-from skyledger.operators.layout import task_count
-from skyledger.schemas import FEATURES, LABEL
+from skyledger.schemas import FEATURES, LABEL, READING_KEY
 from skyledger.sources import files
-from skyledger.sources.scratch import materialize, scratch_scope
 
 SEED = 42
 FOREST_TREES = 100
@@ -29,7 +27,7 @@ BOOSTING_DEPTH = 7
 BOOSTING_RATE = 0.3
 
 # Every task sends statistics for all tree nodes, so many small tasks cost more than they save.
-FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_ROWS_PER_TASK = 9_000
 MOST_ROWS_PER_TASK = 500_000
 FITS_AT_ONCE = 4
 
@@ -59,7 +57,6 @@ def fit_forest(train: DataFrame, max_depth: int = FOREST_DEPTH) -> PipelineModel
     """One random forest for all cities, with every feature eligible at every split."""
     forest = RandomForestRegressor(
         labelCol=LABEL,
-        weightCol=WEIGHT,
         numTrees=FOREST_TREES,
         featureSubsetStrategy="all",
         maxDepth=max_depth,
@@ -87,7 +84,6 @@ def fit_boosted_trees(train: DataFrame) -> PipelineModel:
     """Gradient-boosted trees for all cities."""
     trees = GBTRegressor(
         labelCol=LABEL,
-        weightCol=WEIGHT,
         maxIter=BOOSTING_STEPS,
         maxDepth=BOOSTING_DEPTH,
         stepSize=BOOSTING_RATE,
@@ -102,6 +98,11 @@ def feature_order(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
+def depth_limit(model: PipelineModel) -> int:
+    """The depth to which the model's trees were allowed to grow."""
+    return model.stages[-1].getMaxDepth()
+
+
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction``. The rows must have all its features."""
     return model.transform(rows).drop("features")
@@ -119,15 +120,19 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-@scratch_scope()
+def fitting_tasks(rows: int) -> int:
+    """The partitions to fit on. MLlib samples per partition, so the cluster must have no say.
+
+    Up to ``MOST_ROWS_PER_TASK``, the number of partitions and their size grow alike.
+    """
+    return math.ceil(max(math.sqrt(rows / FEWEST_ROWS_PER_TASK), rows / MOST_ROWS_PER_TASK))
+
+
 def _fit_trees(estimator: Estimator, train: DataFrame) -> PipelineModel:
-    """Grow trees on the weighted cells of the train rows.
+    """Grow trees on all the train rows.
 
-    MLlib draws its samples per partition and in row order, so both are fixed first to make the
-    seed mean something. Sorting by temperature also sends consecutive cells down the same branches,
-    which speeds up the fit.
+    Partitions and row order are fixed first, so that the seed means the same model everywhere.
+    Sorting by temperature also sends consecutive rows down the same branches, which is faster.
     """
-    cells = materialize(weighted_cells(train))
-    count = required(cells.count(), "train")
-    tasks = task_count(train.sparkSession, count, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
-    return fit(estimator, cells.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES))
+    dealt = train.repartition(fitting_tasks(required(train.count(), "train")), *READING_KEY)
+    return fit(estimator, dealt.select(*FEATURES, LABEL).sortWithinPartitions(*FEATURES, LABEL))

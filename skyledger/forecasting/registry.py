@@ -5,7 +5,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.forecasting.models import feature_order, fit_forest, load_model, predict, save_model
+from skyledger.forecasting.models import (
+    FOREST_DEPTH,
+    feature_order,
+    fit_forest,
+    load_model,
+    predict,
+    save_model,
+)
 from skyledger.forecasting.training import checked_sizes, forecast_next, scores
 from skyledger.operators.splits import Split
 from skyledger.schemas import BOOLEAN, DOUBLE, LONG, TEXT, schema_of
@@ -77,7 +84,9 @@ class ModelRegistry:
         return files.list_numbers(self.spark, f"{self.folder}/{part}")
 
 
-def retrain_and_promote(split: Split, registry: ModelRegistry) -> DataFrame:
+def retrain_and_promote(
+    split: Split, registry: ModelRegistry, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Retrain the forest and put the best of persistence, saved and retrained forest into use.
 
     The saved forest is the one in use, or else the newest, if there is any. All candidates are
@@ -85,7 +94,7 @@ def retrain_and_promote(split: Split, registry: ModelRegistry) -> DataFrame:
     """
     train_rows, test_rows = checked_sizes(split)
     saved = registry.in_use() or max(registry.versions(), default=None)
-    retrained = registry.add(fit_forest(split.train), train_rows, split.test)
+    retrained = registry.add(fit_forest(split.train, max_depth), train_rows, split.test)
     card = registry.card(retrained)
 
     candidates = [("persistence", None, 0, card["baseline_mae"])]
