@@ -48,22 +48,39 @@ def _advance(level: float, trend: float, temperature: float) -> tuple[float, flo
     return forecast + correction, DAMPING * trend + TREND_GAIN * correction
 
 
+def _transition() -> np.ndarray:
+    """The matrix that takes a state one reading further, before that reading is added."""
+    return np.array([_advance(1, 0, 0), _advance(0, 1, 0)]).T
+
+
+def _scan(opens: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The state after every row, where each row that ``opens`` a run begins from its start.
+
+    Each round adds what the rows twice as far back contribute, so a run takes logarithmic rounds.
+    """
+    states = np.column_stack(_advance(*np.where(opens, starts.T, 0.0), values))
+    places = np.arange(len(opens))
+    in_run = places - np.maximum.accumulate(np.where(opens, places, 0))
+    fading, distance = _transition(), 1
+    while len(rows := np.flatnonzero(in_run >= distance)):
+        states[rows] += states[rows - distance] @ fading.T
+        fading, distance = fading @ fading, 2 * distance
+    return states
+
+
 def _smooth(rows: DataFrame, slice_key: Sequence[str]) -> DataFrame:
     """Run each slice from the starting state on its first row, streaming through the partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
+        state = np.zeros(2)
         for batch in batches:
-            names = ("opens", "start_level", "start_trend", "temperature_c")
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in names)
-            states = []
-            for opens, *start, temperature in zip(*columns, strict=True):
-                state = _advance(*(start if opens else state), temperature)
-                states.append(state)
-            levels, trends = np.array(states).reshape(-1, 2).T
-            yield batch.append_column("level", pa.array(levels)).append_column(
-                "trend", pa.array(trends)
-            )
+            opens = batch["opens"].to_numpy(zero_copy_only=False)
+            starts = np.column_stack([batch["start_level"], batch["start_trend"]])
+            if not opens[0]:
+                opens[0], starts[0] = True, state
+            states = _scan(opens, starts, batch["temperature_c"].to_numpy())
+            state, (levels, trends) = states[-1], map(pa.array, states.T)
+            yield batch.append_column("level", levels).append_column("trend", trends)
 
     opens = F.row_number().over(Window.partitionBy(*slice_key).orderBy("observed_at")) == 1
     ordered = rows.withColumn("opens", opens).sortWithinPartitions(*slice_key, "observed_at")
@@ -75,10 +92,9 @@ def _starting_states(run_alone: DataFrame) -> DataFrame:
 
     def chain(slices: pd.DataFrame) -> pd.DataFrame:
         slices = slices.sort_values(SLICE)
-        transition = np.array([_advance(1, 0, 0), _advance(0, 1, 0)]).T
         states = [np.array([slices["opening"].iloc[0], 0.0])]
         for length, opening, *end in slices[["length", "opening", "level", "trend"]].to_numpy():
-            fading = np.linalg.matrix_power(transition, int(length))
+            fading = np.linalg.matrix_power(_transition(), int(length))
             states.append(end + fading @ (states[-1] - [opening, 0.0]))
         levels, trends = np.array(states[:-1]).T
         return slices[["city", SLICE]].assign(start_level=levels, start_trend=trends)

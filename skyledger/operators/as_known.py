@@ -1,14 +1,16 @@
 """Rolling means as they could have been computed when each reading arrived.
 
 A reading's known predecessors are the two latest readings observed before it that did not arrive
-after it. They can lie any distance back, which no window frame expresses, so each slice of a city
-is searched by a short linear-time scan.
+after it. They can lie any distance back, which no window frame expresses, so sorted slices are
+searched with array operations, many cities at a time. Most readings are settled by their direct
+neighbours, and the rest in a logarithmic number of steps.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import differs
@@ -34,7 +36,7 @@ def rolling_mean_as_known(raw: DataFrame) -> DataFrame:
         F.coalesce(epoch_micros("ingested_at"), F.lit(_ALWAYS)).alias("arrival"),
         F.struct("observed_at", "temperature_c").alias("item"),
     )
-    found = _with_known_predecessors(rows, series.slice_key, "observed_at")
+    found = _with_known_predecessors(rows, series.slice_key, F.asc("observed_at"))
     if series.is_sliced:
         found = materialize(found)
         unsettled = series.is_heavy & F.col("second").isNull()
@@ -50,38 +52,52 @@ def rolling_mean_as_known(raw: DataFrame) -> DataFrame:
     ).withColumn("differs", differs("known_avg_c", "final_avg_c"))
 
 
-def two_nearest_not_greater(values: Sequence[int]) -> tuple[list, list]:
-    """For each index, the nearest and second nearest lower index whose value is not greater."""
-    first, second = [None] * len(values), [None] * len(values)
-    # Indexes still looking for a match. Values rise towards the top of both stacks.
-    lacking_first, lacking_second = [], []
-    for index in reversed(range(len(values))):
-        while lacking_second and values[lacking_second[-1]] >= values[index]:
-            second[lacking_second.pop()] = index
-        matched = []
-        while lacking_first and values[lacking_first[-1]] >= values[index]:
-            matched.append(lacking_first.pop())
-            first[matched[-1]] = index
-        lacking_second.extend(reversed(matched))
-        lacking_first.append(index)
-    return first, second
-
-
-def _with_known_predecessors(
-    rows: DataFrame, group: Sequence[str], order: str, direction: str = "ascending"
-) -> DataFrame:
+def two_nearest_not_greater(values: np.ndarray, firsts: np.ndarray) -> list[pa.Array]:
+    """Per index, the two nearest lower ones from ``firsts`` on whose value is not greater."""
+    # Entry k of ``minima[level]`` is the least of the 2**level values from index k on.
+    minima, after = [values], np.arange(len(values))
+    while 2 ** len(minima) <= (after - firsts).max(initial=0):
+        half = 2 ** (len(minima) - 1)
+        minima.append(np.minimum(minima[-1][:-half], minima[-1][half:]))
+
+    found = []
+    for _ in range(2):
+        searching = np.flatnonzero((after > firsts) & (values[after - 1] > values))
+        for level in reversed(range(len(minima))):
+            able = searching[after[searching] - 2**level >= firsts[searching]]
+            after[able[minima[level][after[able] - 2**level] > values[able]]] -= 2**level
+        found.append(pa.array(after - 1, mask=after <= firsts))
+        after = np.maximum(after - 1, firsts)
+    return found
+
+
+def _with_known_predecessors(rows: DataFrame, group: Sequence[str], order: Column) -> DataFrame:
     """Add as ``first`` and ``second`` the ``item`` of a row's known predecessors in its group."""
 
-    def search(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(order, direction)])
-        matches = two_nearest_not_greater(table["arrival"].to_numpy().tolist())
-        for name, indexes in zip(("first", "second"), matches, strict=True):
-            table = table.append_column(name, table["item"].take(pa.array(indexes, pa.int64())))
-        return table
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            firsts = np.arange(len(table)) - table["place"].to_numpy()
+            matches = two_nearest_not_greater(table["arrival"].to_numpy(), firsts)
+            for name, indexes in zip(("first", "second"), matches, strict=True):
+                table = table.append_column(name, table["item"].take(indexes))
+            yield from table.drop_columns("place").combine_chunks().to_batches()
 
     item = rows.schema["item"].dataType
-    schema = schema_of(rows.schema, first=item, second=item)
-    return rows.groupBy(*group).applyInArrow(search, schema)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(order)) - 1
+    ordered = rows.withColumn("place", place).sortWithinPartitions(*group, order)
+    return ordered.mapInArrow(search, schema_of(rows.schema, first=item, second=item))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where ``place`` starts again from 0."""
+    unfinished = []
+    for batch in batches:
+        if (last_start := len(batch) - 1 - batch["place"][-1].as_py()) >= 0:
+            yield pa.Table.from_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished, batch = [], batch.slice(last_start)
+        unfinished.append(batch)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
 
 
 def _search_earlier_slices(rows: DataFrame, unsettled: DataFrame) -> DataFrame:
@@ -90,7 +106,8 @@ def _search_earlier_slices(rows: DataFrame, unsettled: DataFrame) -> DataFrame:
     sources = rows.withColumn("source", F.col(SLICE)).join(pairs, ["city", "source"])
     probes = unsettled.withColumn("target", F.col(SLICE)).join(pairs, ["city", "target"])
     meetings = sources.unionByName(probes).drop("first", "second")
-    searched = _with_known_predecessors(meetings, ["city", "source", "target"], "observed_at")
+    meeting = ["city", "source", "target"]
+    searched = _with_known_predecessors(meetings, meeting, F.asc("observed_at"))
     finds = searched.where(F.col(SLICE) == F.col("target")).select(*unsettled.columns)
 
     own = [name for name in unsettled.columns if name not in ("first", "second")]
@@ -108,8 +125,8 @@ def _slices_in_sight(rows: DataFrame) -> DataFrame:
     pairs for every slice.
     """
     slices = rows.groupBy("city", F.col(SLICE).alias("item")).agg(F.min("arrival").alias("arrival"))
-    back = _with_known_predecessors(slices, ["city"], "item")
-    ahead = _with_known_predecessors(slices, ["city"], "item", "descending")
+    back = _with_known_predecessors(slices, ["city"], F.asc("item"))
+    ahead = _with_known_predecessors(slices, ["city"], F.desc("item"))
     other = F.explode(F.array_compact(F.array("first", "second")))
     linked = back.union(ahead).withColumn("other", other)
     ends = F.least("item", "other").alias("source"), F.greatest("item", "other").alias("target")
