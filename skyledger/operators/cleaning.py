@@ -7,9 +7,10 @@ from skyledger.functions.codes import weather_label
 from skyledger.functions.columns import differs
 from skyledger.functions.measures import finite, round_measure
 from skyledger.functions.times import time_literal
-from skyledger.operators.keyed import first_per_key
+from skyledger.operators.keyed import first_per_key, with_keys
 from skyledger.operators.series import Series
 from skyledger.schemas import CLEANED, MEASURES, POSITION, READING_KEY, VALUES
+from skyledger.sources.scratch import materialize
 
 # Which copy of a reading counts: the first in these ascending orders, nulls first. A whole load
 # shares one ``ingested_at``, so the values break ties and keep the choice repeatable.
@@ -68,6 +69,17 @@ def clean(raw: DataFrame) -> DataFrame:
     return averaged.withColumn("weather_description", weather_label()).select(*CLEANED.names)
 
 
+def first_cleaned(raw: DataFrame, count: int) -> DataFrame:
+    """The first rows of ``clean(raw)`` by city and time.
+
+    The mean only looks back, so just the raw rows of the least keys have to be cleaned.
+    """
+    for key in (["city"], READING_KEY):
+        least = materialize(raw.select(*key).distinct().orderBy(*key).limit(count))
+        raw = with_keys(raw, F.broadcast(least), key)
+    return clean(raw).orderBy(*READING_KEY).limit(count)
+
+
 def changes_since(raw: DataFrame, cutoff: str) -> DataFrame:
     """The cleaned rows that were ``inserted``, or whose mean was ``revised``, from ``cutoff`` on.
 
@@ -80,6 +92,9 @@ def changes_since(raw: DataFrame, cutoff: str) -> DataFrame:
 
     kept = earliest_copies(raw.withColumn("old", loaded_before(cutoff)))
     both = kept.with_neighbours(add_rolling_mean, ROLLING_REACH)
+    if both.is_sliced:
+        # Every step on slices reads its input twice, so a second one would double the first.
+        both = both.having(materialize(both.rows.drop(*VALUES[1:], "ingested_at")))
     both = both.with_neighbours(add_old_mean, ROLLING_REACH, within=["old"])
     changed = both.rows.where(~F.col("old") | differs("old_rolling_avg_c", "temp_rolling_avg_c"))
     return changed.select(

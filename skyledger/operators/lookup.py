@@ -15,6 +15,7 @@ from skyledger.sources.scratch import materialize
 
 # What a hash table spends on a row besides its fields.
 _ROW_OVERHEAD_BYTES = 64
+_OF_VARIABLE_SIZE = StringType | BinaryType | ArrayType | MapType | StructType
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Lookup:
         variable = [
             F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
             for field in self.rows.schema
-            if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType)
+            if isinstance(field.dataType, _OF_VARIABLE_SIZE)
         ]
         row_bytes = sum(variable, F.lit(_ROW_OVERHEAD_BYTES + 8 * len(self.rows.columns)))
         return self.rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]

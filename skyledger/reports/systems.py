@@ -17,11 +17,13 @@ from skyledger.functions.times import epoch_hour, from_epoch_hour
 from skyledger.operators.cleaning import readings
 from skyledger.operators.components import connected_components
 from skyledger.operators.lookup import Lookup
+from skyledger.operators.ranking import number_rows
 from skyledger.sources.scratch import materialize
 
 TOUCHING_M = 25_000
 CUBE_SIDE_M = math.floor(TOUCHING_M / math.sqrt(3))
 CUBES_IN_REACH = math.ceil((TOUCHING_M + 1) / CUBE_SIDE_M)
+SITES_PER_PATCH = 128
 
 # The Earth is under 2**10 cubes wide and timestamps span under 2**33 hours, so a node fits a long.
 _CUBES_PER_AXIS = 2**10
@@ -71,36 +73,55 @@ def _places(locations: DataFrame) -> DataFrame:
 
     reach = range(-CUBES_IN_REACH, CUBES_IN_REACH + 1)
     steps = [_cube_number(*step) for step in itertools.product(reach, repeat=3)]
-    corners = [
-        F.struct(*(extreme(point[axis]).alias(axis) for axis in AXES)).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
-    ]
     boxes_nearby = (
         places.groupBy("cube")
-        .agg(F.struct("cube", *corners).alias("box"))
+        .agg(F.struct("cube", *_corners()).alias("box"))
         .withColumn("step", F.explode(F.lit([step for step in steps if step > 0])))
         .groupBy((F.col("cube") - F.col("step")).alias("cube"))
         .agg(F.collect_list("box").alias("boxes"))
     )
-
-    def within_reach(box: Column) -> Column:
-        low, high = box["low"], box["high"]
-        gaps = [F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in AXES]
-        return sum(gap * gap for gap in gaps) <= (TOUCHING_M + 1) ** 2
-
-    cubes = F.filter("boxes", within_reach)["cube"].alias("cubes")
+    cubes = F.filter("boxes", lambda box: _within_reach(point, box))["cube"].alias("cubes")
     surrounded = Lookup.of(boxes_nearby, ["cube"]).join(places, "left")
     return surrounded.select("city", "point", "cube", cubes)
 
 
+def _corners() -> list[Column]:
+    """The aggregates ``low`` and ``high``, which span the box around a group's points."""
+    return [
+        F.struct(*(extreme(F.col("point")[axis]).alias(axis) for axis in AXES)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
+def _within_reach(point: Column, box: Column) -> Column:
+    low, high = box["low"], box["high"]
+    gaps = [F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0)) for a in AXES]
+    return sum(gap * gap for gap in gaps) <= (TOUCHING_M + 1) ** 2
+
+
+def _patches(members: DataFrame) -> Lookup:
+    """The ``sites`` of each ``target`` node in patches of bounded size, each with its ``box``."""
+    sites, _ = number_rows(members.select("node", "point").distinct(), ["node", "point"])
+    patch = F.floor(F.col("position") / SITES_PER_PATCH).alias("patch")
+    patches = sites.groupBy(F.col("node").alias("target"), patch).agg(
+        F.collect_list("point").alias("sites"), F.struct(*_corners()).alias("box")
+    )
+    return Lookup.of(patches, ["target"])
+
+
 def _touching_nodes(members: DataFrame) -> DataFrame:
-    """The edges of the graph. A semi join stops at the first close pair and emits no pairs."""
+    """The edges of the graph.
+
+    The probes of a crowded node are salted over many tasks, and each looks only into those of the
+    node's patches whose box is within reach.
+    """
     nodes = members.select("node").distinct()
     next_hours = nodes.select(F.col("node").alias("source"), (F.col("node") + 1).alias("target"))
     in_time = next_hours.join(nodes.toDF("target"), "target", "left_semi")
 
     probes = (
-        members.withColumn("other", F.explode("cubes"))
+        members.dropDuplicates(["node", "point"])
+        .withColumn("other", F.explode("cubes"))
         .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
         .select(
             F.col("node").alias("source"),
@@ -108,7 +129,7 @@ def _touching_nodes(members: DataFrame) -> DataFrame:
             _node(F.col("other"), F.col("hour") + F.col("shift")).alias("target"),
         )
     )
-    touches = (F.col("target") == F.col("node")) & (distance_m("origin", "point") <= TOUCHING_M)
-    sites = members.select("node", "point").distinct()
-    in_space = probes.join(sites, touches, "left_semi").select("source", "target").distinct()
+    near_a_site = F.exists("sites", lambda site: distance_m("origin", site) <= TOUCHING_M)
+    touches = F.when(_within_reach(F.col("origin"), F.col("box")), near_a_site)
+    in_space = _patches(members).join(probes).where(touches).select("source", "target").distinct()
     return in_time.unionByName(in_space)
