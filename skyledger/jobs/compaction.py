@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import day_of
 from skyledger.schemas import DATE, LONG, TEXT, schema_of
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.sources.tables import conform, small_frame
+from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.tables import RowCountMismatch, conform, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -46,13 +47,18 @@ def file_inventory(table: PartitionedTable) -> DataFrame:
     )
 
 
+@scratch_scope()
 def compact(table: PartitionedTable, small_file_bytes: int = SMALL_FILE_BYTES) -> list[str]:
     """Rewrite the days made of several small files, keeping every row, and return those days.
 
-    The old files are given up only after the new ones are complete and hold as many rows.
+    The old files are given up only after a copy of them has been found to hold as many rows.
     """
+    table.recover()
     fragmented = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_file_bytes)
     days = dict(file_inventory(table).where(fragmented).select("partition", "rows").collect())
-    table.replace(days, table.read(days), expected_rows=sum(days.values()))
+    copied = materialize(table.read(days))
+    if (count := copied.count()) != sum(days.values()):
+        raise RowCountMismatch(f"expected {sum(days.values())} rows but copied {count}")
+    table.replace(days, copied)
     log.info("compacted %d rows in %d days", sum(days.values()), len(days))
     return sorted(days)

@@ -7,17 +7,31 @@ from skyledger.functions.columns import differs
 from skyledger.functions.times import day_of
 from skyledger.jobs.cleaning import rebuild_cleaned
 from skyledger.jobs.compaction import append_by_hour, compact, file_inventory
-from skyledger.jobs.incremental import daily_batches, merge_readings, refresh_training_rows, revise
+from skyledger.jobs.incremental import (
+    correct_names,
+    daily_batches,
+    merge_readings,
+    refresh_training_rows,
+    revise,
+)
 from skyledger.jobs.ingest import load_messages
-from skyledger.operators.cleaning import changes_since, clean, earliest_copies, loaded_before
+from skyledger.operators.cleaning import (
+    changes_since,
+    clean,
+    earliest_copies,
+    first_cleaned,
+    loaded_before,
+)
 from skyledger.operators.features import label_cleaned
 from skyledger.operators.keyed import join_on_key
 from skyledger.plans.workspace import Workspace
-from skyledger.reports.quality import content_by_day
+from skyledger.reports.quality import content_by_day, unlisted_city_names
 from skyledger.schemas import CLEANED, LABEL, LABELLED, RAW, READING_KEY, VALUES
 from skyledger.sources.datasets import Recording
 from skyledger.sources.scratch import materialize
 
+_CLEANED_CHANGES = {"replaced": [*VALUES, "ingested_at"], "revised": ["temp_rolling_avg_c"]}
+
 
 def dedup_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with only the first copy loaded of each reading."""
@@ -33,7 +47,7 @@ def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """The first cleaned rows by city and time."""
-    return clean(Recording(spark, data_dir).raw()).orderBy(*READING_KEY).limit(rows)
+    return first_cleaned(Recording(spark, data_dir).raw(), rows)
 
 
 def cleaned_changes_since(
@@ -53,8 +67,23 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     load_messages(recording.messages(), work.raw, quarantine, clock=F.col("published_at"))
     for batch in daily_batches(work.raw.read()):
         merge_readings(cleaned, batch)
-    kinds = {"replaced": [*VALUES, "ingested_at"], "revised": ["temp_rolling_avg_c"]}
-    return _with_change(cleaned.read(), first, kinds)
+    cleaned.fold()
+    return _with_change(cleaned.read(), first, _CLEANED_CHANGES)
+
+
+def correct_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold misspelled cities into the listed ones, twice, and say what happened to each row."""
+    recording = Recording(spark, data_dir)
+    first = materialize(clean(recording.raw()))
+    cleaned = Workspace(spark).reading_table("cleaned", CLEANED, first)
+
+    unlisted = unlisted_city_names(recording.raw(), recording.locations())
+    names = materialize(
+        unlisted.select("city", F.col("suggested_city").alias("correct_city")).dropna()
+    )
+    correct_names(cleaned, names)
+    correct_names(cleaned, names)
+    return _with_change(cleaned.read(), first, _CLEANED_CHANGES)
 
 
 def rebuild_changed_days(
@@ -93,6 +122,8 @@ def refresh_features(
 
     for batch in daily_batches(raw.where(~loaded_before(cutoff))):
         refresh_training_rows(cleaned, training, batch)
+    cleaned.fold()
+    training.fold()
     return _with_change(training.read(), first, {"updated": ["temp_rolling_avg_c", LABEL]})
 
 

@@ -46,6 +46,17 @@ def list_numbers(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(name) for name in list_names(spark, path) if name.isdigit())
 
 
+def folder_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the folder loses a file or Spark writes to it; empty if it has none.
+
+    Spark never uses a file name twice, so the number of files and one of their names are enough.
+    """
+    system, location = locate(spark, path)
+    listed = system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in listed)
+    return next((f"{len(listed)} {name}" for name in names if not name.startswith("_")), "")
+
+
 def write_record(spark: SparkSession, path: str, record: Any) -> None:
     """Create a small JSON file that appears whole or not at all."""
     system, location = locate(spark, path)

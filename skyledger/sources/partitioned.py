@@ -1,6 +1,5 @@
 """Partitioned Parquet tables in which single partitions can be replaced safely."""
 
-import dataclasses
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -12,14 +11,15 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.times import day_of
 from skyledger.sources import files
-from skyledger.sources.tables import RowCountMismatch, Table, conform, small_frame
+from skyledger.sources.tables import Table, conform, small_frame
 
 # How Spark names the folder of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_STAGING = "_staging"
-_READY = "ready.json"
-_DONE = "done.json"
+_SWAPS = "_swaps"
+_RECOVERED = ".recovered"
+# Where Spark keeps the new partitions of a dynamic overwrite until it renames them into place.
+_SPARK_STAGING = ".spark-staging-"
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,9 +29,9 @@ class PartitionedTable(Table):
     Anyone else reads the folder as ordinary Parquet. Partitions are named by their folder text,
     and lists of them are small: one entry per calendar day or hash bucket.
 
-    Spark's dynamic overwrite swaps partitions one after the other, so a stop midway would leave
-    some old, some new and possibly one missing. ``replace`` therefore stages the new content
-    first, and whoever next uses the table finishes a swap that was interrupted.
+    ``replace`` is Spark's dynamic overwrite, which writes each partition once and then swaps them
+    in one after the other. A stop midway leaves each partition old or new, and at most one missing.
+    The writer puts that one in place with ``recover``. Reading never changes anything.
     """
 
     spark: SparkSession
@@ -69,11 +69,16 @@ class PartitionedTable(Table):
 
     def partitions(self) -> list[str]:
         """The partitions that are stored."""
-        self._finish_interrupted_swaps()
         prefix = f"{self.column}="
         names = files.list_names(self.spark, self.path)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def versions(self) -> dict[str, str]:
+        """Per stored partition, a text that changes whenever it is written to."""
+        return {
+            name: files.folder_version(self.spark, self._folder(name)) for name in self.partitions()
+        }
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
         if not files.exists(self.spark, self.path):
@@ -85,44 +90,52 @@ class PartitionedTable(Table):
         return reader.parquet(*map(self._folder, chosen))
 
     def append(self, rows: DataFrame) -> None:
-        self._finish_interrupted_swaps()
+        self.recover()
         self._write(self._arranged(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, expected_rows: int | None = None
-    ) -> None:
+    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make ``rows``, which may be read from this table, the whole content of ``partitions``."""
         if not partitions:
             return
-        self._finish_interrupted_swaps()
-        staging = f"{self.path}/{_STAGING}/{uuid.uuid4().hex}"
-        staged = dataclasses.replace(self, path=staging)
-        staged.append(rows)
-        if expected_rows is not None and (staged_rows := staged.count()) != expected_rows:
-            raise RowCountMismatch(f"expected {expected_rows} rows but wrote {staged_rows}")
-        files.write_record(self.spark, f"{staging}/{_READY}", list(partitions))
-        self._swap_in(staging, partitions)
-        system, marker = files.locate(self.spark, f"{staging}/{_READY}")
-        system.delete(marker, False)
-        system.delete(marker.getParent(), True)
-
-    def _swap_in(self, staging: str, partitions: Collection[str]) -> None:
-        staged = dataclasses.replace(self, path=staging)
-        rows = staged.read().withColumn(self.column, self.value)
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        for emptied in set(partitions) - set(staged.partitions()):
-            staged.read([]).write.parquet(self._folder(emptied), "overwrite")
-
-    def _finish_interrupted_swaps(self) -> None:
-        for name in files.list_names(self.spark, f"{self.path}/{_STAGING}"):
-            staging = f"{self.path}/{_STAGING}/{name}"
-            content = files.list_names(self.spark, staging)
-            if _READY in content and _DONE not in content:
-                self._swap_in(staging, files.read_record(self.spark, f"{staging}/{_READY}"))
-                files.write_record(self.spark, f"{staging}/{_DONE}", True)
+        before = {name: files.folder_version(self.spark, self._folder(name)) for name in partitions}
+        marker = f"{self.path}/{_SWAPS}/{uuid.uuid4().hex}.json"
+        files.write_record(self.spark, marker, {"before": before, "stale": self._staging_folders()})
+        self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="dynamic")
+        for name, version in before.items():
+            if version and version == files.folder_version(self.spark, self._folder(name)):
+                # No row came for this partition, so the overwrite has passed it over.
+                self.read([]).write.parquet(self._folder(name), "overwrite")
+        system, location = files.locate(self.spark, marker)
+        system.delete(location, False)
+
+    def recover(self) -> None:
+        """Restore a partition that a stopped ``replace`` left missing. Only the writer may."""
+        markers = files.list_names(self.spark, f"{self.path}/{_SWAPS}")
+        for name in markers:
+            if name.endswith(".json") and name + _RECOVERED not in markers:
+                marker = f"{self.path}/{_SWAPS}/{name}"
+                self._finish_swap(**files.read_record(self.spark, marker))
+                files.write_record(self.spark, marker + _RECOVERED, True)
+
+    def _finish_swap(self, before: dict[str, str], stale: list[str]) -> None:
+        stagings = [f"{self.path}/{name}" for name in self._staging_folders() if name not in stale]
+        for name, version in before.items():
+            folder = self._folder(name)
+            if files.folder_version(self.spark, folder) == version:
+                continue
+            for staged in (f"{staging}/{self.column}={name}" for staging in stagings):
+                if files.exists(self.spark, staged):
+                    rows = self.spark.read.schema(self.schema).parquet(staged)
+                    rows.write.parquet(folder, "overwrite")
+            if not files.exists(self.spark, folder):
+                raise FileNotFoundError(f"{folder} was lost in a failed write; rebuild the table")
+
+    def _staging_folders(self) -> list[str]:
+        names = files.list_names(self.spark, self.path)
+        return [name for name in names if name.startswith(_SPARK_STAGING)]
 
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.column}={partition}"

@@ -1,7 +1,7 @@
 """Keyed tables that take upserts at a cost in proportion to the change."""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ class UpdatableTable:
     A few late readings reach most days of a table in every batch, so rewriting the partitions
     that a batch touches would amount to rewriting the table. An upsert is only set down next to
     it, and reads apply what is pending. Every ``fold_every`` upserts, or on ``fold``, the pending
-    rows are written into their partitions, where plain Parquet readers see them too.
+    rows are written into their partitions, where plain Parquet readers see them too. Every job
+    folds when it ends.
 
     The key must determine the partition, and null keys match each other.
     """
@@ -32,6 +33,7 @@ class UpdatableTable:
     base: PartitionedTable
     key: Sequence[str]
     fold_every: int = 24
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def read(
         self,
@@ -54,10 +56,15 @@ class UpdatableTable:
         current = latest.where("_keep").select(*stored.columns)
         return without_keys(stored, updates, self.key).union(current)
 
-    def keys_seen(self) -> DataFrame:
-        """Every key in the table's files, repeated or deleted ones too. It takes no shuffle."""
+    def keys_seen(self, partitions: Collection[str]) -> DataFrame:
+        """The keys in these partitions and in all pending updates, repeated or deleted ones too."""
         updates = self._updates(self._pending())
-        return self.base.read().select(*self.key).union(updates.select(*self.key))
+        return self.base.read(partitions).select(*self.key).union(updates.select(*self.key))
+
+    def pending_partitions(self) -> list[str]:
+        """The partitions that have updates which are not folded yet."""
+        pending = self._pending()
+        return self.base.partitions_of(self._updates(pending)) if pending else []
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -73,6 +80,7 @@ class UpdatableTable:
         folder = self._folder(pending.stop)
         changes.withColumn("_update", F.lit(pending.stop)).write.parquet(folder, "overwrite")
         files.write_record(self.base.spark, f"{folder}/{_COMMITTED}", True)
+        self._written.append(folder)
         if len(pending) + 1 >= self.fold_every:
             self.fold()
 
@@ -80,14 +88,18 @@ class UpdatableTable:
         """Rewrite the partitions that have pending updates, and return them.
 
         Applying an update a second time changes nothing, so a stop before the fold is recorded
-        does no harm.
+        does no harm. Afterwards the updates that this handle set down are removed.
         """
         pending = self._pending()
         if not pending:
             return []
-        touched = self.base.partitions_of(self._updates(pending))
+        self.base.recover()
+        touched = self.pending_partitions()
         self.base.replace(touched, self.read(touched))
         files.write_record(self.base.spark, f"{self.base.path}/{_FOLDS}/{pending[-1]}", touched)
+        while self._written:
+            system, location = files.locate(self.base.spark, self._written.pop())
+            system.delete(location, True)
         return touched
 
     def _folder(self, number: int) -> str:

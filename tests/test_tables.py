@@ -18,10 +18,11 @@ from skyledger.sources import files
 from skyledger.sources.external import ExternalTable
 from skyledger.sources.partitioned import NULL_PARTITION, PartitionedTable
 from skyledger.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from skyledger.sources.tables import RowCountMismatch
+from skyledger.sources.tables import RowCountMismatch, conform
 from skyledger.sources.updatable import UpdatableTable
 from tests.builders import raw_frame, raw_row
 from tests.comparison import assert_same_rows, duckdb_over
+from tests.execution import executed_plans, rows_moved
 
 ROWS = [("Aster", 0, 1.0), ("Aster", 24, 2.0), ("Aster", 48, 3.0), (None, None, 4.0)]
 
@@ -48,23 +49,54 @@ def test_replace_touches_only_its_partitions_and_can_empty_one(spark, table):
     assert sorted(Path(table.path, "day=2024-03-10").iterdir()) == untouched
 
 
-def test_a_swap_that_stopped_halfway_is_finished_once(spark, table):
-    def lose_a_day(*_):
+def test_a_swap_that_stopped_halfway_is_finished_once_and_only_by_the_writer(spark, table):
+    def stop_in_the_commit(self, rows, *_, **__):
+        """The new days are all written, and the files of one old day are gone."""
+        rows.write.parquet(f"{table.path}/.spark-staging-stopped", partitionBy="day")
         raw_frame(spark).write.parquet(f"{table.path}/day=2024-03-10", "overwrite")
         raise Stop
 
-    warmer = table.read().withColumn("temperature_c", F.col("temperature_c") + 10)
-    with mock.patch.object(PartitionedTable, "_swap_in", lose_a_day), pytest.raises(Stop):
-        table.replace(table.partitions(), warmer)
+    keyed = UpdatableTable(table, READING_KEY)
+    keyed.upsert(table.read().withColumn("temperature_c", F.col("temperature_c") + 10))
+    with mock.patch.object(PartitionedTable, "_write", stop_in_the_commit), pytest.raises(Stop):
+        keyed.fold()
+    before = sorted(Path(table.path).rglob("*"))
+    assert table.read().count() == 3
+    assert sorted(Path(table.path).rglob("*")) == before
+
     table.append(raw_frame(spark, ("Birch", 1, 0.0)))
+    assert sorted(row.temperature_c for row in table.read().collect()) == [0, 2, 3, 4, 11]
     for _ in range(2):
+        keyed.fold()
         assert sorted(row.temperature_c for row in table.read().collect()) == [0, 11, 12, 13, 14]
 
 
-def test_a_rewrite_that_loses_rows_is_refused(table):
-    with pytest.raises(RowCountMismatch):
-        table.replace(table.partitions(), table.read().limit(3), expected_rows=4)
-    assert_same_rows(table.read(), [raw_row(*row) for row in ROWS])
+def test_a_fold_writes_each_day_once_and_leaves_no_updates_behind(spark, table):
+    keyed = UpdatableTable(table, READING_KEY)
+    keyed.upsert(raw_frame(spark, ("Birch", 0, 5.0), ("Birch", 24, 6.0)))
+    with executed_plans(spark) as plans:
+        keyed.fold()
+    assert sum("WriteFiles" in plan for plan in plans) == 1
+    assert not list(Path(table.path).glob("_*/**/*.parquet"))
+
+
+def test_a_compaction_that_loses_rows_is_refused(spark, work):
+    table = work.day_table("raw", RAW, "ingested_at")
+    rows = raw_frame(spark, ("Aster", 0, 1.0, 0), ("Aster", 1, 1.0, 1))
+    append_by_hour(table, rows)
+    lossy_copy = mock.patch("skyledger.jobs.compaction.materialize", lambda rows: rows.limit(1))
+    with lossy_copy, pytest.raises(RowCountMismatch):
+        compact(table)
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_decimal_weather_code_is_cut_to_a_whole_one(spark):
+    codes = [("Aster", 0, 1.0, 0, 619), ("Aster", 1, 1.0, 0, 30)]
+    decimal = (F.col("weather_code") / 10).cast("decimal(38, 1)")
+    stored = raw_frame(spark, *codes).withColumn("WEATHER_CODE", decimal)
+    cleaned = clean(conform(stored, RAW)).select("weather_code", "weather_description")
+    assert cleaned.dtypes[0] == ("weather_code", "int")
+    assert_same_rows(cleaned, [(61, "Slight rain"), (3, "Overcast")])
 
 
 def test_upserts_apply_in_order_before_and_after_they_are_folded(spark, table):
@@ -137,6 +169,8 @@ def test_cleaning_in_an_external_store(spark, odd, tmp_path):
         assert rebuild_cleaned(raw, cleaned) == CleaningCounts(odd.raw().count(), len(expected))
     assert_same_rows(cleaned.read(), expected)
     assert "jdbc:derby" not in repr(raw)
+    assert rows_moved(spark, raw.count) == (1, 0)
+    assert rows_moved(spark, raw.read) == (1 + odd.raw().count(), 0)
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
