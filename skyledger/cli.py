@@ -17,21 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
-from skyledger.forecasting.models import load_model
+from skyledger.forecasting.models import FOREST_DEPTH, load_model
 from skyledger.forecasting.registry import ModelRegistry, retrain_and_promote
-from skyledger.forecasting.training import forecast_next, train_and_evaluate
+from skyledger.forecasting.training import forecast_next, monitor_by_hour, train_and_evaluate
 from skyledger.jobs.cleaning import rebuild_cleaned
 from skyledger.jobs.compaction import compact
 from skyledger.jobs.cycle import run_cycle
 from skyledger.jobs.fetch import fetch_current
-from skyledger.jobs.incremental import merge_readings
-from skyledger.jobs.ingest import load_responses, replay_missing
+from skyledger.jobs.incremental import correct_names, merge_readings
+from skyledger.jobs.ingest import replay_missing
 from skyledger.jobs.layers import set_up_layers
+from skyledger.jobs.quarantine import reload_quarantine
 from skyledger.operators.cleaning import loaded_before
 from skyledger.operators.features import label_cleaned
 from skyledger.operators.splits import Split, SplitRule
 from skyledger.plans.catalogue import all_plans
+from skyledger.reports.delivery import consumer_lag
 from skyledger.session import build_session
+from skyledger.sources.commits import LOADER_GROUP
+from skyledger.sources.console import print_rows
 from skyledger.sources.external import ExternalTable
 from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.state import LoaderState
@@ -39,13 +43,12 @@ from skyledger.sources.tables import CatalogTable, ParquetTable, Table
 from skyledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from skyledger.sources.updatable import UpdatableTable
 from skyledger.sources.weather_service import WeatherService
-from skyledger.streaming import loaders
+from skyledger.streaming import consumer, loaders
 from skyledger.streaming.aggregates import LiveConditions, TopicAudit
 from skyledger.streaming.baseline_error import BaselineError
 from skyledger.streaming.cleaned import LiveCleaned
 from skyledger.streaming.health import IngestHealth
 from skyledger.streaming.sliding import SlidingSummary
-from skyledger.streaming.strict import consume_strictly
 from skyledger.streaming.wet_spells import WetSpells
 
 log = logging.getLogger(__name__)
@@ -63,16 +66,20 @@ VIEWS = {
 OPTIONS = {
     "cleaned": {"metavar": "TABLE", "help": "the cleaned table"},
     "data": {"metavar": "FOLDER", "help": "a folder of recorded tables"},
+    "depth": {"type": int, "help": "how deep the trees may grow (default: %(default)s)"},
+    "group": {"help": "the consumer group (default: %(default)s)"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "location": {"metavar": "FOLDER", "help": "where new namespaces keep their tables"},
     "locations": {"metavar": "TABLE", "help": "the cities with their coordinates"},
     "model": {"metavar": "FOLDER", "help": "the saved model"},
-    "output": {"metavar": "FOLDER", "help": "write Parquet here instead of showing rows"},
+    "names": {"metavar": "FOLDER", "help": "Parquet rows of city and correct_city"},
+    "output": {"metavar": "FOLDER", "help": "write Parquet here instead of printing JSON lines"},
     "plan": {"metavar": "NAME", "choices": all_plans(), "help": "one of: %(choices)s"},
     "raw": {"metavar": "TABLE", "help": "the raw table"},
     "registry": {"metavar": "FOLDER", "help": "the saved model versions"},
+    "reset": {"action": "store_true", "help": "restart where the position is no longer retained"},
     "responses": {"metavar": "FOLDER", "help": "the stored answers of the weather service"},
-    "since": {"metavar": "TIME", "help": "a UTC load time, such as '2024-03-31 00:00'"},
+    "since": {"metavar": "TIME", "help": "a UTC time, such as '2024-03-31 00:00'"},
     "split": {"choices": [rule.name.lower() for rule in SplitRule], "help": "what to hold out"},
     "state": {"metavar": "FOLDER", "help": "saved positions and quarantines"},
     "strict": {"action": "store_true", "help": "stop each partition at its first bad message"},
@@ -100,24 +107,41 @@ class Commands:
             raise SystemExit(f"{failed} locations gave no usable answer")
 
     def ingest(self, responses: str, raw: str, state: str) -> None:
-        """Append stored answers to the raw table, bypassing the topic."""
-        quarantine = LoaderState(self.spark, state).rejected_responses
-        load_responses(self._responses(responses).read(), self._raw(raw), quarantine)
+        """Append the answers stored since the last run to the raw table, bypassing the topic."""
+        loaders.load_new(self._responses(responses), self._raw(raw), LoaderState(self.spark, state))
 
     def publish(self, responses: str, topic: str, state: str) -> None:
         """Publish the answers stored since the last run to the topic."""
         saved = LoaderState(self.spark, state)
         loaders.publish_new(self._responses(responses), self._topic(topic), saved)
 
-    def consume(self, topic: str, raw: str, state: str, strict: bool = False) -> None:
-        """Drain the topic into the raw table."""
-        route = self._topic(topic), self._raw(raw)
-        saved = LoaderState(self.spark, state)
+    def consume(
+        self,
+        topic: str,
+        raw: str,
+        state: str,
+        group: str = LOADER_GROUP,
+        strict: bool = False,
+        reset: bool = False,
+    ) -> None:
+        """Drain the topic into the raw table, from the group's position on."""
+        source, saved = self._topic(topic), LoaderState(self.spark, state)
+        if reset:
+            consumer.reset_lost_positions(source, saved.commits, group)
         if not strict:
-            loaders.consume(*route, saved)
-        elif blocked := consume_strictly(*route, saved.commits):
+            consumer.consume(source, self._raw(raw), saved, group)
+        elif blocked := consumer.consume_strictly(source, self._raw(raw), saved, group):
             raise SystemExit(f"partitions held up by a bad message: {sorted(blocked)}")
 
+    def lag(self, topic: str, state: str, output: str | None = None) -> None:
+        """Show how far each consumer group is behind in each partition."""
+        commits = LoaderState(self.spark, state).commits.read()
+        _deliver(consumer_lag(self._topic(topic).read(), commits), output)
+
+    def repair(self, raw: str, state: str) -> None:
+        """Move quarantined messages that are only wrongly packaged into the raw table."""
+        reload_quarantine(LoaderState(self.spark, state).rejected_messages, self._raw(raw))
+
     def replay(self, topic: str, raw: str, state: str) -> None:
         """Append the topic's readings that the raw table lacks."""
         quarantine = LoaderState(self.spark, state).rejected_messages
@@ -140,6 +164,11 @@ class Commands:
         merge_readings(table, self._raw(raw).read().where(~loaded_before(since)))
         log.info("rewrote the days %s", table.fold())
 
+    def correct(self, cleaned: str, names: str) -> None:
+        """Fold misspelled cities of a cleaned table stored by day into the right ones."""
+        table = UpdatableTable(_by_day(self._cleaned(cleaned)), schemas.READING_KEY)
+        correct_names(table, self.spark.read.parquet(names))
+
     def cycle(self, responses: str, topic: str, raw: str, cleaned: str, state: str) -> None:
         """Publish, consume and clean, in that order."""
         run_cycle(
@@ -154,14 +183,20 @@ class Commands:
         """Merge the small files of a raw table that is stored by day."""
         compact(_by_day(self._raw(raw)))
 
-    def train(self, cleaned: str, model: str, split: str = "chronological") -> None:
+    def train(
+        self, cleaned: str, model: str, split: str = "chronological", depth: int = FOREST_DEPTH
+    ) -> None:
         """Train and save the forest, and compare it with persistence."""
-        _deliver(train_and_evaluate(self._cleaned(cleaned), model, SplitRule[split.upper()]))
+        _deliver(train_and_evaluate(self._cleaned(cleaned), model, SplitRule[split.upper()], depth))
 
-    def retrain(self, cleaned: str, registry: str) -> None:
+    def retrain(self, cleaned: str, registry: str, depth: int = FOREST_DEPTH) -> None:
         """Retrain the forest and put it in use if it beats the saved one and persistence."""
         split = Split.of(label_cleaned(self._cleaned(cleaned).read()))
-        _deliver(retrain_and_promote(split, ModelRegistry(self.spark, registry)))
+        _deliver(retrain_and_promote(split, ModelRegistry(self.spark, registry), depth))
+
+    def monitor(self, cleaned: str, model: str, since: str, output: str | None = None) -> None:
+        """Show hour by hour whether a saved model still beats persistence."""
+        _deliver(monitor_by_hour(load_model(model), self._cleaned(cleaned).read(), since), output)
 
     def forecast(self, cleaned: str, model: str, output: str | None = None) -> None:
         """Predict each city's next temperature with a saved model, or a registry's one in use."""
@@ -171,11 +206,18 @@ class Commands:
         else:
             _deliver(forecast_next(load_model(model), rows), output)
 
-    def follow(self, view: str, topic: str, state: str, interval: str | None = None) -> None:
+    def follow(
+        self,
+        view: str,
+        topic: str,
+        state: str,
+        interval: str | None = None,
+        output: str | None = None,
+    ) -> None:
         """Bring a live view up to date from the topic."""
         live = VIEWS[view](self.spark, f"{state}/views/{view}")
-        live.follow(self._topic(topic), interval).awaitTermination()
-        _deliver(live.read())
+        live.run(self._topic(topic), interval)
+        _deliver(live.read(), output)
 
     def run(self, plan: str, data: str, output: str | None = None) -> None:
         """Run a ready-made plan on a folder of recorded tables."""
@@ -218,7 +260,7 @@ def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        print_rows(result)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -24,10 +24,14 @@ def parse_sealed(text: Column) -> Column:
     return F.when(F.is_valid_utf8(text), F.try_parse_json(sealed))
 
 
+def is_single_value(text: Column, sealed: Column) -> Column:
+    """Whether ``text``, which ``parse_sealed`` turned into ``sealed``, is one JSON value."""
+    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))
+
+
 def is_single_object(text: Column, sealed: Column) -> Column:
-    """Whether ``text``, which ``parse_sealed`` turned into ``sealed``, is one JSON object."""
-    intact = F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))
-    return intact & text.rlike(r"\A\s*\{")
+    """Whether ``text`` is one JSON value, and that an object."""
+    return is_single_value(text, sealed) & text.rlike(r"\A\s*\{")
 
 
 def member(sealed: Column, path: str) -> Column:

@@ -10,7 +10,8 @@ from skyledger.jobs.ingest import LoadCounts
 from skyledger.sources.state import LoaderState
 from skyledger.sources.tables import ParquetTable, Table
 from skyledger.sources.topics import Topic
-from skyledger.streaming.loaders import consume, publish_new
+from skyledger.streaming.consumer import consume
+from skyledger.streaming.loaders import publish_new
 
 log = logging.getLogger(__name__)
 

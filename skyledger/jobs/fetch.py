@@ -12,7 +12,7 @@ from skyledger.operators.ranking import number_rows
 from skyledger.schemas import LOCATION
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import ParquetTable
-from skyledger.sources.weather_service import WeatherService
+from skyledger.sources.weather_service import RecordedService, WeatherService
 
 log = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 @scratch_scope()
 def fetch_current(
     locations: DataFrame,
-    service: WeatherService,
+    service: WeatherService | RecordedService,
     responses: ParquetTable,
     since: Column | None = None,
 ) -> int:
@@ -47,11 +47,10 @@ def fetch_current(
             break
         if attempt > 1:
             time.sleep(service.retry_pause_s)
-        answers = materialize(service.ask(pending))
+        answers = materialize(service.ask(pending.withColumn("attempt", F.lit(attempt))))
         ids = {
             "fetch_id": F.col("position") + first_fetch,
             "response_id": F.col("position") + first_response + (attempt - 1) * total,
-            "attempt": F.lit(attempt),
         }
         responses.append(answers.withColumns(ids))
         pending = decode_responses(answers).where(~is_ok()).select(*pending.columns)

@@ -33,7 +33,7 @@ class LoadCounts:
 
 @dataclass(frozen=True)
 class Screened:
-    """Decoded rows whose rejects are already in the quarantine."""
+    """Decoded rows, and how many of them are sound and bad."""
 
     rows: DataFrame
     counts: LoadCounts
@@ -43,24 +43,36 @@ class Screened:
         """The rows that hold a reading."""
         return self.rows.where(is_ok())
 
+    def set_aside(self, quarantine: Table) -> None:
+        """Append the other rows to a quarantine."""
+        if self.counts.quarantined:
+            quarantine.append(self.rows.where(~is_ok()))
+
 
 @contextmanager
-def screen(decoded: DataFrame, quarantine: Table) -> Iterator[Screened]:
-    """Quarantine the rejects and keep the rows cached, so that each text is parsed only once.
+def cached(decoded: DataFrame) -> Iterator[Screened]:
+    """Read the rows and keep them cached, so that each text is parsed only once.
 
     Only rejects keep their original text, which is most of a row's size.
     """
     texts = [name for name in ("payload", "body") if name in decoded.columns]
     rows = decoded.withColumns({name: F.when(~is_ok(), F.col(name)) for name in texts}).persist()
     try:
-        counts = LoadCounts(*rows.agg(F.count_if(is_ok()), F.count_if(~is_ok())).first())
-        if counts.quarantined:
-            quarantine.append(rows.where(~is_ok()))
-        yield Screened(rows, counts)
+        yield Screened(
+            rows, LoadCounts(*rows.agg(F.count_if(is_ok()), F.count_if(~is_ok())).first())
+        )
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def screen(decoded: DataFrame, quarantine: Table) -> Iterator[Screened]:
+    """The ``cached`` rows, with their rejects in the quarantine."""
+    with cached(decoded) as batch:
+        batch.set_aside(quarantine)
+        yield batch
+
+
 def as_raw_rows(readings: DataFrame, route: str, clock: Column | None = None) -> DataFrame:
     """Stamp decoded readings with their route and load time, which is now unless given."""
     absent = {name: F.lit(None) for name in POSITION.names if name not in readings.columns}

@@ -22,12 +22,14 @@ from skyledger.forecasting.models import (
     save_model,
 )
 from skyledger.jobs.cleaning import rebuild_cleaned
+from skyledger.jobs.incremental import merge_readings
+from skyledger.jobs.ingest import load_messages
 from skyledger.operators.cleaning import clean
-from skyledger.operators.features import label_raw
+from skyledger.operators.features import label_cleaned, label_raw
 from skyledger.operators.splits import Split
 from skyledger.plans.features import build_features
 from skyledger.plans.workspace import Workspace
-from skyledger.schemas import READING_KEY
+from skyledger.schemas import CLEANED, READING_KEY
 from skyledger.sources.datasets import Recording
 
 
@@ -111,6 +113,22 @@ def forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def monitor_saved_model(
+    spark: SparkSession, data_dir: str, max_depth: int = 8, since: str = "2024-04-01 00:00"
+) -> DataFrame:
+    """Save a forest of the history, and score it hour by hour on the topic's readings."""
+    work, recording = Workspace(spark), Recording(spark, data_dir)
+    cleaned = work.reading_table("cleaned", CLEANED, clean(recording.raw()))
+    train = Split.of(label_cleaned(cleaned.read())).train
+    save_model(fit_forest(train, max_depth), work.path("model"))
+
+    quarantine = work.state.rejected_messages
+    load_messages(recording.messages(), work.raw, quarantine, clock=F.col("published_at"))
+    merge_readings(cleaned, work.raw.read())
+    cleaned.fold()
+    return training.monitor_by_hour(load_model(work.path("model")), cleaned.read(), since)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features the forest relies on."""
     return diagnostics.feature_importance(_split(spark, data_dir).train)

@@ -2,28 +2,46 @@
 
 import logging
 import uuid
-from dataclasses import astuple
+from dataclasses import astuple, dataclass, field
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import time_literal
+from skyledger.jobs import fetch, quarantine
 from skyledger.jobs.cycle import run_cycle
 from skyledger.jobs.ingest import load_responses, publish_responses, replay_missing
 from skyledger.jobs.layers import column_profile, set_up_layers
 from skyledger.operators.decoding import decode_messages, decode_responses, is_ok
 from skyledger.plans.workspace import Workspace
-from skyledger.reports.delivery import route_overlap
-from skyledger.schemas import LONG, POSITION, RAW, READING, TEXT, TOPIC_ROUTE, VALUES, schema_of
-from skyledger.sources.commits import committed_offsets
+from skyledger.reports.delivery import consumer_lag, route_overlap
+from skyledger.schemas import (
+    INT,
+    LONG,
+    POSITION,
+    RAW,
+    READING,
+    RESPONSE,
+    TEXT,
+    TOPIC_ROUTE,
+    VALUES,
+    schema_of,
+)
+from skyledger.sources.commits import LOADER_GROUP, offsets_in_force
 from skyledger.sources.datasets import Recording
+from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import ParquetTable, small_frame
-from skyledger.streaming.loaders import TAILED, consume, tail
-from skyledger.streaming.strict import consume_strictly
+from skyledger.sources.topics import FolderTopic, Offsets
+from skyledger.sources.weather_service import RecordedService
+from skyledger.streaming.consumer import consume, consume_strictly, reset_lost_positions
+from skyledger.streaming.loaders import TAILED, load_new, tail
 
 log = logging.getLogger(__name__)
 
 _PLANNED_STOP = "planned stop of the recovery drill"
+_STORED = ("loaded_rows", "quarantined_rows")
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +52,15 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(set_up_layers(spark, *where).raw.read())
 
 
+def fetch_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every location from the service's recorded replies, and return each stored attempt."""
+    recording, responses = Recording(spark, data_dir), Workspace(spark).table("responses", RESPONSE)
+    service = RecordedService(recording.service_answers())
+    fetch.fetch_current(recording.locations(), service, responses)
+    attempts = decode_responses(responses.read())
+    return attempts.select("city", "attempt", "http_status", "verdict", "observed_at", *VALUES)
+
+
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every answer of the weather service."""
     decoded = decode_responses(Recording(spark, data_dir).responses())
@@ -59,6 +86,28 @@ def ingest_direct(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.raw.read().select(*RAW.names)
 
 
+def ingest_new_responses(
+    spark: SparkSession,
+    data_dir: str,
+    delayed: tuple[str, str] = ("2024-04-01 00:00", "2024-04-01 08:00"),
+) -> DataFrame:
+    """Load the answers as they land, those of the ``delayed`` span last, and run once more.
+
+    Returns the stored rows with the ``load_run`` that appended each.
+    """
+    work, recorded = Workspace(spark), Recording(spark, data_dir).responses()
+    landed = work.table("responses", RESPONSE)
+    traced = schema_of(schema_of(response_id=LONG, load_run=INT), RAW)
+    stored = work.table("loaded", traced).create()
+    early = F.col("received_at") < time_literal(delayed[0])
+    late = F.col("received_at") >= time_literal(delayed[1])
+    for run, delivery in enumerate([early, late, ~early & ~late, None], start=1):
+        if delivery is not None:
+            landed.append(recorded.where(delivery))
+        load_new(landed, _NotesTheRun(spark, stored.path, stored.schema, run), work.state)
+    return stored.read()
+
+
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the answers to an empty topic, and return each message as text, keys and values."""
     work, responses = Workspace(spark), Recording(spark, data_dir).responses()
@@ -97,15 +146,17 @@ def consume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each stored message with the number of ``copies`` that the stop left of it.
     """
     work, recording = Workspace(spark), Recording(spark, data_dir)
-    topic, start = recording.topic(), committed_offsets(recording.commits())
-    drill = _StopsAfterWrite(spark, work.raw.path, work.raw.schema)
-    try:
-        consume(topic, drill, work.state, start)
-    except StreamingQueryException as stop:
-        if _PLANNED_STOP not in str(stop):
-            raise
-        log.info("stopped between write and saved position; restarting")
-    consume(topic, work.raw, work.state, start)
+    work.state.commits.append(recording.commits())
+    target = _StopsAfterWrite(spark, work.raw.path, work.raw.schema)
+    for _ in work.topic.play_back(recording.messages(), parts=3):
+        try:
+            consume(work.topic, target, work.state)
+        except StreamingQueryException as stop:
+            if _PLANNED_STOP not in str(stop):
+                raise
+            log.info("stopped between write and saved position; restarting")
+            target = work.raw
+            consume(work.topic, target, work.state)
     stored = work.raw.read().groupBy(*POSITION.names, *READING.names)
     return stored.agg(F.count("*").alias("copies"))
 
@@ -113,8 +164,8 @@ def consume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def consume_until_bad_message(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly, retry, and report per partition what was loaded and what is held up."""
     work, topic = Workspace(spark), Recording(spark, data_dir).topic()
-    consume_strictly(topic, work.raw, work.state.commits)
-    blocked = consume_strictly(topic, work.raw, work.state.commits)
+    consume_strictly(topic, work.raw, work.state)
+    blocked = consume_strictly(topic, work.raw, work.state)
 
     blockages = small_frame(
         spark,
@@ -125,6 +176,60 @@ def consume_until_bad_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.join(blockages, "partition_id", "full").fillna(0, ["loaded_rows", "waiting_rows"])
 
 
+def consume_shared_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unblock a strict loader by one quarantining run, and switch back.
+
+    Returns per run and partition what was stored, and the group's position and lag afterwards.
+    """
+    work, recording = Workspace(spark), Recording(spark, data_dir)
+    topic, reports = recording.topic(), []
+    work.state.commits.append(recording.commits())
+    for run, load in enumerate([consume_strictly, consume, consume_strictly], start=1):
+        load(topic, work.raw, work.state)
+        lag = consumer_lag(topic.read(), work.state.commits.read(), groups=[LOADER_GROUP])
+        reports.append(materialize(_with_stored_rows(lag, work).withColumn("load_run", F.lit(run))))
+
+    by_run = Window.partitionBy("partition_id").orderBy("load_run")
+    added = [(F.col(name) - F.lag(name, default=0).over(by_run)).alias(name) for name in _STORED]
+    runs = reduce(DataFrame.union, reports)
+    return runs.select("load_run", "partition_id", *added, "next_offset", "waiting_messages")
+
+
+def consume_after_expiry(spark: SparkSession, data_dir: str, group: str = "archive") -> DataFrame:
+    """A recovery drill: resume a group whose positions may be gone, through one failed read.
+
+    Returns per partition where the group went on, what it lost, what it stored and where it stands.
+    """
+    work, recording = Workspace(spark), Recording(spark, data_dir)
+    topic, commits = _FailsOnce(spark, recording.topic().path), work.state.commits
+    commits.append(recording.commits())
+    resumptions = reset_lost_positions(topic, commits, group)
+    consume(topic, work.raw, work.state, group)
+
+    start = schema_of(
+        committed_offset=LONG, position_state=TEXT, start_offset=LONG, lost_offsets=LONG
+    )
+    rows = [(partition, *astuple(resumption)) for partition, resumption in resumptions.items()]
+    started = small_frame(spark, rows, schema_of(schema_of(partition_id=LONG), start))
+    reached = offsets_in_force(commits.read()).where(F.col("consumer_group") == group)
+    return _with_stored_rows(started, work).join(reached.drop("consumer_group"), "partition_id")
+
+
+def reload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the topic, then repair and reload its quarantine, twice.
+
+    Returns each message that was set aside with both its verdicts, and its reading if it is stored.
+    """
+    work = Workspace(spark)
+    consume(Recording(spark, data_dir).topic(), work.raw, work.state)
+    tried = quarantine.reload_quarantine(work.state.rejected_messages, work.raw)
+    quarantine.reload_quarantine(work.state.rejected_messages, work.raw)
+    stored = work.raw.read().select(*POSITION.names, *READING.names)
+    return tried.select(*POSITION.names, "old_verdict", "verdict").join(
+        stored, POSITION.names, "left"
+    )
+
+
 def tail_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a second reader sees of the topic after the loader has drained it."""
     work, topic = Workspace(spark), Recording(spark, data_dir).topic()
@@ -166,6 +271,36 @@ def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.cleaned.read()
 
 
+def _with_stored_rows(partitions: DataFrame, work: Workspace) -> DataFrame:
+    """Add how many messages of each partition the raw table and the quarantine hold."""
+    for name, table in zip(_STORED, (work.raw, work.state.rejected_messages), strict=True):
+        counts = table.read().groupBy("partition_id").agg(F.count("*").alias(name))
+        partitions = partitions.join(counts, "partition_id", "left").fillna({name: 0})
+    return partitions
+
+
+@dataclass(frozen=True)
+class _NotesTheRun(ParquetTable):
+    """A table that stores with each row the number of the run that appended it."""
+
+    run: int
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(rows.withColumn("load_run", F.lit(self.run)))
+
+
+@dataclass(frozen=True)
+class _FailsOnce(FolderTopic):
+    """A topic that cannot be reached at the first try."""
+
+    errors: list[OSError] = field(default_factory=lambda: [ConnectionError("planned outage")])
+
+    def stream(self, start: Offsets | None = None) -> DataFrame:
+        if self.errors:
+            raise self.errors.pop()
+        return super().stream(start)
+
+
 class _StopsAfterWrite(ParquetTable):
     """A table that ends the run right after an append."""
 

@@ -1,5 +1,7 @@
 """How readings fare on their way from the weather service through the topic to the raw table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from skyledger.operators.series import Running, Series
 from skyledger.schemas import COMMIT, DIRECT_ROUTE, READING, READING_KEY, TOPIC_ROUTE, VALUES
 from skyledger.sources.commits import offsets_in_force
 from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import small_frame
 
 
 def fetch_retry_outcomes(responses: DataFrame) -> DataFrame:
@@ -43,12 +46,14 @@ def fetch_retry_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+def consumer_lag(
+    messages: DataFrame, commits: DataFrame, groups: Sequence[str] | None = None
+) -> DataFrame:
     """The messages that each consumer group still has to read in each partition.
 
     Offsets have holes, so messages are counted. The groups' positions divide a partition into a
     few stretches; every message is counted once, in its stretch, and a group's lag is the sum of
-    the stretches from its position on.
+    the stretches from its position on. Unless ``groups`` are named, all that ever committed count.
     """
     positions = offsets_in_force(commits)
     marks = positions.groupBy("partition_id").agg(F.collect_set("next_offset").alias("marks"))
@@ -61,9 +66,11 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
     partitions = stretches.agg(F.collect_set("partition_id")).scalar()
+    named = commits.select("consumer_group")
+    if groups is not None:
+        named = small_frame(commits.sparkSession, zip(groups), named.schema)
     readers = (
-        commits.select("consumer_group")
-        .distinct()
+        named.distinct()
         .withColumn("partitions", partitions)
         .select("consumer_group", F.explode("partitions").alias("partition_id"))
         .join(positions, ["consumer_group", "partition_id"], "left")

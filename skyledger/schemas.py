@@ -65,6 +65,15 @@ RESPONSE = schema_of(
     http_status=INT,
     body=TEXT,
 )
+SERVICE_ANSWER = schema_of(
+    answer_id=LONG,
+    latitude=DOUBLE,
+    longitude=DOUBLE,
+    attempt=INT,
+    delay_ms=INT,
+    http_status=INT,
+    body=TEXT,
+)
 # The weather service's name for each value of a reading, inside ``current`` in its answer's body.
 SERVICE_VARIABLES = {
     "temperature_c": "temperature_2m",

@@ -12,7 +12,7 @@ from skyledger.sources.topics import FolderTopic
 
 @dataclass(frozen=True)
 class Recording:
-    """Read access to the five tables that record a reading's way from location to raw row."""
+    """Read access to the six tables that record a reading's way from location to raw row."""
 
     spark: SparkSession
     folder: str
@@ -49,5 +49,9 @@ class Recording:
         """The configured cities with their coordinates."""
         return self._table("locations", schemas.LOCATION).read()
 
+    def service_answers(self) -> DataFrame:
+        """What the weather service replies to each call for a pair of coordinates."""
+        return self._table("service_answers", schemas.SERVICE_ANSWER).read()
+
     def _table(self, name: str, schema: StructType) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.folder}/{name}.parquet", schema)

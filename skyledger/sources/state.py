@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import COMMIT, REJECTED_MESSAGE, REJECTED_RESPONSE
+from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import ParquetTable
 
 
@@ -21,7 +22,9 @@ class LoaderState:
             return ParquetTable(spark, f"{folder}/{name}", schema).create()
 
         self.rejected_responses = table("rejected_responses", REJECTED_RESPONSE)
-        self.rejected_messages = table("rejected_messages", REJECTED_MESSAGE)
+        self.rejected_messages = PartitionedTable.by_day(
+            spark, f"{folder}/rejected_messages", REJECTED_MESSAGE, "published_at"
+        ).create()
         self.commits = table("commits", COMMIT)
 
     def position(self, reader: str) -> str:

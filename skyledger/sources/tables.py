@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from skyledger.sources import files
 
+BATCH_BYTES_SETTING = "spark.skyledger.batchBytes"
+DEFAULT_BATCH_BYTES = 1024**3
+
 
 class RowCountMismatch(RuntimeError):
     """A write did not leave the expected number of rows."""
@@ -74,13 +77,18 @@ class ParquetTable(Table):
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The files present now and added later, as a stream."""
-        path = self.path
+        """The files present now and added later, as a stream of batches of bounded size."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        path, options = self.path, dict(options or {})
+        if "maxFilesPerTrigger" not in options:
+            batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+            options.setdefault("maxBytesPerTrigger", batch_bytes)
         if files.is_file(self.spark, path):
             # The file source takes a folder or a pattern, so a file becomes a pattern of one.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return self.spark.readStream.schema(self.schema).options(**(options or {})).parquet(path)
+        return self.spark.readStream.schema(self.schema).options(**options).parquet(path)
 
     def append(self, rows: DataFrame) -> None:
         conform(rows, self.schema).write.parquet(self.path, "append")

@@ -4,17 +4,24 @@ Either kind is read as rows of ``schemas.MESSAGE`` and takes rows with ``payload
 ``published_at`` to publish.
 """
 
+import json
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import Protocol, Self
+from itertools import pairwise
+from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
-from skyledger.functions.times import epoch_micros, utc_wall_clock
-from skyledger.schemas import LONG, schema_of
-from skyledger.sources.tables import ParquetTable, small_frame
+from skyledger.functions.times import utc_wall_clock
+from skyledger.sources import files
+from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import ParquetTable
+
+KAFKA_BATCH_MESSAGES = 20_000_000
+_KAFKA_EARLIEST = -2
 
 # The next offset to read in each partition. It has one entry per partition of the topic at most.
 Offsets = Mapping[int, int]
@@ -23,35 +30,48 @@ Offsets = Mapping[int, int]
 class Topic(Protocol):
     """What the jobs need from a topic."""
 
-    def read(self) -> DataFrame:
-        """All retained messages."""
+    # Whether no batch of its stream has a lower offset than an earlier batch of that partition.
+    delivers_in_order: ClassVar[bool]
+
+    def read(self, start: Offsets | None = None) -> DataFrame:
+        """The retained messages from ``start`` on; all of a partition that it does not name."""
 
-    def stream(self) -> DataFrame:
-        """All messages from the earliest retained on, as a stream."""
+    def stream(self, start: Offsets | None = None) -> DataFrame:
+        """The same messages and all later ones, as a stream of batches of bounded size."""
 
     def publish(self, messages: DataFrame) -> None:
         """Add keyless messages. A failed write raises."""
 
 
-def with_partition_offset(messages: DataFrame, offsets: Offsets, name: str) -> DataFrame:
-    """Add each message's entry of ``offsets`` as column ``name``, null where there is none."""
-    schema = schema_of(partition_id=LONG, **{name: LONG})
-    one_per_partition = small_frame(messages.sparkSession, offsets.items(), schema)
-    return messages.join(F.broadcast(one_per_partition), "partition_id", "left")
-
+def starting_at(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
+    """The messages at or after their partition's offset; all of a partition that has none.
 
-def starting_at(messages: DataFrame, offsets: Offsets) -> DataFrame:
-    """The messages at or after their partition's offset; all of a partition that has none."""
+    The filter consists of plain ranges, so Parquet skips what was read before by its statistics.
+    """
     if not offsets:
         return messages
-    unread = F.col("_start").isNull() | (F.col("msg_offset") >= F.col("_start"))
-    return with_partition_offset(messages, offsets, "_start").where(unread).drop("_start")
+    named = sorted(offsets)
+    gaps = [(low, high) for low, high in pairwise(named) if high > low + 1]
+    ranges = [
+        *(f"partition_id = {each} AND msg_offset >= {offsets[each]}" for each in named),
+        *(f"partition_id > {low} AND partition_id < {high}" for low, high in gaps),
+        f"partition_id < {named[0]} OR partition_id > {named[-1]}",
+    ]
+    return messages.where(" OR ".join(ranges))
+
+
+def ending_before(messages: DataFrame, offsets: Offsets) -> DataFrame:
+    """The messages before their partition's offset; none of a partition that has none."""
+    ranges = (f"partition_id = {each} AND msg_offset < {end}" for each, end in offsets.items())
+    return messages.where(" OR ".join(ranges) or "false")
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files. ``options`` such as ``maxBytesPerTrigger`` size batches."""
 
+    delivers_in_order: ClassVar[bool] = False
+
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -65,16 +85,15 @@ class FolderTopic:
         self._table.create()
         return self
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, start: Offsets | None = None) -> DataFrame:
+        return starting_at(self._table.read(), start)
 
-    def stream(self) -> DataFrame:
-        return self._table.stream(self.options)
+    def stream(self, start: Offsets | None = None) -> DataFrame:
+        return starting_at(self._table.stream(self.options), start)
 
     def publish(self, messages: DataFrame) -> None:
         """Each writing task feeds one partition, at offsets beyond all that are in use."""
-        retained = self.create().read()
-        first_free = retained.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        first_free = self._first_free_offset()
         task = F.spark_partition_id().cast("long")
         place_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
         positions = {"partition_id": task, "msg_offset": place_in_task + first_free}
@@ -84,39 +103,69 @@ class FolderTopic:
         """Add recorded messages at the positions they already have."""
         self._table.append(messages)
 
-    def play_back(self, messages: DataFrame, parts: int) -> Iterator[None]:
-        """Restore a recording in ``parts`` equal spans of publishing time, pausing after each."""
-        published = epoch_micros("published_at")
-        first, last = messages.agg(F.min(published), F.max(published)).fillna(0).first()
-        span = (last - first) // parts + 1
-        for start in range(first, first + parts * span, span):
-            self.restore(messages.where(published.between(start, start + span - 1)))
-            yield
+    def play_back(self, messages: DataFrame, parts: int) -> Iterator[int]:
+        """Restore a recording in ``parts`` equal spans of each partition, pausing after each."""
+        span = F.floor((F.max("msg_offset") - F.min("msg_offset")) / parts) + 1
+        bounds = F.min("msg_offset").alias("first"), span.alias("span")
+        one_per_partition = materialize(messages.groupBy("partition_id").agg(*bounds))
+        placed = messages.join(F.broadcast(one_per_partition), "partition_id")
+        for part in range(parts):
+            self.restore(placed.where(f"(msg_offset - first) div span = {part}"))
+            yield part
+
+    def _first_free_offset(self) -> int:
+        """A note of the last answer lets Parquet skip all files that were there before it."""
+        noted = max(files.list_numbers(self.spark, f"{self.path}/_offsets"), default=0)
+        newer = self.create().read().where(F.col("msg_offset") >= noted)
+        first_free = newer.agg(F.coalesce(F.max("msg_offset") + 1, F.lit(noted))).first()[0]
+        files.make_folder(self.spark, f"{self.path}/_offsets/{first_free}")
+        return first_free
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. ``options`` go to Spark's Kafka connector, which must be installed."""
+    """A Kafka topic. ``options`` go to Spark's Kafka connector, which must be installed.
+
+    A start that the topic no longer retains fails the read, so that no loss goes unnoticed.
+    ``reset_lost_positions`` logs what is gone and lets the group go on.
+    """
+
+    delivers_in_order: ClassVar[bool] = True
 
     spark: SparkSession
     name: str
     options: Mapping[str, str] = field(repr=False)
 
-    def read(self) -> DataFrame:
-        return from_kafka(self.spark.read.format("kafka").options(**self._subscription).load())
+    def read(self, start: Offsets | None = None) -> DataFrame:
+        return from_kafka(self.spark.read.format("kafka").load(**self.subscription(start)))
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka")
-        return from_kafka(reader.options(**self._subscription).load())
+    def stream(self, start: Offsets | None = None) -> DataFrame:
+        options = {"maxOffsetsPerTrigger": str(KAFKA_BATCH_MESSAGES), **self.subscription(start)}
+        return from_kafka(self.spark.readStream.format("kafka").load(**options))
 
     def publish(self, messages: DataFrame) -> None:
         to_kafka(messages).write.format("kafka").options(**self.options, topic=self.name).save()
 
-    @property
-    def _subscription(self) -> dict[str, str]:
+    def subscription(self, start: Offsets | None = None) -> dict[str, str]:
+        """The connector's options for reading from ``start`` on."""
         # The record limit shares a busy partition among several tasks.
         defaults = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
-        return {"subscribe": self.name, **defaults, **self.options}
+        options = {"subscribe": self.name, **defaults, **self.options}
+        if start:
+            every = {
+                each: start.get(each, _KAFKA_EARLIEST) for each in range(self._partition_count())
+            }
+            options["startingOffsets"] = json.dumps({self.name: every})
+        return options
+
+    def _partition_count(self) -> int:
+        names = [name for name in self.options if name.startswith("kafka.")]
+        own = {name.removeprefix("kafka."): self.options[name] for name in names}
+        admin = getattr(self.spark._jvm, "org.apache.kafka.clients.admin.AdminClient").create(own)
+        with closing(admin):
+            return len(
+                admin.describeTopics([self.name]).allTopicNames().get()[self.name].partitions()
+            )
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

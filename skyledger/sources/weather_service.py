@@ -11,7 +11,11 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_now
+from skyledger.operators.keyed import first_per_key
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import INT, SERVICE_VARIABLES, TEXT, TIME, schema_of
 
 # Takes a URL and a timeout in seconds, returns status and body, raises OSError without an answer.
@@ -82,3 +86,24 @@ class WeatherService:
             status, body = None, None
         now = datetime.now(UTC).replace(tzinfo=None)
         return {"received_at": now, "http_status": status, "body": body}
+
+
+class RecordedService:
+    """Replays what the service once answered, to rehearse a fetch and its retries offline.
+
+    ``answers`` has the columns of ``schemas.SERVICE_ANSWER``. Of several recordings of a call the
+    first counts. A call without one, or with one slower than the timeout, gets no answer.
+    """
+
+    retries = WeatherService.retries
+    retry_pause_s = 0.0
+
+    def __init__(self, answers: DataFrame, timeout_s: float = WeatherService.timeout_s) -> None:
+        call = ["latitude", "longitude", "attempt"]
+        in_force = first_per_key(answers, call, ["answer_id"])
+        in_time = in_force.where(F.col("delay_ms") <= 1000 * timeout_s)
+        self._answers = Lookup.of(in_time.select(*call, "http_status", "body"), call)
+
+    def ask(self, places: DataFrame) -> DataFrame:
+        """Add ``received_at``, ``http_status`` and ``body`` for each row's ``attempt``."""
+        return self._answers.join(places.withColumn("received_at", utc_now()), "left")

@@ -9,10 +9,8 @@ from skyledger.functions.times import epoch_micros
 from skyledger.operators.cleaning import TOPIC_ORDER, has_key
 from skyledger.operators.decoding import decode_messages, is_ok
 from skyledger.schemas import LONG, READING, TEXT, TIME, VALUES, schema_of
-from skyledger.sources.partitioned import PartitionedTable
 from skyledger.sources.tables import ParquetTable
 from skyledger.sources.topics import Topic
-from skyledger.sources.updatable import UpdatableTable
 from skyledger.streaming.runner import checkpointed, start_batches
 from skyledger.streaming.views import View
 
@@ -34,10 +32,9 @@ class LiveConditions(View):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(spark, folder)
-        base = PartitionedTable.by_hash(spark, f"{folder}/conditions", CONDITIONS, "city", buckets)
-        self.table = UpdatableTable(base.create(), ["city"])
+        self.table = self.city_table("conditions", CONDITIONS, ["city"], buckets)
 
-    def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
+    def _start(self, topic: Topic, interval: str | None) -> StreamingQuery:
         age = (-epoch_micros("observed_at")).alias("age")
         newest = (
             decode_messages(topic.stream())
@@ -63,7 +60,7 @@ class TopicAudit(View):
         super().__init__(spark, folder)
         self.table = ParquetTable(spark, f"{folder}/audit", AUDIT).create()
 
-    def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
+    def _start(self, topic: Topic, interval: str | None) -> StreamingQuery:
         offsets_spanned = F.max("msg_offset") - F.min("msg_offset") + 1
         totals = (
             decode_messages(topic.stream())

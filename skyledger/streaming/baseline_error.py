@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import TOPIC_ORDER
+from skyledger.operators.lookup import Lookup
 from skyledger.operators.series import Series
 from skyledger.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
-from skyledger.sources.tables import ParquetTable
 from skyledger.streaming.views import HISTORY, BatchView, keyed_arrivals, remember
 
 CITY_DAY = ["city", "observed_date"]
@@ -29,19 +29,21 @@ class BaselineError(BatchView):
     """Each city's error in predicting that the next temperature equals the current one.
 
     Errors are summed per city and day, so a late reading costs a recount of its own day only. The
-    pairs that span days are added when the days are put together.
+    pairs that span days are added when the days of the batch's cities are put together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
         super().__init__(spark, folder)
         self.history = self.day_table("history", HISTORY)
-        self.days = self.keyed_table("days", DAY_ERRORS, CITY_DAY)
-        self.table = ParquetTable(spark, f"{folder}/errors", CITY_ERRORS).create()
+        self.days = self.city_table("days", DAY_ERRORS, CITY_DAY, buckets)
+        self.table = self.city_table("errors", CITY_ERRORS, ["city"], buckets)
 
     def update(self, batch: Screened, batch_id: int) -> None:
-        messages = remember(self.history, keyed_arrivals(batch), CITY_DAY)
-        self.days.upsert(_errors_per_day(messages))
-        self.table.overwrite(_errors_per_city(self.days.read()))
+        arrivals = keyed_arrivals(batch)
+        self.days.upsert(_errors_per_day(remember(self.history, arrivals, CITY_DAY)))
+        cities = Lookup.of_keys(arrivals, ["city"])
+        buckets = self.days.base.partitions_of(cities.rows)
+        self.table.upsert(_errors_per_city(self.days.read(buckets, cities.matching)))
 
     def read(self) -> DataFrame:
         return self.table.read()

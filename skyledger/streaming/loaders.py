@@ -1,24 +1,21 @@
-"""Streams that move readings onto the topic and from there into the raw table.
+"""Streams that move new answers onto the topic or into the raw table, and one that shows the topic.
 
 Delivery is at least once: a stop between a write and the saved position repeats that batch, and
 cleaning removes the copies. Batches are plain appends rather than a streaming file sink, whose
 log would hide from readers the rows that other loaders add to the same table.
 """
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.jobs.ingest import LoadCounts, load_messages, publish_responses
+from skyledger.jobs.ingest import LoadCounts, load_responses, publish_responses
 from skyledger.operators.decoding import with_payload_text
 from skyledger.schemas import BOOLEAN, POSITION, TEXT, schema_of
+from skyledger.sources.console import print_rows
 from skyledger.sources.state import LoaderState
 from skyledger.sources.tables import ParquetTable, Table
-from skyledger.sources.topics import Offsets, Topic, starting_at
-from skyledger.streaming.runner import checkpointed, drain
-
-log = logging.getLogger(__name__)
+from skyledger.sources.topics import Topic
+from skyledger.streaming.runner import checkpointed, drain, start_batches
 
 TAILED = schema_of(POSITION, decoded=BOOLEAN, payload_text=TEXT)
 
@@ -34,24 +31,13 @@ def publish_new(
     return sum(drain(responses.stream(), state.position("publisher"), publish), LoadCounts())
 
 
-def consume(
-    topic: Topic,
-    raw: Table,
-    state: LoaderState,
-    start: Offsets | None = None,
-    clock: Column | None = None,
-) -> LoadCounts:
-    """Drain the topic into the raw table. Bad messages are quarantined and block nothing.
-
-    ``start`` takes over from another consumer: messages before its offsets are passed over.
-    """
+def load_new(responses: ParquetTable, raw: Table, state: LoaderState) -> LoadCounts:
+    """Append the answers stored since the last run to the raw table, bypassing the topic."""
 
     def load(batch: DataFrame) -> LoadCounts:
-        return load_messages(starting_at(batch, start or {}), raw, state.rejected_messages, clock)
+        return load_responses(batch, raw, state.rejected_responses)
 
-    counts = sum(drain(topic.stream(), state.position("loader"), load), LoadCounts())
-    log.info("processed %d messages", counts.delivered + counts.quarantined)
-    return counts
+    return sum(drain(responses.stream(), state.position("direct"), load), LoadCounts())
 
 
 def tail(
@@ -59,11 +45,9 @@ def tail(
 ) -> StreamingQuery:
     """Show the payloads with their positions, on the console or in the Parquet folder ``output``.
 
-    The reader has a position of its own, so it neither disturbs nor depends on the loader. The
-    console has room for the first thousand messages of each batch; the folder gets them all.
+    The reader has a position of its own, so it neither disturbs nor depends on the loader.
     """
     shown = with_payload_text(topic.stream()).select(*TAILED.names)
-    writer = checkpointed(shown, checkpoint, interval)
     if output is None:
-        return writer.format("console").options(truncate=False, numRows=1000).start()
-    return writer.format("parquet").start(output)
+        return start_batches(shown, checkpoint, lambda batch, _: print_rows(batch), interval)
+    return checkpointed(shown, checkpoint, interval).format("parquet").start(output)

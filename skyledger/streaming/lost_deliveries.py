@@ -34,7 +34,7 @@ class LostDeliveries(View):
         self.deliveries = self.day_table("deliveries", DELIVERIES)
         self.table = self.keyed_table("undelivered", UNDELIVERED, ["response_id", *READING_KEY])
 
-    def follow(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
+    def _start(self, topic: Topic, interval: str | None) -> StreamingQuery:
         fetched = decode_responses(self.responses.stream()).where(is_ok() & has_key())
         published = decode_messages(topic.stream()).where(is_ok() & has_key())
         events = fetched.select(*UNDELIVERED.names).unionByName(
@@ -51,9 +51,11 @@ class LostDeliveries(View):
         new_slots = _delivery_slots(events.where(~is_answer))
         slots = remember(self.deliveries, new_slots, READING_KEY, groups=events)
 
-        listed = self.table.read()
+        listed = self.table.read([])
         if not self.table.is_new():
-            listed = materialize(Lookup.of_keys(events, READING_KEY).matching(listed))
+            touched = Lookup.of_keys(events, READING_KEY)
+            days = self.table.base.partitions_of(touched.rows)
+            listed = materialize(self.table.read(days, touched.matching))
         answers = events.where(is_answer).select(*UNDELIVERED.names).union(listed)
         self.table.upsert(_undelivered(answers, slots), deletions=listed)
 

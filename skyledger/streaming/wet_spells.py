@@ -7,7 +7,9 @@ from skyledger.functions.codes import is_wet
 from skyledger.functions.times import hour_start, hours, hours_between
 from skyledger.jobs.ingest import Screened
 from skyledger.operators.cleaning import first_published
+from skyledger.operators.lookup import Lookup
 from skyledger.schemas import DOUBLE, INT, LONG, TEXT, TIME, schema_of
+from skyledger.sources.day_index import DayIndex
 from skyledger.sources.scratch import materialize
 from skyledger.streaming.views import CITY_HOUR, HISTORY, BatchView, keyed_arrivals, remember
 
@@ -34,9 +36,9 @@ class WetSpells(BatchView):
 
     def update(self, batch: Screened, batch_id: int) -> None:
         arrivals = keyed_arrivals(batch)
-        arrival_hours = arrivals.select(*CITY_HOUR).distinct()
+        arrival_hours = materialize(arrivals.select(*CITY_HOUR).distinct())
         outdated = materialize(
-            _with_hours(self.table.read(), margin=PAUSE_HOURS)
+            _with_hours(self._spells_around(arrival_hours), margin=PAUSE_HOURS)
             .join(arrival_hours, CITY_HOUR, "left_semi")
             .select("city", "spell_start", "spell_end")
             .distinct()
@@ -50,6 +52,24 @@ class WetSpells(BatchView):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _spells_around(self, city_hours: DataFrame) -> DataFrame:
+        """The stored spells that reach into the span of their city's hours, or nearly do.
+
+        A city's spells do not overlap, so however long one is, it started on one of the nearest
+        days on which any did.
+        """
+        if self.table.is_new():
+            return self.table.read([])
+        as_starts = city_hours.withColumnRenamed("hour_start", "spell_start")
+        days = DayIndex(self.table.base).days_near(as_starts, reach=2)
+        spans = city_hours.groupBy("city").agg(
+            (F.min("hour_start") - hours(PAUSE_HOURS)).alias("first"),
+            (F.max("hour_start") + hours(PAUSE_HOURS + 1)).alias("end"),
+        )
+        spells = self.table.read([*days, *self.table.pending_partitions()])
+        near = (F.col("spell_end") >= F.col("first")) & (F.col("spell_start") < F.col("end"))
+        return Lookup.of(spans, ["city"]).join(spells).where(near)
+
 
 def _with_hours(spells: DataFrame, margin: int) -> DataFrame:
     first, last = hour_start("spell_start") - hours(margin), hour_start("spell_end") + hours(margin)

@@ -133,4 +133,5 @@ def _responses(draw: random.Random) -> list[tuple]:
 def _commits(draw: random.Random) -> list[tuple]:
     positions = [("loader", 0, 300), ("loader", 0, 120), ("loader", 1, 2**32 + 50)]
     positions += [("Loader", 7, 10**6), ("monitor", 7, 0), ("monitor", 0, 120), ("archive", 9, 5)]
+    positions += [("archive", 0, 10**6), ("archive", 1, 7)]
     return [(number, *entry, at(draw.random())) for number, entry in enumerate(positions)]

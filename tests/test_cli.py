@@ -1,8 +1,11 @@
 """The command line, from stored answers to a forecast."""
 
+import json
+
 import pytest
 
 from skyledger.cli import main
+from skyledger.forecasting.models import depth_limit, load_model
 from skyledger.forecasting.registry import ModelRegistry
 from tests.comparison import assert_matches_sql, assert_same_rows, stated_rows
 
@@ -21,14 +24,21 @@ def skyledger(spark, tmp_path):
 def test_from_answers_to_forecasts(skyledger, spark, small, tmp_path, capsys):
     responses, raw = small.response_table().path, f"daily:{tmp_path}/raw"
     skyledger("cycle", "topic", "cleaned", "state", responses=responses, raw=raw)
-    skyledger("ingest", "state", responses=responses, raw=raw)
+    for _ in range(2):
+        skyledger("ingest", "state", responses=responses, raw=raw)
+    usable = len(stated_rows(small.folder, "flatten_response"))
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == 2 * usable
+    skyledger("lag", "topic", "state")
+    lags = map(json.loads, capsys.readouterr().out.splitlines())
+    assert {lag["waiting_messages"] for lag in lags} == {0}
     skyledger("compact", raw=raw)
     skyledger("clean", "cleaned", raw=raw)
     keys = spark.read.parquet(str(tmp_path / "cleaned")).select("city", "observed_at")
     query = "SELECT DISTINCT city, observed_at FROM it"
     assert_same_rows(keys, stated_rows(small.folder, "flatten_response", query))
 
-    skyledger("train", "cleaned", "model")
+    skyledger("train", "cleaned", "model", depth=3)
+    assert depth_limit(load_model(str(tmp_path / "model"))) == 3
     assert "beats_baseline" in capsys.readouterr().out
     skyledger("forecast", "cleaned", "model", "output")
     forecasts = spark.read.parquet(str(tmp_path / "output"))
@@ -67,6 +77,14 @@ def test_a_blocked_strict_load_fails_the_command(spark, small, tmp_path):
         main(["consume", "--strict", *folders], spark)
 
 
+def test_a_view_is_printed_and_written_whole(skyledger, spark, small, tmp_path, capsys):
+    skyledger("follow", "state", view="cleaned", topic=small.topic().path)
+    skyledger("follow", "state", "output", view="cleaned", topic=small.topic().path)
+    written = spark.read.parquet(str(tmp_path / "output"))
+    assert_matches_sql(written, "stream_clean_observations", small.folder)
+    assert len(capsys.readouterr().out.splitlines()) == written.count()
+
+
 def test_a_plan_by_name(skyledger, spark, small, tmp_path):
     skyledger("run", "output", plan="reading_gaps", data=small.folder)
     assert_matches_sql(spark.read.parquet(str(tmp_path / "output")), "reading_gaps", small.folder)

@@ -1,6 +1,7 @@
 """Fetching, publishing and loading. The broken answers and messages are made up for the tests."""
 
 import io
+import json
 import urllib.error
 import urllib.parse
 from datetime import UTC, datetime, timedelta
@@ -14,17 +15,19 @@ from skyledger.jobs.cleaning import CleaningCounts
 from skyledger.jobs.cycle import CycleCounts, run_cycle
 from skyledger.jobs.fetch import fetch_current
 from skyledger.jobs.ingest import LoadCounts, load_responses, publish_responses
+from skyledger.jobs.quarantine import reload_quarantine
 from skyledger.operators.decoding import decode_messages
 from skyledger.plans import ingestion
-from skyledger.schemas import LOCATION, POSITION, READING, RESPONSE
+from skyledger.schemas import LOCATION, POSITION, READING, RESPONSE, SERVICE_ANSWER
 from skyledger.sources.commits import LOADER_GROUP, commit_offsets, committed_offsets
-from skyledger.sources.tables import small_frame
-from skyledger.sources.topics import FolderTopic, from_kafka, to_kafka
-from skyledger.sources.weather_service import WeatherService, http_get
-from skyledger.streaming.loaders import TAILED, consume, tail
-from skyledger.streaming.strict import Blockage, consume_strictly
+from skyledger.sources.tables import BATCH_BYTES_SETTING, ParquetTable, small_frame
+from skyledger.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
+from skyledger.sources.weather_service import RecordedService, WeatherService, http_get
+from skyledger.streaming.consumer import Blockage, consume, consume_strictly
+from skyledger.streaming.loaders import TAILED, tail
 from tests.builders import at, body, message_frame, payload, response_frame
 from tests.comparison import assert_same_rows, stated_rows
+from tests.execution import rows_moved
 
 
 def assert_loaded_just_now(rows):
@@ -65,6 +68,29 @@ def test_fetch_retries_failures_and_never_asks_again_after_success(spark, work,
     assert stored.select("response_id").distinct().count() == calls == 12
 
 
+def test_recorded_replies_give_a_success_a_recovery_and_a_loss(spark, work):
+    places = [
+        ("First try", 1.0, 0.0), ("Twin", 1.0, 0.0), ("Recovers", 2.0, 0.0), ("Lost", 3.0, 0.0)
+    ]
+    calls = [
+        (1.0, 1, 10_000, 200, body()),
+        (1.0, 1, 5, 503, "recorded later"),
+        (2.0, 1, 10_001, 200, body()),
+        (2.0, 2, 5, 503, "busy"),
+        (2.0, 4, 5, 200, body()),
+        (3.0, 7, 5, 200, body()),
+    ]
+    answers = [(number, north, 0.0, *reply) for number, (north, *reply) in enumerate(calls)]
+    service = RecordedService(small_frame(spark, answers, SERVICE_ANSWER))
+    responses = work.table("responses", RESPONSE)
+    assert fetch_current(small_frame(spark, places, LOCATION), service, responses) == 1
+    statuses = {
+        "First try": [200], "Twin": [200], "Recovers": [None, 503, None, 200], "Lost": [None] * 6
+    }
+    expected = [(city, *each) for city, tries in statuses.items() for each in enumerate(tries, 1)]
+    assert_same_rows(responses.read().select("city", "attempt", "http_status"), expected)
+
+
 def test_an_http_error_is_an_answer():
     refusal = urllib.error.HTTPError("https://weather.invalid", 429, "", {}, io.BytesIO(b"later"))
     with mock.patch("urllib.request.urlopen", side_effect=refusal) as opened:
@@ -79,6 +105,18 @@ def test_direct_load_stores_every_usable_answer(odd):
     assert_loaded_just_now(stored)
 
 
+def test_each_direct_load_adds_only_what_has_landed_since_the_last(odd):
+    stored = ingestion.ingest_new_responses(odd.spark, odd.folder, (str(at(5)), str(at(20))))
+    query = f"""
+        SELECT response_id, CASE WHEN received_at < '{at(5)}' THEN 1
+            WHEN received_at >= '{at(20)}' THEN 2 ELSE 3 END, it.* EXCLUDE (response_id)
+        FROM it JOIN api_responses USING (response_id)
+    """
+    assert_same_rows(stored.drop("ingested_at"), stated_rows(odd.folder, "flatten_response", query))
+    runs = sorted(stored.select("ingested_at", "load_run").distinct().collect())
+    assert [run for _, run in runs] == [1, 2, 3]
+
+
 def test_rejected_answers_are_kept_unchanged(spark, work):
     responses = response_frame(spark, (200, body()), (502, "<html>"))
     assert load_responses(responses, work.raw, work.state.rejected_responses) == LoadCounts(1, 1)
@@ -133,12 +171,67 @@ def test_the_loader_resumes_and_quarantines_the_bytes(spark, work):
 def test_a_stop_before_the_position_is_saved_loses_nothing(odd):
     stored = ingestion.consume_after_restart(odd.spark, odd.folder)
     query = """
-        SELECT * EXCLUDE (published_at), 2 FROM it WHERE msg_offset >= coalesce((
+        SELECT * EXCLUDE (published_at) FROM it WHERE msg_offset >= coalesce((
             SELECT arg_max(next_offset, commit_id) FROM offset_commits AS saved
             WHERE consumer_group = 'loader' AND saved.partition_id = it.partition_id
         ), msg_offset)
     """
-    assert_same_rows(stored, stated_rows(odd.folder, "sound_messages", query))
+    assert_same_rows(stored.drop("copies"), stated_rows(odd.folder, "sound_messages", query))
+    assert_same_rows(stored.select("copies").distinct(), [(1,), (2,)])
+
+
+def test_a_stop_repeats_only_its_own_batch(spark, work):
+    for offset in (0, 2, 4):
+        work.topic.restore(
+            message_frame(spark, payload(), payload(), first_offset=offset).coalesce(1)
+        )
+    append, outcomes = ParquetTable.append, iter([None, OSError("planned stop")])
+
+    def append_and_stop_the_second_time(rows):
+        append(work.raw, rows)
+        if error := next(outcomes):
+            raise error
+
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    try:
+        with pytest.raises(StreamingQueryException, match="planned stop"):
+            consume(work.topic, mock.Mock(append=append_and_stop_the_second_time), work.state)
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    consume(work.topic, work.raw, work.state)
+    assert sorted(row.msg_offset for row in work.raw.read().collect()) == [0, 1, 2, 2, 3, 3, 4, 5]
+
+
+def test_a_read_that_fails_inside_a_batch_is_logged_and_tried_again(spark, work, caplog):
+    work.topic.restore(message_frame(spark, payload(), b"oops"))
+    broken = work.topic.stream().where(F.assert_true(F.col("msg_offset") < 1, "outage").isNull())
+    with mock.patch.object(FolderTopic, "stream", side_effect=[broken, work.topic.stream()]):
+        assert consume(work.topic, work.raw, work.state) == LoadCounts(1, 1)
+    assert "reading the topic failed" in caplog.text
+
+
+def test_start_offsets_reach_the_source(spark, work):
+    for partition, offset in [(0, 0), (0, 100), (1, 0), (4, 0)]:
+        place = {"partition": partition, "first_offset": offset}
+        work.topic.restore(message_frame(spark, *[b"{}"] * 100, **place).coalesce(1))
+    unread = work.topic.read({0: 100, 4: 100})
+    assert_same_rows(unread.groupBy("partition_id").min("msg_offset"), [(0, 100), (1, 0)])
+    assert rows_moved(spark, unread.collect) == (200, 0)
+
+    with mock.patch.object(KafkaTopic, "_partition_count", return_value=2):
+        options = KafkaTopic(spark, "readings", {}).subscription({1: 7})
+    assert json.loads(options["startingOffsets"]) == {"readings": {"0": -2, "1": 7}}
+
+
+def test_strict_loading_passes_no_bad_message_that_comes_in_a_later_batch(spark, work):
+    topic = FolderTopic(spark, work.topic.path, {"maxFilesPerTrigger": "1"})
+    topic.restore(message_frame(spark, payload(), payload(), first_offset=2).coalesce(1))
+    topic.restore(message_frame(spark, payload(), b"oops").coalesce(1))
+    assert consume_strictly(topic, work.raw, work.state) == {0: Blockage(1, "malformed", 3)}
+    assert_same_rows(work.raw.read().select("msg_offset"), [(0,)])
+
+    assert consume(topic, work.raw, work.state) == LoadCounts(2, 1)
+    assert sorted(row.next_offset for row in work.state.commits.read().collect()) == [1, 4]
 
 
 def test_strict_loading_stays_blocked_across_batches_until_told_to_skip(spark, work):
@@ -148,11 +241,11 @@ def test_strict_loading_stays_blocked_across_batches_until_told_to_skip(spark, w
     topic.restore(message_frame(spark, payload(), partition=1).coalesce(1))
     commits = work.state.commits
     for _ in range(2):
-        assert consume_strictly(topic, work.raw, commits) == {0: Blockage(1, "missing_key", 3)}
+        assert consume_strictly(topic, work.raw, work.state) == {0: Blockage(1, "missing_key", 3)}
         assert committed_offsets(commits.read()) == {0: 1, 1: 1}
 
     commit_offsets(commits, LOADER_GROUP, {0: 2})
-    assert consume_strictly(topic, work.raw, commits) == {}
+    assert consume_strictly(topic, work.raw, work.state) == {}
     assert_same_rows(work.raw.read().select(*POSITION.names), [(0, 0), (0, 2), (0, 9), (1, 0)])
 
 
@@ -169,6 +262,48 @@ def test_tail_keeps_running_for_new_messages(spark, work):
     assert_same_rows(shown.read(), [(0, 0, True, "{}"), (0, 1, False, None)])
 
 
+def test_the_console_shows_every_message_once(spark, work, capsys):
+    work.topic.restore(message_frame(spark, *[payload()] * 2500))
+    for _ in range(2):
+        tail(work.topic, work.state.position("tail")).awaitTermination()
+    shown = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sorted(message["msg_offset"] for message in shown) == list(range(2500))
+
+
+def test_wrongly_packaged_messages_are_recovered_and_the_rest_stay(spark, work):
+    sound = payload()
+    recoverable = {
+        sound.replace(b"Aster", b"\xc9a "): ("Éa ", 10.0, 0),
+        json.dumps(sound.decode()).encode(): ("Aster", 10.0, 0),
+        b" [ " + payload(weather_code=3.0, temperature_c=None) + b"]": ("Aster", None, 3),
+        b'{"reading": ' + payload(CITY="Birch", weather_code=6.1e1) + b"}": ("Birch", 10.0, 61),
+        b'[{"CITY": "Birch", ' + sound[1:] + b"]": ("Aster", 10.0, 0),
+    }
+    beyond_repair = {
+        None: "malformed",
+        sound[:-1]: "malformed",
+        b"[[" + sound + b"]]": "malformed",
+        b"[" + sound + b"," + sound + b"]": "malformed",
+        b'{"reading": ' + sound + b', "more": 1}': "missing_key",
+        b'[{"city": "Aster"}]': "missing_key",
+        payload(weather_code=3.5): "bad_value",
+        payload(weather_code="3"): "bad_value",
+        payload(weather_code=2.0**31): "bad_value",
+    }
+    quarantine = work.state.rejected_messages
+    work.topic.restore(message_frame(spark, *recoverable, *beyond_repair))
+    assert consume(work.topic, work.raw, work.state).delivered == 0
+
+    verdicts = ["ok"] * len(recoverable) + list(beyond_repair.values())
+    tried = reload_quarantine(quarantine, work.raw).select("msg_offset", "verdict")
+    assert_same_rows(tried, enumerate(verdicts))
+    assert reload_quarantine(quarantine, work.raw).count() == len(beyond_repair)
+    assert_same_rows(
+        work.raw.read().select("city", "temperature_c", "weather_code"), recoverable.values()
+    )
+    assert_same_rows(quarantine.read().select("payload"), zip(beyond_repair))
+
+
 def test_a_replay_appends_only_what_is_missing_and_only_once(odd):
     appended = ingestion.replay_missing_readings(odd.spark, odd.folder)
     query = """

@@ -60,11 +60,15 @@ def test_out_of_order_and_repeated_batches(name, spark, odd, work, as_if_huge):
     assert view.read().isEmpty()
     most, rest = scattered(odd.messages(), "msg_offset")
     work.topic.restore(most)
-    view.follow(work.topic).awaitTermination()
+    view.run(work.topic)
     work.topic.restore(rest)
     follow_and_lose_the_position(view, work.topic)
-    view.follow(work.topic).awaitTermination()
+    view.run(work.topic)
     assert_matches_sql(view.read(), name, odd.folder)
+    folder = getattr(view.table, "base", view.table).path
+    assert_same_rows(
+        spark.read.parquet(folder).select(*view.table.read().columns), view.table.read()
+    )
 
 
 def test_lost_deliveries_whichever_stream_runs_ahead(spark, odd, work):
@@ -89,3 +93,13 @@ def test_a_late_reading_bridges_spells_and_an_earlier_dry_copy_parts_them(spark,
         work.topic.restore(message_frame(spark, *payloads, partition=step, published=published))
         view.follow(work.topic).awaitTermination()
         assert_same_rows(view.read().select("spell_start", "spell_end", "readings"), expected)
+
+
+def test_a_spell_that_began_many_days_ago_is_extended(spark, work):
+    view = WetSpells(spark, work.path("view"))
+    for step, hours in enumerate([[-500, -400, -300, *range(200)], [200]]):
+        payloads = [payload(hour=hour, weather_code=61) for hour in hours]
+        work.topic.restore(message_frame(spark, *payloads, partition=step))
+        view.run(work.topic)
+    long_ones = view.read().where("readings > 1").select("spell_start", "spell_end", "readings")
+    assert_same_rows(long_ones, [(at(0), at(200), 201)])
