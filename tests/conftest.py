@@ -33,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small(spark: SparkSession) -> Recording:
     """The smallest of the shared data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return Recording(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

@@ -1,22 +1,18 @@
 """The models: accuracy on held-out rows, and exact agreement where NumPy can solve the same fit."""
 
 import math
-import os
 from datetime import timedelta
 from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from skyledger.forecasting import registry
-from skyledger.forecasting.cells import WEIGHT, weighted_cells
+from skyledger.forecasting import registry, validation
 from skyledger.forecasting.linear import LinearModel, recursive_forecast
 from skyledger.forecasting.models import (
     NotEnoughRows,
     feature_order,
-    fit,
     fit_forest,
     load_model,
     predict,
@@ -30,14 +26,11 @@ from skyledger.plans import forecasting as plans
 from skyledger.plans.streaming import stream_forecasts
 from skyledger.schemas import CLEANED, FEATURES, LABEL, READING_KEY
 from skyledger.sources import files
-from skyledger.sources.datasets import Recording
 from skyledger.sources.tables import small_frame
 from skyledger.streaming.cleaned import FORECAST, LiveForecasts
 from tests.builders import raw_frame
 from tests.comparison import assert_same_rows, stated_frame, stated_rows
 
-FOREST_SETTINGS = ("labelCol", "numTrees", "featureSubsetStrategy", "maxDepth", "maxBins", "seed")
-
 
 @pytest.fixture(scope="module")
 def complete(small):
@@ -94,25 +87,26 @@ def test_tree_models_predict_every_test_row_better_than_persistence(plan, small,
     assert (result.prediction - result[LABEL]).abs().mean() < held_out.error.abs().mean()
 
 
-def test_cells_keep_every_row_and_do_not_multiply_with_the_rows(odd_split):
-    train = odd_split.train
-    cells = weighted_cells(train.withColumn("copy", F.explode(F.lit(list(range(50))))))
-    columns = [*FEATURES, LABEL]
-    means = cells.agg(*(F.sum(F.col(name) * F.col(WEIGHT)) / F.sum(WEIGHT) for name in columns))
-    assert_same_rows(means, train.agg(*map(F.avg, columns)))
-    assert cells.agg(F.sum(WEIGHT)).first()[0] == 50 * train.count()
-    assert cells.count() <= train.count()
+def test_the_forest_learns_a_sharp_step_in_the_wind(spark):
+    features = {name: F.round(F.rand(seed) * 30) for seed, name in enumerate(FEATURES)}
+    keys = {"city": F.col("id").cast("string"), "observed_at": F.lit(None).cast("timestamp_ntz")}
+    rows = spark.range(6000).withColumns(features | keys)
+    rows = rows.withColumn(LABEL, F.when(F.col("wind_speed_kmh") > 15, 7.0).otherwise(10.0))
+    forest = fit_forest(rows.where("id < 5000"), max_depth=2)
+    assert scores(predict(forest, rows.where("id >= 5000"))).first().model_mae < 1e-6
 
 
-def test_a_forest_on_cells_is_as_accurate_as_one_on_the_rows(spark):
-    medium = Recording(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    split = Split.of(label_raw(medium.raw()))
-    on_cells = fit_forest(split.train)
-    settings = {name: on_cells.stages[-1].getOrDefault(name) for name in FOREST_SETTINGS}
-    on_rows = fit(RandomForestRegressor(**settings), split.train)
-    merged, plain = (scores(predict(model, split.test)).first() for model in (on_cells, on_rows))
-    assert weighted_cells(split.train).count() < 0.9 * split.train.count()
-    assert merged.model_mae == pytest.approx(plain.model_mae, rel=0.03)
+def test_a_saved_forest_is_scored_hour_by_hour_on_new_readings(small):
+    merged = stated_frame(small.folder, "merge_new_readings").sort_values("observed_at")
+    merged["error"] = (merged.temperature_c - merged.groupby("city").temperature_c.shift(-1)).abs()
+    recent = merged[merged.observed_at >= "2024-04-01"].dropna(subset=[*FEATURES[:4], "error"])
+    expected = recent.groupby(recent.observed_at.dt.floor("h")).error.agg(["size", "mean"])
+    result = run(plans.monitor_saved_model, small).toPandas().set_index("hour_start").sort_index()
+    assert result.scored_rows.to_dict() == expected["size"].to_dict()
+    assert np.allclose(result.baseline_mae, expected["mean"])
+    assert set(result.max_depth) == {8}
+    assert (result.model_bias.abs() <= result.model_mae).all()
+    assert result.scored_rows @ result.model_mae < 1.25 * result.scored_rows @ result.baseline_mae
 
 
 def test_the_seed_fixes_the_forest_whatever_the_row_order(odd_split, odd_forest):
@@ -134,8 +128,11 @@ def test_training_fails_clearly_without_rows(spark, work, temperatures, side):
 def test_the_positional_split_tests_on_unseen_cities(small):
     result = run(plans.train_positional_split, small).first()
     rows = stated_frame(small.folder, "split_positional").query("complete")
+    rows = rows.merge(stated_frame(small.folder, "build_features"), on=list(READING_KEY))
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert result[:3] == (len(train), len(test), len(set(test.city) - set(train.city)))
+    assert result.baseline_mae == pytest.approx((test.temperature_c - test[LABEL]).abs().mean())
+    assert result.constant_mae == pytest.approx((train[LABEL].mean() - test[LABEL]).abs().mean())
     assert result.model_mae < result.constant_mae
 
 
@@ -199,6 +196,20 @@ def test_forecast_ranges_cover_about_nine_in_ten(small, held_out):
     assert 0.82 < result.covered.mean() < 0.97
 
 
+def test_the_margin_is_the_error_at_the_exact_rank(odd, odd_split):
+    # A stand-in for the forest, whose errors are all different.
+    guess = "1000 * hour_sin + 77 * hour_cos + 3.14159 * humidity_pct"
+    model = mock.Mock(transform=lambda rows: rows.withColumn("prediction", F.expr(guess)))
+    with mock.patch.object(validation, "fit_forest", return_value=model):
+        first = validation.forecast_intervals(odd_split).first()
+    train = stated_frame(odd.folder, "complete_rows").query("split == 'train'")
+    held_back = train.sort_values("position").iloc[len(train) * 4 // 5 :]
+    errors = np.sort((held_back.eval(guess) - held_back[LABEL]).abs())
+    assert first.upper_c - first.prediction == pytest.approx(
+        errors[math.ceil(0.9 * len(errors)) - 1]
+    )
+
+
 def test_the_candidate_with_the_least_error_is_put_in_use(small, train):
     rows = run(plans.retrain_and_promote, small).collect()
     sizes = {"persistence": 0, "saved": len(train) // 2, "retrained": len(train)}
@@ -280,8 +291,19 @@ def test_smoothing_equals_one_pass_through_each_city(odd, at_either_size):
     assert_same_rows(run(plans.smoothing_forecast, odd), expected)
 
 
-def test_the_chance_of_precipitation_beats_the_base_rate(small):
+def test_the_chance_of_precipitation_beats_the_base_rate(small, held_out):
+    cleaned = stated_frame(small.folder, "clean_observations").sort_values("observed_at")
+    codes = {
+        "wet_now": cleaned.weather_code, "wet_next": cleaned.groupby("city").weather_code.shift(-1)
+    }
+    expected = cleaned[list(READING_KEY)].assign(**codes).dropna().merge(
+        held_out[list(READING_KEY)]
+    )
+    expected = expected.assign(**{name: expected[name].between(51, 99) for name in codes})
     result = run(plans.precipitation_forecast, small).toPandas()
+    assert_same_rows(
+        result[expected.columns].itertuples(index=False), expected.itertuples(index=False)
+    )
     assert result.probability.between(0, 1).all()
     assert ((result.probability - result.wet_next) ** 2).mean() < result.wet_next.var(ddof=0)
 
