@@ -32,7 +32,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Self:
-        """Link every node to ``degree`` others. In the lowest layer it keeps up to twice as many."""
+        """Link every node to ``degree`` others; the lowest layer has room for twice as many."""
         graph = cls(vectors, _empty_layers(len(vectors), degree))
         done = 1
         while done < len(vectors):
@@ -127,9 +127,10 @@ class Graph:
             reached[known] = NO_NODE
 
             fresh = self._nearness(queries, reached)
-            merged = np.hstack([nodes, reached]), np.hstack([nearness, fresh]), np.hstack([waiting, fresh])
-            best = np.argpartition(-merged[1], beam - 1, axis=1)[:, :beam]
-            nodes, nearness, waiting = (_take(values, best) for values in merged)
+            nearness, waiting = np.hstack([nearness, fresh]), np.hstack([waiting, fresh])
+            best = np.argpartition(-nearness, beam - 1, axis=1)[:, :beam]
+            nodes = _take(np.hstack([nodes, reached]), best)
+            nearness, waiting = _take(nearness, best), _take(waiting, best)
 
             picked = np.argpartition(-waiting, step - 1, axis=1)[:, :step]
             expands = waiting[rows, picked, None] > -np.inf
@@ -144,7 +145,8 @@ class Graph:
         step = _VALUES_PER_PRODUCT // queries.shape[1] + 1
         for some in (cells[start : start + step] for start in range(0, len(cells), step)):
             asking = queries.take(some // nodes.shape[1], axis=0)
-            nearness[some] = np.einsum("ij,ij->i", asking, self.vectors.take(nodes.take(some), axis=0))
+            asked = self.vectors.take(nodes.take(some), axis=0)
+            nearness[some] = np.einsum("ij,ij->i", asking, asked)
         return nearness.reshape(nodes.shape)
 
 

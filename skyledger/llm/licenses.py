@@ -26,7 +26,8 @@ WHOLE_TEXT = "text"
 
 # Years and holders differ from copy to copy, and so take no part in the comparison.
 _COPYRIGHT_STATEMENT = (
-    r"copyright\W{1,3}(?:c\W{1,3})?\d{4}.{0,80}?(?=all rights|licensed |released |distributed |\r|\n|$)"
+    r"copyright\W{1,3}(?:c\W{1,3})?\d{4}.{0,80}?"
+    r"(?=all rights|licensed |released |distributed |\r|\n|$)"
 )
 _NO_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
 
@@ -46,7 +47,9 @@ def scan_licenses(
         raise ValueError("percent must be from 1 to 100")
     docs = one_per_id(docs).select("doc_id", "text")
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    known = small_frame(docs.sparkSession, numbered, schema_of(template=INT, license=TEXT, text=TEXT))
+    known = small_frame(
+        docs.sparkSession, numbered, schema_of(template=INT, license=TEXT, text=TEXT)
+    )
     known = _bigrams(known, F.lit(True)).withColumnRenamed("size", "template_size")
     known = Lookup.of(known, ["bigram"])
     smallest, largest = known.rows.agg(F.min("template_size"), F.max("template_size")).first()
@@ -55,7 +58,8 @@ def scan_licenses(
         size, slack = F.col("size"), 200 - percent
         return (slack * size >= percent * least) & (percent * size <= slack * most)
 
-    bigrams = _bigrams(_passages(over_all_cores(docs)), within_bounds(F.lit(smallest), F.lit(largest)))
+    fits_a_template = within_bounds(F.lit(smallest), F.lit(largest))
+    bigrams = _bigrams(_passages(over_all_cores(docs)), fits_a_template)
     met = known.join(bigrams).where(within_bounds(F.col("template_size"), F.col("template_size")))
     passage = ["doc_id", "unit", "number"]
     both_sizes = (F.col("size") + F.col("template_size")).alias("sizes")
@@ -66,7 +70,9 @@ def scan_licenses(
     best = first_per_key(similar, passage, [F.desc("dice"), "license"])
     best = first_per_key(best, ["doc_id", "license"], [F.desc("dice"), "unit", "number"])
     ranked = F.struct(-F.col("dice"), F.struct("license", "dice", "unit", "number").alias("match"))
-    found = best.groupBy("doc_id").agg(F.sort_array(F.collect_list(ranked))["match"].alias("matches"))
+    found = best.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(ranked))["match"].alias("matches")
+    )
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.col("matches")[0]["license"].alias("license"),
@@ -84,7 +90,8 @@ def normalised_words(text: Column) -> Column:
 
 def _passages(docs: DataFrame) -> DataFrame:
     """The ``text`` of every passage. A unit that does not divide the document is left out."""
-    units = [(WHOLE_TEXT, F.array("text"))] + [(unit, F.split("text", at)) for unit, at in UNITS.items()]
+    units = [(WHOLE_TEXT, F.array("text"))]
+    units += [(unit, F.split("text", at)) for unit, at in UNITS.items()]
     entries = [F.struct(F.lit(unit).alias("unit"), parts.alias("parts")) for unit, parts in units]
     divided = docs.select("doc_id", F.inline(F.array(*entries)))
     divided = divided.where((F.size("parts") > 1) | (F.col("unit") == WHOLE_TEXT))

@@ -27,10 +27,10 @@ class Resemblance:
     """Texts are linked if the Jaccard similarity of their word shingles is ``percent`` or more.
 
     A signature is split into ``chunks``. By the pigeonhole principle, two signatures that differ in
-    at most ``most_distance`` symbols have a chunk with at most ``chunk_errors`` differences (Norouzi,
-    Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012). Chunks are
-    made as long as they can be while a pair of exactly ``percent`` lies beyond that distance with
-    no more than ``miss_probability``. For more similar pairs that chance falls steeply.
+    at most ``most_distance`` symbols have a chunk with at most ``chunk_errors`` differences
+    (Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012).
+    Chunks are as long as they can be while a pair of exactly ``percent`` lies beyond that distance
+    with no more than ``miss_probability``. For more similar pairs that chance falls steeply.
     """
 
     shingle_words: int = 5
@@ -56,10 +56,14 @@ class Resemblance:
 
         def missed(symbols: int) -> float:
             beyond = range(self.most_distance + 1, symbols + 1)
-            return sum(math.comb(symbols, k) * differ**k * (1 - differ) ** (symbols - k) for k in beyond)
+            return sum(
+                math.comb(symbols, k) * differ**k * (1 - differ) ** (symbols - k) for k in beyond
+            )
 
         lengths = range(self.chunk_errors + 1, MOST_CHUNK_SYMBOLS + 1)
-        return max((n for n in lengths if missed(n * self.chunks) <= self.miss_probability), default=0)
+        return max(
+            (n for n in lengths if missed(n * self.chunks) <= self.miss_probability), default=0
+        )
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Per text, the sorted 64-bit hashes of its distinct shingles, with A to Z in lower case.

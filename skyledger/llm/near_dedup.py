@@ -48,16 +48,24 @@ def duplicate_groups(
     A task compares about twice ``block_rows`` documents at a time, which does not affect results.
     """
     texts = one_per_id(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = materialize(over_all_cores(texts).mapInArrow(partial(_sign, resemblance), _SIGNED_COLUMNS))
+    signed = materialize(
+        over_all_cores(texts).mapInArrow(partial(_sign, resemblance), _SIGNED_COLUMNS)
+    )
     originals = signed.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
-    originals = materialize(originals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    originals = materialize(
+        originals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
 
     links = _links(originals, texts, resemblance, block_rows)
     components = connected_components(links)
-    least = Lookup.of(components.groupBy("component").agg(F.min("node").alias("least")), ["component"])
+    least = Lookup.of(
+        components.groupBy("component").agg(F.min("node").alias("least")), ["component"]
+    )
     linked = least.join(components).select(F.col("node").alias("original"), "least")
 
-    copied = originals.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("original"))
+    copied = originals.where(F.col("copies") > 1).select(
+        "digest", F.col("doc_id").alias("original")
+    )
     rows = Lookup(copied, ["digest"]).join(signed.drop("signature"), "left")
     rows = rows.withColumn("original", F.coalesce("original", "doc_id"))
     component = F.coalesce("least", "original")
@@ -76,7 +84,9 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 
 
 @stores_result
-def _links(originals: DataFrame, texts: DataFrame, resemblance: Resemblance, block_rows: int) -> DataFrame:
+def _links(
+    originals: DataFrame, texts: DataFrame, resemblance: Resemblance, block_rows: int
+) -> DataFrame:
     members = materialize(_shared_keys(originals, resemblance))
     centrality = members.groupBy("doc_id").agg(F.sum("crowd").alias("centrality"))
     involved = centrality.join(originals.select("doc_id", "n_shingles", "signature"), "doc_id")
@@ -107,7 +117,8 @@ def _shared_keys(originals: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _most_central() -> Column:
     """The id with the highest centrality; a hash of the id settles ties alike under all keys."""
-    return F.max_by("doc_id", F.col("centrality") + F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**30)
+    tie_breaker = F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) / 2**30
+    return F.max_by("doc_id", F.col("centrality") + tie_breaker)
 
 
 def _stars(members: DataFrame, involved: Lookup) -> DataFrame:
@@ -147,7 +158,9 @@ def _sign(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _index_entries(resemblance: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _index_entries(
+    resemblance: Resemblance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in slices_by_size(batches, "signature"):
         keys = resemblance.keys(as_symbols(batch["signature"].to_pylist()))
         ids = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])

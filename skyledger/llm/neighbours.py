@@ -61,7 +61,9 @@ class VectorIndex:
     shape: GraphShape
 
     @classmethod
-    def build(cls, rows: DataFrame, shape: GraphShape = GraphShape(), folder: str | None = None) -> Self:
+    def build(
+        cls, rows: DataFrame, shape: GraphShape = GraphShape(), folder: str | None = None
+    ) -> Self:
         """Index every row, into a new ``folder`` or else into scratch space."""
         spark = rows.sparkSession
         folder = folder or scratch_folder(spark)
@@ -70,7 +72,9 @@ class VectorIndex:
         graphs = vectors.withColumn("shard", _one_of(shards)).groupBy(*_GRAPH)
         nodes = graphs.applyInArrow(lambda shard: _build_shard(shard, shape), _NODE_COLUMNS)
         nodes.write.parquet(f"{folder}/nodes")
-        files.write_record(spark, f"{folder}/index.json", {"shards": shards, "shape": asdict(shape)})
+        files.write_record(
+            spark, f"{folder}/index.json", {"shards": shards, "shape": asdict(shape)}
+        )
         return cls.load(spark, folder)
 
     @classmethod
@@ -134,7 +138,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, degree: int, count: int, bea
         return _FOUND.empty_table()
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
     ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard)
-    _, first_rows, sizes = np.unique(shard["node"].to_numpy(), return_index=True, return_counts=True)
+    _, first_rows, sizes = np.unique(
+        shard["node"].to_numpy(), return_index=True, return_counts=True
+    )
     neighbours = shard["neighbours"].combine_chunks().flatten().to_numpy()
     graph = Graph.from_flat(_directions(vectors[first_rows]), degree, neighbours)
 
@@ -158,7 +164,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, degree: int, count: int, bea
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
-    """The vectors, each scaled by a power of two so that squaring neither overflows nor vanishes."""
+    """The vectors, each scaled by a power of two so that its squares stay in range."""
     vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 

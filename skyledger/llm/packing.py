@@ -58,7 +58,7 @@ def pack(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` in order, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per sequence: its ``ids`` in order, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return packed.groupBy("sequence_id").agg(parts).select(
         "sequence_id",
@@ -69,7 +69,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def best_two_fit(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[list[int], int]]:
-    """Fillings that use up ``counts`` pieces of each length: their lengths, and how often to use each."""
+    """Lists of lengths, each with its number of sequences, that use up ``counts`` exactly."""
     left = np.zeros(capacity + 1, np.int64)
     left[list(counts)] = list(counts.values())
     while left.any():
@@ -98,7 +98,7 @@ def _fill(left: np.ndarray, capacity: int) -> list[int]:
 
 
 def _tightest_pair(left: np.ndarray, room: int) -> list[int]:
-    """The two pieces with the largest sum within ``room``, as equal as possible; none if no two fit."""
+    """The most equal two of the pieces with the largest sum within ``room``, if any two fit."""
     pieces = np.repeat(np.arange(room + 1), np.minimum(left[: room + 1], 2))
     partner = np.searchsorted(pieces, room - pieces, side="right") - 1
     shorter = np.flatnonzero(partner > np.arange(len(pieces)))[::-1]

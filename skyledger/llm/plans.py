@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that have a Jaccard similarity of 0.8 with an earlier one."""
+    """Every document without the lines that have a similarity of 0.8 with an earlier one."""
     docs = over_all_cores(read_table(spark, data_dir, "documents"))
     shortened = line_dedup.remove_similar_lines(docs)
     return shortened.select("doc_id", "text", F.size("removed").alias("n_removed"), "removed")
@@ -110,7 +110,7 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's counts, whether the quality rules keep it, and the signals that stand out."""
+    """Every document's counts, whether the rules keep it, and the signals that stand out."""
     judged = quality.judge(over_all_cores(read_table(spark, data_dir, "documents")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     outliers = F.array_join("outliers", ",").alias("outliers")

@@ -68,7 +68,7 @@ class Rules:
 
 
 def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per row of ``docs``: its counts, ``base_failed``, its ``outliers`` and whether it is ``kept``.
+    """Per row: its counts, ``base_failed``, its ``outliers`` and whether it is ``kept``.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored. A null
     or empty text has no words and fails the base rules, and a long one is measured whole. A null
@@ -130,7 +130,9 @@ def fences(sketches: DataFrame, rules: Rules = Rules()) -> DataFrame:
         lower, upper = F.col("low") - margin("low"), F.col("high") + margin("high")
         fence = F.struct(lower.alias("lower"), upper.alias("upper"))
         found = quantiles.quantiles(quantiles.merge(sketches, key), key, shares)
-        return found.select(*key, F.when(found["count"] >= rules.least_documents, fence).alias(name))
+        return found.select(
+            *key, F.when(found["count"] >= rules.least_documents, fence).alias(name)
+        )
 
     of_language = Lookup.of(fence_per(["lang", "signal"], "shared"), ["lang", "signal"])
     both = of_language.join(fence_per([*GROUP, "signal"], "own"))
@@ -162,7 +164,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\s]")),
     }
-    return rows.select("doc_id", *GROUP, *(n.cast("long").alias(name) for name, n in counts.items()))
+    return rows.select(
+        "doc_id", *GROUP, *(n.cast("long").alias(name) for name, n in counts.items())
+    )
 
 
 def _hashed_windows(all_words: Column) -> Column:

@@ -30,7 +30,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def attach(rows: DataFrame, stored: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
+def attach(
+    rows: DataFrame, stored: DataFrame, how: str = "inner", key: str = "doc_id"
+) -> DataFrame:
     """Join a stored table to ``rows`` by an id that is frequent in neither.
 
     Its columns replace those of the same name. It is broadcast if it is measured to be small, so

@@ -36,7 +36,9 @@ WITH RECURSIVE split AS (
     FROM shingles AS one JOIN shingles AS other USING (shingle) GROUP BY ALL
 ), links AS MATERIALIZED (
     SELECT source, target
-    FROM shared JOIN sizes AS one ON one.doc_id = source JOIN sizes AS other ON other.doc_id = target
+    FROM shared
+    JOIN sizes AS one ON one.doc_id = source
+    JOIN sizes AS other ON other.doc_id = target
     WHERE 100 * n_shared >= 80 * (one.n_shingles + other.n_shingles - n_shared)
 ), reached (doc_id, other_id) AS (
     SELECT doc_id, doc_id FROM documents

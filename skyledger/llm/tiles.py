@@ -76,28 +76,29 @@ class TileComparison:
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """From seats with texts, the links that span each tile's similar documents."""
-        members = (
-            _Member(*seat, len(shingles), self.resemblance.signature(shingles), shingles)
-            for batch in slices_by_size(batches, "text")
-            for seat, shingles in zip(
-                _rows(batch.select(_SEAT)), self.resemblance.shingle_sets(batch["text"]), strict=True
-            )
-        )
-        for tile in _tiles(members):
+        for tile in _tiles(self._with_shingles(batches)):
             left, right = self._candidates(tile)
             sizes = np.array([member.n_shingles for member in tile])
             shared = _overlaps([member.shingles for member in tile], left, right)
-            similar = 100 * shared >= self.resemblance.percent * (sizes[left] + sizes[right] - shared)
+            union = sizes[left] + sizes[right] - shared
+            similar = 100 * shared >= self.resemblance.percent * union
             yield from _spanning_links(tile, left[similar], right[similar])
 
+    def _with_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Member]:
+        for batch in slices_by_size(batches, "text"):
+            sets = self.resemblance.shingle_sets(batch["text"])
+            for seat, shingles in zip(_rows(batch.select(_SEAT)), sets, strict=True):
+                yield _Member(*seat, len(shingles), self.resemblance.signature(shingles), shingles)
+
     def _candidates(self, tile: list[_Member]) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that sizes and signatures allow, as two arrays of places in the tile."""
         key, left_block, right_block = tile[0][: len(_TILE)]
         blocks, labels, sizes = np.array([(m.block, m.label, m.n_shingles) for m in tile]).T
         left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
         left, right = np.repeat(left, len(right)), np.tile(right, len(left))
-        smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        wanted = (labels[left] != labels[right]) & (100 * smaller >= self.resemblance.percent * larger)
+        both = sizes[left], sizes[right]
+        wanted = 100 * np.minimum(*both) >= self.resemblance.percent * np.maximum(*both)
+        wanted &= labels[left] != labels[right]
         if left_block == right_block:
             wanted &= left < right
         left, right = left[wanted], right[wanted]
@@ -133,7 +134,7 @@ def confirmed_links(
 def _by_tile(
     seats: DataFrame, visit: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], names: tuple
 ) -> DataFrame:
-    """Run ``visit`` over rows that come tile by tile. It yields rows of the long columns ``names``."""
+    """Run ``visit`` over rows that come tile by tile. It yields the long columns ``names``."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(visit(batches), _ROWS_PER_BATCH):
@@ -152,7 +153,7 @@ def _tiles(members: Iterable[_Member]) -> Iterator[list[_Member]]:
 
 
 def _overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The size of the intersection of each pair of sets, from products of their incidence matrix."""
+    """How many shingles each pair of sets shares, from products of their incidence matrix."""
     shingles = np.concatenate(sets)
     order = np.argsort(shingles)
     owners = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[order]

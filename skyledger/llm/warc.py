@@ -42,7 +42,12 @@ MOST_READ_BYTES = 4 << 20
 MOST_TASK_BYTES = 128 << 20
 
 _PAGE = schema_of(
-    page_id=LONG, url=TEXT, payload_bytes=LONG, payload_digest=TEXT, record_type=TEXT, refers_to=LONG
+    page_id=LONG,
+    url=TEXT,
+    payload_bytes=LONG,
+    payload_digest=TEXT,
+    record_type=TEXT,
+    refers_to=LONG,
 )
 RECORD = schema_of(_PAGE, payload=BINARY)
 INDEX = schema_of(_PAGE, file=TEXT, offset=LONG, length=LONG)
@@ -124,7 +129,8 @@ class WebArchive:
         places = (self.index() if selected is None else selected).select(*Place._fields)
         wanted_bytes = places.agg(F.zeroifnull(F.sum("length"))).first()[0]
         tasks = task_count(self.spark, wanted_bytes, MOST_READ_BYTES, MOST_TASK_BYTES)
-        ordered = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+        ordered = places.repartitionByRange(tasks, "file", "offset")
+        ordered = ordered.sortWithinPartitions("file", "offset")
         return ordered.mapInArrow(partial(_fetch, self._records_uri()), RECORD)
 
     def _records_uri(self) -> str:
@@ -137,7 +143,8 @@ def coalesce_reads(places: Iterable[Place]) -> Iterator[list[Place]]:
     run: list[Place] = []
     for place in places:
         if run and (
-            place.offset - run[-1].end > MOST_GAP_BYTES or place.end - run[0].offset > MOST_READ_BYTES
+            place.offset - run[-1].end > MOST_GAP_BYTES
+            or place.end - run[0].offset > MOST_READ_BYTES
         ):
             yield run
             run = []
@@ -151,7 +158,9 @@ def _store(
 ) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
     system.create_dir(folder)
-    records = (Record(**row) for part in slices_by_size(batches, "payload") for row in part.to_pylist())
+    records = (
+        Record(**row) for part in slices_by_size(batches, "payload") for row in part.to_pylist()
+    )
 
     def fill_file(first: Record) -> Iterator[tuple]:
         name, offset = f"{uuid.uuid4().hex}.warc.gz", 0

@@ -15,7 +15,7 @@ _COMPRESSION_LEVEL = 3
 
 
 class Record(NamedTuple):
-    """A page. A revisit has no ``payload``, but names the size and SHA-256 of the one it repeats."""
+    """A page. A revisit has no ``payload``, only the size and SHA-256 of the one it repeats."""
 
     page_id: int
     url: str | None
@@ -47,7 +47,9 @@ def encode(record: Record, collection: str, date: str) -> bytes:
     if record.record_type == REVISIT:
         fields["WARC-Profile"] = _IDENTICAL_PAYLOAD
         fields["WARC-Refers-To"] = f"<{collection}#{record.refers_to}>"
-    return gzip.compress(_header("WARC/1.1", fields) + block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0)
+    return gzip.compress(
+        _header("WARC/1.1", fields) + block + _BLANK_LINE, _COMPRESSION_LEVEL, mtime=0
+    )
 
 
 def decode(member: bytes) -> Record:

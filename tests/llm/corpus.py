@@ -37,8 +37,9 @@ def split(text: str | None) -> list[str]:
 def prose(draw: random.Random, count: int, syllables: int = 3) -> list[str]:
     """Words of which a few are very common."""
     parts = [first + second for first in "bdfgklmnprst" for second in "aeiou"]
+    common = ("the", "of", "and")
     return [
-        draw.choice(("the", "of", "and")) if draw.random() < 0.2 else "".join(draw.choices(parts, k=syllables))
+        draw.choice(common) if draw.random() < 0.2 else "".join(draw.choices(parts, k=syllables))
         for _ in range(count)
     ]
 

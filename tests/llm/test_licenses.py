@@ -17,13 +17,17 @@ def test_size_bounds_lose_no_match(spark):
         variant
         for words in templates.values()
         for change in range(0, len(words) // 2 + 2)
-        for variant in (edited(draw, words, change // 3), words[change:], words + prose(draw, change))
+        for variant in (
+            edited(draw, words, change // 3), words[change:], words + prose(draw, change)
+        )
     ]
 
     def best(words):
         own = set(pairwise(words))
         sets = {name: set(pairwise(template)) for name, template in sorted(templates.items())}
-        scores = {name: 2 * len(own & other) / (len(own) + len(other)) for name, other in sets.items()}
+        scores = {
+            name: 2 * len(own & other) / (len(own) + len(other)) for name, other in sets.items()
+        }
         name = max(scores, key=scores.get)
         return (name, scores[name]) if scores[name] >= 0.8 else (None, None)
 
@@ -43,7 +47,7 @@ def test_licences_as_files_headers_lines_and_sentences(spark):
         (f"{filler}\n{FULL_TEXTS['GPL-2.0']}\n{filler}", [("GPL-2.0", "paragraph", 1)]),
         (f"{ODD_TEXTS[-1]}\nLicenced under CC BY-NC 4.0.", [("CC-BY-NC-4.0", "line", 1)]),
         (
-            f"{filler}. Released under the MIT License. Copyright 1999 Birch Ltd, all rights reserved",
+            f"{filler}. Released under the MIT License. Copyright 1999 Birch, all rights reserved",
             [("LicenseRef-Proprietary", "sentence", 2), ("MIT", "sentence", 1)],
         ),
         ("The dog slept under the table, its license long expired.", []),

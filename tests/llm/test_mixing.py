@@ -37,16 +37,21 @@ def test_capped_targets_are_reshared_and_met(spark, at_either_size):
         assert abs(row.copies - row.target / max(row.source_size, 1)) < 1
         assert row.taken == row.copies * row.size
     for source, target in targets.items():
-        assert sum(row.taken for row in rows if row.source == source) == pytest.approx(target, rel=0.01)
+        taken = sum(row.taken for row in rows if row.source == source)
+        assert taken == pytest.approx(target, rel=0.01)
 
     copies = take_copies(docs, mixed)
     assert copies.columns == docs.columns
-    assert Counter(row.doc_id for row in copies.collect()) == Counter({r.doc_id: r.copies for r in rows})
+    assert Counter(row.doc_id for row in copies.collect()) == Counter(
+        {r.doc_id: r.copies for r in rows}
+    )
 
 
 def test_the_sample_has_a_fixed_size_and_unequal_probabilities(spark):
     docs = frame(spark, [(at, "three equal words", "en", "web") for at in range(6000)])
-    settings = {"weights": weights(spark, {"web": 1.0}), "share": 1.4, "priority": F.col("doc_id") % 3 / 2}
+    settings = {
+        "weights": weights(spark, {"web": 1.0}), "share": 1.4, "priority": F.col("doc_id") % 3 / 2
+    }
     mixed = mix(docs, **settings)
     result = mixed.toPandas()
     assert result.copies.sum() == 8400

@@ -73,7 +73,9 @@ def test_signature_distances_follow_the_similarity():
     resemblance = Resemblance(shingle_words=1)
     spans = [(pair, start) for pair in range(2000) for start in (0, 10)]
     texts = [" ".join(f"w{pair}-{start + at}" for at in range(90)) for pair, start in spans]
-    symbols = as_symbols(list(map(resemblance.signature, resemblance.shingle_sets(pa.array(texts)))))
+    symbols = as_symbols(
+        list(map(resemblance.signature, resemblance.shingle_sets(pa.array(texts))))
+    )
     distances = (symbols[::2] != symbols[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(0.2 * symbols.shape[1], rel=0.02)
     assert distances.var() == pytest.approx(0.2 * 0.8 * symbols.shape[1], rel=0.1)

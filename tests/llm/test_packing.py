@@ -56,7 +56,9 @@ def test_sequences_give_back_every_document(spark):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), Counter()
     for row in docs.collect():
         ids = (*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 0)
-        expected.update((row.doc_id, ids[at : at + capacity]) for at in range(0, len(ids), capacity))
+        expected.update(
+            (row.doc_id, ids[at : at + capacity]) for at in range(0, len(ids), capacity)
+        )
 
     packed = pack(with_clashes(token_pieces(docs, tokenizer_file(), capacity, 0)), capacity)
     assert packed.where(f"start <> piece * {capacity} OR rank <> 'extra'").isEmpty()
@@ -64,7 +66,9 @@ def test_sequences_give_back_every_document(spark):
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, ID_TYPE)
         assert len(ids) <= capacity and sequence.offsets[0] == 0
-        found.update(zip(sequence.doc_ids, map(tuple, np.split(ids, sequence.offsets[1:])), strict=True))
+        found.update(
+            zip(sequence.doc_ids, map(tuple, np.split(ids, sequence.offsets[1:])), strict=True)
+        )
     assert found == expected
     assert len(sequences) < 1.01 * sum(len(ids) for _, ids in expected.elements()) / capacity
 

@@ -24,7 +24,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         **dict(enumerate(ODD_TEXTS, 104)),
     }
     texts = planted | {at: wrapped(words, 30) for at, words in enumerate(clean)}
-    docs = awkward(spark, [(at, text, None, ["a", "b", None][at % 3]) for at, text in texts.items()])
+    docs = awkward(
+        spark, [(at, text, None, ["a", "b", None][at % 3]) for at, text in texts.items()]
+    )
 
     columns, results = [*docs.columns, "n_chars"], {}
     docs = docs.selectExpr("*", "CAST(length(text) AS long) AS n_chars")

@@ -37,7 +37,8 @@ def test_nearest_neighbours_have_high_recall(small, tables):
         QUALIFY row_number() OVER (PARTITION BY asked.vec_id
             ORDER BY list_cosine_similarity(asked.embedding, other.embedding) DESC) <= 5
     """).fetchall()
-    found = plans.nearest_neighbours(small.spark, small.folder).select("query_id", "vec_id").collect()
+    found = plans.nearest_neighbours(small.spark, small.folder)
+    found = found.select("query_id", "vec_id").collect()
     assert len(found) == len(truth)
     assert np.mean([tuple(row) in truth for row in found]) >= 0.9
 
@@ -50,7 +51,9 @@ def test_every_licence_line_is_found_and_nothing_else(small, tables):
 
 def test_the_shard_manifest_describes_the_texts(small, tables):
     texts = tables.sql("SELECT doc_id, encode(text) FROM documents").fetchall()
-    manifest = plans.shard_manifest(small.spark, small.folder).select("doc_id", "size", "text_crc32")
+    manifest = plans.shard_manifest(small.spark, small.folder).select(
+        "doc_id", "size", "text_crc32"
+    )
     assert_same_rows(manifest, [(at, len(text) + 1, zlib.crc32(text)) for at, text in texts])
 
 

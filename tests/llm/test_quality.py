@@ -18,10 +18,14 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if split(line)]
     windows = list(zip(words, words[1:], words[2:], strict=False))
     seen = Counter(windows)
-    repeats = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeats = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(
+        repeats
+    ), failed
 
 
 def test_counts_and_base_rules_are_exact(spark):
@@ -29,7 +33,9 @@ def test_counts_and_base_rules_are_exact(spark):
     pieces = ["a", "b", "cd", "é", "#", "<>", " ", " ", " ", "\n", "\t", "\r"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(400))) for _ in range(200)]
     distinct = [f"w{number}" for number in range(50)]
-    at_the_limits = [distinct, distinct[:49], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]]
+    at_the_limits = [
+        distinct, distinct[:49], distinct[:45] + distinct[:15], distinct[:44] + distinct[:15]
+    ]
     docs = awkward(spark, numbered([*ODD_TEXTS, *texts, *map(" ".join, at_the_limits)]))
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     judged = judge(docs)
@@ -51,7 +57,9 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark, at_ei
     usual += [("plain", "en", "tiny"), ("shouted", "unheard-of", "web")]
     unusual = [(style, "en", "web") for style in ("compounds", "symbols", "shouted")]
     unusual += [("plain", "de", "web"), ("shouted", "en", "tiny")]
-    docs = awkward(spark, [(at, styles[style](), *group) for at, (style, *group) in enumerate(unusual + usual)])
+    docs = awkward(
+        spark, [(at, styles[style](), *group) for at, (style, *group) in enumerate(unusual + usual)]
+    )
     kept = keep_good(docs)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == list(range(5, 5 + len(usual)))
@@ -59,7 +67,9 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark, at_ei
 
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(1000))
-    rows = spark.createDataFrame([(0, at % 7, float(v)) for at, v in enumerate(values)], "k int, part int, v double")
+    rows = spark.createDataFrame(
+        [(0, at % 7, float(v)) for at, v in enumerate(values)], "k int, part int, v double"
+    )
     merged = quantiles.merge(quantiles.sketch(rows, ["k", "part"], "v"), ["k"])
     assert_same_rows(merged, quantiles.sketch(rows, ["k"], "v"))
     shares = {"low": 0.1, "median": 0.5, "high": 0.99}

@@ -6,6 +6,8 @@ from tests.llm.corpus import frame
 
 
 def test_conflicting_rows_under_one_id_resolve_alike_in_any_order(spark):
-    rows = [(1, "b", "en", "web"), (1, "a", "de", None), (2, None, None, None), (None, "c", "en", "web")]
+    rows = [
+        (1, "b", "en", "web"), (1, "a", "de", None), (2, None, None, None), (None, "c", "en", "web")
+    ]
     for ordered in (rows, rows[::-1]):
         assert_same_rows(one_per_id(frame(spark, ordered)), rows[1:3])

@@ -8,7 +8,9 @@ from skyledger.llm.url_filter import ALLOW, BLOCK, Rule, RuleTrie, judge_urls
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpus import with_clashes
 
-RULES = [Rule(BLOCK, "net", "/"), Rule(ALLOW, "Example.net", "/en/"), Rule(BLOCK, "example.com", "/ad")]
+RULES = [
+    Rule(BLOCK, "net", "/"), Rule(ALLOW, "Example.net", "/en/"), Rule(BLOCK, "example.com", "/ad")
+]
 HOSTS = st.lists(st.sampled_from(["a", "b", "ab"]), min_size=1, max_size=3).map(".".join)
 PATHS = st.just("") | st.text("ab/", max_size=4).map("/".__add__)
 

@@ -51,7 +51,9 @@ def test_reads_are_joined_across_small_gaps_up_to_a_size():
 
 def test_an_address_cannot_add_a_header_and_a_wrong_digest_is_noticed():
     digest = hashlib.sha256(b"x").hexdigest()
-    record = warc_records.Record(1, "http://é/\r\nWARC-Type: revisit", 1, digest, "response", None, b"x")
+    record = warc_records.Record(
+        1, "http://é/\r\nWARC-Type: revisit", 1, digest, "response", None, b"x"
+    )
 
     def round_trip(record):
         return warc_records.decode(warc_records.encode(record, "urn:test", "2024-01-01T00:00:00Z"))
