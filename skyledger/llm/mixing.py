@@ -17,7 +17,7 @@ from skyledger.llm.words import words
 from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize
 
-CLASSES_PER_DOUBLING = 2
+CLASSES_PER_DOUBLING = 8
 
 _STRATUM = ("source", "length_class")
 
@@ -79,11 +79,12 @@ def take_copies(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
 
 def word_variety(text: str = "text") -> Column:
-    """The share of distinct words in a text: a ``priority`` that favours text without repetition."""
-    variety = F.transform(
-        F.array(words(text)), lambda found: F.try_divide(F.size(F.array_distinct(found)), F.size(found))
-    )
-    return variety[0]
+    """The share of distinct words in a text: a ``priority`` that disfavours repetition."""
+
+    def distinct_share(found: Column) -> Column:
+        return F.try_divide(F.size(F.array_distinct(found)), F.size(found))
+
+    return F.transform(F.array(words(text)), distinct_share)[0]
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, most_copies: int) -> DataFrame:
@@ -122,8 +123,11 @@ def _with_odds(rows: DataFrame, most_copies: int, seed: int) -> DataFrame:
     inclusion = rest + F.least(rest, 1 - rest) * (F.col("priority") - F.zeroifnull("mean_priority"))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("mix"), "doc_id"), 12) + 0.5) / 2**52
     length_class = F.when(has_words, F.floor(CLASSES_PER_DOUBLING * F.log2("size")))
-    return rows.withColumns(
-        {"certain": F.floor(passes).cast("int"), "inclusion": inclusion, "length_class": length_class}
+    return rows.select(
+        "*",
+        F.floor(passes).cast("int").alias("certain"),
+        inclusion.alias("inclusion"),
+        length_class.alias("length_class"),
     ).withColumn("odds_ratio", F.try_divide(_odds(draw), _odds(F.col("inclusion"))))
 
 
