@@ -15,12 +15,12 @@ from skyledger.sources.scratch import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short or repetitive, null and empty texts too, or is an outlier in its group."""
+    """Drop null, empty, short and repetitive texts, and the outliers of each group."""
     return quality.keep_good(docs)
 
 
 def remove_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that resemble an earlier one, count ``n_chars`` anew, and drop wordless texts."""
+    """Remove lines that resemble an earlier one, recount ``n_chars``, and drop wordless texts."""
     shortened = line_dedup.remove_similar_lines(docs, report=None)
     return shortened.where(has_word("text")).withColumn("n_chars", F.length("text").cast("long"))
 
@@ -31,12 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document from zero to three rows, by its source's weight; none if it has no word."""
+    """Give each document up to three rows, by its source's weight; none if it has no word."""
     return mixing.take_copies(docs, plans.weighted_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated ones too, in sequences. A null text counts as empty."""
+    """Place the tokens of every row, repeated ones too, in sequences. Null counts as empty."""
     return plans.packing_manifest(docs)
 
 
@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in shared scratch space."""
+    """Apply the stages to the folder's ``documents``, storing each result in scratch space."""
     docs = plans.read_table(spark, sf_dir, "documents")
     folder = scratch_folder(spark)
     for name, stage in STAGES:
