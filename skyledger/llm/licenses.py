@@ -6,6 +6,7 @@ Passages meet templates through a join on their bigrams, and only where their si
 threshold to be reached. Everything here is a built-in expression, and no text is shuffled.
 """
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
 from skyledger.llm.license_templates import TEMPLATES, Template
-from skyledger.llm.rows import one_per_id
+from skyledger.llm.rows import one_per_id, spread
 from skyledger.operators.keyed import first_per_key
-from skyledger.operators.layout import over_all_cores
 from skyledger.operators.lookup import Lookup
-from skyledger.schemas import INT, TEXT, schema_of
-from skyledger.sources.tables import small_frame
 
 # What separates the passages of each unit.
 UNITS = {"paragraph": r"\n\s*\n", "line": "\n", "sentence": r"[.!?]\s|\n"}
@@ -29,6 +27,7 @@ _COPYRIGHT_STATEMENT = (
     r"copyright\W{1,3}(?:c\W{1,3})?\d{4}.{0,80}?"
     r"(?=all rights|licensed |released |distributed |\r|\n|$)"
 )
+_TEMPLATE_LIST = "array<struct<template: int, license: string, text: string>>"
 _NO_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
 
 
@@ -46,10 +45,8 @@ def scan_licenses(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     docs = one_per_id(docs).select("doc_id", "text")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    known = small_frame(
-        docs.sparkSession, numbered, schema_of(template=INT, license=TEXT, text=TEXT)
-    )
+    listed = json.dumps([{"template": n, **each._asdict()} for n, each in enumerate(templates)])
+    known = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), _TEMPLATE_LIST)))
     known = _bigrams(known, F.lit(True)).withColumnRenamed("size", "template_size")
     known = Lookup.of(known, ["bigram"])
     smallest, largest = known.rows.agg(F.min("template_size"), F.max("template_size")).first()
@@ -59,7 +56,7 @@ def scan_licenses(
         return (slack * size >= percent * least) & (percent * size <= slack * most)
 
     fits_a_template = within_bounds(F.lit(smallest), F.lit(largest))
-    bigrams = _bigrams(_passages(over_all_cores(docs)), fits_a_template)
+    bigrams = _bigrams(_passages(spread(docs)), fits_a_template)
     met = known.join(bigrams).where(within_bounds(F.col("template_size"), F.col("template_size")))
     passage = ["doc_id", "unit", "number"]
     both_sizes = (F.col("size") + F.col("template_size")).alias("sizes")

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.batches import slices_by_size
 from skyledger.llm.minhash import Resemblance, as_symbols
-from skyledger.llm.rows import attach, one_per_id
+from skyledger.llm.rows import attach, one_per_id, spread
 from skyledger.llm.tiles import TileComparison, confirmed_links
 from skyledger.operators.components import connected_components
-from skyledger.operators.layout import over_all_cores
 from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize, stores_result
 
@@ -48,24 +47,16 @@ def duplicate_groups(
     A task compares about twice ``block_rows`` documents at a time, which does not affect results.
     """
     texts = one_per_id(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = materialize(
-        over_all_cores(texts).mapInArrow(partial(_sign, resemblance), _SIGNED_COLUMNS)
-    )
-    originals = signed.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
-    originals = materialize(
-        originals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    )
+    signed = materialize(spread(texts).mapInArrow(partial(_sign, resemblance), _SIGNED_COLUMNS))
+    equal = signed.where("n_shingles > 0").groupBy("digest", "n_shingles", "signature")
+    originals = materialize(equal.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("size")))
 
-    links = _links(originals, texts, resemblance, block_rows)
-    components = connected_components(links)
-    least = Lookup.of(
-        components.groupBy("component").agg(F.min("node").alias("least")), ["component"]
-    )
-    linked = least.join(components).select(F.col("node").alias("original"), "least")
+    components = connected_components(_links(originals, texts, resemblance, block_rows))
+    least = components.groupBy("component").agg(F.min("node").alias("least"))
+    linked = Lookup.of(least, ["component"]).join(components)
+    linked = linked.select(F.col("node").alias("original"), "least")
 
-    copied = originals.where(F.col("copies") > 1).select(
-        "digest", F.col("doc_id").alias("original")
-    )
+    copied = originals.where("size > 1").select("digest", F.col("doc_id").alias("original"))
     rows = Lookup(copied, ["digest"]).join(signed.drop("signature"), "left")
     rows = rows.withColumn("original", F.coalesce("original", "doc_id"))
     component = F.coalesce("least", "original")

@@ -22,9 +22,9 @@ from skyledger.llm import (
 )
 from skyledger.llm.minhash import Resemblance
 from skyledger.llm.neighbours import VectorIndex
+from skyledger.llm.rows import spread
 from skyledger.llm.url_filter import ALLOW, BLOCK, Rule
 from skyledger.llm.warc import WebArchive
-from skyledger.operators.layout import over_all_cores
 from skyledger.operators.ranking import number_rows
 from skyledger.sources.scratch import scratch_folder
 
@@ -50,7 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that have a similarity of 0.8 with an earlier one."""
-    docs = over_all_cores(read_table(spark, data_dir, "documents"))
+    docs = spread(read_table(spark, data_dir, "documents"))
     shortened = line_dedup.remove_similar_lines(docs)
     return shortened.select("doc_id", "text", F.size("removed").alias("n_removed"), "removed")
 
@@ -111,7 +111,7 @@ def weighted_mix(docs: DataFrame) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts, whether the rules keep it, and the signals that stand out."""
-    judged = quality.judge(over_all_cores(read_table(spark, data_dir, "documents")))
+    judged = quality.judge(spread(read_table(spark, data_dir, "documents")))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     outliers = F.array_join("outliers", ",").alias("outliers")
     return judged.select("doc_id", *counts, "base_failed", "kept", outliers)

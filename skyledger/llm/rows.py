@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.operators.lookup import Lookup
 from skyledger.operators.ranking import number_rows
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows that an id can refer to, for operators whose results are keyed by it.
@@ -22,6 +24,13 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return whole.groupBy("id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a table that is too small to give most cores a split over all of them."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if 2 * size < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name`` behind as many underscores as it takes not to clash with a column of ``rows``."""
     taken = {column.lower() for column in rows.columns}
