@@ -12,6 +12,7 @@ of its prefix words, and only lines that are still unmatched look at all their c
 Everything here is a built-in expression.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
 from skyledger.llm.rows import attach, one_per_id, unused_name
-from skyledger.llm.words import has_word, lines, words
+from skyledger.llm.words import lines, words
 from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize, stores_result
 
@@ -29,11 +30,13 @@ _HASH_BITS = 56
 _CROWDED_LEVEL = 20
 # Fewer hash bits in the join key shrink the shuffle, and can only add candidates.
 _BITS_LEFT_OUT_OF_KEY = 24
+# Lines with more distinct words than this need a second map of parities to be told apart.
+_WORDS_PER_PARITY_MAP = 64
 
 _PLACE = ("doc_id", "line")
 _MATCH = ("match_doc_id", "match_line")
-_SET = ("digest", "size", "parity_a", "parity_b")
-_POSTING = (*_PLACE, "size", "rest", "parity_a", "parity_b")
+_SET = ("digest", "size", "parity", "half_parity")
+_POSTING = (*_PLACE, "size", "parity", "half_parity", "rest")
 
 
 @dataclass(frozen=True)
@@ -109,11 +112,14 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 
 def _frequency_levels(docs: DataFrame, buckets: int) -> DataFrame:
     """One row with an array of ``buckets`` bytes: the level of frequency of each bucket's words."""
-    used = docs.select(F.explode(words("text")).alias("word"))
+    used = docs.select(F.explode(lines("text")).alias("content"))
+    used = used.select(F.explode(words("content")).alias("word"))
     used = used.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"))
     counts = used.union(docs.sparkSession.range(buckets)).groupBy("bucket").count()
     entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(entries, lambda entry: (entry % 128).cast("byte")).alias("levels"))
+    return counts.agg(
+        F.transform(entries, lambda entry: (entry % 128).cast("byte")).alias("levels")
+    )
 
 
 def _line_sets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -126,31 +132,34 @@ def _line_sets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         high = F.shiftleft(F.coalesce(level, F.lit(0)), _HASH_BITS)
         return high.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
-    tokens = F.transform(F.transform(words("content"), lambda word: F.xxhash64(word)), token)
+    hashes = F.array_distinct(F.transform(words("content"), lambda word: F.xxhash64(word)))
+    tokens = F.sort_array(F.transform("hashes", token))
     ordered = (
         docs.select("doc_id", F.posexplode(lines("text")).alias("line", "content"))
-        .where(has_word("content"))
+        .select(*_PLACE, evaluated_once(hashes).alias("hashes"))
+        .where(F.size("hashes") > 0)
         .withColumn("levels", levels)
-        .select(*_PLACE, F.sort_array(F.array_distinct(tokens)).alias("tokens"))
+        .select(*_PLACE, tokens.alias("tokens"))
     )
     size = F.size("tokens").cast("long")
     prefix_size = size - F.ceil(size * similarity.percent / 100) + 1
+    half_parity = _parity("tokens", lambda each: F.shiftright(each, 6).bitwiseAND(1))
     return ordered.select(
         *_PLACE,
         F.xxhash64("tokens").alias("digest"),
         size.alias("size"),
-        _parity(F.col("tokens"), half=0).alias("parity_a"),
-        _parity(F.col("tokens"), half=1).alias("parity_b"),
+        _parity("tokens", lambda _: F.lit(1).cast("long")).alias("parity"),
+        F.when(size > _WORDS_PER_PARITY_MAP, half_parity).alias("half_parity"),
         F.slice("tokens", 1, prefix_size.cast("int")).alias("prefix"),
     )
 
 
-def _parity(tokens: Column, half: int) -> Column:
-    """Half of a map of 128 bits in which every token flips the bit that its hash names."""
+def _parity(tokens: str, counts: Callable[[Column], Column]) -> Column:
+    """A map of 64 bits, in which each token that ``counts`` as 1 flips the bit that it names."""
 
     def flip(bits: Column, token: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-        return F.when(token.bitwiseAND(64) == 64 * half, bits.bitwiseXOR(bit)).otherwise(bits)
+        place = token.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), place))
 
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
@@ -161,37 +170,45 @@ def _promising_postings(sets: DataFrame, percent: int) -> DataFrame:
     ``rest`` counts the line's tokens from this one on. The lists of crowded words are not tested
     here, since a single task would have to hold them.
     """
-    postings = sets.select("*", F.posexplode_outer("prefix").alias("at", "token")).withColumns(
-        {"key": F.shiftright("token", _BITS_LEFT_OUT_OF_KEY), "rest": F.col("size") - F.col("at")}
-    )
-    crowded = F.shiftright("token", _HASH_BITS) >= _CROWDED_LEVEL
-    rare = postings.where(~crowded).select("key", *_POSTING)
-    partners = _as_partner(rare).withColumnRenamed("key", "match_key")
-    elsewhere = (F.col("doc_id") != F.col("match_doc_id")) | (F.col("line") != F.col("match_line"))
-    paired = (F.col("key") == F.col("match_key")) & _passes_filters(percent) & elsewhere
-    promising = rare.join(partners.hint("merge"), paired, "left_semi")
-    return promising.union(postings.where(crowded).select("key", *_POSTING))
+    key = F.shiftright("token", _BITS_LEFT_OUT_OF_KEY).alias("key")
+    # Spark would move the join below a projection, and its sides could not share one shuffle.
+    generated = F.inline(F.array(F.struct((F.col("size") - F.col("at")).alias("rest"), key)))
+    postings = sets.select("*", F.posexplode_outer("prefix").alias("at", "token"))
+    postings = postings.select(*_POSTING[:-1], generated)
+    crowded = F.shiftright("key", _HASH_BITS - _BITS_LEFT_OUT_OF_KEY) >= _CROWDED_LEVEL
+    rare = postings.where(~crowded)
+    same = {name: F.col(f"own.{name}") == F.col(f"match.{name}") for name in ("key", *_PLACE)}
+    elsewhere = ~(same["doc_id"] & same["line"])
+    paired = same["key"] & _passes_filters(percent, "own.", "match.") & elsewhere
+    promising = rare.alias("own").join(rare.alias("match").hint("merge"), paired, "left_semi")
+    return promising.union(postings.where(crowded))
 
 
 def _as_partner(postings: DataFrame) -> DataFrame:
     return postings.withColumnsRenamed({name: f"match_{name}" for name in _POSTING})
 
 
-def _suffices(overlap: Column, percent: int) -> Column:
-    """Whether this many shared words make a line and its partner similar."""
-    return (100 + percent) * overlap >= percent * (F.col("size") + F.col("match_size"))
+def _suffices(overlap: Column, both_sizes: Column, percent: int) -> Column:
+    """Whether this many shared words make two lines similar."""
+    return (100 + percent) * overlap >= percent * both_sizes
 
 
-def _passes_filters(percent: int) -> Column:
-    """Whether two lines can be similar if the token they meet under is the first they share."""
-    size, other = F.col("size"), F.col("match_size")
+def _passes_filters(percent: int, own: str = "", match: str = "match_") -> Column:
+    """Whether two lines can be similar if the token they meet under is the first they share.
+
+    The names of their columns start with ``own`` and ``match``.
+    """
+
+    def both(name: str) -> list[Column]:
+        return [F.col(own + name), F.col(match + name)]
+
+    size, other = both("size")
     by_length = 100 * F.least(size, other) >= percent * F.greatest(size, other)
-    by_position = _suffices(F.least("rest", "match_rest"), percent)
-    unshared = sum(
-        F.bit_count(F.col(half).bitwiseXOR(F.col(f"match_{half}")))
-        for half in ("parity_a", "parity_b")
-    )
-    return by_length & by_position & _suffices(F.shiftright(size + other - unshared, 1), percent)
+    by_position = _suffices(F.least(*both("rest")), size + other, percent)
+    flipped, in_half = (one.bitwiseXOR(two) for one, two in map(both, ("parity", "half_parity")))
+    in_halves = F.bit_count(in_half) + F.bit_count(flipped.bitwiseXOR(in_half))
+    most_shared = F.shiftright(size + other - F.coalesce(in_halves, F.bit_count(flipped)), 1)
+    return by_length & by_position & _suffices(most_shared, size + other, percent)
 
 
 def _verified(docs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
@@ -205,7 +222,7 @@ def _verified(docs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     pairs = Lookup(contents.toDF(*_MATCH, "match_content"), _MATCH).join(pairs)
     shared = F.size(F.array_intersect(words("content"), words("match_content"))).cast("long")
     first = F.min(F.struct(*_MATCH)).alias("first")
-    similar = pairs.where(_suffices(shared, percent))
+    similar = pairs.where(_suffices(shared, F.col("size") + F.col("match_size"), percent))
     return materialize(similar.groupBy(*_PLACE).agg(first).select(*_PLACE, "first.*"))
 
 

@@ -3,15 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import ColumnOrName, as_column
+from skyledger.functions.columns import ColumnOrName, any_of, as_column
 
-WHITE_SPACE = " \t\n\x0b\x0c\r"
+_OTHER_WHITE_SPACE = "\n\t\r\x0b\x0c"
 
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text in order; none for null."""
-    trimmed = F.btrim(as_column(text), F.lit(WHITE_SPACE))
-    return F.when(has_word(text), F.split(trimmed, r"\s+")).otherwise(F.array())
+    # Splitting at one plain character is much faster than splitting at a pattern.
+    text = F.coalesce(as_column(text), F.lit(""))
+    has_other = any_of(text.contains(character) for character in _OTHER_WHITE_SPACE)
+    spaced = F.when(has_other, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def has_word(text: ColumnOrName) -> Column:
