@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skyledger.llm.batches import bounds_of, ranges, slices_by_size, split_words
-from skyledger.operators.layout import over_all_cores
+from skyledger.llm.rows import spread
+from skyledger.llm.shipping import broadcast_with_code
 
 # Ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -104,8 +105,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, most_tokens: int, end_id:
     if most_tokens < 1:
         raise ValueError("a piece must hold at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
-    texts = over_all_cores(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    encoder = broadcast_with_code(docs.sparkSession, Encoder(definition))
+    texts = spread(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     return texts.mapInArrow(partial(_cut, encoder, most_tokens, end_id), PIECE_COLUMNS)
 
 

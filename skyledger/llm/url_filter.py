@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.shipping import broadcast_with_code
 from skyledger.operators.layout import BROADCAST_BYTES_SETTING, broadcast_bytes
 
 ALLOW, BLOCK = "allow", "block"
@@ -109,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = ALLOW) ->
         raise ValueError(f"default must be {ALLOW} or {BLOCK}")
     if trie.size_bytes > broadcast_bytes(spark):
         raise ValueError(f"the rules take {trie.size_bytes} bytes; raise {BROADCAST_BYTES_SETTING}")
-    shared = spark.sparkContext.broadcast(trie)
+    shared = broadcast_with_code(spark, trie)
 
     @F.pandas_udf("rule string, verdict string")
     def decide(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
