@@ -112,6 +112,7 @@ class WebArchive:
         )
 
         archive = cls(pages.sparkSession, folder)
+        files.make_folder(pages.sparkSession, f"{folder}/records")
         date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         store = partial(_store, archive._records_uri(), uuid.uuid4().urn, date, file_bytes)
         records.select(*RECORD.names).mapInArrow(store, INDEX).write.parquet(f"{folder}/index")
@@ -135,7 +136,7 @@ class WebArchive:
 
     def _records_uri(self) -> str:
         system, location = files.locate(self.spark, f"{self.folder}/records")
-        return system.makeQualified(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        return system.resolvePath(location).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
 def coalesce_reads(places: Iterable[Place]) -> Iterator[list[Place]]:
@@ -157,7 +158,6 @@ def _store(
     uri: str, collection: str, date: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
-    system.create_dir(folder)
     records = (
         Record(**row) for part in slices_by_size(batches, "payload") for row in part.to_pylist()
     )
