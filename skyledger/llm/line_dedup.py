@@ -14,13 +14,14 @@ Everything here is a built-in expression.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
-from skyledger.llm.rows import attach, one_per_id, unused_name
-from skyledger.llm.words import lines, words
+from skyledger.llm.rows import attach, broadcast_if_small, one_per_id, unused_name
+from skyledger.llm.words import LINE_WHITE_SPACE, lines, with_plain_spaces, words
 from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize, stores_result
 
@@ -44,16 +45,16 @@ class LineSimilarity:
     """Lines match if their Jaccard similarity is ``percent`` or more.
 
     Words are counted over the whole corpus in ``2 ** rarity_bits`` hash buckets, and every task
-    holds one byte per bucket. More buckets tell rare words apart better, which saves work on a
+    holds one long per bucket. More buckets tell rare words apart better, which saves work on a
     large vocabulary. They never change which lines are removed.
     """
 
     percent: int = 80
-    rarity_bits: int = 20
+    rarity_bits: int = 18
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and 0 <= self.rarity_bits <= 24):
-            raise ValueError("percent must be from 1 to 100, and rarity_bits from 0 to 24")
+        if not (0 < self.percent <= 100 and 0 <= self.rarity_bits <= 22):
+            raise ValueError("percent must be from 1 to 100, and rarity_bits from 0 to 22")
 
 
 def remove_similar_lines(
@@ -91,7 +92,7 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 
     The ids of ``docs`` must be unique and not null.
     """
-    sets = materialize(_line_sets(docs, similarity))
+    sets = materialize(_line_sets(docs, similarity)).where(F.col("size") > 0)
     earliest = F.min(F.struct(*_PLACE)).alias("original")
     classes = sets.groupBy(*_SET).agg(earliest, F.count("*").alias("copies"))
     copied = Lookup.of(classes.where(F.col("copies") > 1).drop("copies"), _SET)
@@ -100,7 +101,7 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
     copies = sets.where(is_copy).select(*_PLACE, "original.*").toDF(*_PLACE, *_MATCH)
 
     percent = similarity.percent
-    postings = materialize(_promising_postings(sets.where(~is_copy), percent))
+    postings = _promising(_postings(sets.where(~is_copy)), percent)
     heads = postings.groupBy("key").agg(F.min(F.struct(*_POSTING)).alias("head"))
     heads = Lookup.of(_as_partner(heads.select("key", "head.*")), ["key"])
     by_head = _verified(docs, heads.join(postings), percent)
@@ -110,36 +111,36 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
     return copies.union(by_head).union(by_search)
 
 
+def _parts(line: str) -> Column:
+    """A line's words, and an empty text wherever white space adjoins white space or an end."""
+    return F.split(with_plain_spaces(line, LINE_WHITE_SPACE), " ")
+
+
 def _frequency_levels(docs: DataFrame, buckets: int) -> DataFrame:
-    """One row with an array of ``buckets`` bytes: the level of frequency of each bucket's words."""
+    """One row with an array that holds the upper bits of the tokens of each bucket's words."""
     used = docs.select(F.explode(lines("text")).alias("content"))
-    used = used.select(F.explode(words("content")).alias("word"))
-    used = used.select(F.xxhash64("word").bitwiseAND(buckets - 1).alias("bucket"))
+    used = used.select(F.explode(_parts("content")).alias("word"))
+    used = used.select(F.hash("word").bitwiseAND(buckets - 1).alias("bucket"))
     counts = used.union(docs.sparkSession.range(buckets)).groupBy("bucket").count()
     entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(
-        F.transform(entries, lambda entry: (entry % 128).cast("byte")).alias("levels")
-    )
+    levels = F.transform(entries, lambda entry: F.shiftleft(entry % 128, _HASH_BITS))
+    return counts.agg(levels.alias("levels"))
 
 
 def _line_sets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per line with a word: its place, a summary of its set, and the rarest tokens of that."""
+    """Per line: its place, a summary of its set, and the rarest tokens of that."""
     buckets = 1 << similarity.rarity_bits
     levels = materialize(_frequency_levels(docs, buckets)).scalar()
 
-    def token(word_hash: Column) -> Column:
-        level = F.get("levels", word_hash.bitwiseAND(buckets - 1).cast("int")).cast("long")
-        high = F.shiftleft(F.coalesce(level, F.lit(0)), _HASH_BITS)
-        return high.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+    def token(word: Column) -> Column:
+        level = F.coalesce(F.get("levels", F.hash(word).bitwiseAND(buckets - 1)), F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
 
-    hashes = F.array_distinct(F.transform(words("content"), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform("hashes", token))
+    tokens = F.array_distinct(F.transform(F.array_remove(_parts("content"), ""), token))
     ordered = (
         docs.select("doc_id", F.posexplode(lines("text")).alias("line", "content"))
-        .select(*_PLACE, evaluated_once(hashes).alias("hashes"))
-        .where(F.size("hashes") > 0)
         .withColumn("levels", levels)
-        .select(*_PLACE, tokens.alias("tokens"))
+        .select(*_PLACE, F.sort_array(tokens).alias("tokens"))
     )
     size = F.size("tokens").cast("long")
     prefix_size = size - F.ceil(size * similarity.percent / 100) + 1
@@ -164,24 +165,37 @@ def _parity(tokens: str, counts: Callable[[Column], Column]) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
 
-def _promising_postings(sets: DataFrame, percent: int) -> DataFrame:
-    """One row per line and prefix token, but for those that the filters leave without a partner.
-
-    ``rest`` counts the line's tokens from this one on. The lists of crowded words are not tested
-    here, since a single task would have to hold them.
-    """
+def _postings(sets: DataFrame) -> DataFrame:
+    """One row per line and prefix token. ``rest`` counts the line's tokens from that one on."""
     key = F.shiftright("token", _BITS_LEFT_OUT_OF_KEY).alias("key")
-    # Spark would move the join below a projection, and its sides could not share one shuffle.
+    # Spark would move a join below a projection, and its sides could not share one shuffle.
     generated = F.inline(F.array(F.struct((F.col("size") - F.col("at")).alias("rest"), key)))
-    postings = sets.select("*", F.posexplode_outer("prefix").alias("at", "token"))
-    postings = postings.select(*_POSTING[:-1], generated)
+    prefixes = sets.select("*", F.posexplode_outer("prefix").alias("at", "token"))
+    return prefixes.select(*_POSTING[:-1], generated)
+
+
+def _promising(postings: DataFrame, percent: int) -> DataFrame:
+    """The stored postings, but for those that the filters leave without a partner.
+
+    The lists of crowded words are not tested here, since a single task would have to hold them.
+    The smaller of two similar lines meets the other early in its prefix, so the late postings,
+    whose words are commoner, need not be compared with each other.
+    """
     crowded = F.shiftright("key", _HASH_BITS - _BITS_LEFT_OUT_OF_KEY) >= _CROWDED_LEVEL
-    rare = postings.where(~crowded)
+    is_early = _suffices(F.col("rest"), 2 * F.col("size"), percent)
+    early, late = postings.where(~crowded & is_early), postings.where(~crowded & ~is_early)
+    met = (_with_partner(rows, early.hint("merge"), percent) for rows in (early, late))
+    found = materialize(reduce(DataFrame.union, met, postings.where(crowded)))
+    late_partners = broadcast_if_small(found.where(~crowded & ~is_early))
+    return found.union(materialize(_with_partner(early, late_partners, percent)))
+
+
+def _with_partner(postings: DataFrame, partners: DataFrame, percent: int) -> DataFrame:
+    """The postings that pass the filters with another line's. A semi join emits no pairs."""
     same = {name: F.col(f"own.{name}") == F.col(f"match.{name}") for name in ("key", *_PLACE)}
     elsewhere = ~(same["doc_id"] & same["line"])
     paired = same["key"] & _passes_filters(percent, "own.", "match.") & elsewhere
-    promising = rare.alias("own").join(rare.alias("match").hint("merge"), paired, "left_semi")
-    return promising.union(postings.where(crowded))
+    return postings.alias("own").join(partners.alias("match"), paired, "left_semi")
 
 
 def _as_partner(postings: DataFrame) -> DataFrame:

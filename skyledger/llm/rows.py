@@ -39,6 +39,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its measured size allows that."""
+    return F.broadcast(stored) if Lookup(stored, []).is_small else stored
+
+
 def attach(
     rows: DataFrame, stored: DataFrame, how: str = "inner", key: str = "doc_id"
 ) -> DataFrame:
@@ -48,7 +53,7 @@ def attach(
     that the texts in ``rows`` stay where they are; otherwise both sides are shuffled by id.
     """
     other_key = unused_name(rows, "other_id")
-    side = F.broadcast(stored) if Lookup(stored, [key]).is_small else stored
+    side = broadcast_if_small(stored)
     kept = rows.drop(*(name for name in stored.columns if name != key))
     joined = kept.join(side.withColumnRenamed(key, other_key), F.col(key) == F.col(other_key), how)
     return joined.drop(other_key)

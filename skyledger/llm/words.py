@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, any_of, as_column
 
-_OTHER_WHITE_SPACE = "\n\t\r\x0b\x0c"
+# The white space, other than the space itself, that can stand inside a line.
+LINE_WHITE_SPACE = "\t\r\x0b\x0c"
 
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text in order; none for null."""
-    # Splitting at one plain character is much faster than splitting at a pattern.
-    text = F.coalesce(as_column(text), F.lit(""))
-    has_other = any_of(text.contains(character) for character in _OTHER_WHITE_SPACE)
-    spaced = F.when(has_other, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(text)
+    spaced = with_plain_spaces(F.coalesce(as_column(text), F.lit("")), "\n" + LINE_WHITE_SPACE)
     return F.array_remove(F.split(spaced, " "), "")
 
 
+def with_plain_spaces(text: ColumnOrName, others: str) -> Column:
+    """A text with spaces for the ``others``, since splitting at a pattern is far slower."""
+    text = as_column(text)
+    has_other = any_of(text.contains(character) for character in others)
+    return F.when(has_other, F.regexp_replace(text, f"[{others}]", " ")).otherwise(text)
+
+
 def has_word(text: ColumnOrName) -> Column:
     """Whether a text has a word; false for null."""
     return F.coalesce(as_column(text).rlike(r"\S"), F.lit(False))

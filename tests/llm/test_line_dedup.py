@@ -1,6 +1,7 @@
 """Line dedup against a comparison of every line with all earlier ones."""
 
 import random
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from skyledger.llm import line_dedup
 from skyledger.llm.line_dedup import LineSimilarity, remove_similar_lines
 from skyledger.sources.scratch import materialize
 from tests.comparison import physical_plan
+from tests.execution import executed_plans
 from tests.llm.corpus import ODD_TEXTS, awkward, edited, frame, numbered, prose, split
 from tests.settings import treated_as_huge
 
@@ -59,7 +61,9 @@ def check(spark, similarity):
 
 
 def test_exactly_the_lines_with_an_earlier_match_go(spark):
-    check(spark, LineSimilarity())
+    with executed_plans(spark) as plans:
+        check(spark, LineSimilarity())
+    assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_a_coarse_order_and_salted_joins_lose_no_match(spark):
@@ -72,9 +76,10 @@ def test_both_sides_of_the_prefix_join_share_one_shuffle(spark):
         frame(spark, numbered(["a b\na b"])), LineSimilarity(rarity_bits=4)
     )
     assert " AS levels" not in physical_plan(sets)
-    postings = line_dedup._promising_postings(materialize(sets), 80)
-    assert len(postings.collect()) == 2
-    assert "ReusedExchange" in physical_plan(postings)
+    with executed_plans(spark) as plans:
+        postings = line_dedup._promising(line_dedup._postings(materialize(sets)), 80)
+    assert postings.count() == 2
+    assert any("ReusedExchange" in plan for plan in plans)
 
 
 def test_no_documents_give_no_rows(spark):
