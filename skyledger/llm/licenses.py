@@ -27,6 +27,7 @@ _COPYRIGHT_STATEMENT = (
     r"copyright\W{1,3}(?:c\W{1,3})?\d{4}.{0,80}?"
     r"(?=all rights|licensed |released |distributed |\r|\n|$)"
 )
+_PASSAGE = ("doc_id", "unit", "number")
 _TEMPLATE_LIST = "array<struct<template: int, license: string, text: string>>"
 _NO_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
 
@@ -45,42 +46,44 @@ def scan_licenses(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     docs = one_per_id(docs).select("doc_id", "text")
+    similar = _similar_passages(_passages(spread(docs)), templates, percent)
+    best = first_per_key(similar, _PASSAGE, [F.desc("dice"), "license"])
+    best = first_per_key(best, ["doc_id", "license"], [F.desc("dice"), "unit", "number"])
+    ranked = F.struct(-F.col("dice"), F.struct("license", "dice", "unit", "number").alias("match"))
+    matches = F.sort_array(F.collect_list(ranked))["match"].alias("matches")
+    return docs.join(best.groupBy("doc_id").agg(matches), "doc_id", "left").select(
+        "doc_id",
+        F.col("matches")[0]["license"].alias("license"),
+        F.col("matches")[0]["dice"].alias("dice"),
+        F.coalesce("matches", F.array()).alias("matches"),
+    )
+
+
+def _similar_passages(
+    passages: DataFrame, templates: Iterable[Template], percent: int
+) -> DataFrame:
+    """Each passage with the ``license`` and ``dice`` of every template that is similar enough."""
     listed = json.dumps([{"template": n, **each._asdict()} for n, each in enumerate(templates)])
-    known = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), _TEMPLATE_LIST)))
-    known = _bigrams(known, F.lit(True)).withColumnRenamed("size", "template_size")
-    known = Lookup.of(known, ["bigram"])
+    as_rows = F.inline(F.from_json(F.lit(listed), _TEMPLATE_LIST))
+    known = _bigrams(passages.sparkSession.range(1).select(as_rows), F.lit(True))
+    known = Lookup.of(known.withColumnRenamed("size", "template_size"), ["bigram"])
     smallest, largest = known.rows.agg(F.min("template_size"), F.max("template_size")).first()
 
     def within_bounds(least: Column, most: Column) -> Column:
         size, slack = F.col("size"), 200 - percent
         return (slack * size >= percent * least) & (percent * size <= slack * most)
 
-    fits_a_template = within_bounds(F.lit(smallest), F.lit(largest))
-    bigrams = _bigrams(_passages(spread(docs)), fits_a_template)
+    bigrams = _bigrams(passages, within_bounds(F.lit(smallest), F.lit(largest)))
     met = known.join(bigrams).where(within_bounds(F.col("template_size"), F.col("template_size")))
-    passage = ["doc_id", "unit", "number"]
     both_sizes = (F.col("size") + F.col("template_size")).alias("sizes")
-    scored = met.groupBy(*passage, "template", "license", both_sizes).count()
+    scored = met.groupBy(*_PASSAGE, "template", "license", both_sizes).count()
     similar = scored.where(200 * F.col("count") >= percent * F.col("sizes"))
-    similar = similar.withColumn("dice", 2 * F.col("count") / F.col("sizes"))
-
-    best = first_per_key(similar, passage, [F.desc("dice"), "license"])
-    best = first_per_key(best, ["doc_id", "license"], [F.desc("dice"), "unit", "number"])
-    ranked = F.struct(-F.col("dice"), F.struct("license", "dice", "unit", "number").alias("match"))
-    found = best.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(ranked))["match"].alias("matches")
-    )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
-        "doc_id",
-        F.col("matches")[0]["license"].alias("license"),
-        F.col("matches")[0]["dice"].alias("dice"),
-        F.coalesce("matches", F.array()).alias("matches"),
-    )
+    return similar.withColumn("dice", 2 * F.col("count") / F.col("sizes"))
 
 
 def normalised_words(text: Column) -> Column:
     """The runs of letters and digits in lower case, without copyright statements, spelled alike."""
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    spelled = F.regexp_replace(F.lower(text), "licenc", "licens")
     cleared = F.regexp_replace(spelled, _COPYRIGHT_STATEMENT, " ")
     return F.array_remove(F.split(cleared, _NO_LETTER_OR_DIGIT), "")
 
@@ -100,7 +103,8 @@ def _bigrams(rows: DataFrame, wanted: Column) -> DataFrame:
     carried = [name for name in rows.columns if name != "text"]
     following = F.slice("words", 2, F.size("words"))
     hashed = F.transform(following, lambda word, at: F.xxhash64(F.get("words", at), word))
-    split = rows.select(*carried, normalised_words(F.col("text")).alias("words"))
-    sets = split.select(*carried, evaluated_once(F.array_distinct(hashed)).alias("bigrams"))
-    sets = sets.withColumn("size", F.size("bigrams").cast("long")).where(wanted)
-    return sets.select(*carried, "size", F.explode("bigrams").alias("bigram"))
+    split = rows.select(*carried, evaluated_once(normalised_words(F.col("text"))).alias("words"))
+    sets = split.select(*carried, F.array_distinct(hashed).alias("bigrams"))
+    # Any filter on the size, even an inferred null check, would build every set a second time.
+    sets = sets.withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)).cast("long"))
+    return sets.select(*carried, "size", F.explode(F.when(wanted, sets["bigrams"])).alias("bigram"))
