@@ -41,14 +41,16 @@ def pack(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece").alias("draw")
     length = F.col("length").cast("long")
-    stored = materialize(pieces.select(length, draw, F.struct("*").alias("row")))
+    # Without a last key that differs, a piece that is repeated very often would sort in one task.
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialize(pieces.select(length, draw, serial, F.struct("*").alias("row")))
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(valid_length).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
 
     places = small_frame(pieces.sparkSession, list(_places(counts, capacity)), _PLACES)
-    placed = Lookup(places, ["length"]).join(rank_within(stored, ["length"], ["draw"]))
+    placed = Lookup(places, ["length"]).join(rank_within(stored, ["length"], ["draw", "serial"]))
     nth = F.col("rank") - F.col("first_rank")
     return placed.where((nth >= 0) & (F.col("rank") < F.col("end_rank"))).select(
         "row.*",
