@@ -19,6 +19,7 @@ from skyledger.operators.keyed import top_per_key
 from skyledger.sources import files
 from skyledger.sources.scratch import scratch_folder
 
+BEAM = 256
 QUERIES_PER_BLOCK = 32_768
 
 _GRAPH = ("shard", "dimensions")
@@ -84,13 +85,14 @@ class VectorIndex:
         nodes = spark.read.schema(_NODE_COLUMNS).parquet(f"{folder}/nodes")
         return cls(nodes, record["shards"], GraphShape(**record["shape"]))
 
-    def search(self, queries: DataFrame, count: int, beam: int = 256) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, beam: int | None = BEAM) -> DataFrame:
         """Per ``query_id``, the ``count`` nearest rows found other than the one with its own id.
 
         ``rank`` runs from 1 and ties go to the smaller ``vec_id``. ``score`` is the cosine of the
-        original vectors in double precision. A wider ``beam`` finds more of the true neighbours.
+        original vectors in double precision. A wider ``beam`` finds more of the true neighbours,
+        and without one every row is compared.
         """
-        degree, beam = self.shape.degree, max(beam, count + 1)
+        degree, beam = self.shape.degree, beam and max(beam, count + 1)
         blocks = max(1, math.ceil(queries.count() / QUERIES_PER_BLOCK))
         asking = _usable(queries).withColumn("block", _one_of(blocks))
         asking = asking.withColumn("shard", _each_of(self.shards)).groupBy(*_GRAPH, "block")
@@ -102,6 +104,13 @@ class VectorIndex:
         merged = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
         return merged.select("query_id", "rank", "vec_id", "score")
 
+    def recall(self, queries: DataFrame, count: int, beam: int = BEAM) -> float | None:
+        """The share of the true neighbours that ``search`` finds; none if there are none."""
+        found = self.search(queries, count, beam).select("query_id", "vec_id", "rank")
+        truth = self.search(queries, count, beam=None).select("query_id", "vec_id")
+        both = truth.join(found, ["query_id", "vec_id"], "left")
+        return both.agg(F.try_divide(F.count("rank"), F.count("*"))).first()[0]
+
 
 def _usable(rows: DataFrame) -> DataFrame:
     vectors = one_per_id(rows, "vec_id").select(
@@ -133,7 +142,9 @@ def _build_shard(shard: pa.Table, shape: GraphShape) -> pa.Table:
     return stored.append_column("neighbours", pa.ListArray.from_arrays(row_offsets, neighbours))
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, degree: int, count: int, beam: int) -> pa.Table:
+def _search_shard(
+    shard: pa.Table, block: pa.Table, degree: int, count: int, beam: int | None
+) -> pa.Table:
     if not len(shard) or not len(block):
         return _FOUND.empty_table()
     shard = shard.sort_by([("node", "ascending"), ("vec_id", "ascending")])
@@ -148,7 +159,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, degree: int, count: int, bea
     for start in range(0, len(block), SEARCHES_AT_ONCE):
         some = block.slice(start, SEARCHES_AT_ONCE)
         query_ids, queries = some["vec_id"].to_numpy(), _matrix(some)
-        nodes = graph.search(_directions(queries), beam)[:, : _RESCORED_PER_RESULT * (count + 1)]
+        pointing = _directions(queries)
+        ranked = graph.search(pointing, beam) if beam else np.argsort(-pointing @ graph.vectors.T)
+        nodes = ranked[:, : _RESCORED_PER_RESULT * (count + 1)]
         # The rows of a node tie, so only those with the smallest ids can be among the results.
         exists = np.where(nodes == NO_NODE, 0, sizes[nodes])[:, :, None] > np.arange(count + 1)
         query, place, nth = np.nonzero(exists)

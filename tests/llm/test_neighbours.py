@@ -34,10 +34,11 @@ def test_merged_shards_find_the_true_neighbours(spark, tmp_path, monkeypatch):
     found = sorted(index.search(rows.where("vec_id % 20 = 0"), 5, beam=64).collect())
     cosines = vectors @ vectors.T - 9 * np.eye(len(vectors))
     assert [row[:2] for row in found] == [(q, r) for q in range(0, 3000, 20) for r in range(1, 6)]
-    assert [row.score for row in found] == pytest.approx(
-        [cosines[r[0], r[2]] for r in found], abs=1e-12
-    )
-    assert np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found]) > 0.97
+    exact = [cosines[row.query_id, row.vec_id] for row in found]
+    assert [row.score for row in found] == pytest.approx(exact, abs=1e-12)
+    recall = np.mean([row.vec_id in np.argsort(-cosines[row.query_id])[:5] for row in found])
+    assert recall > 0.97
+    assert index.recall(rows.where("vec_id % 20 = 0"), 5, beam=64) == pytest.approx(recall)
 
 
 def test_a_narrow_search_of_a_large_graph_has_high_recall():
