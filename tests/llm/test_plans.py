@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from skyledger.llm import plans, sql
+from skyledger.llm.__main__ import main
 from tests.comparison import assert_same_rows, assert_same_table
 
 STATED = {
@@ -49,11 +50,10 @@ def test_every_licence_line_is_found_and_nothing_else(small, tables):
     assert_same_rows(found.select("doc_id"), stating.fetchall())
 
 
-def test_the_shard_manifest_describes_the_texts(small, tables):
+def test_the_command_line_writes_a_shard_manifest_of_the_texts(small, tables, tmp_path):
+    main(["shard_manifest", f"--data={small.folder}", f"--output={tmp_path}/out"], small.spark)
+    manifest = small.spark.read.parquet(f"{tmp_path}/out").select("doc_id", "size", "text_crc32")
     texts = tables.sql("SELECT doc_id, encode(text) FROM documents").fetchall()
-    manifest = plans.shard_manifest(small.spark, small.folder).select(
-        "doc_id", "size", "text_crc32"
-    )
     assert_same_rows(manifest, [(at, len(text) + 1, zlib.crc32(text)) for at, text in texts])
 
 
