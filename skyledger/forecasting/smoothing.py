@@ -56,7 +56,7 @@ def _transition() -> np.ndarray:
 def _scan(opens: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The state after every row, where each row that ``opens`` a run begins from its start.
 
-    Each round adds what the rows twice as far back contribute, so a run takes logarithmic rounds.
+    Each pass adds what the rows twice as far back contribute, so even a long run takes few passes.
     """
     states = np.column_stack(_advance(*np.where(opens, starts.T, 0.0), values))
     places = np.arange(len(opens))
