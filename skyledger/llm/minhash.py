@@ -54,16 +54,13 @@ class Resemblance:
         """The length of a chunk; 0 if none meets ``miss_probability``."""
         differ = (1 - self.percent / 100) * (1 - 2**-SYMBOL_BITS)
 
-        def missed(symbols: int) -> float:
-            beyond = range(self.most_distance + 1, symbols + 1)
-            return sum(
-                math.comb(symbols, k) * differ**k * (1 - differ) ** (symbols - k) for k in beyond
-            )
-
-        lengths = range(self.chunk_errors + 1, MOST_CHUNK_SYMBOLS + 1)
-        return max(
-            (n for n in lengths if missed(n * self.chunks) <= self.miss_probability), default=0
-        )
+        def is_safe(length: int) -> bool:
+            n = length * self.chunks
+            beyond = range(self.most_distance + 1, n + 1)
+            missed = sum(math.comb(n, k) * differ**k * (1 - differ) ** (n - k) for k in beyond)
+            return missed <= self.miss_probability
+
+        return max(filter(is_safe, range(self.chunk_errors + 1, MOST_CHUNK_SYMBOLS + 1)), default=0)
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Per text, the sorted 64-bit hashes of its distinct shingles, with A to Z in lower case.
