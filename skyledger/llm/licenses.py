@@ -3,20 +3,22 @@
 The measure is the Dice coefficient over distinct word bigrams. A licence may be a whole document or
 one sentence of it, so the whole text, each paragraph, each line and each sentence are compared.
 Passages meet templates through a join on their bigrams, and only where their sizes allow the
-threshold to be reached. Everything here is a built-in expression, and no text is shuffled.
+threshold to be reached. A document that as a whole shares too few bigrams with every template is
+not divided at all. Everything here is a built-in expression.
 """
 
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
 from skyledger.llm.license_templates import TEMPLATES, Template
-from skyledger.llm.rows import one_per_id, spread
+from skyledger.llm.rows import attach, one_per_id, spread
 from skyledger.operators.keyed import first_per_key
 from skyledger.operators.lookup import Lookup
+from skyledger.sources.scratch import materialize
 
 # What separates the passages of each unit.
 UNITS = {"paragraph": r"\n\s*\n", "line": "\n", "sentence": r"[.!?]\s|\n"}
@@ -46,7 +48,7 @@ def scan_licenses(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     docs = one_per_id(docs).select("doc_id", "text")
-    similar = _similar_passages(_passages(spread(docs)), templates, percent)
+    similar = _similar_passages(spread(docs), _index(docs.sparkSession, templates), percent)
     best = first_per_key(similar, _PASSAGE, [F.desc("dice"), "license"])
     best = first_per_key(best, ["doc_id", "license"], [F.desc("dice"), "unit", "number"])
     ranked = F.struct(-F.col("dice"), F.struct("license", "dice", "unit", "number").alias("match"))
@@ -59,33 +61,36 @@ def scan_licenses(
     )
 
 
-def _similar_passages(
-    passages: DataFrame, templates: Iterable[Template], percent: int
-) -> DataFrame:
-    """Each passage with the ``license`` and ``dice`` of every template that is similar enough."""
+def _index(spark: SparkSession, templates: Iterable[Template]) -> Lookup:
+    """Per ``bigram``, each ``template`` that has it, with its ``license`` and ``template_size``."""
     listed = json.dumps([{"template": n, **each._asdict()} for n, each in enumerate(templates)])
-    as_rows = F.inline(F.from_json(F.lit(listed), _TEMPLATE_LIST))
-    known = _bigrams(passages.sparkSession.range(1).select(as_rows), F.lit(True))
-    known = Lookup.of(known.withColumnRenamed("size", "template_size"), ["bigram"])
-    smallest, largest = known.rows.agg(F.min("template_size"), F.max("template_size")).first()
+    rows = spark.range(1).select(F.inline(F.from_json(F.lit(listed), _TEMPLATE_LIST)))
+    bigrams = _bigrams(_normalised(rows)).withColumnRenamed("size", "template_size")
+    return Lookup.of(bigrams, ["bigram"])
+
+
+def _similar_passages(docs: DataFrame, index: Lookup, percent: int) -> DataFrame:
+    """Each passage with the ``license`` and ``dice`` of every template that is similar enough."""
+
+    def large_enough(one: str, other: str) -> Column:
+        return (200 - percent) * F.col(one) >= percent * F.col(other)
 
-    def within_bounds(least: Column, most: Column) -> Column:
-        size, slack = F.col("size"), 200 - percent
-        return (slack * size >= percent * least) & (percent * size <= slack * most)
+    shared = index.join(_bigrams(_normalised(docs))).groupBy("doc_id", "template", "template_size")
+    candidates = shared.count().where(large_enough("count", "template_size")).select("doc_id")
+    passages = _passages(_normalised(attach(docs, materialize(candidates.distinct()))))
 
-    bigrams = _bigrams(passages, within_bounds(F.lit(smallest), F.lit(largest)))
-    met = known.join(bigrams).where(within_bounds(F.col("template_size"), F.col("template_size")))
+    in_bounds = large_enough("size", "template_size") & large_enough("template_size", "size")
+    met = index.join(_bigrams(passages)).where(in_bounds)
     both_sizes = (F.col("size") + F.col("template_size")).alias("sizes")
     scored = met.groupBy(*_PASSAGE, "template", "license", both_sizes).count()
     similar = scored.where(200 * F.col("count") >= percent * F.col("sizes"))
     return similar.withColumn("dice", 2 * F.col("count") / F.col("sizes"))
 
 
-def normalised_words(text: Column) -> Column:
-    """The runs of letters and digits in lower case, without copyright statements, spelled alike."""
-    spelled = F.regexp_replace(F.lower(text), "licenc", "licens")
-    cleared = F.regexp_replace(spelled, _COPYRIGHT_STATEMENT, " ")
-    return F.array_remove(F.split(cleared, _NO_LETTER_OR_DIGIT), "")
+def _normalised(rows: DataFrame) -> DataFrame:
+    """The rows with their ``text`` in lower case, spelled alike, without copyright statements."""
+    spelled = F.regexp_replace(F.lower("text"), "licenc", "licens")
+    return rows.withColumn("text", F.regexp_replace(spelled, _COPYRIGHT_STATEMENT, " "))
 
 
 def _passages(docs: DataFrame) -> DataFrame:
@@ -98,13 +103,15 @@ def _passages(docs: DataFrame) -> DataFrame:
     return divided.select("doc_id", "unit", F.posexplode("parts").alias("number", "text"))
 
 
-def _bigrams(rows: DataFrame, wanted: Column) -> DataFrame:
-    """One row per distinct ``bigram`` of each ``text`` whose ``size`` in bigrams is ``wanted``."""
+def _bigrams(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``bigram`` of each ``text``, with their number as its ``size``."""
+    words = F.array_remove(F.split("text", _NO_LETTER_OR_DIGIT), "")
     carried = [name for name in rows.columns if name != "text"]
     following = F.slice("words", 2, F.size("words"))
     hashed = F.transform(following, lambda word, at: F.xxhash64(F.get("words", at), word))
-    split = rows.select(*carried, evaluated_once(normalised_words(F.col("text"))).alias("words"))
+    split = rows.select(*carried, evaluated_once(words).alias("words"))
     sets = split.select(*carried, F.array_distinct(hashed).alias("bigrams"))
-    # Any filter on the size, even an inferred null check, would build every set a second time.
+    # Spark infers filters on a nullable size and on a bare array, and would build every set twice.
     sets = sets.withColumn("size", F.coalesce(F.size("bigrams"), F.lit(0)).cast("long"))
-    return sets.select(*carried, "size", F.explode(F.when(wanted, sets["bigrams"])).alias("bigram"))
+    bigram = F.explode(F.when(F.col("size") > 0, F.col("bigrams"))).alias("bigram")
+    return sets.select(*carried, "size", bigram)
