@@ -1,5 +1,6 @@
 """Turn documents into pieces of token ids, with a tokenizer file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator
 from functools import cached_property, partial
 from itertools import batched, chain
@@ -49,6 +50,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, so threads of the tokenizer's own would only compete for it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
