@@ -7,12 +7,11 @@ positional filter and a parity filter (Sandes et al., "Bitmap filter", 2020). No
 a match, and what passes is verified on the words themselves.
 
 One earlier match is enough to remove a line, so a crowd of similar lines is not expanded into
-pairs. Equal sets are collapsed first. Each line is then tried against the earliest line under each
+pairs. Equal lines are collapsed first. Each line is then tried against the earliest line under each
 of its prefix words, and only lines that are still unmatched look at all their candidates.
 Everything here is a built-in expression.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,18 +24,17 @@ from skyledger.llm.words import LINE_WHITE_SPACE, lines, with_plain_spaces, word
 from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize, stores_result
 
-# A token is a word's level of frequency, 2 * log2(count), above 56 bits of its hash.
-_HASH_BITS = 56
-# Words from this level on, with 1,024 uses or more, may head lists of any length.
+# A token is a word's level of frequency, 2 * log2(count), above its hash. Two words with one token
+# still count as two, so a collision can only add candidates.
+_HASH_BITS = 32
+# Words from this level on, in 1,024 lines or more, may head lists of any length.
 _CROWDED_LEVEL = 20
-# Fewer hash bits in the join key shrink the shuffle, and can only add candidates.
-_BITS_LEFT_OUT_OF_KEY = 24
 # Lines with more distinct words than this need a second map of parities to be told apart.
 _WORDS_PER_PARITY_MAP = 64
 
 _PLACE = ("doc_id", "line")
 _MATCH = ("match_doc_id", "match_line")
-_SET = ("digest", "size", "parity", "half_parity")
+_CONTENT = ("digest", "parity")
 _POSTING = (*_PLACE, "size", "parity", "half_parity", "rest")
 
 
@@ -44,9 +42,9 @@ _POSTING = (*_PLACE, "size", "parity", "half_parity", "rest")
 class LineSimilarity:
     """Lines match if their Jaccard similarity is ``percent`` or more.
 
-    Words are counted over the whole corpus in ``2 ** rarity_bits`` hash buckets, and every task
-    holds one long per bucket. More buckets tell rare words apart better, which saves work on a
-    large vocabulary. They never change which lines are removed.
+    Words are counted once a line over the whole corpus, in ``2 ** rarity_bits`` hash buckets, and
+    every task holds one long per bucket. More buckets tell rare words apart better, which saves
+    work on a large vocabulary. They never change which lines are removed.
     """
 
     percent: int = 80
@@ -92,10 +90,10 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 
     The ids of ``docs`` must be unique and not null.
     """
-    sets = materialize(_line_sets(docs, similarity)).where(F.col("size") > 0)
+    sets = _stored_sets(docs, similarity).where(F.col("size") > 0)
     earliest = F.min(F.struct(*_PLACE)).alias("original")
-    classes = sets.groupBy(*_SET).agg(earliest, F.count("*").alias("copies"))
-    copied = Lookup.of(classes.where(F.col("copies") > 1).drop("copies"), _SET)
+    classes = sets.groupBy(*_CONTENT).agg(earliest, F.count("*").alias("copies"))
+    copied = Lookup.of(classes.where(F.col("copies") > 1).drop("copies"), _CONTENT)
     sets = copied.join(sets, "left")
     is_copy = F.coalesce(F.col("original") < F.struct(*_PLACE), F.lit(False))
     copies = sets.where(is_copy).select(*_PLACE, "original.*").toDF(*_PLACE, *_MATCH)
@@ -111,63 +109,70 @@ def later_matches(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
     return copies.union(by_head).union(by_search)
 
 
-def _parts(line: str) -> Column:
-    """A line's words, and an empty text wherever white space adjoins white space or an end."""
-    return F.split(with_plain_spaces(line, LINE_WHITE_SPACE), " ")
+@stores_result
+def _stored_sets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``_line_sets``. Texts are split once; counting and ordering both read the hashes."""
+    return _line_sets(materialize(_hashed_lines(docs)), similarity)
+
 
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Per line: its place, and a ``digest`` and the ``hashes`` of its distinct words.
 
-def _frequency_levels(docs: DataFrame, buckets: int) -> DataFrame:
-    """One row with an array that holds the upper bits of the tokens of each bucket's words."""
-    used = docs.select(F.explode(lines("text")).alias("content"))
-    used = used.select(F.explode(_parts("content")).alias("word"))
-    used = used.select(F.hash("word").bitwiseAND(buckets - 1).alias("bucket"))
-    counts = used.union(docs.sparkSession.range(buckets)).groupBy("bucket").count()
+    Words are told apart by 64 bits, of which ``_HASH_BITS`` are kept.
+    """
+    parts = F.split(with_plain_spaces("content", LINE_WHITE_SPACE), " ")
+    distinct = F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
+    narrowed = F.transform("wide", lambda wide: F.shiftright(wide, 64 - _HASH_BITS).cast("int"))
+    return (
+        docs.select("doc_id", F.posexplode(lines("text")).alias("line", "content"))
+        .select(*_PLACE, F.array_remove(distinct, F.xxhash64(F.lit(""))).alias("wide"))
+        .select(*_PLACE, F.xxhash64("wide").alias("digest"), narrowed.alias("hashes"))
+    )
+
+
+def _frequency_levels(hashed: DataFrame, buckets: int) -> DataFrame:
+    """One row with an array of what, added to the hash of a bucket's word, gives its token."""
+    used = hashed.select(F.explode("hashes").alias("hash"))
+    used = used.select(F.col("hash").bitwiseAND(buckets - 1).alias("bucket"))
+    counts = used.union(hashed.sparkSession.range(buckets)).groupBy("bucket").count()
     entries = F.sort_array(F.collect_list(F.col("bucket") * 128 + F.floor(2 * F.log2("count"))))
-    levels = F.transform(entries, lambda entry: F.shiftleft(entry % 128, _HASH_BITS))
+    levels = F.transform(entries, lambda entry: F.shiftleft(entry % 128, _HASH_BITS) + 2**31)
     return counts.agg(levels.alias("levels"))
 
 
-def _line_sets(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per line: its place, a summary of its set, and the rarest tokens of that."""
+def _line_sets(hashed: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per hashed line: its place, a summary of its set, and the rarest tokens of that."""
     buckets = 1 << similarity.rarity_bits
-    levels = materialize(_frequency_levels(docs, buckets)).scalar()
+    levels = materialize(_frequency_levels(hashed, buckets)).scalar()
 
     def token(word: Column) -> Column:
-        level = F.coalesce(F.get("levels", F.hash(word).bitwiseAND(buckets - 1)), F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
+        return F.coalesce(F.get("levels", word.bitwiseAND(buckets - 1)), F.lit(0)) + word
 
-    tokens = F.array_distinct(F.transform(F.array_remove(_parts("content"), ""), token))
-    ordered = (
-        docs.select("doc_id", F.posexplode(lines("text")).alias("line", "content"))
-        .withColumn("levels", levels)
-        .select(*_PLACE, F.sort_array(tokens).alias("tokens"))
-    )
-    size = F.size("tokens").cast("long")
-    prefix_size = size - F.ceil(size * similarity.percent / 100) + 1
-    half_parity = _parity("tokens", lambda each: F.shiftright(each, 6).bitwiseAND(1))
-    return ordered.select(
+    size = F.size("hashes").cast("long")
+    prefix_size = (size - F.ceil(size * similarity.percent / 100) + 1).cast("int")
+    half_parity = _parity(F.filter("hashes", lambda each: each < 0))
+    return hashed.withColumn("levels", levels).select(
         *_PLACE,
-        F.xxhash64("tokens").alias("digest"),
+        "digest",
         size.alias("size"),
-        _parity("tokens", lambda _: F.lit(1).cast("long")).alias("parity"),
+        _parity(F.col("hashes")).alias("parity"),
         F.when(size > _WORDS_PER_PARITY_MAP, half_parity).alias("half_parity"),
-        F.slice("tokens", 1, prefix_size.cast("int")).alias("prefix"),
+        F.slice(F.sort_array(F.transform("hashes", token)), 1, prefix_size).alias("prefix"),
     )
 
 
-def _parity(tokens: str, counts: Callable[[Column], Column]) -> Column:
-    """A map of 64 bits, in which each token that ``counts`` as 1 flips the bit that it names."""
+def _parity(hashes: Column) -> Column:
+    """A map of 64 bits, in which each hash flips the one that its lowest six bits name."""
 
-    def flip(bits: Column, token: Column) -> Column:
-        place = token.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", counts(token), place))
+    def flip(bits: Column, hashed: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), hashed))
 
-    return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+    return F.aggregate(hashes, F.lit(0).cast("long"), flip)
 
 
 def _postings(sets: DataFrame) -> DataFrame:
     """One row per line and prefix token. ``rest`` counts the line's tokens from that one on."""
-    key = F.shiftright("token", _BITS_LEFT_OUT_OF_KEY).alias("key")
+    key = F.col("token").alias("key")
     # Spark would move a join below a projection, and its sides could not share one shuffle.
     generated = F.inline(F.array(F.struct((F.col("size") - F.col("at")).alias("rest"), key)))
     prefixes = sets.select("*", F.posexplode_outer("prefix").alias("at", "token"))
@@ -181,7 +186,7 @@ def _promising(postings: DataFrame, percent: int) -> DataFrame:
     The smaller of two similar lines meets the other early in its prefix, so the late postings,
     whose words are commoner, need not be compared with each other.
     """
-    crowded = F.shiftright("key", _HASH_BITS - _BITS_LEFT_OUT_OF_KEY) >= _CROWDED_LEVEL
+    crowded = F.shiftright("key", _HASH_BITS) >= _CROWDED_LEVEL
     is_early = _suffices(F.col("rest"), 2 * F.col("size"), percent)
     early, late = postings.where(~crowded & is_early), postings.where(~crowded & ~is_early)
     met = (_with_partner(rows, early.hint("merge"), percent) for rows in (early, late))

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.llm import line_dedup
 from skyledger.llm.line_dedup import LineSimilarity, remove_similar_lines
@@ -72,9 +73,8 @@ def test_a_coarse_order_and_salted_joins_lose_no_match(spark):
 
 
 def test_both_sides_of_the_prefix_join_share_one_shuffle(spark):
-    sets = line_dedup._line_sets(
-        frame(spark, numbered(["a b\na b"])), LineSimilarity(rarity_bits=4)
-    )
+    hashed = materialize(line_dedup._hashed_lines(frame(spark, numbered(["a b\na b"]))))
+    sets = line_dedup._line_sets(hashed, LineSimilarity(rarity_bits=4))
     assert " AS levels" not in physical_plan(sets)
     with executed_plans(spark) as plans:
         postings = line_dedup._promising(line_dedup._postings(materialize(sets)), 80)
@@ -82,6 +82,16 @@ def test_both_sides_of_the_prefix_join_share_one_shuffle(spark):
     assert any("ReusedExchange" in plan for plan in plans)
 
 
+def test_two_words_with_one_token_still_count_as_two(spark):
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    by_hash = line_dedup._hashed_lines(docs).groupBy("hashes")
+    ids = by_hash.agg(F.min("doc_id").alias("one"), F.max("doc_id").alias("two"))
+    _, one, two = (f"w{number}" for number in ids.where("one < two").first())
+    texts = [one, two, f"{one} {two} a b", f"{one} {two} a b c", f"b a {two} {one}"]
+    matches = line_dedup.later_matches(frame(spark, numbered(texts)), LineSimilarity(rarity_bits=4))
+    assert sorted((row.doc_id, row.match_doc_id) for row in matches.collect()) == [(3, 2), (4, 2)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_similar_lines(frame(spark, []), LineSimilarity(rarity_bits=4)).isEmpty()
 
