@@ -226,8 +226,13 @@ def _passes_filters(percent: int, own: str = "", match: str = "match_") -> Colum
     by_position = _suffices(F.least(*both("rest")), size + other, percent)
     flipped, in_half = (one.bitwiseXOR(two) for one, two in map(both, ("parity", "half_parity")))
     in_halves = F.bit_count(in_half) + F.bit_count(flipped.bitwiseXOR(in_half))
-    most_shared = F.shiftright(size + other - F.coalesce(in_halves, F.bit_count(flipped)), 1)
-    return by_length & by_position & _suffices(most_shared, size + other, percent)
+
+    def may_differ_in(count: Column) -> Column:
+        return _suffices(F.shiftright(size + other - count, 1), size + other, percent)
+
+    # The first test rules out nearly all pairs, so the others are seldom evaluated.
+    by_parity = may_differ_in(F.bit_count(flipped))
+    return by_parity & by_length & by_position & may_differ_in(F.zeroifnull(in_halves))
 
 
 def _verified(docs: DataFrame, met: DataFrame, percent: int) -> DataFrame:
