@@ -5,23 +5,26 @@ Either kind is read as rows of ``schemas.MESSAGE`` and takes rows with ``payload
 """
 
 import json
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import ClassVar, Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.functions.times import utc_wall_clock
 from skyledger.sources import files
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import ParquetTable
+from skyledger.sources.tables import ParquetTable, small_frame
 
 KAFKA_BATCH_MESSAGES = 20_000_000
 _KAFKA_EARLIEST = -2
+# Every message is tested against each range of a filter, so their number must not grow.
+MOST_OFFSET_RANGES = 16
 
 # The next offset to read in each partition. It has one entry per partition of the topic at most.
 Offsets = Mapping[int, int]
@@ -47,23 +50,46 @@ def starting_at(messages: DataFrame, offsets: Offsets | None) -> DataFrame:
     """The messages at or after their partition's offset; all of a partition that has none.
 
     The filter consists of plain ranges, so Parquet skips what was read before by its statistics.
+    In a topic of many partitions neighbours share a range, and a join removes what that lets by.
     """
     if not offsets:
         return messages
-    named = sorted(offsets)
-    gaps = [(low, high) for low, high in pairwise(named) if high > low + 1]
-    ranges = [
-        *(f"partition_id = {each} AND msg_offset >= {offsets[each]}" for each in named),
-        *(f"partition_id > {low} AND partition_id < {high}" for low, high in gaps),
-        f"partition_id < {named[0]} OR partition_id > {named[-1]}",
-    ]
-    return messages.where(" OR ".join(ranges))
+    groups = _sharing_a_range(offsets)
+    ranges = [f"partition_id < {min(offsets)} OR partition_id > {max(offsets)}"]
+    for group in groups:
+        span = f"partition_id >= {group[0]} AND partition_id <= {group[-1]}"
+        all_named = group[-1] - group[0] < len(group)
+        start = min(offsets[each] for each in group)
+        ranges.append(f"{span} AND msg_offset >= {start}" if all_named else span)
+    for (*_, low), (high, *_) in pairwise(groups):
+        if high > low + 1:
+            ranges.append(f"partition_id > {low} AND partition_id < {high}")
+    too_early = F.col("msg_offset") < F.col("_bound")
+    return _trimmed(messages.where(" OR ".join(ranges)), offsets, too_early)
 
 
 def ending_before(messages: DataFrame, offsets: Offsets) -> DataFrame:
     """The messages before their partition's offset; none of a partition that has none."""
-    ranges = (f"partition_id = {each} AND msg_offset < {end}" for each, end in offsets.items())
-    return messages.where(" OR ".join(ranges) or "false")
+    ranges = (
+        f"partition_id IN ({', '.join(map(str, group))})"
+        f" AND msg_offset < {max(offsets[each] for each in group)}"
+        for group in _sharing_a_range(offsets)
+    )
+    too_late = F.col("msg_offset") >= F.col("_bound")
+    return _trimmed(messages.where(" OR ".join(ranges) or "false"), offsets, too_late)
+
+
+def _sharing_a_range(offsets: Offsets) -> list[tuple[int, ...]]:
+    return list(batched(sorted(offsets), math.ceil(len(offsets) / MOST_OFFSET_RANGES) or 1))
+
+
+def _trimmed(messages: DataFrame, offsets: Offsets, outside: Column) -> DataFrame:
+    """Drop what shared ranges let by: messages ``outside`` their partition's offset, ``_bound``."""
+    if len(offsets) <= MOST_OFFSET_RANGES:
+        return messages
+    schema = schemas.schema_of(_partition=schemas.LONG, _bound=schemas.LONG)
+    bounds = F.broadcast(small_frame(messages.sparkSession, offsets.items(), schema))
+    return messages.join(bounds, (F.col("partition_id") == F.col("_partition")) & outside, "anti")
 
 
 @dataclass(frozen=True)
