@@ -21,7 +21,8 @@ from skyledger.operators.lookup import Lookup
 from skyledger.sources.scratch import materialize
 
 FEWEST_EDGES_PER_TASK = 5_000
-MOST_EDGES_PER_TASK = 4_000_000
+# A task holds its edges in a Python worker, and every core of an executor runs one.
+MOST_EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = MOST_EDGES_PER_TASK) -> DataFrame:
@@ -60,10 +61,11 @@ def _name_pieces(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
         return
     table = pa.Table.from_batches(batches)
     ends = np.concatenate([table["source"].to_numpy(), table["target"].to_numpy()])
-    # Hashing 64-bit integers is one-to-one, so equal hashes mean equal nodes.
-    hashes = pd.util.hash_array(pd.util.hash_array(ends) + np.uint64(seed))
-    _, first_seen, ranks = np.unique(hashes, return_index=True, return_inverse=True)
-    nodes, (left, right) = ends[first_seen], np.split(ranks, 2)
+    numbers, nodes = pd.factorize(ends)
+    by_hash = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+    ranks = np.empty_like(by_hash)
+    ranks[by_hash] = np.arange(len(nodes))
+    nodes, (left, right) = nodes[by_hash], np.split(ranks[numbers], 2)
 
     root = np.arange(len(nodes))
     while (left != right).any():
