@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from skyledger.forecasting.models import fit, required
+from skyledger.forecasting.models import fit, fitting_tasks, required
 from skyledger.functions.codes import is_wet
 from skyledger.operators.splits import Split
 from skyledger.schemas import FEATURES, READING_KEY
@@ -25,8 +25,9 @@ def precipitation_forecast(split: Split) -> DataFrame:
         return known.withColumn("label", known["wet_next"].cast("double"))
 
     train = with_wetness(split.train)
-    required(train.count(), "train")
-    model = fit(LogisticRegression(regParam=PENALTY, tol=1e-4), train, [*FEATURES, "wet_now"])
+    # MLlib caches each task's rows unpacked, and a split of Parquet can hold many millions.
+    dealt = train.repartition(fitting_tasks(required(train.count(), "train")), *READING_KEY)
+    model = fit(LogisticRegression(regParam=PENALTY, tol=1e-4), dealt, [*FEATURES, "wet_now"])
     # A model that has only ever seen dry weather has no second class to ask for.
     wet = 1 - vector_to_array("probability")[0]
     return model.transform(with_wetness(split.test)).select(
