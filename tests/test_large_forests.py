@@ -14,6 +14,7 @@ from skyledger.forecasting.histograms import MOST_BINS, Level, bootstrap, histog
 from skyledger.schemas import FEATURES, LABEL, READING_KEY
 from skyledger.sources.scratch import materialize
 from tests.comparison import assert_same_rows
+from tests.execution import rows_moved
 
 
 @pytest.fixture(autouse=True)
@@ -96,3 +97,9 @@ def test_large_forests_grow_side_by_side_whatever_the_row_order(rows):
     first, shuffled, constant = models.fit_forests((train, 2) for train in trains)
     assert_same_rows(models.predict(shuffled, rows), models.predict(first, rows))
     assert constant.stages[-1].totalNumNodes == models.FOREST_TREES
+
+
+def test_further_levels_read_blocks_and_not_single_rows(spark, rows):
+    shallow, _ = rows_moved(spark, lambda: models.fit_forest(rows, max_depth=1))
+    deeper, _ = rows_moved(spark, lambda: models.fit_forest(rows, max_depth=2))
+    assert deeper - shallow < rows.count()
