@@ -47,10 +47,11 @@ class Ranking:
         self.rows = rows
         self._order = order
         self._bucket = bucket
-        sizes = rows.groupBy(bucket).count().collect()
+        span = (end(order[0]).cast("string") for end in (F.min, F.max))
+        sizes = rows.groupBy(bucket).agg(F.count("*"), *span).collect()
         self._sizes = sorted(sizes, key=lambda entry: (entry[0] is None, entry[0]))
         self._found: dict[int, dict[str, Column]] = {}
-        self.count = sum(size for _, size in sizes)
+        self.count = sum(size for _, size, *_ in sizes)
 
     def values_at(self, position: int) -> dict[str, Column]:
         """The ordering columns of the row at ``position``, as literals."""
@@ -69,13 +70,19 @@ class Ranking:
         return before
 
     def _look_up(self, position: int) -> dict[str, Column]:
-        for bucket, size in self._sizes:
+        for bucket, size, *span in self._sizes:
             if position < size:
-                rows = self.rows.where(self._bucket.eqNullSafe(bucket)).select(*self._order)
-                return _values_at(rows, size, position)
+                rows = self.rows.where(self._in_span(span) & self._bucket.eqNullSafe(bucket))
+                return _values_at(rows.select(*self._order), size, position)
             position -= size
         raise IndexError("position is past the last row")
 
+    def _in_span(self, span: Sequence[str | None]) -> Column:
+        """A plain range of the leading column, which spares working out most rows' bucket."""
+        leading = self.rows.schema[self._order[0]]
+        ends = (F.lit(text).cast(leading.dataType) for text in span)
+        return F.col(leading.name).between(*ends) | F.col(leading.name).isNull()
+
 
 @scratch_scope()
 def _values_at(rows: DataFrame, size: int, position: int) -> dict[str, Column]:
