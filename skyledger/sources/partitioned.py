@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import day_of
+from skyledger.operators.layout import heavy_rows
 from skyledger.sources import files
 from skyledger.sources.tables import Table, conform, small_frame
 
@@ -96,14 +97,26 @@ class PartitionedTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make ``rows``, which may be read from this table, the whole content of ``partitions``."""
+    def is_large(self, rows: int, partitions: int) -> bool:
+        """Whether partitions are so full that fewer files are not worth a shuffle of their rows."""
+        return 2 * rows > partitions * heavy_rows(self.spark)
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, grouped: DataFrame | None = None
+    ) -> None:
+        """Make ``rows``, which may be read from this table, the whole content of ``partitions``.
+
+        ``grouped`` are further rows, read from files of one partition each. They are not shuffled.
+        """
         if not partitions:
             return
+        placed = self._arranged(rows)
+        if grouped is not None:
+            placed = placed.union(self._placed(grouped))
         before = {name: files.folder_version(self.spark, self._folder(name)) for name in partitions}
         marker = f"{self.path}/{_SWAPS}/{uuid.uuid4().hex}.json"
         files.write_record(self.spark, marker, {"before": before, "stale": self._staging_folders()})
-        self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="dynamic")
+        self._write(placed, "overwrite", partitionOverwriteMode="dynamic")
         for name, version in before.items():
             if version and version == files.folder_version(self.spark, self._folder(name)):
                 # No row came for this partition, so the overwrite has passed it over.
@@ -140,10 +153,12 @@ class PartitionedTable(Table):
     def _folder(self, partition: str) -> str:
         return f"{self.path}/{self.column}={partition}"
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(self.column, self.value)
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        placed = conform(rows, self.schema).withColumn(self.column, self.value)
-        return placed.hint("rebalance", self.column)
+        return self._placed(rows).hint("rebalance", self.column)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         rows.write.options(**options).parquet(self.path, mode, partitionBy=self.column)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.keyed import first_per_key, without_keys
+from skyledger.operators.sieve import Sieve
 from skyledger.schemas import BOOLEAN, INT, schema_of
 from skyledger.sources import files
 from skyledger.sources.partitioned import PartitionedTable
@@ -88,14 +89,20 @@ class UpdatableTable:
         """Rewrite the partitions that have pending updates, and return them.
 
         Applying an update a second time changes nothing, so a stop before the fold is recorded
-        does no harm. Afterwards the updates that this handle set down are removed.
+        does no harm. Afterwards the updates that this handle set down are removed. Of large
+        partitions, only the rows that an update may concern are shuffled.
         """
         pending = self._pending()
         if not pending:
             return []
         self.base.recover()
         touched = self.pending_partitions()
-        self.base.replace(touched, self.read(touched))
+        stored = self.base.read(touched)
+        if self.base.is_large(stored.count(), len(touched)):
+            sieve = Sieve(self._updates(pending), self.key, self.base.value, len(touched))
+            self.base.replace(touched, self.read(touched, sieve.passed), sieve.held_back(stored))
+        else:
+            self.base.replace(touched, self.read(touched))
         files.write_record(self.base.spark, f"{self.base.path}/{_FOLDS}/{pending[-1]}", touched)
         while self._written:
             system, location = files.locate(self.base.spark, self._written.pop())

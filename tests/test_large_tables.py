@@ -55,3 +55,12 @@ def test_a_batch_too_large_to_broadcast_shuffles_only_its_surroundings(spark, wo
     cleaned = work.reading_table("cleaned", CLEANED, clean(history))
     assert rows_moved(spark, lambda: merge_readings(cleaned, late))[1] < ROWS / 2
     assert_same_rows(cleaned.read(), clean(history.union(late)))
+
+
+def test_a_fold_shuffles_only_the_rows_that_updates_concern(spark, work, history, late):
+    cleaned = work.reading_table("cleaned", CLEANED, clean(history))
+    is_gone = F.col("city").eqNullSafe("City 2")
+    merge_readings(cleaned, late)
+    cleaned.upsert(clean(history).limit(0), deletions=history.union(late).where(is_gone))
+    assert rows_moved(spark, cleaned.fold)[1] < ROWS / 2
+    assert_same_rows(cleaned.base.read(), clean(history.union(late).where(~is_gone)))
