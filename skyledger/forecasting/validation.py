@@ -10,6 +10,7 @@ from skyledger.forecasting.baseline import error_of
 from skyledger.forecasting.models import (
     FOREST_DEPTH,
     fit_forest,
+    fit_forest_per_depth,
     fit_forests,
     predict,
     required,
@@ -66,7 +67,7 @@ def tune_forest(split: Split, model_path: str, depths: tuple[int, ...] = (4, 6,
     checked_sizes(split)
     inner = Split(split.train)
     sizes = checked_sizes(inner)
-    candidates = fit_forests((inner.train, depth) for depth in depths)
+    candidates = fit_forest_per_depth(inner.train, depths)
     trials = {
         depth: scores(predict(candidate, inner.test)).first()
         for depth, candidate in zip(depths, candidates, strict=True)

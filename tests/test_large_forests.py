@@ -103,3 +103,13 @@ def test_further_levels_read_blocks_and_not_single_rows(spark, rows):
     shallow, _ = rows_moved(spark, lambda: models.fit_forest(rows, max_depth=1))
     deeper, _ = rows_moved(spark, lambda: models.fit_forest(rows, max_depth=2))
     assert deeper - shallow < rows.count()
+
+
+def test_forests_of_several_depths_share_their_levels_and_equal_separate_ones(rows):
+    with mock.patch.object(forest, "_choices", wraps=forest._choices) as passes:
+        together = models.fit_forest_per_depth(rows, (2, 1))
+    assert passes.call_count == 2
+    for depth, model in zip((2, 1), together, strict=True):
+        alone = models.fit_forest(rows, depth)
+        assert models.depth_limit(model) == depth
+        assert_same_rows(models.predict(model, rows), models.predict(alone, rows))
