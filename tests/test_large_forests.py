@@ -113,3 +113,11 @@ def test_forests_of_several_depths_share_their_levels_and_equal_separate_ones(ro
         alone = models.fit_forest(rows, depth)
         assert models.depth_limit(model) == depth
         assert_same_rows(models.predict(model, rows), models.predict(alone, rows))
+
+
+def test_similar_rows_are_predicted_one_after_the_other_with_the_same_result(rows):
+    model = models.fit_forest(rows, max_depth=1)
+    predicted = models.predict(model, rows.coalesce(1))
+    temperatures = [row.temperature_c for row in predicted.collect()]
+    assert temperatures == sorted(temperatures)
+    assert_same_rows(predicted, model.transform(rows).drop("features"))
