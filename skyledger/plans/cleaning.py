@@ -116,7 +116,8 @@ def refresh_features(
 ) -> DataFrame:
     """Keep a training table current through the daily loads from ``cutoff`` on, and return it."""
     work, raw = Workspace(spark), Recording(spark, data_dir).raw()
-    cleaned = work.reading_table("cleaned", CLEANED, clean(raw.where(loaded_before(cutoff))))
+    history = raw.where(loaded_before(cutoff))
+    cleaned = work.reading_table("cleaned", CLEANED, clean(history), history)
     first = materialize(label_cleaned(cleaned.read()))
     training = work.reading_table("training", LABELLED, first)
 

@@ -118,7 +118,7 @@ def monitor_saved_model(
 ) -> DataFrame:
     """Save a forest of the history, and score it hour by hour on the topic's readings."""
     work, recording = Workspace(spark), Recording(spark, data_dir)
-    cleaned = work.reading_table("cleaned", CLEANED, clean(recording.raw()))
+    cleaned = work.reading_table("cleaned", CLEANED, clean(recording.raw()), recording.raw())
     train = Split.of(label_cleaned(cleaned.read())).train
     save_model(fit_forest(train, max_depth), work.path("model"))
 

@@ -37,8 +37,13 @@ class Workspace:
         """A table inside the workspace that is stored by day."""
         return PartitionedTable.by_day(self.spark, self.path(f"{name}_by_day"), schema, time)
 
-    def reading_table(self, name: str, schema: StructType, rows: DataFrame) -> UpdatableTable:
-        """A table of one row per reading that starts out holding ``rows``."""
+    def reading_table(
+        self, name: str, schema: StructType, rows: DataFrame, source: DataFrame | None = None
+    ) -> UpdatableTable:
+        """A table of one row per reading that starts out holding ``rows``.
+
+        Unless they are stored, give the stored ``source`` that they come from, to be counted.
+        """
         base = self.day_table(name, schema)
-        base.overwrite(rows)
+        base.load(rows, rows if source is None else source)
         return UpdatableTable(base, schemas.READING_KEY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.functions.times import day_of
-from skyledger.operators.layout import heavy_rows
+from skyledger.operators.layout import heavy_rows, task_count
 from skyledger.sources import files
 from skyledger.sources.tables import Table, conform, small_frame
 
@@ -22,6 +22,10 @@ _RECOVERED = ".recovered"
 # Where Spark keeps the new partitions of a dynamic overwrite until it renames them into place.
 _SPARK_STAGING = ".spark-staging-"
 
+# A task of ``load`` sorts so many rows in memory, and writes a file for each of their partitions.
+_LOADED_ROWS_PER_TASK = 500_000, 3_000_000
+_MOST_FILES_PER_TASK = 400
+
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable(Table):
@@ -97,6 +101,20 @@ class PartitionedTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         self._write(self._arranged(rows), "overwrite", partitionOverwriteMode="static")
 
+    def load(self, rows: DataFrame, source: DataFrame) -> None:
+        """``overwrite`` with ``rows``, which are about as many per partition as stored ``source``.
+
+        Large partitions are written by the tasks that hold their rows, which saves a shuffle of
+        the table and costs more files. If the partitions are many, those files would be too small.
+        """
+        sizes = [size for _, size in source.groupBy(self.value).count().collect()]
+        if len(sizes) <= _MOST_FILES_PER_TASK and self.is_large(sum(sizes), len(sizes)):
+            tasks = task_count(self.spark, sum(sizes), *_LOADED_ROWS_PER_TASK)
+            placed = self._placed(rows).coalesce(tasks)
+            self._write(placed, "overwrite", partitionOverwriteMode="static")
+        else:
+            self.overwrite(rows)
+
     def is_large(self, rows: int, partitions: int) -> bool:
         """Whether partitions are so full that fewer files are not worth a shuffle of their rows."""
         return 2 * rows > partitions * heavy_rows(self.spark)

@@ -64,3 +64,11 @@ def test_a_fold_shuffles_only_the_rows_that_updates_concern(spark, work, history
     cleaned.upsert(clean(history).limit(0), deletions=history.union(late).where(is_gone))
     assert rows_moved(spark, cleaned.fold)[1] < ROWS / 2
     assert_same_rows(cleaned.base.read(), clean(history.union(late).where(~is_gone)))
+
+
+def test_large_days_are_stored_without_a_shuffle(spark, work, history):
+    first = materialize(clean(history))
+    assert rows_moved(spark, lambda: work.reading_table("cleaned", CLEANED, first))[1] < ROWS / 10
+    table = work.day_table("cleaned", CLEANED)
+    assert_same_rows(table.read(), first)
+    assert_same_rows(table.read(["2024-03-11"]), first.where("date(observed_at) = '2024-03-11'"))
