@@ -24,11 +24,13 @@ from skyledger.operators.cleaning import (
 )
 from skyledger.operators.features import label_cleaned
 from skyledger.operators.keyed import join_on_key
+from skyledger.operators.sieve import Sieve
 from skyledger.plans.workspace import Workspace
 from skyledger.reports.quality import content_by_day, unlisted_city_names
 from skyledger.schemas import CLEANED, LABEL, LABELLED, RAW, READING_KEY, VALUES
 from skyledger.sources.datasets import Recording
 from skyledger.sources.scratch import materialize
+from skyledger.sources.updatable import UpdatableTable
 
 _CLEANED_CHANGES = {"replaced": [*VALUES, "ingested_at"], "revised": ["temp_rolling_avg_c"]}
 
@@ -68,7 +70,7 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in daily_batches(work.raw.read()):
         merge_readings(cleaned, batch)
     cleaned.fold()
-    return _with_change(cleaned.read(), first, _CLEANED_CHANGES)
+    return _with_change(cleaned, first, _CLEANED_CHANGES)
 
 
 def correct_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def correct_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     correct_names(cleaned, names)
     correct_names(cleaned, names)
-    return _with_change(cleaned.read(), first, _CLEANED_CHANGES)
+    return _with_change(cleaned, first, _CLEANED_CHANGES)
 
 
 def rebuild_changed_days(
@@ -125,7 +127,7 @@ def refresh_features(
         refresh_training_rows(cleaned, training, batch)
     cleaned.fold()
     training.fold()
-    return _with_change(training.read(), first, {"updated": ["temp_rolling_avg_c", LABEL]})
+    return _with_change(training, first, {"updated": ["temp_rolling_avg_c", LABEL]})
 
 
 def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,12 +144,18 @@ def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_key(days, files_per_day("files_after"), ["ingest_date"], "left")
 
 
-def _with_change(final: DataFrame, first: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
-    """Add ``change``: inserted, the first of ``kinds`` whose columns differ, or unchanged."""
+def _with_change(table: UpdatableTable, first: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
+    """Add ``change``: inserted, the first of ``kinds`` whose columns differ, or unchanged.
+
+    Only rows whose key may be in the table's journal can differ from ``first``, and are shuffled.
+    """
+    final, days = table.read(), len(table.base.partitions())
+    touched = Sieve(table.journal.read(), READING_KEY, table.base.value, days)
     old_values = F.struct(*(F.struct(*columns).alias(kind) for kind, columns in kinds.items()))
     change = F.when(F.col("old").isNull(), "inserted")
     for kind, columns in kinds.items():
         change = change.when(differs(F.struct(*columns), f"old.{kind}"), kind)
-    old = first.select(*READING_KEY, old_values.alias("old"))
-    compared = join_on_key(final, old, READING_KEY, "left")
-    return compared.withColumn("change", change.otherwise("unchanged")).drop("old")
+    old = touched.passed(first).select(*READING_KEY, old_values.alias("old"))
+    compared = join_on_key(touched.passed(final), old, READING_KEY, "left")
+    untouched = touched.held_back(final).withColumn("change", F.lit("unchanged"))
+    return compared.withColumn("change", change.otherwise("unchanged")).drop("old").union(untouched)

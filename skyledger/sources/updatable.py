@@ -11,7 +11,7 @@ from skyledger.operators.sieve import Sieve
 from skyledger.schemas import BOOLEAN, INT, schema_of
 from skyledger.sources import files
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.sources.tables import conform, small_frame
+from skyledger.sources.tables import Table, conform, small_frame
 
 _UPDATES = "_updates"
 _FOLDS = "_folds"
@@ -28,12 +28,14 @@ class UpdatableTable:
     rows are written into their partitions, where plain Parquet readers see them too. Every job
     folds when it ends.
 
-    The key must determine the partition, and null keys match each other.
+    The key must determine the partition, and null keys match each other. A ``journal`` gets the
+    keys of every upsert before it is committed, so a row whose key is not there never changed.
     """
 
     base: PartitionedTable
     key: Sequence[str]
     fold_every: int = 24
+    journal: Table | None = None
     _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def read(
@@ -80,6 +82,9 @@ class UpdatableTable:
         pending = self._pending()
         folder = self._folder(pending.stop)
         changes.withColumn("_update", F.lit(pending.stop)).write.parquet(folder, "overwrite")
+        if self.journal is not None:
+            written = self._updates(range(pending.stop, pending.stop + 1))
+            self.journal.append(written.select(*self.key))
         files.write_record(self.base.spark, f"{folder}/{_COMMITTED}", True)
         self._written.append(folder)
         if len(pending) + 1 >= self.fold_every:

@@ -7,6 +7,7 @@ from skyledger.jobs.incremental import merge_readings
 from skyledger.operators.cleaning import clean
 from skyledger.operators.layout import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from skyledger.operators.sieve import Sieve
+from skyledger.plans import cleaning as plans
 from skyledger.schemas import CLEANED, READING_KEY
 from skyledger.sources.scratch import materialize
 from tests.builders import raw_frame
@@ -72,3 +73,14 @@ def test_large_days_are_stored_without_a_shuffle(spark, work, history):
     table = work.day_table("cleaned", CLEANED)
     assert_same_rows(table.read(), first)
     assert_same_rows(table.read(["2024-03-11"]), first.where("date(observed_at) = '2024-03-11'"))
+
+
+def test_only_touched_rows_are_shuffled_to_say_what_changed(spark, work, history, late):
+    first = materialize(clean(history))
+    cleaned = work.reading_table("cleaned", CLEANED, first)
+    merge_readings(cleaned, late)
+    cleaned.fold()
+    counts = plans._with_change(cleaned, first, plans._CLEANED_CHANGES).groupBy("change").count()
+    assert rows_moved(spark, counts.collect)[1] < ROWS / 2
+    expected = {"inserted": 25, "replaced": 1, "revised": 50, "unchanged": ROWS - 50}
+    assert dict(counts.collect()) == expected
