@@ -84,3 +84,13 @@ def test_only_touched_rows_are_shuffled_to_say_what_changed(spark, work, history
     assert rows_moved(spark, counts.collect)[1] < ROWS / 2
     expected = {"inserted": 25, "replaced": 1, "revised": 50, "unchanged": ROWS - 50}
     assert dict(counts.collect()) == expected
+
+
+def test_rebuilding_changed_days_shuffles_the_history_once(spark, history, late, tmp_path):
+    history.union(late).write.parquet(f"{tmp_path}/raw_observations.parquet")
+
+    def run():
+        days = plans.rebuild_changed_days(spark, str(tmp_path), "2024-03-14 01:00")
+        assert days.groupBy().sum("inserted_rows", "revised_rows").first() == (25, 50)
+
+    assert rows_moved(spark, run)[1] < 2 * ROWS
