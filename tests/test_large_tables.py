@@ -8,8 +8,9 @@ from skyledger.operators.cleaning import clean
 from skyledger.operators.layout import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from skyledger.operators.sieve import Sieve
 from skyledger.plans import cleaning as plans
-from skyledger.schemas import CLEANED, READING_KEY
+from skyledger.schemas import CLEANED, LOCATION, READING_KEY
 from skyledger.sources.scratch import materialize
+from skyledger.sources.tables import small_frame
 from tests.builders import raw_frame
 from tests.comparison import assert_same_rows
 from tests.execution import rows_moved
@@ -94,3 +95,16 @@ def test_rebuilding_changed_days_shuffles_the_history_once(spark, history, late,
         assert days.groupBy().sum("inserted_rows", "revised_rows").first() == (25, 50)
 
     assert rows_moved(spark, run)[1] < 2 * ROWS
+
+
+def test_correcting_names_shuffles_the_history_once(spark, history, tmp_path):
+    misspelled = raw_frame(spark, *[("city 5", 24 * day + 0.5, 30.0, 99) for day in range(4)])
+    history.union(misspelled).write.parquet(f"{tmp_path}/raw_observations.parquet")
+    listed = small_frame(spark, [("City 5", 0.0, 0.0)], LOCATION)
+    listed.write.parquet(f"{tmp_path}/locations.parquet")
+
+    def run():
+        counts = plans.correct_city_names(spark, str(tmp_path)).groupBy("change").count()
+        assert dict(counts.collect()) == {"inserted": 4, "revised": 8, "unchanged": ROWS - 7}
+
+    assert rows_moved(spark, run)[1] < 2 * ROWS
