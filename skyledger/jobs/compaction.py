@@ -1,20 +1,25 @@
 """Merging the small files that hourly loads leave in a raw table stored by load day."""
 
 import logging
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of
 from skyledger.schemas import DATE, LONG, TEXT, schema_of
 from skyledger.sources.partitioned import PartitionedTable
-from skyledger.sources.scratch import materialize, scratch_scope
+from skyledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from skyledger.sources.tables import RowCountMismatch, conform, small_frame
 
 log = logging.getLogger(__name__)
 
 # Days whose files average at least this size are not worth rewriting.
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+MERGED_FILE_BYTES = 64 * 1024 * 1024
 
 INVENTORY = schema_of(partition=TEXT, ingest_date=DATE, files=LONG, bytes=LONG, rows=LONG)
 
@@ -52,13 +57,31 @@ def compact(table: PartitionedTable, small_file_bytes: int = SMALL_FILE_BYTES) -
     """Rewrite the days made of several small files, keeping every row, and return those days.
 
     The old files are given up only after a copy of them has been found to hold as many rows.
+    Only small days are shuffled.
     """
     table.recover()
     fragmented = (F.col("files") > 1) & (F.col("bytes") < F.col("files") * small_file_bytes)
-    days = dict(file_inventory(table).where(fragmented).select("partition", "rows").collect())
-    copied = materialize(table.read(days))
-    if (count := copied.count()) != sum(days.values()):
-        raise RowCountMismatch(f"expected {sum(days.values())} rows but copied {count}")
-    table.replace(days, copied)
-    log.info("compacted %d rows in %d days", sum(days.values()), len(days))
-    return sorted(days)
+    days = file_inventory(table).where(fragmented).drop("ingest_date").collect()
+    names, expected = sorted(day.partition for day in days), sum(day.rows for day in days)
+    large = [day for day in days if table.is_large(day.rows, 1)]
+    copied = materialize(table.read(set(names) - {day.partition for day in large}))
+    merged = _merged_copy(table, large) if large else None
+    if (count := copied.count() + (merged.count() if large else 0)) != expected:
+        raise RowCountMismatch(f"expected {expected} rows but copied {count}")
+    table.replace(names, copied, grouped=merged)
+    log.info("compacted %d rows in %d days", expected, len(names))
+    return names
+
+
+def _merged_copy(table: PartitionedTable, days: Sequence[Row]) -> DataFrame:
+    """A copy in few files of one day each, merged by the tasks that read the old ones."""
+    spark, folder = table.spark, scratch_folder(table.spark)
+
+    def copy(day: Row) -> None:
+        files = min(day.files, math.ceil(day.bytes / MERGED_FILE_BYTES))
+        table.read([day.partition]).coalesce(files).write.parquet(f"{folder}/of-{day.partition}")
+
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        for job in [pool.submit(inheritable_thread_target(spark)(copy), day) for day in days]:
+            job.result()
+    return spark.read.schema(table.schema).parquet(folder, recursiveFileLookup=True)

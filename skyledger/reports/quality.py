@@ -8,6 +8,8 @@ from skyledger.functions.columns import any_of
 from skyledger.functions.measures import finite
 from skyledger.functions.times import day_of
 from skyledger.operators.cleaning import has_key
+from skyledger.operators.keyed import join_on_key
+from skyledger.operators.sieve import Sieve
 from skyledger.schemas import MEASURES, RAW, READING_KEY, VALUES
 
 # The least and greatest value that each measure can really take.
@@ -52,14 +54,27 @@ def quality_by_day(raw: DataFrame) -> DataFrame:
 
 
 def content_by_day(raw: DataFrame) -> DataFrame:
-    """Rows, distinct rows and the span of observation times per load day."""
-    versions = raw.groupBy(*RAW.names).count()
-    return versions.groupBy(day_of("ingested_at").alias("ingest_date")).agg(
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    """Rows, distinct rows and the span of observation times per load day.
+
+    A row whose hash no other has is distinct. Only the others are shuffled and compared in full.
+    """
+    day = day_of("ingested_at").alias("ingest_date")
+    hashed = raw.withColumn("digest", F.xxhash64(*RAW.names))
+    shared = hashed.groupBy("digest").count().where("count > 1")
+    versions = Sieve(shared, ["digest"]).passed(hashed).groupBy(*RAW.names).count()
+    repeats = versions.groupBy(day).agg(F.sum(F.col("count") - 1).alias("repeats"))
+    days = raw.groupBy(day).agg(
+        F.count("*").alias("row_count"),
         F.min("observed_at").alias("first_observed_at"),
         F.max("observed_at").alias("last_observed_at"),
     )
+    return join_on_key(days, repeats, ["ingest_date"], "left").select(
+        "ingest_date",
+        "row_count",
+        (F.col("row_count") - F.zeroifnull("repeats")).alias("distinct_rows"),
+        "first_observed_at",
+        "last_observed_at",
+    )
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:

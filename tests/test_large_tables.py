@@ -3,12 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs import compaction
 from skyledger.jobs.incremental import merge_readings
 from skyledger.operators.cleaning import clean
 from skyledger.operators.layout import BROADCAST_BYTES_SETTING, HEAVY_ROWS_SETTING
 from skyledger.operators.sieve import Sieve
 from skyledger.plans import cleaning as plans
-from skyledger.schemas import CLEANED, LOCATION, READING_KEY
+from skyledger.reports.quality import content_by_day
+from skyledger.schemas import CLEANED, LOCATION, RAW, READING_KEY
 from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import small_frame
 from tests.builders import raw_frame
@@ -108,3 +110,19 @@ def test_correcting_names_shuffles_the_history_once(spark, history, tmp_path):
         assert dict(counts.collect()) == {"inserted": 4, "revised": 8, "unchanged": ROWS - 7}
 
     assert rows_moved(spark, run)[1] < 2 * ROWS
+
+
+def test_large_days_are_compacted_without_a_shuffle(spark, work, history):
+    table = work.day_table("raw", RAW, "ingested_at")
+    compaction.append_by_hour(table, history)
+    assert rows_moved(spark, lambda: compaction.compact(table))[1] < ROWS / 10
+    assert max(day.files for day in compaction.file_inventory(table).collect()) == 1
+    assert_same_rows(table.read(), history)
+
+
+def test_different_rows_with_one_hash_count_as_distinct(spark):
+    # A hash skips nulls, so it does not tell which measure holds the value.
+    one = raw_frame(spark, ("Aster", 0, 5.0, 0)).withColumn("humidity_pct", F.lit(None))
+    other = one.withColumns({"temperature_c": F.lit(None), "humidity_pct": F.lit(5.0)})
+    days = content_by_day(one.union(other).union(other))
+    assert_same_rows(days.select("row_count", "distinct_rows"), [(3, 2)])
