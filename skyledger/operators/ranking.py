@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.layout import heavy_rows
-from skyledger.schemas import INT, LONG, schema_of
+from skyledger.schemas import INT, LONG, TEXT, schema_of
 from skyledger.sources.scratch import materialize, scratch_scope
 from skyledger.sources.tables import small_frame
 
@@ -47,7 +47,9 @@ class Ranking:
         self.rows = rows
         self._order = order
         self._bucket = bucket
-        span = (end(order[0]).cast("string") for end in (F.min, F.max))
+        # Spark would sort all rows to find the least and greatest text.
+        ends = () if rows.schema[order[0]].dataType == TEXT else (F.min, F.max)
+        span = (end(order[0]).cast("string") for end in ends)
         sizes = rows.groupBy(bucket).agg(F.count("*"), *span).collect()
         self._sizes = sorted(sizes, key=lambda entry: (entry[0] is None, entry[0]))
         self._found: dict[int, dict[str, Column]] = {}
@@ -79,6 +81,8 @@ class Ranking:
 
     def _in_span(self, span: Sequence[str | None]) -> Column:
         """A plain range of the leading column, which spares working out most rows' bucket."""
+        if not span:
+            return F.lit(True)
         leading = self.rows.schema[self._order[0]]
         ends = (F.lit(text).cast(leading.dataType) for text in span)
         return F.col(leading.name).between(*ends) | F.col(leading.name).isNull()

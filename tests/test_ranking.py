@@ -16,3 +16,11 @@ def test_a_cut_is_looked_up_by_a_range_that_the_scan_can_apply(spark):
     assert any("GreaterThanOrEqual(value,2.0)" in plan for plan in plans)
     for position in (14, 16, 20, 94, 97):
         assert rows.where(ranking.is_before(position)).count() == position
+
+
+def test_buckets_of_texts_are_counted_without_a_sort(spark):
+    rows = materialize(spark.range(100).select(F.col("id").cast("string").alias("name")))
+    with executed_plans(spark) as plans:
+        ranking = Ranking(rows, ["name"], F.substring("name", 1, 1))
+    assert not any("SortAggregate" in plan for plan in plans)
+    assert rows.where(ranking.is_before(37)).count() == 37
