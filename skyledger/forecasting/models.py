@@ -112,11 +112,11 @@ def depth_limit(model: PipelineModel) -> int:
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the model's ``prediction``. The rows must have all its features.
 
-    Each task takes its rows in the order of the first feature. Consecutive rows then walk the same
+    Each task takes its rows in the order of their temperature. Consecutive rows then walk the same
     branches, which stay in the processor's cache; a whole forest does not fit there.
     """
-    if not rows.isStreaming:
-        rows = rows.sortWithinPartitions(feature_order(model)[0])
+    if "temperature_c" in rows.columns and not rows.isStreaming:
+        rows = rows.sortWithinPartitions("temperature_c")
     return model.transform(rows).drop("features")
 
 
