@@ -121,3 +121,16 @@ def test_similar_rows_are_predicted_one_after_the_other_with_the_same_result(row
     temperatures = [row.temperature_c for row in predicted.collect()]
     assert temperatures == sorted(temperatures)
     assert_same_rows(predicted, model.transform(rows).drop("features"))
+
+
+@pytest.mark.parametrize("alike", [(), FEATURES])
+def test_rows_are_dealt_evenly_to_tasks_in_one_pass(spark, rows, alike):
+    seeded = rows.withColumns({"label": F.col(LABEL), "seed": F.xxhash64("city")})
+    seeded = seeded.withColumns(dict.fromkeys(alike, F.lit(1.0)))
+    sample, sizes = forest._sample(seeded, 1500, MOST_BINS), []
+    thresholds = forest._thresholds(sample, MOST_BINS)
+    ranged = forest._ranged(forest._binned(seeded, thresholds), 3, sample, thresholds)
+    per_task = ranged.groupBy(F.spark_partition_id()).count()
+    read, _ = rows_moved(spark, lambda: sizes.extend(size for _, size in per_task.collect()))
+    assert read == sum(sizes) == 1500
+    assert sizes == pytest.approx([500] * 3, abs=60)
