@@ -25,12 +25,13 @@ from skyledger.jobs.cleaning import rebuild_cleaned
 from skyledger.jobs.incremental import merge_readings
 from skyledger.jobs.ingest import load_messages
 from skyledger.operators.cleaning import clean
-from skyledger.operators.features import label_cleaned, label_raw
+from skyledger.operators.features import features_of_all, label_cleaned, label_raw
 from skyledger.operators.splits import Split
 from skyledger.plans.features import build_features
 from skyledger.plans.workspace import Workspace
-from skyledger.schemas import CLEANED, READING_KEY
+from skyledger.schemas import CLEANED, LABEL, READING_KEY
 from skyledger.sources.datasets import Recording
+from skyledger.sources.scratch import materialize
 
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +101,10 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's next temperature from the saved forest, checked against the trained one."""
     path = Workspace(spark).path("model")
-    trained = fit_forest(_split(spark, data_dir).train)
+    readings = materialize(features_of_all(Recording(spark, data_dir).raw()))
+    trained = fit_forest(Split(readings.where(F.col(LABEL).isNotNull())).train)
     save_model(trained, path)
-    forecasts = training.forecast_next(load_model(path), clean(Recording(spark, data_dir).raw()))
+    forecasts = training.forecast_next(load_model(path), readings)
     same = F.abs(F.col("prediction") - F.col("reloaded")) <= 1e-9
     return predict(trained, forecasts.withColumnRenamed("prediction", "reloaded")).select(
         *READING_KEY,

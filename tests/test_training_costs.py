@@ -2,8 +2,10 @@
 
 from skyledger.operators.cleaning import clean
 from skyledger.operators.features import label_cleaned, label_raw
+from skyledger.plans.forecasting import forecast_from_saved_model
 from skyledger.sources.scratch import materialize
 from tests.comparison import assert_same_rows
+from tests.execution import executed_plans
 
 
 def test_cleaning_and_labelling_share_one_sort(odd):
@@ -14,3 +16,10 @@ def test_labels_of_raw_rows_equal_those_of_the_cleaned_table(odd, at_either_size
     cleaned = materialize(clean(odd.raw()))
     assert not cleaned.where("city IS NOT NULL AND observed_at IS NULL").isEmpty()
     assert_same_rows(label_raw(odd.raw()), label_cleaned(cleaned))
+
+
+def test_training_and_forecasting_clean_the_history_once(spark, odd):
+    with executed_plans(spark) as plans:
+        forecasts = forecast_from_saved_model(spark, odd.folder).collect()
+    assert forecasts and all(row.same_as_trained for row in forecasts)
+    assert sum("avg(temperature_c" in plan for plan in plans) == 1
