@@ -18,6 +18,18 @@ def round_measure(value: Column) -> Column:
     return F.round(value, 2)
 
 
+def round_column(name: str) -> Column:
+    """``round_measure`` of a column of doubles, which it reads several times.
+
+    Spark rounds a double by way of its decimal text. Only one near a half, or huge, needs that.
+    """
+    hundredths = F.col(name) * 100
+    nearest = F.rint(hundredths)
+    is_clear = (F.abs(hundredths - nearest) < 0.49) & (F.abs(hundredths) < 1e12)
+    # Adding zero turns a negative zero into the plain one that decimals give.
+    return F.when(is_clear, nearest / 100 + 0.0).otherwise(round_measure(F.col(name)))
+
+
 def mean_of_present(*values: Column) -> Column:
     """The mean of those of a row's ``values`` that are not null; null if all are."""
     total = sum(F.coalesce(value, F.lit(0.0)) for value in values)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.codes import weather_label
 from skyledger.functions.columns import differs
-from skyledger.functions.measures import finite, round_measure
+from skyledger.functions.measures import finite, round_column, round_measure
 from skyledger.functions.times import time_literal
 from skyledger.operators.keyed import first_per_key, with_keys
 from skyledger.operators.series import Series
@@ -54,13 +54,18 @@ def temperatures(raw: DataFrame) -> Series:
 
 def rolling_mean(city: WindowSpec) -> Column:
     """The rounded mean of the temperatures present in a city's latest three readings."""
+    return round_measure(_unrounded_mean(city))
+
+
+def _unrounded_mean(city: WindowSpec) -> Column:
     latest = city.orderBy("observed_at").rowsBetween(-ROLLING_REACH, Window.currentRow)
-    return round_measure(F.avg("temperature_c").over(latest))
+    return F.avg("temperature_c").over(latest)
 
 
 def add_rolling_mean(rows: DataFrame, city: WindowSpec, **further: Column) -> DataFrame:
     """The window step that adds ``temp_rolling_avg_c``, and ``further`` columns in one pass."""
-    return rows.withColumns({"temp_rolling_avg_c": rolling_mean(city), **further})
+    averaged = rows.withColumns({"temp_rolling_avg_c": _unrounded_mean(city), **further})
+    return averaged.withColumn("temp_rolling_avg_c", round_column("temp_rolling_avg_c"))
 
 
 def clean(raw: DataFrame) -> DataFrame:
