@@ -69,7 +69,8 @@ def train_positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction for every test row."""
     split = _usable_split(spark, data_dir)
-    return training.beside_truth(predict(fit_forest(split.train), split.test))
+    _, test_rows = split.sizes
+    return training.beside_truth(predict(fit_forest(split.train), split.test, test_rows))
 
 
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -134,3 +135,15 @@ def test_rows_are_dealt_evenly_to_tasks_in_one_pass(spark, rows, alike):
     read, _ = rows_moved(spark, lambda: sizes.extend(size for _, size in per_task.collect()))
     assert read == sum(sizes) == 1500
     assert sizes == pytest.approx([500] * 3, abs=60)
+
+
+def test_many_rows_are_predicted_in_batches_with_the_very_same_result(rows):
+    model, many = models.fit_forest(rows, max_depth=3), models.MOST_ROWS_ONE_BY_ONE + 1
+    on_thresholds = rows.withColumns({name: F.col(name) + 0.5 for name in FEATURES})
+    both = rows.union(on_thresholds).repartition(5, "temperature_c")
+    expected = model.transform(both).drop("features").collect()
+    with mock.patch.object(model, "transform", side_effect=AssertionError):
+        assert set(models.predict(model, both, many).collect()) == set(expected)
+        incomplete = rows.withColumn("hour_sin", F.lit(None).cast("double"))
+        with pytest.raises(PythonException, match="lacks a feature"):
+            models.predict(model, incomplete, many).collect()
