@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from skyledger.forecasting import forest, models
@@ -147,3 +147,21 @@ def test_many_rows_are_predicted_in_batches_with_the_very_same_result(rows):
         incomplete = rows.withColumn("hour_sin", F.lit(None).cast("double"))
         with pytest.raises(PythonException, match="lacks a feature"):
             models.predict(model, incomplete, many).collect()
+
+
+def test_boosting_on_many_rows_equals_mllib_without_its_cache(rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "BOOSTING_STEPS", 3)
+    monkeypatch.setattr(forest, "MOST_ROWS_PER_TASK", 800)
+    with mock.patch.object(models, "MOST_CACHED_ROWS", rows.count()):
+        expected = models.fit_boosted_trees(rows)
+    monkeypatch.setattr(GBTRegressor, "_fit", mock.Mock(side_effect=MemoryError))
+    models.save_model(models.fit_boosted_trees(rows), str(tmp_path))
+    model = models.load_model(str(tmp_path))
+
+    found, wanted = (
+        models.predict(each, rows).orderBy("city").select("prediction").collect()
+        for each in (model, expected)
+    )
+    assert np.allclose(found, wanted, rtol=0, atol=1e-9)
+    assert model.stages[-1].treeWeights == expected.stages[-1].treeWeights
+    assert models.feature_order(model) == list(FEATURES)
