@@ -28,13 +28,14 @@ class Sieve:
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that may have one of the keys."""
-        return self._tested(rows).where("_passes").drop("_passes")
+        return self.marked(rows, "_passes").where("_passes").drop("_passes")
 
     def held_back(self, rows: DataFrame) -> DataFrame:
         """All other rows. None of them has one of the keys."""
-        return self._tested(rows).where("NOT _passes").drop("_passes")
+        return self.marked(rows, "_passes").where("NOT _passes").drop("_passes")
 
-    def _tested(self, rows: DataFrame) -> DataFrame:
+    def marked(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All ``rows``, with whether they pass in the column ``flag``."""
         per_part = max(1, broadcast_bytes(rows.sparkSession) // _WORD_BYTES // max(1, self.parts))
         digest = F.xxhash64(*self.key)
         part = F.lit(0) if self.part is None else F.hash(self.part)
@@ -47,4 +48,4 @@ class Sieve:
         words = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         joined = rows.join(F.broadcast(words), word == F.col("_word"), "left")
         passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-        return joined.select(*rows.columns, passes.alias("_passes"))
+        return joined.select(*rows.columns, passes.alias(flag))

@@ -76,16 +76,19 @@ def merge_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def correct_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold misspelled cities into the listed ones, twice, and say what happened to each row."""
     recording = Recording(spark, data_dir)
-    first = materialize(clean(recording.raw()))
-    cleaned = Workspace(spark).reading_table("cleaned", CLEANED, first)
+    raw = recording.raw()
+    cleaned = Workspace(spark).reading_table("cleaned", CLEANED, clean(raw), raw)
 
-    unlisted = unlisted_city_names(recording.raw(), recording.locations())
+    unlisted = unlisted_city_names(raw, recording.locations())
     names = materialize(
         unlisted.select("city", F.col("suggested_city").alias("correct_city")).dropna()
     )
+    # Only the series that take in rows can end up different, so no other needs a copy to compare.
+    receiving = Sieve(names.select(F.col("correct_city").alias("city")), ["city"])
+    first = materialize(receiving.passed(cleaned.read()))
     correct_names(cleaned, names)
     correct_names(cleaned, names)
-    return _with_change(cleaned, first, _CLEANED_CHANGES)
+    return _with_change(cleaned, first, _CLEANED_CHANGES, receiving)
 
 
 def rebuild_changed_days(
@@ -145,10 +148,13 @@ def compact_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_on_key(days, files_per_day("files_after"), ["ingest_date"], "left")
 
 
-def _with_change(table: UpdatableTable, first: DataFrame, kinds: dict[str, list[str]]) -> DataFrame:
+def _with_change(
+    table: UpdatableTable, first: DataFrame, kinds: dict[str, list[str]], kept: Sieve | None = None
+) -> DataFrame:
     """Add ``change``: inserted, the first of ``kinds`` whose columns differ, or unchanged.
 
     Only rows whose key may be in the table's journal can differ from ``first``, and are shuffled.
+    If all upserted rows pass ``kept``, then ``first`` need only hold the rows that pass it.
     """
     final, days = table.read(), len(table.base.partitions())
     touched = Sieve(table.journal.read(), READING_KEY, table.base.value, days)
@@ -157,6 +163,9 @@ def _with_change(table: UpdatableTable, first: DataFrame, kinds: dict[str, list[
     for kind, columns in kinds.items():
         change = change.when(differs(F.struct(*columns), f"old.{kind}"), kind)
     old = touched.passed(first).select(*READING_KEY, old_values.alias("old"))
-    compared = join_on_key(touched.passed(final), old, READING_KEY, "left")
-    untouched = touched.held_back(final).withColumn("change", F.lit("unchanged"))
+    marked, may_differ = touched.marked(final, "_touched"), F.col("_touched")
+    if kept is not None:
+        marked, may_differ = kept.marked(marked, "_kept"), may_differ & F.col("_kept")
+    compared = join_on_key(marked.where(may_differ).select(final.columns), old, READING_KEY, "left")
+    untouched = marked.where(~may_differ).select(*final.columns, F.lit("unchanged").alias("change"))
     return compared.withColumn("change", change.otherwise("unchanged")).drop("old").union(untouched)

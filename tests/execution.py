@@ -24,6 +24,17 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
     """How many rows ``work`` read from files, and how many it shuffled."""
+    stages = _stages_of(spark, work)
+    read = sum(stage.inputRecords() for stage in stages)
+    return read, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def rows_written(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows ``work`` wrote to files."""
+    return sum(stage.outputRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -33,6 +44,4 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, in
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = list(map(store.lastStageAttempt, {each for job in jobs for each in job.stageIds}))
-    read = sum(stage.inputRecords() for stage in stages)
-    return read, sum(stage.shuffleWriteRecords() for stage in stages)
+    return list(map(store.lastStageAttempt, {each for job in jobs for each in job.stageIds}))

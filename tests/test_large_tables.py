@@ -15,7 +15,7 @@ from skyledger.sources.scratch import materialize
 from skyledger.sources.tables import small_frame
 from tests.builders import raw_frame
 from tests.comparison import assert_same_rows
-from tests.execution import rows_moved
+from tests.execution import rows_moved, rows_written
 
 CITIES, HOURS = 60, 96
 ROWS = CITIES * HOURS
@@ -112,6 +112,19 @@ def test_correcting_names_shuffles_the_history_once(spark, history, tmp_path):
     assert rows_moved(spark, run)[1] < 2 * ROWS
 
 
+def test_correcting_names_keeps_no_copy_of_the_other_cities(spark, history, tmp_path):
+    misspelled = raw_frame(spark, ("city 5", 0.5, 30.0, 99))
+    history.union(misspelled).write.parquet(f"{tmp_path}/raw_observations.parquet")
+    listed = small_frame(spark, [("City 5", 0.0, 0.0)], LOCATION)
+    listed.write.parquet(f"{tmp_path}/locations.parquet")
+
+    def run():
+        counts = plans.correct_city_names(spark, str(tmp_path)).groupBy("change").count()
+        assert dict(counts.collect()) == {"inserted": 1, "revised": 2, "unchanged": ROWS - 1}
+
+    assert rows_written(spark, run) < 2 * ROWS
+
+
 def test_large_days_are_compacted_without_a_shuffle(spark, work, history):
     table = work.day_table("raw", RAW, "ingested_at")
     compaction.append_by_hour(table, history)
