@@ -56,12 +56,16 @@ def consumer_lag(
     the stretches from its position on. Unless ``groups`` are named, all that ever committed count.
     """
     positions = offsets_in_force(commits)
-    marks = positions.groupBy("partition_id").agg(F.collect_set("next_offset").alias("marks"))
-    passed = F.filter("marks", lambda mark: mark <= F.col("msg_offset"))
+    start, end, offset = F.col("next_offset"), F.col("_end"), F.col("msg_offset")
+    # A partition's first stretch has no start, and its last no end.
+    starts = F.explode(F.array(F.lit(None), start)).alias("next_offset")
+    following = F.lead(start).over(Window.partitionBy("partition_id").orderBy(start))
+    bounds = positions.select("partition_id", starts).distinct().withColumn("_end", following)
     stretches = materialize(
-        Lookup.of(marks, ["partition_id"])
+        Lookup.of(bounds, ["partition_id"])
         .join(messages.drop("payload"), "left")
-        .groupBy("partition_id", F.array_max(passed).alias("next_offset"))
+        .where((start.isNull() | (start <= offset)) & (end.isNull() | (offset < end)))
+        .groupBy("partition_id", "next_offset")
         .agg(F.count("*").alias("messages"), F.min("published_at").alias("oldest"))
     )
 

@@ -25,6 +25,8 @@ KAFKA_BATCH_MESSAGES = 20_000_000
 _KAFKA_EARLIEST = -2
 # Every message is tested against each range of a filter, so their number must not grow.
 MOST_OFFSET_RANGES = 16
+# Shared ranges list their partitions. More of them generate a method too long for the JIT compiler.
+_SHARED_RANGES = 3
 
 # The next offset to read in each partition. It has one entry per partition of the topic at most.
 Offsets = Mapping[int, int]
@@ -80,7 +82,8 @@ def ending_before(messages: DataFrame, offsets: Offsets) -> DataFrame:
 
 
 def _sharing_a_range(offsets: Offsets) -> list[tuple[int, ...]]:
-    return list(batched(sorted(offsets), math.ceil(len(offsets) / MOST_OFFSET_RANGES) or 1))
+    sharing = 1 if len(offsets) <= MOST_OFFSET_RANGES else math.ceil(len(offsets) / _SHARED_RANGES)
+    return list(batched(sorted(offsets), sharing))
 
 
 def _trimmed(messages: DataFrame, offsets: Offsets, outside: Column) -> DataFrame:

@@ -11,10 +11,11 @@ once: a stop in between repeats that batch, and cleaning removes the copies.
 import logging
 import time
 from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.jobs.ingest import LoadCounts, as_raw_rows, cached
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # The pauses, in seconds, after reads of the topic that fail one after the other.
 READ_RETRY_PAUSES_S = (0, 5, 30)
+# A strict run checks the first 32nd of a partition's unread offsets, and if that is sound, all.
+CHECKED_PARTS = (32, 1)
 
 
 @dataclass(frozen=True)
@@ -68,21 +71,20 @@ def consume_strictly(
 ) -> dict[int, Blockage]:
     """Load each partition up to its first bad message, and return the blocked partitions.
 
-    All unread messages are checked before any is loaded, since batches need not come in order. A
-    retry meets the same message; ``consume`` quarantines it and lets the partition go on.
+    That message is found before any is loaded, since batches need not come in order. A retry meets
+    the same message; ``consume`` quarantines it and lets the partition go on.
     """
-    unread = decode_messages(topic.read(committed_offsets(state.commits.read(), group)))
-    first_bad = F.min(F.when(~is_ok(), F.struct("msg_offset", "verdict")))
-    checked = unread.groupBy("partition_id").agg(first_bad, F.max("msg_offset") + 1).collect()
-    ends = {partition: bad.msg_offset if bad else end for partition, bad, end in checked}
+    starts = committed_offsets(state.commits.read(), group)
+    stretch_ends = _stretch_ends(topic.read(starts))
+    first_bad = _first_bad_messages(topic, starts, stretch_ends)
+    ends = {partition: end for partition, (*_, end) in stretch_ends.items()}
+    held_up = {partition: ends[partition] for partition in first_bad}
+    ends |= {partition: bad.msg_offset for partition, bad in first_bad.items()}
     if ends:
         _Run(topic, raw, state, group, ends=ends).drain()
 
-    held_up = {partition: end for partition, bad, end in checked if bad}
     waiting = _count_between(topic, ends, held_up)
-    blocked = {
-        partition: Blockage(*bad, waiting[partition]) for partition, bad, _ in checked if bad
-    }
+    blocked = {each: Blockage(*bad, waiting[each]) for each, bad in first_bad.items()}
     for partition, blockage in blocked.items():
         log.info("partition %d is held up by %s", partition, blockage)
     return blocked
@@ -175,6 +177,32 @@ class _Run:
             del self._uncommitted[partition]
 
 
+def _stretch_ends(unread: DataFrame) -> dict[int, list[int]]:
+    """Where the stretches end in which each partition is checked; the last at its own end."""
+    spans = unread.groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
+    return {
+        partition: [first + (last - first) // parts + 1 for parts in CHECKED_PARTS]
+        for partition, first, last in spans.collect()
+    }
+
+
+def _first_bad_messages(
+    topic: Topic, starts: Offsets, stretch_ends: Mapping[int, Sequence[int]]
+) -> dict[int, Row]:
+    """Each partition's first bad offset and its verdict. Stretches behind it are not decoded."""
+    first_bad = {}
+    for stretch in zip(*stretch_ends.values(), strict=True):
+        pairs = zip(stretch_ends, stretch, strict=True)
+        ends = {partition: end for partition, end in pairs if partition not in first_bad}
+        if not ends:
+            break
+        bad = decode_messages(ending_before(topic.read(starts), ends)).where(~is_ok())
+        first = bad.groupBy("partition_id").agg(F.min(F.struct("msg_offset", "verdict")))
+        first_bad.update(first.collect())
+        starts = {**starts, **ends}
+    return first_bad
+
+
 def _count_between(topic: Topic, starts: Offsets, ends: Offsets) -> Counter:
     sizes = ending_before(topic.read(starts), ends).groupBy("partition_id").count()
     return Counter(dict(sizes.collect()))
