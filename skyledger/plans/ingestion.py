@@ -32,7 +32,7 @@ from skyledger.schemas import (
 from skyledger.sources.commits import LOADER_GROUP, offsets_in_force
 from skyledger.sources.datasets import Recording
 from skyledger.sources.scratch import materialize
-from skyledger.sources.tables import ParquetTable, small_frame
+from skyledger.sources.tables import ParquetTable, Table, small_frame
 from skyledger.sources.topics import FolderTopic, Offsets
 from skyledger.sources.weather_service import RecordedService
 from skyledger.streaming.consumer import consume, consume_strictly, reset_lost_positions
@@ -263,8 +263,7 @@ def replay_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one cycle on the recorded history, topic and answers, and return the cleaned table."""
     work, recording = Workspace(spark), Recording(spark, data_dir)
-    raw = work.table("raw", RAW)
-    raw.append(recording.raw())
+    raw = _ContinuesHistory(recording.raw_table(), work.table("raw", RAW))
     work.topic.restore(recording.messages())
     responses = recording.response_table()
     run_cycle(responses, work.topic, raw, work.cleaned, work.state, replay_clock=True)
@@ -279,6 +278,23 @@ def _with_stored_rows(partitions: DataFrame, work: Workspace) -> DataFrame:
     return partitions
 
 
+@dataclass(frozen=True)
+class _ContinuesHistory(Table):
+    """An append-only table that starts out holding ``history``, which is read where it lies."""
+
+    history: Table
+    added: Table
+
+    def read(self) -> DataFrame:
+        return self.history.read().unionByName(self.added.read())
+
+    def append(self, rows: DataFrame) -> None:
+        self.added.append(rows)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        raise PermissionError("the recorded history cannot be replaced")
+
+
 @dataclass(frozen=True)
 class _NotesTheRun(ParquetTable):
     """A table that stores with each row the number of the run that appended it."""
